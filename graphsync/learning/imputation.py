@@ -38,7 +38,7 @@ def infer_property(graph: Graph, label: str, name: str, held_out: Column, output
     described = nodes.join(_neighbour_tokens(graph.edges, nodes, label), "node_name", "left")
     described = run.write("described", described.withColumn("tokens", tokens).drop("around")).table
 
-    predicted = _predict(described.where("known IS NOT NULL"), described.where("asked"), classes)
+    predicted = _predict(run, described.where("known IS NOT NULL"), described.where("asked"), classes)
     predicted = run.write("predictions", predicted.select(*NODE.record_columns, "actual", "predicted")).table
 
     # A load replaces the whole list, so a proposal repeats the node's other properties.
@@ -58,10 +58,10 @@ def _neighbour_tokens(edges: DataFrame, nodes: DataFrame, label: str) -> DataFra
     return votes.groupBy("node_name").agg(F.flatten(F.collect_list(vote_tokens)).alias("around"))
 
 
-def _predict(training: DataFrame, asked: DataFrame, class_sizes: dict[str, int]) -> DataFrame:
+def _predict(run: Run, training: DataFrame, asked: DataFrame, class_sizes: dict[str, int]) -> DataFrame:
     if not class_sizes:
         return asked.withColumn("predicted", F.lit(None).cast("string"))
     classes = F.lit(list(class_sizes))
     examples = training.withColumn("target", F.array_position(classes, F.col("known")) - 1)
-    model = fit_classifier(examples, sum(class_sizes.values()))
+    model = fit_classifier(examples, sum(class_sizes.values()), f"{run.folder}/model")
     return model.transform(asked).withColumn("predicted", classes[F.col("prediction").cast("int")])

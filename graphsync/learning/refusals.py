@@ -53,9 +53,7 @@ def predict_refusals(calls: DataFrame, held_out: Column, output: str | None = No
     tested = examples.table.where("held_out")
     if examples.counts["training"]:
         training = examples.table.where("NOT held_out").withColumns({"tokens": _tokens(), "target": F.expr("int(refused)")})
-        model = RefusalModel(fit_classifier(training, examples.counts["training"]))
-        model.pipeline.save(f"{run.folder}/model")
-        tested = model.score(tested)
+        tested = RefusalModel(fit_classifier(training, examples.counts["training"], f"{run.folder}/model")).score(tested)
     else:
         tested = tested.withColumn("risk", F.lit(0.5))
     return run.finish(tested.select("request_id", "pos", "refused", "risk"))

@@ -18,8 +18,11 @@ PRIOR_STRENGTH = 5.0
 MAX_ITERATIONS = 30
 
 
-def fit_classifier(examples: DataFrame, n_examples: int) -> PipelineModel:
-    """Fit a logistic regression from ``tokens`` to ``target``, a class number from 0."""
+def fit_classifier(examples: DataFrame, n_examples: int, path: str) -> PipelineModel:
+    """Fit a logistic regression from ``tokens`` to ``target``, a class number from 0, and save it at ``path``.
+
+    The saved copy is returned: a fresh model refers to its session, which cannot be sent to executors.
+    """
     min_rows = max(1, min(MIN_TOKEN_ROWS, n_examples // MIN_TOKEN_ROWS))
     vectorizer = CountVectorizer(
         inputCol="tokens", outputCol="features", binary=True, minDF=min_rows, vocabSize=VOCABULARY_SIZE
@@ -27,7 +30,8 @@ def fit_classifier(examples: DataFrame, n_examples: int) -> PipelineModel:
     regression = LogisticRegression(
         labelCol="target", regParam=PRIOR_STRENGTH / n_examples, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
     )
-    return Pipeline(stages=[vectorizer, regression]).fit(examples.select("tokens", "target"))
+    Pipeline(stages=[vectorizer, regression]).fit(examples.select("tokens", "target")).save(path)
+    return PipelineModel.load(path)
 
 
 def token(*parts: Column | str) -> Column:
