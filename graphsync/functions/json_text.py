@@ -25,6 +25,6 @@ def strict_json(text: Column) -> Column:
     )
 
 
-def compact_json(value: Column) -> Column:
+def compact_json(value: Column | str) -> Column:
     """JSON text without added white space, in which null fields are spelled out."""
     return F.to_json(value, {"ignoreNullFields": "false"})

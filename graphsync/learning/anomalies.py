@@ -28,7 +28,7 @@ VALUE_FORMS = {
     "a decimal": r"[0-9]+\.[0-9]+",
     "a negative number": r"-[0-9]+(\.[0-9]+)?",
     "a date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "garbled text": r"(?s).*[\x00-\x08�].*",
+    "garbled text": r"(?s).*[\x00-\x08\ufffd].*",
 }
 # Every record has this trait, so counting it gives the size of the group.
 ANY = "any"

@@ -41,7 +41,8 @@ def join_endpoints(edges: DataFrame, nodes: DataFrame, how: str = "left") -> Dat
         ends = mentions(edges)
         hot, nodes = hot_keys(ends, NODE.join_key), narrow(nodes, ends, NODE.join_key)
     values = [column for column in nodes.columns if column not in NODE.key]
-    joined = edges
+    # Copies of one edge stay apart in the second join only if they remember where they came from.
+    joined = edges.withColumn("_origin", F.spark_partition_id()) if hot else edges
     for prefix, (label, name) in (("dst", TARGET), ("src", SOURCE)):
         renamed = (f"{column} AS {prefix}_{column}" for column in values)
         side = nodes.selectExpr(f"node_name AS {name}", f"node_label AS {label}", *renamed)

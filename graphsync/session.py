@@ -9,9 +9,11 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these. RocksDB keeps streaming state on disk instead of on the heap.
+# No result depends on these. Recording the call site of every expression slows down planning, and
+# RocksDB keeps streaming state on disk instead of on the heap.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -15,10 +15,10 @@ from graphsync.remote.protocol import GET, TASKS
 
 CUTOFF = 1_710_460_800
 LABELS = ["account", "account", "category", "product", "market", "Account", ""]
-NAMES = ["a", "b", "c", "d", "e", "f", "g", "A", " a", "a\t", "", "é", "é", "～", "\U0001f642", 'q"\\', "mkt-central"]
+NAMES = ["a", "b", "c", "d", "e", "f", "g", "A", " a", "a\t", "", "\u00e9", "e\u0301", "\uff5e", "\U0001f642", 'q"\\', "mkt-central"]
 EDGE_LABELS = ["FOLLOWS", "FOLLOWS", "CHILD_OF", "CHILD_OF", "IN_CATEGORY", "SAME_AS", "child_of", "", "USES"]
 PROPERTY_NAMES = ["a", "a", "b", "", "source", "Source", "nodeId", "price", "weight_g", "tag", "segment"]
-VALUES = [None, "", "1", "1", "2", "10", "1.5", "1.505", "7\n", " 1", "\x1f", "～", "\U0001f642"]
+VALUES = [None, "", "1", "1", "2", "10", "1.5", "1.505", "7\n", " 1", "\x1f", "\uff5e", "\U0001f642"]
 TIMESTAMPS = [0, -1, -3_600, -3_601, 7, 49, 77, 110, 700, CUTOFF - 1, CUTOFF, CUTOFF + 1, CUTOFF * 1_000]
 MALFORMED = ["", "null", "[", "[null]", "[7]", "[] x", "[] ]", "[][]", '{"name":"a"}', "[{'name':'a'}]", '[{"name":1}]', "[{}]"]
 BAD_BODIES = [None, "", "<html>", "[]", "null", '{"data":null}', '{"data":{"other":{}}}']

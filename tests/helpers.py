@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -105,6 +106,14 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], []), "(unexpected rows, missing rows)"
 
 
+def plan_of(table: DataFrame) -> str:
+    """The physical plan, with nothing abbreviated."""
+    whole = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"}
+    with settings(table.sparkSession, whole), redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}
