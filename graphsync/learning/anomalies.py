@@ -1,6 +1,6 @@
 """Holding back updates that look like the work of a corrupted export.
 
-Records are described by **traits** in plain words, such as ``price is a decimal of 1+ characters``.
+Records are described by **traits** in plain words, such as ``price is a decimal of 1 to 7 characters``.
 The stored graph shows how common each trait is for a label, and an update is suspect if it brings in
 one that hardly any stored record has. Since the store is the measure, this works even when most of
 the export is corrupt. How much of a record an update rewrites is compared with the label's other updates.
@@ -8,6 +8,8 @@ the export is corrupt. How much of a record an update rewrites is compared with
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from graphsync.functions.keys import both_kinds, by_label, from_mixed
 from graphsync.functions.properties import strip_reserved
 from graphsync.model import KINDS, MIXED_KEY, Graph
 from graphsync.operators.changes import pending_updates
-from graphsync.operators.joins import lookup
+from graphsync.operators.joins import hot_keys, is_small, lookup, use_all_cores
 from graphsync.operators.validation import latest_records
 from graphsync.sources.runs import Result, Run
 from graphsync.sources.shards import write_shards
@@ -32,7 +34,8 @@ VALUE_FORMS = {
 }
 # Every record has this trait, so counting it gives the size of the group.
 ANY = "any"
-GROUP = ["kind", "group_label", "measure"]
+IN_STORE, AMONG_UPDATES = "store", "updates"
+GROUP = ["kind", "label", "measure"]
 
 
 def flag_unusual_updates(
@@ -44,53 +47,76 @@ def flag_unusual_updates(
     most ``rarity`` of the label's examples have it. Labels with under ``min_examples`` are not judged.
     """
     run = Run(export.nodes.sparkSession, output)
-    updates = both_kinds(lambda kind: pending_updates(latest_records(export[kind], kind), stored[kind], kind))
-    updates = run.write("updates", updates).table
-    brought_in = F.array_except(_traits("properties", "ts"), _traits("stored_properties", "stored_ts"))
-    labeled = updates.withColumn("group_label", F.coalesce("edge_label", "label"))
-    extents = labeled.select("kind", "group_label", F.lit("updates").alias("measure"), "record_id", _extent().alias("trait"))
-    novelties = labeled.select("kind", "group_label", F.lit("store"), "record_id", F.explode(brought_in))
-
-    in_store = by_label(lambda kind: stored[kind], F.lit("store"), F.explode(F.array_append(_traits("properties", "ts"), ANY)))
-    among_updates = extents.select(*GROUP, F.explode(F.array("trait", F.lit(ANY))).alias("trait"))
-    model = run.write("model", among_updates.union(in_store).groupBy(*GROUP, "trait").count()).table
-    sizes = model.where(F.col("trait") == ANY).select(*GROUP, F.col("count").alias("examples"))
-
-    judged = lookup(lookup(extents.union(novelties), model, [*GROUP, "trait"]).fillna({"count": 0}), sizes, GROUP)
-    count, examples = F.col("count"), F.col("examples")
+    pending = both_kinds(lambda kind: pending_updates(latest_records(export[kind], kind), stored[kind], kind))
+    updates = run.write("updates", pending).table
+    traits = run.write("traits", _traits_of_updates(updates)).table
+    frequencies = run.write("frequencies", _frequencies(stored, traits)).table
+
+    # The rarest trait is the one with the smallest count, so group sizes are needed only for that one.
+    counted = lookup(traits, frequencies, [*GROUP, "trait"]).fillna({"count": 0})
+    rarest = counted.groupBy("record_id", *GROUP).agg(F.min(F.struct("count", "trait")).alias("rarest"))
+    sizes = frequencies.where(F.col("trait") == ANY).select(*GROUP, F.col("count").alias("examples"))
+    judged = lookup(rarest, sizes, GROUP, hot=[] if is_small(sizes) else hot_keys(traits, GROUP))
+    count, examples = F.col("rarest.count"), F.col("examples")
     verdict = F.struct(
         ((examples >= min_examples) & (count <= rarity * examples)).alias("held"),
         F.log2((examples + 1) / (count + 1)).alias("surprise"),
-        F.col("trait").alias("reason"),
+        F.col("rarest.trait").alias("reason"),
     )
     worst = judged.groupBy("record_id", "kind").agg(F.max(verdict).alias("worst"))
-    verdicts = updates.join(worst, ["record_id", "kind"]).select(*MIXED_KEY, "record_id", "properties", "ts", "worst.*")
-    verdicts = run.write("verdicts", verdicts, {"held": F.count_if("held")}).table
+    decided = updates.join(worst, ["record_id", "kind"]).select(*MIXED_KEY, "record_id", "properties", "ts", "worst.*")
+    verdicts = run.write("verdicts", decided, {"held": F.count_if("held")}).table
     for kind in KINDS:
         write_shards(run, from_mixed(verdicts.where("NOT held"), kind), kind, f"released_{kind.plural}")
     return run.finish(verdicts.select(*MIXED_KEY, "record_id", "surprise", "reason", "held"))
 
 
-def _traits(properties: str, ts: str) -> Column:
-    entries = strip_reserved(properties)
-    digits = F.format_string("timestamp has %d digits", F.length(F.col(ts).cast("string")))
-    whole = F.array(
-        F.when(F.col(ts) > 0, digits).when(F.col(ts) <= 0, "timestamp is not positive").otherwise("timestamp is null"),
-        F.when(F.size(entries) == 0, "has no properties").otherwise(F.format_string("has %d+ properties", _step(F.size(entries), 2))),
-    )
-    return F.array_union(whole, F.transform(entries, lambda entry: F.concat(entry["name"], F.lit(" is "), _form(entry["value"]))))
+def _traits_of_updates(updates: DataFrame) -> DataFrame:
+    """The traits that each update brings in, to be measured against the store, and its extent."""
+    brought_in = F.array_except(_traits("properties", "ts"), _traits("stored_properties", "stored_ts"))
+    update = ("record_id", "kind", F.coalesce("edge_label", "label").alias("label"))
+    extents = updates.select(*update, F.lit(AMONG_UPDATES).alias("measure"), _extent().alias("trait"))
+    return extents.union(updates.select(*update, F.lit(IN_STORE), F.explode(brought_in)))
 
 
-def _form(value: Column) -> Column:
-    form = F.coalesce(*(F.when(value.rlike(rf"\A(?:{pattern})\z"), name) for name, pattern in VALUE_FORMS.items()), F.lit("text"))
-    return F.when(value.isNull(), "null").otherwise(F.concat(form, F.lit(" of "), _step(F.length(value), 8).cast("string"), F.lit("+ characters")))
+def _frequencies(stored: Graph, update_traits: DataFrame) -> DataFrame:
+    """The model: how many stored records, or updates, of each label have each trait."""
+    stored_traits = F.explode(F.array_append(_traits("properties", "ts"), ANY))
+    in_store = by_label(lambda kind: use_all_cores(stored[kind]), F.lit(IN_STORE), stored_traits)
+    extents = update_traits.where(F.col("measure") == AMONG_UPDATES)
+    among_updates = extents.select(*GROUP, F.explode(F.array("trait", F.lit(ANY))).alias("trait"))
+    return among_updates.union(in_store).groupBy(*GROUP, "trait").count()
 
 
-def _step(amount: Column, factor: int) -> Column:
-    """The greatest power of ``factor`` that ``amount`` reaches, or 0."""
-    return F.when(amount > 0, F.pow(factor, F.floor(F.log(float(factor), amount + 0.5))).cast("bigint")).otherwise(0)
+def _traits(properties: str, ts_column: str) -> Column:
+    entries, ts = strip_reserved(properties), F.col(ts_column)
+    of_time = (
+        F.when(ts > 0, _phrase("timestamp has", F.length(ts.cast("string")), "digits"))
+        .when(ts <= 0, "timestamp is not positive")
+        .otherwise("timestamp is null")
+    )
+    of_size = _phrase("has", _range(F.size(entries), 2), "properties")
+    of_values = F.transform(entries, lambda entry: _phrase(entry["name"], "is", _form(entry["value"])))
+    return F.array_union(F.array(of_time, of_size), of_values)
+
+
+def _form(value: Column) -> Column:
+    matches = (F.when(value.rlike(rf"\A(?:{pattern})\z"), name) for name, pattern in VALUE_FORMS.items())
+    described = _phrase(F.coalesce(*matches, F.lit("text")), "of", _range(F.length(value), 8), "characters")
+    return F.when(value.isNull(), "null").otherwise(described)
 
 
 def _extent() -> Column:
     lost = F.size(F.array_except(strip_reserved("stored_properties"), "properties"))
-    return F.when(lost == 0, "only adds values").otherwise(F.format_string("replaces or removes %d+ values", _step(lost, 2)))
+    return _phrase("replaces or removes", _range(lost, 2), "values")
+
+
+def _range(amount: Column, factor: int) -> Column:
+    """The span between two powers of ``factor`` that holds a count, such as ``8 to 63``."""
+    lows = [factor**power for power in range(math.ceil(math.log(2**31, factor)))]
+    spans = ["0", *(f"{low} to {low * factor - 1}" if low * factor > 2 else "1" for low in lows)]
+    return F.lit(spans)[F.floor(F.log(float(factor), amount + 0.5)) + 1]
+
+
+def _phrase(*words: Column | str) -> Column:
+    return F.concat_ws(" ", *(F.lit(word).cast("string") for word in words))

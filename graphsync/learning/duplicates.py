@@ -1,31 +1,41 @@
 """Suggesting nodes that describe the same thing, judged by their content alone.
 
-Known duplicate links teach which properties identify a node, and how much agreement on each counts
-(Fellegi and Sunter, 1969). Nodes are sorted by those properties in several ways, and each is
-compared with its neighbours in every order (Hernandez and Stolfo, 1995). The work is linear in the
-number of nodes, even if very many of them share a value.
+Known duplicate links teach which properties identify a node, and how much agreeing on each counts
+(Fellegi and Sunter, 1969). Two values agree **fully** if they have the same words, whatever their
+case and order, and **partly** if they share one half of their words.
+
+The best matches are found exactly, yet without comparing all pairs. For every way of agreeing, the
+nodes that agree so form a group, within which all pairs score at least that way's weight. More
+agreement always weighs more and ties go to the smaller name, so only a group's first few names can
+be anyone's best match through it. The work is linear even if very many nodes share a value.
 """
 
 from __future__ import annotations
 
-import json
 import math
-from collections import Counter
-from itertools import accumulate, permutations
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphsync.functions.binding import let
 from graphsync.functions.properties import strip_reserved, value_of
 from graphsync.model import EDGE, NODE, SOURCE, TARGET, Graph
 from graphsync.operators.endpoints import join_endpoints
-from graphsync.sources.runs import Run
+from graphsync.operators.joins import lookup, use_all_cores
+from graphsync.sources.runs import Run, Saved
 
 N_FIELDS = 3
-NEIGHBOURS = 3
-NEAR_EDITS = 4
-LEVELS = ("missing", "different", "near", "very near", "equal")
-ROW_NUMBER_BITS = 33
+PARTLY, FULLY = 1, 2
+MIN_WEIGHT = 0.01
+
+
+@dataclass(frozen=True)
+class MatchModel:
+    """The log odds that two nodes are duplicates: ``prior``, plus per property the weight of their agreement."""
+
+    prior: float
+    weights: dict[str, dict[int, float]]
 
 
 def suggest_duplicates(graph: Graph, label: str, link_label: str, held_out: Column, top: int = 3) -> DataFrame:
@@ -33,109 +43,96 @@ def suggest_duplicates(graph: Graph, label: str, link_label: str, held_out: Colu
 
     Links for which ``held_out`` is true, and their reverses, are not learned from.
     """
-    run = Run(graph.nodes.sparkSession)
-    entries = F.transform(strip_reserved("properties"), lambda entry: entry.withField("value", _normalized(entry["value"])))
-    nodes = graph.nodes.where(F.col("node_label") == label).select(*NODE.key, entries.alias("entries"))
-    saved = run.write("nodes", nodes)
-    known = run.write("known", _known_pairs(graph.edges.where(F.col("edge_label") == link_label), saved.table, held_out))
-
-    fields = _identifying_properties(saved.table, saved.rows, known.table, known.rows)
-    values = F.array(*(value_of("entries", name) for name in fields)).cast("array<string>")
-    pairs = _sorted_neighbours(run, saved.table.select("node_name", values.alias("values")), len(fields))
-    compared = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "levels").distinct()
-    compared = compared.join(known.table.select("a", "b", F.lit(True).alias("linked")), ["a", "b"], "left")
-    compared = run.write("compared", compared.fillna({"linked": False})).table
-
-    scored = compared.withColumn("score", _match_probability(compared, len(fields)))
-    both_ways = scored.selectExpr("stack(2, a, b, b, a) AS (node_name, match_name)", "score")
+    nodes = graph.nodes.where(F.col("node_label") == label)
+    nodes = use_all_cores(nodes.select(*NODE.key, strip_reserved("properties").alias("entries")))
+    links = graph.edges.where((F.col("edge_label") == link_label) & (F.col("src_name") != F.col("dst_name")))
+    reverses = links.where(held_out).select(*TARGET, *SOURCE, "edge_label").toDF(*EDGE.key)
+    known_links = links.where(~held_out).select(*EDGE.key).join(reverses, EDGE.join_key, "left_anti")
+    return best_matches(nodes, learn_match_model(nodes, known_links), top)
+
+
+def learn_match_model(nodes: DataFrame, known_links: DataFrame) -> MatchModel:
+    """Weigh each agreement by how much more often linked nodes show it than any two nodes do."""
+    n_nodes = nodes.count()
+    linked = join_endpoints(known_links, nodes, "inner").select("src_entries", "dst_entries")
+    pairs = Run(nodes.sparkSession).write("known_pairs", linked)
+    fields = _identifying_properties(nodes, n_nodes, pairs)
+
+    def keys_of(entries: str) -> Column:
+        return F.concat(*(_agreement_keys(entries, field) for field in fields))
+
+    weights = {}
+    n_pairs = n_nodes * (n_nodes - 1) / 2
+    if fields:
+        group_sizes = nodes.select(F.inline(keys_of("entries"))).groupBy("text", "field", "level").count()
+        by_chance = group_sizes.selectExpr("field", "level", "count * (count - 1.0) AS twice_pairs", "0 AS links")
+        shared = F.transform(F.array_intersect(keys_of("src_entries"), keys_of("dst_entries")), _without_text)
+        by_link = pairs.table.select(F.inline(F.array_distinct(shared)), F.lit(0), F.lit(1))
+        totals = by_chance.union(by_link).groupBy("field", "level").sum("twice_pairs", "links").collect()
+        evidence = {
+            (field, level): _log_odds(links, pairs.rows) - _log_odds(float(twice_pairs) / 2, n_pairs)
+            for field, level, twice_pairs, links in totals
+        }
+        for field in fields:
+            partly = max(evidence.get((field, PARTLY), 0), MIN_WEIGHT)
+            weights[field] = {PARTLY: partly, FULLY: max(evidence.get((field, FULLY), 0), partly + MIN_WEIGHT)}
+    return MatchModel(_log_odds(pairs.rows, n_pairs), weights)
+
+
+def best_matches(nodes: DataFrame, model: MatchModel, top: int = 3) -> DataFrame:
+    """Each node's ``top`` matches under the model, among the nodes that agree with it on anything.
+
+    Properties are not independent, so the score tempers the log odds by the number of properties.
+    """
+    ways = nodes.select("node_name", "entries", F.lit(0.0).alias("weight"), F.lit("").alias("group"))
+    for field, by_level in model.weights.items():
+        choices = F.explode(F.array_append(_agreement_keys("entries", field), F.lit(None))).alias("key")
+        gain = F.lit([0.0, by_level[PARTLY], by_level[FULLY]])[F.coalesce("key.level", F.lit(0))]
+        group = F.concat("group", F.to_json(F.struct("key.level", "key.text")))
+        ways = ways.select("*", choices).withColumns({"weight": F.col("weight") + gain, "group": group}).drop("key")
+    members = Run(nodes.sparkSession).write("members", ways.where("weight > 0").drop("entries")).table
+
+    place = F.row_number().over(Window.partitionBy("group").orderBy("node_name"))
+    leaders = members.withColumn("place", place).where(F.col("place") <= top + 1)
+    offers = lookup(members, leaders.selectExpr("group", "node_name AS match_name"), ["group"], "inner")
+    score = 1 / (1 + F.exp(-(model.prior + F.max("weight")) / max(len(model.weights), 1)))
+    scored = offers.where("match_name != node_name").groupBy("node_name", "match_name").agg(score.alias("score"))
     rank = F.row_number().over(Window.partitionBy("node_name").orderBy(F.desc("score"), "match_name"))
-    return both_ways.select("node_name", rank.alias("match_rank"), "match_name", "score").where(F.col("match_rank") <= top)
+    return scored.select("node_name", rank.alias("match_rank"), "match_name", "score").where(F.col("match_rank") <= top)
+
+
+def _identifying_properties(nodes: DataFrame, n_nodes: int, pairs: Saved) -> list[str]:
+    """The properties whose values linked nodes share most often, compared with any two nodes."""
+    values = nodes.select(F.inline("entries")).where("value IS NOT NULL").groupBy("value", "name").count()
+    share = F.col("count") / max(n_nodes, 1)
+    spread = values.groupBy("name").agg(F.sum(share * share).alias("by_chance"), F.sum(share).alias("coverage"))
+    shared = pairs.table.select(F.inline(F.array_intersect("src_entries", "dst_entries"))).dropna()
+    by_link = (F.coalesce("count", F.lit(0)) + F.least("coverage", F.lit(1.0)) ** 2) / (pairs.rows + 1)
+    evidence = F.round(by_link * F.log(by_link / F.col("by_chance")), 9)
+    ranked = spread.join(shared.groupBy("name").count(), "name", "left").orderBy(evidence.desc(), "name")
+    return [row["name"] for row in ranked.limit(N_FIELDS).collect()]
 
 
-def _normalized(value: Column) -> Column:
-    """Lower case, with the words in alphabetical order."""
-    return F.array_join(F.sort_array(F.split(F.lower(F.trim(value)), r"\s+")), " ")
+def _agreement_keys(entries: str, field: str) -> Column:
+    """Up to three (field, level, text) keys, such that two nodes agree at a level if they share one of its keys."""
 
+    def keys(words: Column) -> Column:
+        n_words, half = F.size(words), F.shiftright(F.size(words), 1)
+        spans = [(FULLY, words), (PARTLY, F.slice(words, 1, half)), (PARTLY, F.slice(words, half + 1, n_words))]
+        listed = F.array(*(_key(field, level, F.array_join(span, " ")) for level, span in spans))
+        return F.array_distinct(F.slice(listed, 1, F.when(n_words > 1, len(spans)).otherwise(n_words)))
 
-def _known_pairs(links: DataFrame, nodes: DataFrame, held_out: Column) -> DataFrame:
-    """Each linked pair of names ``a`` < ``b``, with the properties on which it is ``agreed``."""
-    hidden = links.where(held_out).select(*TARGET, *SOURCE, "edge_label").toDF(*EDGE.key)
-    usable = links.where(~held_out).select(*EDGE.key).join(hidden, EDGE.join_key, "left_anti")
-    shared = F.filter(F.array_intersect("src_entries", "dst_entries"), lambda entry: entry["value"].isNotNull())
-    pairs = join_endpoints(usable.where("src_name != dst_name"), nodes, "inner").select(
-        F.least("src_name", "dst_name").alias("a"),
-        F.greatest("src_name", "dst_name").alias("b"),
-        F.sort_array(F.array_distinct(shared["name"])).alias("agreed"),
-    )
-    return pairs.distinct()
+    value = F.lower(F.coalesce(value_of(entries, field), F.lit("")))
+    return let(F.sort_array(F.regexp_extract_all(value, F.lit(r"\S+"), 0)), keys)
 
 
-def _identifying_properties(nodes: DataFrame, n_nodes: int, known: DataFrame, n_known: int) -> list[str]:
-    """The properties on which duplicates agree most, compared with how often any two nodes do."""
-    values = nodes.select(F.inline("entries")).where("value IS NOT NULL").groupBy("value", "name").count()
-    share = F.col("count") / max(n_nodes, 1)
-    spread = values.groupBy("name").agg(F.sum(share * share).alias("by_chance"), F.sum(share).alias("coverage"))
-    agreements = known.select(F.explode("agreed").alias("name")).groupBy("name").count()
-    among_duplicates = (F.coalesce("count", F.lit(0)) + F.least("coverage", F.lit(1.0)) ** 2) / (n_known + 1)
-    evidence = F.round(among_duplicates * F.log(among_duplicates / F.col("by_chance")), 9)
-    best = spread.join(agreements, "name", "left").orderBy(evidence.desc(), "name").limit(N_FIELDS)
-    return [row["name"] for row in best.collect()]
+def _key(field: str, level: int, text: Column) -> Column:
+    return F.struct(F.lit(field).alias("field"), F.lit(level).alias("level"), text.alias("text"))
 
 
-def _sorted_neighbours(run: Run, profiles: DataFrame, n_fields: int) -> DataFrame:
-    """Pairs of names ``a`` and ``b`` that are close in some order, with their agreement ``levels``.
+def _without_text(key: Column) -> Column:
+    return key.dropFields("text")
 
-    The most telling value is also read backwards, which brings together texts that differ near their start.
-    """
-    fields = [F.col("values")[place] for place in range(n_fields)]
-    orders = list(permutations(fields))
-    if fields:
-        orders += [(F.reverse(fields[0]), *fields[1:]), (fields[-1], F.reverse(fields[0]))]
-    sort_keys = F.array(*(F.concat_ws("\t", *(F.coalesce(field, F.lit("")) for field in order)) for order in orders))
-    listed = profiles.select("*", F.posexplode(sort_keys).alias("order", "sort_key"))
-    placed = _with_place(run, listed.orderBy("order", "sort_key", F.xxhash64("node_name"), "node_name").drop("sort_key"))
-
-    ahead = placed.select("order", F.explode(F.expr(f"sequence(place + 1, place + {NEIGHBOURS})")).alias("place"), "node_name", "values")
-    pairs = ahead.toDF("order", "place", "a", "a_values").join(placed.withColumnRenamed("node_name", "b"), ["place", "order"])
-    return pairs.select("a", "b", F.zip_with("a_values", "values", _agreement).alias("levels"))
-
-
-def _with_place(run: Run, in_order: DataFrame) -> DataFrame:
-    """Number the rows of a sorted table without moving them into one task, from the size of each partition."""
-    saved = run.write("sorted", in_order.withColumn("id", F.monotonically_increasing_id())).table
-    partition, row_number = F.shiftright("id", ROW_NUMBER_BITS).cast("int"), F.col("id") % (1 << ROW_NUMBER_BITS)
-    sizes = dict(saved.groupBy(partition).count().collect())
-    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
-    return saved.withColumn("place", F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[partition] + row_number)
-
-
-def _agreement(left: Column, right: Column) -> Column:
-    """The index in ``LEVELS`` of how well two values agree."""
-    edits, length = F.levenshtein(left, right, NEAR_EDITS), F.greatest(F.length(left), F.length(right))
-    return (
-        F.when(left.isNull() | right.isNull(), LEVELS.index("missing"))
-        .when(left == right, LEVELS.index("equal"))
-        .when(edits == 1, LEVELS.index("very near"))
-        .when(edits.between(2, length / 3), LEVELS.index("near"))
-        .otherwise(LEVELS.index("different"))
-    )
-
-
-def _match_probability(compared: DataFrame, n_fields: int) -> Column:
-    """Weigh each field's level by how much more often linked pairs show it than other compared pairs."""
-    totals: Counter = Counter()
-    seen: Counter = Counter()
-    for linked, levels, count in compared.groupBy("linked", "levels").count().collect():
-        totals[linked] += count
-        seen.update({(linked, field, level): count for field, level in enumerate(levels)})
-
-    def rate(linked: bool, field: int, level: int) -> float:
-        # Until links say otherwise, closer agreement is taken as likelier among duplicates.
-        prior = [1.0 + (place if linked else 0) for place in range(len(LEVELS))]
-        return (seen[linked, field, level] + prior[level]) / (totals[linked] + sum(prior))
-
-    log_odds = F.lit(math.log((totals[True] + 1) / (totals[False] + 1)))
-    for field in range(n_fields):
-        weights = [math.log(rate(True, field, level) / rate(False, field, level)) for level in range(len(LEVELS))]
-        log_odds += F.lit(weights)[F.col("levels")[field]]
-    return 1 / (1 + F.exp(-log_odds))
+
+def _log_odds(hits: float, trials: float) -> float:
+    return math.log((hits + 1) / (max(trials - hits, 0) + 1))

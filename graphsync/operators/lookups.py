@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsync.model import EDGE, NODE, NOT_FOUND, SUCCESS, Kind
-from graphsync.operators.joins import lookup, narrow
+from graphsync.operators.joins import hot_keys, is_small, lookup, narrow
 
 
 def get_node(stored_nodes: DataFrame, label: str, name: str) -> DataFrame:
@@ -24,7 +24,8 @@ def get_edge(
 def get_records(keys: DataFrame, stored: DataFrame, kind: Kind) -> DataFrame:
     """Answer every row of a key table, repeats included."""
     keys = keys.select(*kind.key)
-    return _answers(lookup(keys, narrow(stored, keys, kind.join_key), kind.join_key), kind)
+    hot = [] if is_small(stored) else hot_keys(keys, kind.join_key)
+    return _answers(lookup(keys, narrow(stored, keys, kind.join_key), kind.join_key, hot=hot), kind)
 
 
 def _get_one(stored: DataFrame, kind: Kind, key: tuple[str, ...]) -> DataFrame:

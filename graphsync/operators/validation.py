@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphsync.functions.binding import with_column_once
 from graphsync.functions.keys import all_present
-from graphsync.functions.properties import parse_properties, sort_properties
+from graphsync.functions.properties import is_well_formed, parse_properties, sort_properties
 from graphsync.model import Kind
 from graphsync.operators.joins import use_all_cores
 
@@ -33,16 +33,16 @@ def check_rows(rows: DataFrame, kind: Kind) -> DataFrame:
     ``properties`` becomes the sorted list on valid rows and null on others. The original is kept
     as ``text``, and further columns pass through.
     """
-    outcome = (
-        F.when(F.col("text").isNull(), DROPPED)
-        .when(~all_present(kind.key), NULL_KEY)
-        .when(F.col("properties").isNull(), BAD_PROPERTIES)
-        .when(F.col("ts").isNull(), BAD_TIMESTAMP)
-        .otherwise(VALID)
-    )
+    outcome = _outcome(kind, F.col("text"), F.col("properties").isNotNull())
     return _parsed(rows).withColumns({"outcome": outcome, "properties": F.when(outcome == VALID, F.col("properties"))})
 
 
+def with_outcome(rows: DataFrame, kind: Kind) -> DataFrame:
+    """Only the ``outcome`` of ``check_rows``, which takes much less work than building the lists."""
+    text = F.col("properties")
+    return with_column_once(rows, "outcome", _outcome(kind, text, is_well_formed(text)))
+
+
 def valid_records(rows: DataFrame, kind: Kind) -> DataFrame:
     """The valid rows as records, repeats included. The null checks are pushed down to the scan."""
     complete = drop_null_properties(rows).where(all_present([*kind.key, "ts"]))
@@ -73,12 +73,22 @@ def project_keys(records: DataFrame, kind: Kind, *, with_timestamp: bool = False
 
 def require_no_rejects(rows: DataFrame, kind: Kind) -> None:
     """Raise ``RejectedRows``, with a count per reason, if any row would be quarantined."""
-    rejected = check_rows(rows, kind).where(F.col("outcome").isin(*REJECTIONS))
+    rejected = with_outcome(rows, kind).where(F.col("outcome").isin(*REJECTIONS))
     reasons = dict(sorted(rejected.groupBy("outcome").count().collect()))
     if reasons:
         raise RejectedRows(f"the export has invalid {kind.name} rows: {reasons}")
 
 
+def _outcome(kind: Kind, text: Column, well_formed: Column) -> Column:
+    return (
+        F.when(text.isNull(), DROPPED)
+        .when(~all_present(kind.key), NULL_KEY)
+        .when(~well_formed, BAD_PROPERTIES)
+        .when(F.col("ts").isNull(), BAD_TIMESTAMP)
+        .otherwise(VALID)
+    )
+
+
 def _parsed(rows: DataFrame) -> DataFrame:
     texts = use_all_cores(rows).withColumn("text", F.col("properties"))
     return with_column_once(texts, "properties", sort_properties(parse_properties(F.col("text"))))

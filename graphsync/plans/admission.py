@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from graphsync.functions.keys import all_present
 from graphsync.model import EDGE, NODE, Graph, Kind
 from graphsync.operators.endpoints import join_endpoints, node_keys, with_endpoint_ids
-from graphsync.operators.joins import narrow
+from graphsync.operators.joins import narrow, use_all_cores
 from graphsync.operators.validation import DROPPED, OUTCOMES, VALID, check_rows, latest, require_no_rejects
 from graphsync.sources.runs import Run, Saved, tally
 
@@ -44,23 +44,24 @@ def required_endpoints(export: Graph, endpoints: str) -> DataFrame | None:
 
 def admit(run: Run, rows: DataFrame, kind: Kind) -> Saved:
     """Split rows into valid and rejected ones. Endpoints are not checked."""
-    return _write(run, _checked(rows, kind), kind, F.lit(VALID_PART))
+    return _check_and_write(run, rows.select(*kind.record_columns, F.lit(VALID_PART).alias("part")), kind)
 
 
 def admit_edges(run: Run, rows: DataFrame, stored_nodes: DataFrame, exported_nodes: DataFrame | None = None) -> Saved:
     """Like ``admit``, and attach endpoint ids. With ``exported_nodes``, endpoints must also occur there."""
-    checked = _checked(rows, EDGE)
+    rows = use_all_cores(rows.select(*EDGE.record_columns))
     part = F.when(all_present(EDGE.endpoint_ids), VALID_PART).otherwise(DETACHED_PART)
     if exported_nodes is None:
-        return _write(run, with_endpoint_ids(checked, stored_nodes), EDGE, part, DETACHED_PART)
-
-    # One directory answers both questions, so the edges are joined twice instead of four times.
-    exported = node_keys(exported_nodes)
-    directory = exported.join(narrow(stored_nodes, exported, NODE.join_key), NODE.join_key, "left")
-    directory = run.write("exported_node_ids", directory.selectExpr(*NODE.key, "node_id AS id")).table
-    joined = join_endpoints(checked, directory.withColumn("exported", F.lit(True)))
-    part = F.when(all_present(["src_exported", "dst_exported"]), part).otherwise(FILTERED_PART)
-    return _write(run, joined, EDGE, part, FILTERED_PART, DETACHED_PART)
+        joined = with_endpoint_ids(rows, stored_nodes)
+    else:
+        # One directory answers both questions, so the edges are joined twice instead of four times.
+        exported = node_keys(exported_nodes)
+        directory = exported.join(narrow(stored_nodes, exported, NODE.join_key), NODE.join_key, "left")
+        directory = run.write("exported_node_ids", directory.selectExpr(*NODE.key, "node_id AS id")).table
+        joined = join_endpoints(rows, directory.withColumn("exported", F.lit(True)))
+        part = F.when(all_present(["src_exported", "dst_exported"]), part).otherwise(FILTERED_PART)
+    placed = joined.select(*rows.columns, *EDGE.endpoint_ids, part.alias("part"))
+    return _check_and_write(run, placed, EDGE, FILTERED_PART, DETACHED_PART)
 
 
 def latest_admitted(admitted: Saved, kind: Kind, *also: str) -> DataFrame:
@@ -72,17 +73,13 @@ def rejected_schema(kind: Kind) -> str:
     return f"{kind.key_schema}, ts bigint, outcome string, text string"
 
 
-def _checked(rows: DataFrame, kind: Kind) -> DataFrame:
-    checked = check_rows(rows.select(*kind.record_columns), kind)
-    return checked.withColumn("text", F.when(F.col("outcome") != VALID, F.col("text")))
-
-
-def _write(run: Run, checked: DataFrame, kind: Kind, part_if_valid: Column, *side_parts: str) -> Saved:
-    parted = checked.withColumn("part", F.when(F.col("outcome") == VALID, part_if_valid).otherwise(REJECTED_PART))
-    return run.write(
-        f"{kind.name}_rows",
-        parted.drop("src_exported", "dst_exported"),
-        {**tally("outcome", *OUTCOMES), **tally("part", *side_parts)},
-        only=F.col("outcome") != DROPPED,
-        split_by="part",
+def _check_and_write(run: Run, rows: DataFrame, kind: Kind, *side_parts: str) -> Saved:
+    """``rows`` name the ``part`` that they belong in if they are valid."""
+    parted = check_rows(rows, kind).withColumns(
+        {
+            "part": F.expr(f"if(outcome = '{VALID}', part, '{REJECTED_PART}')"),
+            "text": F.expr(f"if(outcome = '{VALID}', NULL, text)"),
+        }
     )
+    measures = {**tally("outcome", *OUTCOMES), **tally("part", *side_parts)}
+    return run.write(f"{kind.name}_rows", parted, measures, only=F.col("outcome") != DROPPED, split_by="part")

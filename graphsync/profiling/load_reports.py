@@ -10,14 +10,15 @@ from graphsync.functions.properties import content
 from graphsync.model import CREATE, EDGE, NODE, SKIP, UPDATE, Graph, Kind
 from graphsync.operators.changes import classify, pending_updates, property_differences
 from graphsync.operators.endpoints import flag_known_endpoints, flag_known_labels, loadable
-from graphsync.operators.validation import DROPPED, REJECTIONS, VALID, check_rows, latest_records
+from graphsync.operators.joins import use_all_cores
+from graphsync.operators.validation import DROPPED, REJECTIONS, VALID, latest_records, with_outcome
 
 
 def load_counts(export: Graph) -> DataFrame:
     """For nodes and for edges, how many rows survive each stage of a load."""
-    checked = Graph.build(lambda kind: check_rows(export[kind], kind).select(*kind.key, "outcome"))
-    nodes = checked.nodes.withColumns({"label_kept": F.lit(True), "kept": F.lit(True)})
-    edges = flag_known_labels(flag_known_endpoints(checked.edges, export.nodes, "kept"), export.nodes, "label_kept")
+    nodes = export.nodes.withColumns({"label_kept": F.lit(True), "kept": F.lit(True)})
+    edges = flag_known_labels(use_all_cores(export.edges), export.nodes, "label_kept")
+    edges = flag_known_endpoints(edges, export.nodes, "kept")
     return _stage_counts(nodes, NODE).unionByName(_stage_counts(edges, EDGE))
 
 
@@ -62,7 +63,7 @@ def property_changes(export: Graph, stored: Graph) -> DataFrame:
 def _stage_counts(rows: DataFrame, kind: Kind) -> DataFrame:
     outcome = F.when(F.col("kept"), F.col("outcome"))
     n_records = F.count_distinct(*(F.when(outcome == VALID, F.col(column)) for column in kind.key))
-    return rows.agg(
+    return with_outcome(rows, kind).agg(
         F.lit(kind.name).alias("kind"),
         F.count("*").alias("n_read"),
         F.count_if("label_kept").alias("n_label_kept"),

@@ -20,7 +20,6 @@ from graphsync.functions.binding import let, with_column_once
 from graphsync.functions.json_text import strict_json
 from graphsync.functions.timestamps import coerce_timestamp
 from graphsync.model import EDGE, MIXED_KEY, NODE, PROPERTY_LIST, Kind
-from graphsync.remote.encoding import payload_of
 from graphsync.remote.protocol import GET, TASKS, task_names
 
 
@@ -100,15 +99,13 @@ def sent_records(calls: DataFrame, *carried: Column | str, properties: bool = Fa
     """One row per sent record: ``carried``, ``pos`` from 1, the mixed key, ``ts`` and ``acknowledged``."""
     decoded = with_acknowledgements(calls, properties=properties)
     pairs = decoded.select("*", F.posexplode(F.arrays_zip("sent", "acknowledged")).alias("pos", "pair"))
-    record = F.col("pair.sent")
-    payload = [record["properties"].alias("properties")] if properties else []
-    return pairs.select(*carried, *_record_columns(record), *payload, "pair.acknowledged")
+    return pairs.select(*carried, *_record_columns("pair.sent", properties), "pair.acknowledged")
 
 
-def sent_keys(calls: DataFrame, *carried: Column | str) -> DataFrame:
+def sent_keys(calls: DataFrame, *carried: Column | str, properties: bool = False) -> DataFrame:
     """Like ``sent_records``, without looking at replies."""
-    records = with_sent(calls).select("*", F.posexplode("sent").alias("pos", "record"))
-    return records.select(*carried, *_record_columns(F.col("record")))
+    records = with_sent(calls, properties=properties).select("*", F.posexplode("sent").alias("pos", "record"))
+    return records.select(*carried, *_record_columns("record", properties))
 
 
 def listed_records(calls: DataFrame, *carried: Column | str) -> DataFrame:
@@ -120,35 +117,22 @@ def listed_records(calls: DataFrame, *carried: Column | str) -> DataFrame:
     record = F.col("record")
     return decoded.select("*", F.posexplode("reply.listed").alias("pos", "record")).select(
         *carried,
-        *_record_columns(record),
+        *_record_columns("record"),
         _by_kind(lambda kind: record[kind.wire_ids[0]]).alias("record_id"),
         *(F.when(_is_task_of(EDGE), record[wire]).alias(ours) for wire, ours in zip(EDGE.wire_ids[1:], EDGE.endpoint_ids)),
         F.when(F.col("task").isin(task_names(GET)), record["properties"]).alias("properties"),
     )
 
 
-def retries(calls: DataFrame) -> DataFrame:
-    """The next request of each batch that is not done: ``batch_id``, ``attempt``, ``task`` and ``payload``.
-
-    A write repeats only its unacknowledged records, with their full payload. A lookup is repeated
-    whole if its reply is unusable, because a key that a usable reply omits is simply not stored.
-    """
-    is_lookup = F.col("task").isin(task_names(GET))
-    undone = F.when(is_lookup, F.col("reply").isNull()).otherwise(F.array_contains("acknowledged", False))
-    originals = F.try_variant_get(strict_json(F.col("payload")), "$.var", "array<string>")
-    remaining = F.filter(originals, lambda _, place: ~F.col("acknowledged")[place])
-    next_attempt = (F.col("attempt") + 1).alias("attempt")
-    pending = with_acknowledgements(calls).where(undone)
-    return pending.select("batch_id", next_attempt, "task", payload_of(remaining).alias("payload"))
-
-
 def _record_list(*, properties: bool, ids: bool = False) -> str:
     texts = [*NODE.wire_key, *EDGE.wire_key, "timestamp", *((*NODE.wire_ids, *EDGE.wire_ids) if ids else ())]
     fields = [f"{name}:string" for name in texts] + ([f"properties:{PROPERTY_LIST}"] if properties else [])
     return f"array<struct<{','.join(fields)}>>"
 
 
-def _record_columns(record: Column) -> list[Column]:
+def _record_columns(column: str, properties: bool = False) -> list[Column]:
+    record = F.col(column)
+
     def key_field(place: int) -> Column:
         return _by_kind(lambda kind: record[kind.wire_key[place]] if place < len(kind.key) else F.lit(None))
 
@@ -157,6 +141,7 @@ def _record_columns(record: Column) -> list[Column]:
         _by_kind(lambda kind: F.lit(kind.name)).alias("kind"),
         *(key_field(place).alias(name) for place, name in enumerate(MIXED_KEY[1:])),
         _timestamp(record).alias("ts"),
+        *([record["properties"].alias("properties")] if properties else []),
     ]
 
 

@@ -1,54 +1,41 @@
-"""Sending records to the store from executors, in batches and with retries.
+"""Delivering records to the store in batches, with retries.
 
-Every call is appended to a **journal**: a Parquet folder of calls, which the functions in
-``audits`` and ``recovery`` can read. Each task's calls are saved as soon as that task ends. What to
-send next is always derived from the journal, so a delivery that is run again after a stop goes on
-where it ended, and never resends a record whose success was saved.
+Every call is appended to a **journal**: a Parquet table of calls, which the functions in ``audits``
+and ``recovery`` can read. Each Spark task's calls are saved as soon as that task ends. What to send
+next is always derived from the journal, so a delivery that is run again after a stop goes on where
+it ended, and never resends a record whose success was saved.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsync.functions.keys import from_mixed
 from graphsync.model import FAILED, SUCCESS, Kind
 from graphsync.operators.joins import lookup
-from graphsync.remote.calls import only_tasks, retries, sent_records
-from graphsync.remote.encoding import require_positive, wire_key, wire_record
-from graphsync.remote.protocol import (
-    BATCH_SIZE,
-    CALL_SCHEMA,
-    GET,
-    MAX_ATTEMPTS,
-    WRITES,
-    Client,
-    task_name,
-    task_named,
-)
+from graphsync.remote.calls import sent_keys, sent_records, with_reply
+from graphsync.remote.encoding import batch_payloads, require_positive, wire_key, wire_record
+from graphsync.remote.protocol import BATCH_SIZE, CALL_SCHEMA, GET, MAX_ATTEMPTS, WRITES, Client, task_name, task_named
+from graphsync.remote.sending import ATTEMPT_BITS, send_payloads, send_records
 from graphsync.sources import files
-from graphsync.sources.runs import Result, Run, Saved
+from graphsync.sources.runs import Result, Run, tally
 from graphsync.sources.shards import write_shards
 from graphsync.sources.snapshots import Snapshot
 
-# A batch id packs the journal's version, the partition and a running number. A request id adds the attempt.
-PARTITION_BITS, SEQUENCE_BITS, ATTEMPT_BITS = 24, 24, 4
-
-Request = tuple[int, int, str, str]
-RequestSource = Callable[[Iterator[pa.RecordBatch]], Iterator[Request]]
+# With this commit protocol a task's file becomes visible when the task ends, not when the job does.
+SAVE_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 @dataclass(frozen=True)
 class Remote:
     """A remote store, and the journal of one load into it. A new load needs a new journal.
 
-    ``max_in_flight`` limits how many calls run at once; by default every task makes its own.
+    ``max_in_flight`` limits how many calls run at once; by default every Spark task makes its own.
     """
 
     spark: SparkSession
@@ -70,41 +57,62 @@ class Remote:
         """The saved calls, of the whole journal or of the sections whose name starts with ``prefix``."""
         return files.read_tables(self.spark, self._folders(prefix), CALL_SCHEMA)
 
-    def write(self, records: DataFrame, kind: Kind) -> DataFrame:
-        """Send each record to the write operation in its ``task`` column. Returns all calls of all attempts."""
-        return self._deliver(f"{kind.name}_writes", records.select(*kind.record_columns, "task"), kind)
+    def write(self, run: Run, records: DataFrame, kind: Kind) -> DataFrame:
+        """Send each record to the write operation in its ``task`` column, and resend the unacknowledged.
+
+        Each attempt's outcomes are saved and counted, and the records that fail in the last one are
+        written as shards that a load can read. Returns each record's ``status`` per ``attempt``.
+        """
+        status = F.when(F.col("acknowledged"), SUCCESS).otherwise(FAILED).alias("status")
+        pending, outcomes = records.select(*kind.record_columns, "task"), []
+        for attempt in range(1, self.max_attempts + 1):
+            section = f"{kind.name}_writes/attempt-{attempt:02d}"
+            if attempt == 1:
+                calls = self._send_first(section, pending, kind, wire_record(kind))
+            else:
+                retries = batch_payloads(pending.select("batch_id", "task", wire_record(kind)))
+                calls = self._send_again(section, retries, attempt)
+            sent = from_mixed(sent_records(calls, "batch_id", "task", "attempt", properties=True), kind)
+            sent = sent.select(*kind.record_columns, "batch_id", "task", "attempt", status)
+            saved = run.write(f"{kind.name}_attempt_{attempt}", sent, tally("status", SUCCESS, FAILED))
+            outcomes.append(saved.table)
+            pending = saved.table.where(F.col("status") == FAILED)
+            if not saved.counts[FAILED]:
+                break
+        write_shards(run, pending, kind, f"{kind.name}_failures")
+        return reduce(DataFrame.unionByName, outcomes).drop("batch_id")
 
     def look_up(self, keys: DataFrame, kind: Kind) -> DataFrame:
-        """Ask the store for each key. Returns all calls of all attempts."""
+        """Ask the store for each key, and repeat the requests that get no usable reply. Returns all calls."""
         wanted = keys.select(*kind.key, F.lit(task_name(GET, kind)).alias("task"))
-        return self._deliver(f"{kind.name}_lookups", wanted, kind)
+        section = f"{kind.name}_lookups/attempt-"
+        calls = self._send_first(f"{section}01", wanted, kind, wire_key(kind))
+        for attempt in range(2, self.max_attempts + 1):
+            calls = self._send_again(f"{section}{attempt:02d}", with_reply(calls).where("reply IS NULL"), attempt)
+        return self.calls(section)
 
-    def _deliver(self, section: str, wanted: DataFrame, kind: Kind) -> DataFrame:
-        is_write = "properties" in wanted.columns
-        first, *later = (f"{section}/attempt-{number:02d}" for number in range(1, self.max_attempts + 1))
-        if self._folders(first):
-            sent = from_mixed(sent_records(self.calls(first), "task", properties=is_write), kind)
+    def _send_first(self, section: str, wanted: DataFrame, kind: Kind, encoded: Column) -> DataFrame:
+        if self._folders(section):
+            sent = from_mixed(sent_keys(self.calls(section), "task", properties=True), kind)
             wanted = lookup(wanted, sent.select(*wanted.columns).distinct(), wanted.columns, "left_anti")
-        encoded = (wire_record(kind) if is_write else wire_key(kind)).alias("record")
-        self._send(first, wanted.select("task", encoded), lambda version: _packer(version, self.batch_size))
-
-        for previous, attempt in zip([first, *later], later):
-            pending = retries(self.calls(previous))
-            if self._folders(attempt):
-                pending = pending.join(self.calls(attempt), "batch_id", "left_anti")
-            self._send(attempt, pending, lambda version: _ready_made())
-        return self.calls(section)
+        records = self._throttled(wanted.select("task", encoded.alias("wire_record")))
+        return self._save(section, lambda series: send_records(records, self.client, self.batch_size, series))
+
+    def _send_again(self, section: str, requests: DataFrame, attempt: int) -> DataFrame:
+        if self._folders(section):
+            requests = requests.join(self.calls(section), "batch_id", "left_anti")
+        return self._save(section, lambda _: send_payloads(self._throttled(requests), self.client, attempt))
 
-    def _send(self, section: str, rows: DataFrame, source_for: Callable[[int], RequestSource]) -> None:
-        """The folder is listed in the journal before the first call, so that no saved call is ever overlooked."""
+    def _throttled(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.max_in_flight) if self.max_in_flight else rows
+
+    def _save(self, section: str, calls_of_series: Callable[[int], DataFrame]) -> DataFrame:
+        """The folder is listed in the journal before the first call, so no saved call is ever overlooked."""
         journal = Snapshot.open(self.spark, self.journal)
         folder = f"{journal.location}/calls/{section}/{journal.version:04d}"
         journal.publish({section: [*journal.folders(section), folder]})
-        if self.max_in_flight:
-            rows = rows.repartition(self.max_in_flight)
-        rows = rows.withColumn("partition", F.spark_partition_id())
-        calls = rows.mapInArrow(_caller(self.client, source_for(journal.version)), CALL_SCHEMA)
-        calls.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(folder)
+        calls_of_series(journal.version).write.options(**SAVE_PER_TASK).parquet(folder)
+        return self.calls(section)
 
     def _folders(self, prefix: str) -> list[str]:
         sections = Snapshot.open(self.spark, self.journal).tables
@@ -113,86 +121,9 @@ class Remote:
 
 
 def write_with_retry(remote: Remote, records: DataFrame, task: str) -> Result:
-    """Send a table of records to one write operation, and resend those that are not acknowledged.
-
-    Returns one row per record and attempt made, with its ``status``.
-    """
+    """Send a whole table of records to one named write operation. See ``Remote.write``."""
     operation = task_named(task)
     if operation.verb not in WRITES:
         raise ValueError(f"{task} is not a write operation")
     run = remote.start_run()
-    calls = remote.write(records.withColumn("task", F.lit(task)), operation.kind)
-    outcomes = save_outcomes(run, only_tasks(calls, operation.verb), operation.kind, remote.max_attempts)
-    return run.finish(outcomes.table)
-
-
-def save_outcomes(run: Run, calls: DataFrame, kind: Kind, max_attempts: int) -> Saved:
-    """Write and count each record's ``status`` per attempt, and write the final failures as loadable shards."""
-    records = from_mixed(sent_records(calls, "task", "attempt", properties=True), kind)
-    status = F.when(F.col("acknowledged"), SUCCESS).otherwise(FAILED).alias("status")
-    per_attempt = {
-        f"attempt_{attempt}_{outcome}": F.expr(f"count_if(attempt = {attempt} AND status = '{outcome}')")
-        for attempt in range(1, max_attempts + 1)
-        for outcome in (SUCCESS, FAILED)
-    }
-    saved = run.write(f"{kind.name}_outcomes", records.select(*kind.record_columns, "task", "attempt", status), per_attempt)
-    failures = saved.table.where((F.col("attempt") == max_attempts) & (F.col("status") == FAILED))
-    write_shards(run, failures, kind, f"{kind.name}_failures")
-    return saved
-
-
-# The functions below return closures, which are sent to executors by value: the package need not be
-# installed there.
-
-
-def _packer(journal_version: int, batch_size: int) -> RequestSource:
-    """Cut a partition's encoded records into first requests, holding one open batch per task in memory."""
-
-    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[Request]:
-        waiting: dict[str, list[str]] = defaultdict(list)
-        made = 0
-
-        def close(task: str, partition: int) -> Request:
-            nonlocal made
-            made += 1
-            batch_id = ((journal_version << PARTITION_BITS | partition) << SEQUENCE_BITS) + made
-            return batch_id, 1, task, f'{{"var":[{",".join(waiting.pop(task))}]}}'
-
-        for batch in batches:
-            for task, record, partition in zip(*batch.to_pydict().values()):
-                waiting[task].append(record)
-                if len(waiting[task]) == batch_size:
-                    yield close(task, partition)
-        for task in list(waiting):
-            yield close(task, partition)
-
-    return requests
-
-
-def _ready_made() -> RequestSource:
-    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[Request]:
-        for batch in batches:
-            yield from zip(*batch.select(["batch_id", "attempt", "task", "payload"]).to_pydict().values())
-
-    return requests
-
-
-def _caller(client: Client, requests: RequestSource) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Make each request and log it. An error in the client fails that one call, never the job."""
-    moment = pa.timestamp("us")
-    names = [column.split()[0] for column in CALL_SCHEMA.split(",")]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.string(), moment, pa.string(), moment, pa.int32(), pa.string()]
-    schema = pa.schema(zip(names, types))
-
-    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch_id, attempt, task, payload in requests(batches):
-            sent_at = datetime.now(timezone.utc)
-            try:
-                http_status, body = client(task, payload, attempt)
-            except Exception as error:
-                http_status, body = None, repr(error)
-            request = (batch_id << ATTEMPT_BITS | attempt, batch_id, attempt, task, sent_at, payload)
-            reply = (datetime.now(timezone.utc), http_status, body)
-            yield pa.record_batch([[value] for value in (*request, *reply)], schema=schema)
-
-    return call_all
+    return run.finish(remote.write(run, records.withColumn("task", F.lit(task)), operation.kind).drop("task"))

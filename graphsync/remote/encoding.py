@@ -17,17 +17,12 @@ BATCHES_PER_LANE = 4
 
 def wire_key(kind: Kind) -> Column:
     """A key as the JSON object that a lookup sends."""
-    return compact_json(F.struct(*_key_fields(kind)))
+    return compact_json(F.struct(*_key_fields(kind))).alias("wire_key")
 
 
 def wire_record(kind: Kind) -> Column:
     """A record as the JSON object that a write sends."""
-    return compact_json(F.struct(*_key_fields(kind), "properties", F.col("ts").alias("timestamp")))
-
-
-def payload_of(wire_records: Column) -> Column:
-    """The variables of a request, from an array of encoded records."""
-    return F.concat(F.lit('{"var":['), F.array_join(wire_records, ","), F.lit("]}"))
+    return compact_json(F.struct(*_key_fields(kind), "properties", F.col("ts").alias("timestamp"))).alias("wire_record")
 
 
 def assign_batches(records: DataFrame, kind: Kind, n_records: int, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -46,9 +41,11 @@ def assign_batches(records: DataFrame, kind: Kind, n_records: int, batch_size: i
 
 
 def batch_payloads(batched: DataFrame) -> DataFrame:
-    """One row per ``batch_id`` with ``n_records`` and the ``payload`` built from each row's ``wire_record``."""
-    payload = payload_of(F.sort_array(F.collect_list("wire_record")))
-    return batched.groupBy("batch_id").agg(F.count("*").alias("n_records"), payload.alias("payload"))
+    """Gather each batch's ``wire_record`` texts into its ``payload``. All other columns identify the batch."""
+    records = F.array_join(F.sort_array(F.collect_list("wire_record")), ",")
+    payload = F.concat(F.lit('{"var":['), records, F.lit("]}"))
+    batch = [column for column in batched.columns if column != "wire_record"]
+    return batched.groupBy(*batch).agg(F.count("*").alias("n_records"), payload.alias("payload"))
 
 
 def write_request_batches(export: Graph, output: str | None = None, *, batch_size: int = BATCH_SIZE) -> Result:
@@ -62,8 +59,8 @@ def write_request_batches(export: Graph, output: str | None = None, *, batch_siz
     def batched(kind: Kind) -> DataFrame:
         records = run.write(kind.plural, latest_records(export[kind], kind))
         assigned = assign_batches(records.table, kind, records.rows, batch_size)
-        encoded = assigned.select(*kind.key, wire_record(kind).alias("wire_record"), "batch_id")
-        run.write(f"{kind.name}_payloads", batch_payloads(encoded))
+        encoded = assigned.select(*kind.key, wire_record(kind), "batch_id")
+        run.write(f"{kind.name}_payloads", batch_payloads(encoded.drop(*kind.key)))
         return encoded
 
     return run.finish(both_kinds(batched))

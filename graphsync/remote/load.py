@@ -35,7 +35,7 @@ from graphsync.plans.admission import (
     required_endpoints,
 )
 from graphsync.remote import protocol
-from graphsync.remote.delivery import Remote, save_outcomes
+from graphsync.remote.delivery import Remote
 from graphsync.remote.lookups import lookup_answers
 from graphsync.sources.runs import Result, Run, tally
 from graphsync.sources.shards import Paths, read_export
@@ -104,8 +104,7 @@ def _send_changes(remote: Remote, run: Run, records: DataFrame, held: DataFrame,
 
     insert, update = (protocol.task_name(verb, kind) for verb in (protocol.INSERT, protocol.UPDATE))
     changes = changes.withColumn("task", F.when(F.col("action") == CREATE, insert).otherwise(update))
-    calls = remote.write(changes.where(F.col("withheld").isNull()), kind)
-    outcomes = save_outcomes(run, calls, kind, remote.max_attempts).table
+    outcomes = remote.write(run, changes.where(F.col("withheld").isNull()), kind)
 
     write = [*kind.join_key, "ts", "task"]
     tries = outcomes.groupBy(*write).agg(F.max("attempt").alias("attempts"), F.bool_or(F.col("status") == SUCCESS).alias("done"))

@@ -19,7 +19,7 @@ def wire_payloads(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     return both_kinds(
         lambda kind: latest_records(data.rows(kind), kind).select(
-            *kind.key, encoding.wire_key(kind).alias("wire_key"), encoding.wire_record(kind).alias("wire_record")
+            *kind.key, encoding.wire_key(kind), encoding.wire_record(kind)
         )
     )
 

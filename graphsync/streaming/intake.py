@@ -50,7 +50,9 @@ class StreamValidation(StreamJob):
 
     def apply(self, batch: DataFrame, before: Snapshot, run: Run) -> Folders:
         admitted = admit(run, batch, self.kind)
-        clean = run.write("clean", _unseen(admitted, before, "clean", self.kind))
+        records = _valid_by_hour(admitted, self.kind)
+        originals = _possible_originals(records, before, "clean", self.kind)
+        clean = run.write("clean", records.distinct().join(originals, records.columns, "left_anti"))
         outcomes = (
             admitted.table.select("ts", "outcome")
             .union(batch.where(F.col("properties").isNull()).select("ts", F.lit(DROPPED)))
@@ -93,12 +95,13 @@ class EdgeHold(StreamJob):
         folders = appended(before, known_nodes=[new_nodes.path])
         known = files.read_tables(run.spark, folders["known_nodes"], NODE.key_schema).withColumn("known", F.lit(True))
 
-        new_edges = _unseen(admit(run, from_mixed(batch, EDGE), EDGE), before, "released", EDGE)
-        held = before.read("waiting", _history_schema(EDGE)).unionByName(new_edges).distinct()
+        new_edges = _valid_by_hour(admit(run, from_mixed(batch, EDGE), EDGE), EDGE)
+        held = before.read("waiting", _history_schema(EDGE)).unionByName(new_edges)
         no_source, no_target = F.col("src_known").isNull(), F.col("dst_known").isNull()
         waiting_for = F.when(no_source & no_target, "both").when(no_source, "source").when(no_target, "target")
-        decided = join_endpoints(held, known).select(*held.columns, waiting_for.alias("waiting_for"))
-        edges = run.write("edges", decided.select("*", _status()), tally("status", RELEASED, WAITING), split_by="status")
+        decided = join_endpoints(held, known).select(*held.columns, waiting_for.alias("waiting_for")).distinct()
+        unsent = decided.join(_possible_originals(new_edges, before, "released", EDGE), held.columns, "left_anti")
+        edges = run.write("edges", unsent.select("*", _status()), tally("status", RELEASED, WAITING), split_by="status")
         return {**folders, **appended(before, released=edges.folders(RELEASED)), "waiting": edges.folders(WAITING)}
 
 
@@ -110,17 +113,19 @@ def _history_schema(kind: Kind) -> str:
     return f"{kind.record_schema}, epoch_hour bigint"
 
 
-def _unseen(admitted: Saved, before: Snapshot, table: str, kind: Kind) -> DataFrame:
-    """The distinct valid records of a batch that ``table`` does not hold yet, with their ``epoch_hour``.
+def _valid_by_hour(admitted: Saved, kind: Kind) -> DataFrame:
+    return admitted.part(VALID_PART).select(*kind.record_columns, epoch_hour(F.col("ts")).alias("epoch_hour"))
 
-    A repeat has its original's timestamp, so the scan of the table skips all row groups that hold
-    none of the batch's hours.
+
+def _possible_originals(records: DataFrame, before: Snapshot, table: str, kind: Kind) -> DataFrame:
+    """The part of a long table that new ``records`` could be repeats of.
+
+    A repeat has its original's timestamp, so the scan skips all row groups that hold none of the
+    new records' hours.
     """
-    records = admitted.part(VALID_PART).select(*kind.record_columns, epoch_hour(F.col("ts")).alias("epoch_hour"))
-    if not before.folders(table):
-        return records.distinct()
     history = before.read(table, _history_schema(kind))
-    hours = [hour for (hour,) in records.select("epoch_hour").distinct().limit(MAX_PRUNING_HOURS + 1).collect()]
-    if len(hours) <= MAX_PRUNING_HOURS:
-        history = history.where(F.col("epoch_hour").isin(hours))
-    return records.distinct().join(narrow(history, records, kind.join_key), records.columns, "left_anti")
+    if before.folders(table):
+        hours = [hour for (hour,) in records.select("epoch_hour").distinct().limit(MAX_PRUNING_HOURS + 1).collect()]
+        if len(hours) <= MAX_PRUNING_HOURS:
+            history = history.where(F.col("epoch_hour").isin(hours))
+    return narrow(history, records, kind.join_key)

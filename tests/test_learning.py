@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphsync import NODE, read_shards
-from graphsync.learning import anomalies, imputation, queries, refusals
+from graphsync.learning import anomalies, duplicates, imputation, queries, refusals
+from graphsync.model import PROPERTY_LIST
 from graphsync.operators.changes import pending_updates, property_differences
 from graphsync.operators.validation import latest_records
 from graphsync.remote.calls import sent_records
 from graphsync.remote.queries import logged_calls
 from graphsync.sources.dataset import Dataset
-from tests.helpers import ask, entries, rows_of, settings, text, write_dataset
+from tests.helpers import ask, entries, frame, rows_of, settings, text, write_dataset
 
 HELD_OUT_EXAMPLES = """SELECT request_id, pos, NOT acknowledged FROM sent
     WHERE attempt = 1 AND usable AND request_id % 4 = 0 AND task SIMILAR TO '(Insert|Update).*' ORDER BY ALL"""
@@ -94,6 +95,29 @@ def test_most_held_out_duplicates_are_found(spark, large_marketplace):
     assert sum(b in matches[a] or a in matches[b] for a, b in hidden) >= 0.7 * len(hidden)
 
 
+def test_the_best_matches_are_those_of_comparing_all_pairs(spark):
+    dice = random.Random(11)
+    values = [None, "", "a", "b", "a b", "B  A", "a c", "c d", "a b c", "d c b a"]
+    nodes = {f"n{n}": {field: dice.choice(values) for field in "xy"} for n in range(80)}
+    model = duplicates.MatchModel(prior=-3, weights={"x": {1: 1.0, 2: 2.5}, "y": {1: 1.5, 2: 2.0}})
+
+    def weight(field, one, other):
+        left, right = (sorted((node[field] or "").lower().split()) for node in (one, other))
+        if left and left == right:
+            return model.weights[field][2]
+        halves = [{tuple(w[: len(w) // 2]), tuple(w[len(w) // 2 :])} for w in (left, right) if len(w) > 1]
+        return model.weights[field][1] if len(halves) == 2 and halves[0] & halves[1] else 0
+
+    expected = {}
+    for name, node in nodes.items():
+        ranked = sorted((-sum(weight(field, node, nodes[other]) for field in "xy"), other) for other in nodes)
+        if best := [other for total, other in ranked if total and other != name][:3]:
+            expected[name] = best
+    rows = [(name, [{"name": field, "value": node[field]} for field in node]) for name, node in nodes.items()]
+    table = frame(spark, f"node_name string, entries {PROPERTY_LIST}", rows)
+    assert matches_of(duplicates.best_matches(table, model)) == expected
+
+
 def test_every_one_of_many_identical_accounts_gets_matches(spark, tmp_path):
     stored = [(f"n{n}", "account", f"{n % 3} {n}", entries(f"name=holder {n % 3 and n}"), 1) for n in range(3_000)]
     matches = matches_of(queries.suggest_duplicate_nodes(spark, write_dataset(tmp_path, stored_nodes=stored)))

@@ -61,7 +61,7 @@ def test_requests_are_full_except_the_last_and_never_empty(spark, tmp_path, coun
     remote = Remote(spark, recording_client(tmp_path / "seen"), str(tmp_path / "journal"))
     outcomes = write_with_retry(remote, numbered_records(spark, NODE, count), "InsertNodes")
     assert [len(sent) for _, _, sent in calls_in(tmp_path / "seen")] == sizes
-    assert outcomes.counts["node_outcomes"]["attempt_1_SUCCESS"] == count
+    assert outcomes.counts["node_attempt_1"]["SUCCESS"] == count
 
 
 @by_kind
