@@ -98,7 +98,8 @@ def _load(spark: SparkSession, given: Arguments) -> Result:
 
 def _load_remote(spark: SparkSession, given: Arguments) -> Result:
     """Load an export into a remote store."""
-    remote = Remote(spark, graphql_client(given.url), given.journal, given.batch_size, max_in_flight=given.max_in_flight)
+    client = graphql_client(given.url)
+    remote = Remote(spark, client, given.journal, given.batch_size, max_in_flight=given.max_in_flight)
     return load_graph_remote(remote, given.nodes, given.edges, on_error=given.on_error, endpoints=given.endpoints)
 
 

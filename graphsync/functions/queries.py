@@ -19,8 +19,8 @@ from graphsync.sources.dataset import Dataset
 def parse_properties(spark: SparkSession, folder: str) -> DataFrame:
     """The export in long form: one row for each entry of each well-formed property text, numbered in sorted order."""
     rows = use_all_cores(both_kinds(Dataset(spark, folder).rows))
-    entries = F.posexplode(properties.sort_properties(properties.parse_properties(F.col("properties")))).alias("pos", "entry")
-    return rows.select(*MIXED_KEY, "ts", entries).selectExpr(
+    entries = properties.sort_properties(properties.parse_properties(F.col("properties")))
+    return rows.select(*MIXED_KEY, "ts", F.posexplode(entries).alias("pos", "entry")).selectExpr(
         *MIXED_KEY, "ts", "pos + 1 AS pos", "entry.name AS property", "entry.value"
     )
 

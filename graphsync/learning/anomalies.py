@@ -41,7 +41,7 @@ GROUP = ["kind", "label", "measure"]
 def flag_unusual_updates(
     export: Graph, stored: Graph, output: str | None = None, *, rarity: float = 0.001, min_examples: int = 50
 ) -> Result:
-    """Judge every pending update by its rarest trait, and write those that pass as shards for a load.
+    """Score every pending update by its rarest trait, and write those that pass as shards for a load.
 
     Returns per update its ``surprise`` in bits, that trait as ``reason``, and ``held``: whether at
     most ``rarity`` of the label's examples have it. Labels with under ``min_examples`` are not judged.

@@ -48,19 +48,19 @@ def predict_refusals(calls: DataFrame, held_out: Column, output: str | None = No
     first_tries = only_tasks(calls, INSERT, UPDATE).where("attempt = 1")
     records = sent_records(first_tries, "request_id", "task", F.expr("reply IS NOT NULL AS usable"), properties=True)
     labeled = records.where("usable").withColumns({"refused": ~F.col("acknowledged"), "held_out": held_out})
-    examples = run.write("examples", labeled.drop("usable", "acknowledged"), {"training": F.count_if(~F.col("held_out"))})
+    examples = run.write("examples", labeled, {"training": F.count_if(~F.col("held_out"))})
 
-    tested = examples.table.where("held_out")
-    if examples.counts["training"]:
-        training = examples.table.where("NOT held_out").withColumns({"tokens": _tokens(), "target": F.expr("int(refused)")})
-        tested = RefusalModel(fit_classifier(training, examples.counts["training"], f"{run.folder}/model")).score(tested)
+    training, tested = examples.table.where("NOT held_out"), examples.table.where("held_out")
+    if n_training := examples.counts["training"]:
+        described = training.withColumns({"tokens": _tokens(), "target": F.col("refused").cast("int")})
+        tested = RefusalModel(fit_classifier(described, n_training, f"{run.folder}/model")).score(tested)
     else:
         tested = tested.withColumn("risk", F.lit(0.5))
     return run.finish(tested.select("request_id", "pos", "refused", "risk"))
 
 
 def _tokens() -> Column:
-    """A node gets the same token as itself and as an endpoint, so that the model can learn which nodes are contended."""
+    """A node gets the same token as itself and as an endpoint, so the model can learn which are contended."""
     properties = or_empty("properties")
     return F.concat(
         F.array(

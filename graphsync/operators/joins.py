@@ -89,6 +89,14 @@ def narrow(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     return table.join(wanted.select(*on).distinct(), list(on), "left_semi")
 
 
+def full_join(table: DataFrame, changes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A full outer join of unique keys. Spark always shuffles both sides of one; few changes need not cost that."""
+    if is_small(table) or not is_small(changes):
+        return table.join(changes, list(on), "full")
+    unmatched = changes.join(narrow(table, changes, on), list(on), "left_anti")
+    return table.join(changes, list(on), "left").unionByName(unmatched, allowMissingColumns=True)
+
+
 def _is_hot(on: Sequence[str], hot: list[int]) -> Column:
     return F.xxhash64(*on).isin(hot)
 

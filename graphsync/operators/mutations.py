@@ -15,7 +15,7 @@ from graphsync.functions.properties import replace_properties
 from graphsync.model import ALREADY_EXISTS, CREATE, KEEP, MISSING_ENDPOINT, NODE, NOT_FOUND, SUCCESS, UPDATE, Kind
 from graphsync.operators.changes import action_for
 from graphsync.operators.endpoints import join_endpoints
-from graphsync.operators.joins import narrow
+from graphsync.operators.joins import full_join, narrow
 
 UNTOUCHED = "UNTOUCHED"
 KEPT, REMOVED = "kept", "removed"
@@ -28,11 +28,12 @@ def upsert(stored: DataFrame, records: DataFrame, kind: Kind, generation: int =
     An update keeps the record's ids and leaves what it overwrote in ``replaced``. A skip leaves the
     row as it was, timestamp included. A new edge that lacks a stored endpoint is not created.
     """
-    paired = _pair(stored, records, kind, "full").where(F.col(kind.id).isNotNull() | _can_be_created(kind))
+    paired = _pair(stored, records, kind).where(F.col(kind.id).isNotNull() | _can_be_created(kind))
     incoming = F.col("new_properties")
     action = F.when(incoming.isNull(), KEEP).otherwise(action_for(incoming, F.col("properties")))
     is_update = F.col("action") == UPDATE
-    decided = paired.withColumn("action", action).withColumn("replaced", F.when(is_update, F.struct("properties", "ts")))
+    replaced = F.when(is_update, F.struct("properties", "ts"))
+    decided = paired.withColumn("action", action).withColumn("replaced", replaced)
     changed = _create(_overwrite(decided, is_update), F.col("action") == CREATE, kind, generation)
     return changed.select(*kind.stored_columns, "action", "replaced")
 
@@ -44,7 +45,8 @@ def insert(stored: DataFrame, records: DataFrame, kind: Kind, generation: int =
         .when(_can_be_created(kind), SUCCESS)
         .otherwise(MISSING_ENDPOINT)
     )
-    decided = _pair(narrow(stored, records, kind.join_key), records, kind, "right").withColumn("status", status)
+    held = narrow(stored.select(*kind.stored_columns), records, kind.join_key)
+    decided = _as_incoming(records, kind).join(held, kind.join_key, "left").withColumn("status", status)
     return _create(decided, F.col("status") == SUCCESS, kind, generation).select(*kind.stored_columns, "status")
 
 
@@ -54,7 +56,7 @@ def update(stored: DataFrame, records: DataFrame, kind: Kind) -> DataFrame:
     Rows with ``status`` ``SUCCESS`` or ``UNTOUCHED`` are the new table; ``NOT_FOUND`` rows hold only a key.
     """
     status = F.when(F.col(kind.id).isNull(), NOT_FOUND).when(F.col("new_properties").isNull(), UNTOUCHED)
-    decided = _pair(stored, records, kind, "full").withColumn("status", status.otherwise(SUCCESS))
+    decided = _pair(stored, records, kind).withColumn("status", status.otherwise(SUCCESS))
     return _overwrite(decided, F.col("status") == SUCCESS).select(*kind.stored_columns, "status")
 
 
@@ -87,10 +89,14 @@ def undo(stored: DataFrame, log: DataFrame, kind: Kind) -> DataFrame:
     return unaffected.unionByName(log.where(F.col("undo") == RESTORE).drop("undo"))
 
 
-def _pair(stored: DataFrame, records: DataFrame, kind: Kind, how: str) -> DataFrame:
-    """Stored columns under their own names, next to the incoming ones with the prefix ``new_``."""
+def _pair(stored: DataFrame, records: DataFrame, kind: Kind) -> DataFrame:
+    return full_join(stored.select(*kind.stored_columns), _as_incoming(records, kind), kind.join_key)
+
+
+def _as_incoming(records: DataFrame, kind: Kind) -> DataFrame:
+    """The prefix ``new_`` sets incoming columns apart from stored ones."""
     renamed = (f"{column} AS new_{column}" for column in records.columns if column not in kind.key)
-    return stored.select(*kind.stored_columns).join(records.selectExpr(*kind.key, *renamed), kind.join_key, how)
+    return records.selectExpr(*kind.key, *renamed)
 
 
 def _can_be_created(kind: Kind) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from graphsync.functions.keys import both_kinds
 from graphsync.functions.properties import spell_properties
-from graphsync.model import EDGE, NODE, NOT_FOUND, SUCCESS, Kind
+from graphsync.model import EDGE, NODE, NOT_FOUND, SUCCESS, Graph, Kind
 from graphsync.operators import changes, endpoints, lookups, validation
 from graphsync.sources.dataset import Dataset
 from graphsync.sources.runs import Run, tally
@@ -42,10 +42,8 @@ def normalize_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The key and timestamp of each record that the export holds: what an acknowledgement must match."""
-    data = Dataset(spark, folder)
-    return both_kinds(
-        lambda kind: validation.project_keys(validation.latest_records(data.rows(kind), kind), kind, with_timestamp=True)
-    )
+    records = Graph.build(lambda kind: validation.latest_records(Dataset(spark, folder).rows(kind), kind))
+    return both_kinds(lambda kind: validation.project_keys(records[kind], kind, with_timestamp=True))
 
 
 def distinct_node_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +61,9 @@ def filter_edges_by_endpoint(spark: SparkSession, folder: str) -> DataFrame:
     """The edge rows whose endpoints are both exported, written as shards with the counts before and after."""
     export, run = Dataset(spark, folder).export(), Run(spark)
     flagged = endpoints.flag_known_endpoints(export.edges, export.nodes, "kept")
-    kept = run.write(EDGE.plural, flagged, {"kept": F.count_if("kept")}, only=F.col("kept"), columns=export_columns(EDGE))
-    return run.finish(kept.table).table
+    kept = F.col("kept")
+    shards = run.write(EDGE.plural, flagged, {"kept": F.count_if(kept)}, only=kept, columns=export_columns(EDGE))
+    return run.finish(shards.table).table
 
 
 def resolve_endpoint_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,12 @@ def valid_records(rows: DataFrame, kind: Kind) -> DataFrame:
     return _parsed(complete).where(F.col("properties").isNotNull()).drop("text")
 
 
+def valid_keys(rows: DataFrame, kind: Kind) -> DataFrame:
+    """The distinct keys that have a valid row."""
+    valid = all_present([*kind.key, "ts"]) & is_well_formed(F.col("properties"))
+    return rows.where(valid).select(*kind.key).distinct()
+
+
 def latest(records: DataFrame, kind: Kind) -> DataFrame:
     """One record per key: the greatest timestamp, then the greatest sorted list.
 

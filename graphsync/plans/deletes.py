@@ -36,8 +36,8 @@ def delete_nodes(store: GraphStore, keys: DataFrame) -> Result:
     is_loop = F.expr("src_label = dst_label AND src_name = dst_name AS is_loop")
     ends = mentions(removed.edges, is_loop).where("is_source OR NOT is_loop")
     outcomes = _outcomes(keys, removed.nodes, NODE).join(ends.groupBy(*NODE.join_key).count(), NODE.join_key, "left")
-    n_edges = F.coalesce(F.when(F.col("status") == SUCCESS, F.col("count")), F.lit(0))
-    return _publish_outcomes(edit, outcomes.select(*NODE.key, "status", "node_id", "ts", n_edges.alias("n_edges_removed")))
+    n_edges = F.coalesce(F.when(F.col("status") == SUCCESS, F.col("count")), F.lit(0)).alias("n_edges_removed")
+    return _publish_outcomes(edit, outcomes.select(*NODE.key, "status", "node_id", "ts", n_edges))
 
 
 def delete_subtrees(store: GraphStore, keys: DataFrame, parent_labels: Sequence[str]) -> Result:

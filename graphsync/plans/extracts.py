@@ -31,7 +31,8 @@ def compact_export(export: Graph, output: str | None = None) -> Result:
 
     def compacted(kind: Kind) -> DataFrame:
         rows = versions.compact(export[kind], kind).withColumn("properties", sorted_json("properties"))
-        shards = run.write(kind.plural, rows.select(*export_columns(kind), *figures), {"conflicts": F.count_if("conflict")})
+        conflicts = {"conflicts": F.count_if("conflict")}
+        shards = run.write(kind.plural, rows.select(*export_columns(kind), *figures), conflicts)
         return shards.table.toDF(*kind.record_columns, *figures)
 
     return run.finish(both_kinds(compacted))

@@ -69,9 +69,8 @@ def sync_records(
     admitted = admit(edit.run, rows, NODE) if kind is NODE else admit_edges(edit.run, rows, edit.stored(NODE))
     table = _upsert(edit, latest_admitted(admitted, kind), kind)
 
-    written = F.col("action") != SKIP
-    changes = table.where(F.col("action") != KEEP)
-    edit.run.write("changes", changes.withColumns({name: F.when(written, table[name]) for name in ("properties", "ts")}))
+    unless_skipped = {column: F.when(F.col("action") != SKIP, F.col(column)) for column in ("properties", "ts")}
+    edit.run.write("changes", table.where(F.col("action") != KEEP).withColumns(unless_skipped))
     if keep_undo_log:
         edit.run.write("undo_log", mutations.undo_log(table, kind))
     return edit.publish(table.drop("replaced"))

@@ -20,16 +20,17 @@ def merge_duplicates(store: GraphStore, link_label: str = "SAME_AS") -> Result:
     The output ``survivors`` maps every merged node to the node that replaced it.
     """
     edit = store.edit()
-    graph = Graph.build(edit.stored)
+    run, graph = edit.run, Graph.build(edit.stored)
     itself = F.struct(*NODE.key, "node_id")
     grouped = with_component_figures(graph, F.min(itself).alias("survivor"), labels=[link_label])
     merged = grouped.where("node_id != survivor.node_id").select("node_id", *NODE.key, "survivor")
-    survivors = edit.run.write("survivors", merged).table.select("node_id", "survivor")
+    survivors = run.write("survivors", merged).table.select("node_id", "survivor")
 
-    nodes = edit.run.write(NODE.plural, graph.nodes.join(survivors, "node_id", "left_anti"))
-    homes = graph.nodes.join(survivors, "node_id", "left").select(*NODE.key, F.coalesce("survivor", itself).alias("home"))
+    nodes = run.write(NODE.plural, graph.nodes.join(survivors, "node_id", "left_anti"))
+    home = F.coalesce("survivor", itself).alias("home")
+    homes = run.write("homes", graph.nodes.join(survivors, "node_id", "left").select(*NODE.key, home)).table
     others = graph.edges.where(F.col("edge_label") != link_label)
-    edges = edit.run.write(EDGE.plural, _moved_edges(others, edit.run.write("homes", homes).table))
+    edges = run.write(EDGE.plural, _moved_edges(others, homes))
     edit.replace(NODE, [nodes.path])
     edit.replace(EDGE, [edges.path])
     return edit.publish(edges.table)
@@ -37,7 +38,7 @@ def merge_duplicates(store: GraphStore, link_label: str = "SAME_AS") -> Result:
 
 def _moved_edges(edges: DataFrame, homes: DataFrame) -> DataFrame:
     """Where edges come to share a key, the newest wins, and then the one with the smallest id."""
-    ends = (f"{side}_home.node_{field} AS {side}_{field}" for side in ("src", "dst") for field in ("id", "label", "name"))
+    ends = (f"{end}_home.node_{part} AS {end}_{part}" for end in ("src", "dst") for part in ("id", "label", "name"))
     moved = join_endpoints(edges, homes, "inner").selectExpr(*ends, "edge_label", "edge_id", "properties", "ts")
     newest_first = F.struct(F.col("ts").isNull(), F.bitwise_not("ts"), "edge_id", "properties", "ts")
     merged = moved.groupBy(*EDGE.endpoint_ids, *EDGE.key).agg(

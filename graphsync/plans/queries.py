@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsync.functions.keys import both_kinds
 from graphsync.functions.properties import spell_properties, strip_reserved
 from graphsync.model import EDGE, NODE, SUCCESS, Graph, Kind
 from graphsync.operators import flatten

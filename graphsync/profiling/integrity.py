@@ -55,10 +55,12 @@ def audit_stored_edges(graph: Graph) -> DataFrame:
     """The ends of stored edges whose node is gone (``DANGLING``) or has another id by now (``STALE_ID``)."""
     edges = graph.edges.select("edge_id", "src_id", "dst_id", *SOURCE, *TARGET)
     resolved = join_endpoints(edges, graph.nodes.selectExpr(*NODE.key, "node_id AS expected"))
-    sides = ", ".join(
-        f"'{side}', {end}_label, {end}_name, {end}_id, {end}_expected" for side, end in (("source", "src"), ("target", "dst"))
+    ends = resolved.selectExpr(
+        "edge_id",
+        """stack(2, 'source', src_label, src_name, src_id, src_expected,
+                    'target', dst_label, dst_name, dst_id, dst_expected)
+           AS (side, node_label, node_name, held_id, expected_id)""",
     )
-    ends = resolved.selectExpr("edge_id", f"stack(2, {sides}) AS (side, node_label, node_name, held_id, expected_id)")
     finding = F.when(F.col("expected_id").isNull(), "DANGLING").otherwise("STALE_ID").alias("finding")
     faulty = ends.where("held_id IS DISTINCT FROM expected_id")
     return faulty.select("edge_id", "side", *NODE.key, finding, "held_id", "expected_id")

@@ -38,7 +38,8 @@ class KeyScreen:
         run = Run(stored.sparkSession, output)
         screen = cls(run.spark, run.folder, kind, MIN_WORDS + stored.count() // KEYS_PER_WORD)
         run.write("words", stored.groupBy(screen._word()).agg(F.bit_or(screen._mask()).alias("bits")))
-        files.create_text(run.spark, f"{run.folder}/screen.json", json.dumps({"kind": kind.name, "n_words": screen.n_words}))
+        description = json.dumps({"kind": kind.name, "n_words": screen.n_words})
+        files.create_text(run.spark, f"{run.folder}/screen.json", description)
         return screen
 
     @classmethod
@@ -59,4 +60,5 @@ class KeyScreen:
     def _mask(self) -> Column:
         """A second hash, read six bits at a time, picks the bits within the word."""
         second = f"xxhash64(xxhash64({', '.join(self.kind.key)}))"
-        return F.expr(" | ".join(f"shiftleft(1L, int(shiftright({second}, {6 * n}) & 63))" for n in range(BITS_PER_KEY)))
+        places = (f"int(shiftright({second}, {6 * n}) & 63)" for n in range(BITS_PER_KEY))
+        return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

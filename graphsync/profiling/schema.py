@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsync.functions.keys import by_label
 from graphsync.functions.properties import strip_reserved
-from graphsync.model import EDGE, SOURCE, TARGET, Graph
-from graphsync.operators.joins import lookup
+from graphsync.model import EDGE, SOURCE, TARGET, Graph, Kind
+from graphsync.operators.joins import lookup, use_all_cores
 from graphsync.operators.validation import latest_records
 from graphsync.sources.runs import Run
 
@@ -17,7 +19,9 @@ TRIPLE = ["src_label", "edge_label", "dst_label"]
 
 def node_label_inventory(node_rows: DataFrame, stored_nodes: DataFrame) -> DataFrame:
     """Per label, the export's rows and distinct names, and the stored nodes."""
-    exported = node_rows.groupBy("node_label").agg(F.count("*").alias("n_rows"), F.count_distinct("node_name").alias("n_names"))
+    exported = node_rows.groupBy("node_label").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("node_name").alias("n_names")
+    )
     stored = stored_nodes.groupBy("node_label").agg(F.count("*").alias("n_stored"))
     return exported.where(F.col("node_label").isNotNull()).join(stored, "node_label", "full").fillna(0)
 
@@ -53,35 +57,45 @@ def property_drift(export: Graph, stored: Graph) -> DataFrame:
 
     ``drift`` is NEW or GONE for a property that only one side has.
     """
-    entries = strip_reserved("properties").alias("entries")
-    records = by_label(lambda kind: latest_records(export[kind], kind), entries, F.lit("export").alias("side")).unionByName(
-        by_label(lambda kind: stored[kind], entries, F.lit("stored").alias("side"))
-    )
-    # One pass counts three things: records (no name), records with a name (no value), and values.
-    facts = F.expr(
-        """inline(concat(
-            transform(array_append(array_distinct(entries.name), NULL), name -> struct(name, string(NULL) AS value)),
-            filter(entries, entry -> entry.value IS NOT NULL)
-        )) AS (property, value)"""
+    exported = _facts(lambda kind: latest_records(export[kind], kind), is_export=True)
+    facts = exported.unionByName(_facts(lambda kind: use_all_cores(stored[kind]), is_export=False))
+    counted = facts.groupBy("value", "property", "kind", "label", "is_export").count()
+    figures = counted.groupBy("kind", "label", "property").agg(
+        F.expr("sum(if(is_export AND value IS NULL, count, 0)) AS n_export"),
+        F.expr("sum(if(NOT is_export AND value IS NULL, count, 0)) AS n_stored"),
+        F.expr("count(value) FILTER (WHERE is_export) AS export_values"),
+        F.expr("count(value) FILTER (WHERE NOT is_export) AS stored_values"),
     )
-    counted = records.select("kind", "label", "side", facts).groupBy("value", "property", "kind", "label", "side").count()
-    figures = [
-        *(f"coalesce(sum(count) FILTER (WHERE side = '{side}' AND value IS NULL), 0) AS n_{side}" for side in ("export", "stored")),
-        *(f"count(value) FILTER (WHERE side = '{side}') AS {side}_values" for side in ("export", "stored")),
-    ]
-    per_property = counted.groupBy("kind", "label", "property").agg(*map(F.expr, figures))
-    per_property = Run(records.sparkSession).write("properties", per_property).table
-
-    totals = per_property.where("property IS NULL").selectExpr("kind", "label", "n_export AS all_export", "n_stored AS all_stored")
-    return lookup(per_property.where("property IS NOT NULL"), totals, ["kind", "label"]).selectExpr(
+    figures = Run(facts.sparkSession).write("figures", figures).table
+
+    totals = figures.where("property IS NULL").select("kind", "label", F.struct("n_export", "n_stored").alias("total"))
+    return lookup(figures.where("property IS NOT NULL"), totals, ["kind", "label"]).selectExpr(
         "kind",
         "label",
         "property",
         "n_export",
         "n_stored",
-        "try_divide(n_export, all_export) AS export_share",
-        "try_divide(n_stored, all_stored) AS stored_share",
+        "try_divide(n_export, total.n_export) AS export_share",
+        "try_divide(n_stored, total.n_stored) AS stored_share",
         "export_values",
         "stored_values",
         "CASE WHEN n_stored = 0 THEN 'NEW' WHEN n_export = 0 THEN 'GONE' ELSE 'BOTH' END AS drift",
     )
+
+
+def _facts(records_of: Callable[[Kind], DataFrame], is_export: bool) -> DataFrame:
+    """Rows from which one pass counts three things.
+
+    A record gives one row without ``property``, one without ``value`` for each property that it
+    has, and one for each of its values.
+    """
+    records = by_label(records_of, strip_reserved("properties").alias("entries"), F.lit(is_export).alias("is_export"))
+    return records.selectExpr(
+        "kind",
+        "label",
+        "is_export",
+        """inline(concat(
+            transform(concat(array_distinct(entries.name), array(NULL)), name -> struct(name, string(NULL) AS value)),
+            filter(entries, entry -> entry.value IS NOT NULL)
+        )) AS (property, value)""",
+    )

@@ -4,28 +4,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsync.functions.keys import all_present, by_label
+from graphsync.functions.quantiles import quantiles
 from graphsync.model import EDGE, NODE, SOURCE, TARGET, Graph, Kind
 from graphsync.operators.changes import ACTIONS, classify
 from graphsync.operators.endpoints import mentions
 from graphsync.operators.validation import latest_records
 
-PERCENTS = (50, 95, 99)
-# Quantiles are off by at most 1/2,000 of the rows; distinct counts have a standard error of 0.8%.
-QUANTILE_ACCURACY = 2_000
+# Distinct counts have a standard error of 0.8%.
 DISTINCT_SKETCH_LOG_SIZE = 14
 FREQUENCY_SKETCHES = 16
 
 
-def quantiles(value: Column, suffix: str = "") -> list[Column]:
-    """Aggregates for the columns ``p50``, ``p95`` and ``p99``, which share one summary."""
-    estimates = F.percentile_approx(value, [percent / 100 for percent in PERCENTS], QUANTILE_ACCURACY)
-    return [estimates[place].alias(f"p{percent}{suffix}") for place, percent in enumerate(PERCENTS)]
-
-
 def export_cardinality(edge_rows: DataFrame) -> DataFrame:
     """Rows and estimated distinct edges, sources and targets per edge label, and for all under a null label.
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from graphsync.functions.keys import from_mixed
 from graphsync.functions.properties import or_empty, same_content
+from graphsync.functions.quantiles import quantiles
 from graphsync.functions.timestamps import micros_between
 from graphsync.model import Kind
-from graphsync.profiling.sketches import quantiles
 from graphsync.remote.calls import identities, occur_in, only_tasks, sent_records, with_reply, with_sent
 from graphsync.remote.protocol import DELETE, WRITES, task_name
 

@@ -50,7 +50,8 @@ def with_reply(calls: DataFrame, *, details: bool = False) -> DataFrame:
     )
 
     def result_of(body: Column) -> Column:
-        return F.when(F.try_variant_get(body, "$.errors", "variant").isNull(), F.try_variant_get(body, own_field, shape))
+        errors = F.try_variant_get(body, "$.errors", "variant")
+        return F.when(errors.isNull(), F.try_variant_get(body, own_field, shape))
 
     def tidy(result: Column) -> Column:
         reply = F.struct(
@@ -114,12 +115,12 @@ def listed_records(calls: DataFrame, *carried: Column | str) -> DataFrame:
     ``calls`` may already have a ``reply`` with details. ``carried`` can refer to the wire ``record``.
     """
     decoded = calls if "reply" in calls.columns else with_reply(calls, details=True)
-    record = F.col("record")
+    record, endpoint_ids = F.col("record"), zip(EDGE.wire_ids[1:], EDGE.endpoint_ids)
     return decoded.select("*", F.posexplode("reply.listed").alias("pos", "record")).select(
         *carried,
         *_record_columns("record"),
         _by_kind(lambda kind: record[kind.wire_ids[0]]).alias("record_id"),
-        *(F.when(_is_task_of(EDGE), record[wire]).alias(ours) for wire, ours in zip(EDGE.wire_ids[1:], EDGE.endpoint_ids)),
+        *(F.when(_is_task_of(EDGE), record[wire]).alias(ours) for wire, ours in endpoint_ids),
         F.when(F.col("task").isin(task_names(GET)), record["properties"]).alias("properties"),
     )
 

@@ -92,7 +92,8 @@ def _held(remote: Remote, run: Run, stored: Graph | None, keys: DataFrame, kind:
     answers = lookup_answers(remote.look_up(keys, kind), kind)
     held = answers.selectExpr(*kind.key, "stored_properties", "request_id IS NULL AS unsure")
     measures = {"found": F.count("stored_properties"), "failed": F.count_if("unsure")}
-    return run.write(f"{kind.name}_lookups", held, measures, only=F.expr("unsure OR stored_properties IS NOT NULL")).table
+    not_a_miss = F.expr("unsure OR stored_properties IS NOT NULL")
+    return run.write(f"{kind.name}_lookups", held, measures, only=not_a_miss).table
 
 
 def _send_changes(remote: Remote, run: Run, records: DataFrame, held: DataFrame, kind: Kind) -> DataFrame:
@@ -107,7 +108,9 @@ def _send_changes(remote: Remote, run: Run, records: DataFrame, held: DataFrame,
     outcomes = remote.write(run, changes.where(F.col("withheld").isNull()), kind)
 
     write = [*kind.join_key, "ts", "task"]
-    tries = outcomes.groupBy(*write).agg(F.max("attempt").alias("attempts"), F.bool_or(F.col("status") == SUCCESS).alias("done"))
+    tries = outcomes.groupBy(*write).agg(
+        F.max("attempt").alias("attempts"), F.bool_or(F.col("status") == SUCCESS).alias("done")
+    )
     status = F.coalesce("withheld", F.when(F.col("done"), SUCCESS).otherwise(FAILED)).alias("status")
     attempts = F.coalesce("attempts", F.lit(0)).alias("attempts")
     return changes.join(tries, write, "left").select(*kind.key, "ts", "action", attempts, status)

@@ -14,7 +14,9 @@ MAX_ATTEMPTS = 2
 # executors, so it must be picklable. A lost task is run again, so a call may be made more than once.
 Client = Callable[[str, str, int], tuple[int, str]]
 
-REQUEST_LOG_SCHEMA = "request_id bigint, batch_id bigint, attempt int, task string, sent_at timestamp_ntz, payload string"
+REQUEST_LOG_SCHEMA = (
+    "request_id bigint, batch_id bigint, attempt int, task string, sent_at timestamp_ntz, payload string"
+)
 REPLY_COLUMNS = "received_at timestamp_ntz, http_status int, body string"
 REPLY_LOG_SCHEMA = f"request_id bigint, {REPLY_COLUMNS}"
 CALL_SCHEMA = f"{REQUEST_LOG_SCHEMA}, {REPLY_COLUMNS}"

@@ -32,8 +32,8 @@ def encode_request_batches(spark: SparkSession, folder: str) -> DataFrame:
 def batch_records(spark: SparkSession, folder: str) -> DataFrame:
     """The export as ready-made requests: one row per batch, with its payload."""
     outputs = encoding.write_request_batches(Dataset(spark, folder).export()).outputs
-    nodes, edges = (outputs[f"{kind.name}_payloads"].table.select(F.lit(kind.name).alias("kind"), "*") for kind in KINDS)
-    return nodes.unionByName(edges)
+    payloads = {kind.name: outputs[f"{kind.name}_payloads"].table for kind in KINDS}
+    return DataFrame.unionByName(*(table.select(F.lit(kind).alias("kind"), "*") for kind, table in payloads.items()))
 
 
 def schedule_edge_writes(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,8 @@ USABLE_PART, UNUSABLE_PART = "usable", "unusable"
 def unacknowledged_records(calls: DataFrame) -> DataFrame:
     """The retry list: every record of a write request that its own reply does not acknowledge."""
     records = sent_records(only_tasks(calls, *WRITES), "request_id", "task", "attempt", properties=True)
-    return records.where("NOT acknowledged").select("request_id", "pos", "task", "attempt", *MIXED_KEY, "properties", "ts")
+    pending = records.where("NOT acknowledged")
+    return pending.select("request_id", "pos", "task", "attempt", *MIXED_KEY, "properties", "ts")
 
 
 def failed_records(calls: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def resume_load(export: Graph, calls: DataFrame, output: str | None = None) -> R
         progress = sent.groupBy(*write).agg(
             F.bool_or("acknowledged").alias("done"), F.count_distinct("request_id").alias("times_sent")
         )
-        records = latest_records(rows[kind], kind).join(progress, write, "left").fillna({"done": False, "times_sent": 0})
+        records = latest_records(rows[kind], kind).join(progress, write, "left")
+        records = records.fillna({"done": False, "times_sent": 0})
         to_do = ~F.col("done")
         shards = run.write(
             kind.plural,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from graphsync.model import EDGE, NODE, SOURCE, TARGET
 from graphsync.operators.endpoints import mentions
-from graphsync.operators.validation import valid_records
+from graphsync.operators.validation import valid_keys
 from graphsync.remote.encoding import require_positive
 from graphsync.sources.runs import Run
 
@@ -23,7 +23,7 @@ def assign_waves(edge_rows: DataFrame, writers: int = 8) -> DataFrame:
     """Each distinct key of the valid rows with its ``wave``, below ``2 * writers``, and its ``writer``."""
     require_positive(writers=writers)
     buckets = 2 * writers
-    keys = Run(edge_rows.sparkSession).write("keys", valid_records(edge_rows, EDGE).select(*EDGE.key).distinct()).table
+    keys = Run(edge_rows.sparkSession).write("keys", valid_keys(edge_rows, EDGE)).table
     hubs = F.broadcast(_deal_hubs(keys, buckets))
     for end, bucket in ((SOURCE, "a"), (TARGET, "b")):
         keys = keys.join(hubs.toDF(*end, bucket), list(end), "left")
@@ -48,4 +48,5 @@ def _deal_hubs(keys: DataFrame, buckets: int) -> DataFrame:
     hubs = mentions(keys).groupBy(*NODE.key).count().orderBy(*busiest_first).limit(HUBS_PER_BUCKET * buckets)
     ranked = hubs.agg(F.sort_array(F.collect_list(F.struct(-F.col("count"), *NODE.key))).alias("hubs"))
     turn = F.col("pos") % (2 * buckets)
-    return ranked.select(F.posexplode("hubs")).select("col.node_label", "col.node_name", F.least(turn, 2 * buckets - 1 - turn))
+    bucket = F.least(turn, 2 * buckets - 1 - turn)
+    return ranked.select(F.posexplode("hubs").alias("pos", "hub")).select("hub.node_label", "hub.node_name", bucket)

@@ -9,12 +9,17 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these. Recording the call site of every expression slows down planning, and
-# RocksDB keeps streaming state on disk instead of on the heap.
+# No result depends on these.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Plan faster: record no call site per expression, and keep the code that similar steps share.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Sort less: hash a join's partitions where they turn out small, and write a few parts side by side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.maxConcurrentOutputFileWriters": "5",
+    # Keep streaming state on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import cached_property
@@ -79,6 +80,7 @@ class Run:
         self.spark = spark
         self.folder = f"{(parent or scratch_folder(spark)).rstrip('/')}/{started}-{uuid.uuid4().hex[:16]}"
         self.outputs: dict[str, Saved] = {}
+        self._steps: Counter[str] = Counter()
 
     def write(
         self,
@@ -107,10 +109,13 @@ class Run:
         self.outputs[name] = Saved(self.spark, path, table.schema, observation.get, split_by)
         return self.outputs[name]
 
-    def discard(self, saved: Saved) -> None:
-        """Free the space of an intermediate table that this run wrote and no longer needs."""
-        names = {output.path: name for name, output in self.outputs.items()}
-        files.remove(self.spark, self.outputs.pop(names[saved.path]).path)
+    def advance(self, name: str, table: DataFrame, measures: dict[str, Column] | None = None) -> Saved:
+        """Write the next state of an iteration, and remove the state that this run wrote before it."""
+        self._steps[name] += 1
+        saved = self.write(f"{name}_{self._steps[name]}", table, measures)
+        if superseded := self.outputs.pop(f"{name}_{self._steps[name] - 1}", None):
+            files.remove(self.spark, superseded.path)
+        return saved
 
     def report(self) -> None:
         """Log the counts of all tables and save them as ``report.json``."""

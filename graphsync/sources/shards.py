@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,44 +14,38 @@ from graphsync.functions.properties import sorted_json
 from graphsync.functions.timestamps import coerce_timestamp
 from graphsync.model import EDGE, NODE, Graph, Kind
 from graphsync.sources import files
+from graphsync.sources.footers import paths_by_schema
 from graphsync.sources.runs import Run, Saved
 
 Paths = str | Sequence[str]
 
-PARALLEL_SCHEMA_READS = 32
-
 
 class MissingColumn(ValueError):
     """A shard lacks a column that every export must have."""
 
 
-def read_export(spark: SparkSession, node_shards: Paths, edge_shards: Paths, *, uniform: bool = False) -> Graph:
+def read_export(spark: SparkSession, node_shards: Paths, edge_shards: Paths) -> Graph:
     """The node rows and edge rows of an export. See ``read_shards``."""
-    return Graph(
-        read_shards(spark, node_shards, NODE, uniform=uniform),
-        read_shards(spark, edge_shards, EDGE, uniform=uniform),
-    )
+    return Graph(read_shards(spark, node_shards, NODE), read_shards(spark, edge_shards, EDGE))
 
 
-def read_shards(spark: SparkSession, paths: Paths, kind: Kind, *, uniform: bool = False) -> DataFrame:
+def read_shards(spark: SparkSession, paths: Paths, kind: Kind) -> DataFrame:
     """Read files, folders or patterns as one table of rows, matching columns by name.
 
     Shards may differ in column order, extra columns and the type of the timestamp. A plain scan
-    would take one file's schema for all, and fill a missing column with nulls. So each file's footer
-    is checked, and the files that share a schema become one scan. If every path holds the output of
-    a single writer, ``uniform`` checks one footer per path instead, which suits very many files.
+    would take one file's schema for all, and fill a missing column with nulls. So every file's
+    footer is checked first, and the files that agree on the required columns become one scan.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    if paths and not uniform:
-        found = spark.read.schema(kind.export_schema).parquet(*paths, recursiveFileLookup=True).inputFiles()
-        paths = sorted(files.escape_glob(unquote(uri)) for uri in found)
-    with ThreadPoolExecutor(PARALLEL_SCHEMA_READS) as pool:
-        schemas = list(pool.map(lambda path: spark.read.parquet(path, recursiveFileLookup=True).schema, paths))
 
+    def scan(schema: StructType | str, shards: Sequence[str]) -> DataFrame:
+        return spark.read.schema(schema).parquet(*shards, recursiveFileLookup=True)
+
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    uris = scan(kind.export_schema, paths).inputFiles() if paths else []
     alike: dict[StructType, list[str]] = defaultdict(list)
-    for path, schema in zip(paths, schemas):
-        alike[_required_fields(schema, kind, path)].append(path)
-    scans = [spark.read.schema(schema).parquet(*group, recursiveFileLookup=True) for schema, group in alike.items()]
+    for schema, shards in paths_by_schema(spark, uris).items():
+        alike[_required_fields(schema, kind, shards[0])] += shards
+    scans = [scan(schema, paths if len(alike) == 1 else shards) for schema, shards in alike.items()]
     return union_shards(scans or [files.read_tables(spark, [], kind.export_schema)], kind)
 
 

@@ -66,7 +66,10 @@ class StreamValidation(StreamJob):
 
 
 class EdgeHold(StreamJob):
-    """Releases each edge version once, when both its endpoints are in ``store`` or have arrived. Waiting never expires."""
+    """Releases each edge version once, when both its endpoints are in ``store`` or have arrived.
+
+    Waiting never expires.
+    """
 
     def __init__(self, store: GraphStore, location: str):
         super().__init__(store.spark, location)

@@ -59,9 +59,9 @@ class StreamSync(StreamJob):
         return edit.publish(saved.table)
 
     def apply(self, batch: DataFrame, before: Snapshot, run: Run) -> Folders:
-        kind, rows = self.kind, batch.where("NOT deleted")
+        kind, rows, deletions = self.kind, batch.where("NOT deleted"), batch.where("deleted").drop("properties")
         admitted = admit(run, rows, NODE) if kind is NODE else admit_edges(run, rows, self.store.read().nodes)
-        versions = admitted.part(VALID_PART).unionByName(batch.where("deleted").drop("properties"), allowMissingColumns=True)
+        versions = admitted.part(VALID_PART).unionByName(deletions, allowMissingColumns=True)
         challengers = versions.groupBy(*kind.join_key).agg(
             F.max(_rank()).alias("best"), *(F.max(column).alias(f"new_{column}") for column in kind.endpoint_ids)
         )
@@ -74,7 +74,7 @@ class StreamSync(StreamJob):
             "best.ts",
             "best.deleted",
         )
-        return {**self._table.upsert(before, run, winners), **appended(before, quarantine=admitted.folders(REJECTED_PART))}
+        return self._table.upsert(before, run, winners) | appended(before, quarantine=admitted.folders(REJECTED_PART))
 
 
 def _rank() -> Column:

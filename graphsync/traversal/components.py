@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphsync.model import NODE, Graph
+from graphsync.model import Graph
 from graphsync.operators.joins import hot_keys, is_small, lookup
 from graphsync.sources.runs import Run
 from graphsync.traversal.links import numbered
@@ -20,23 +20,16 @@ from graphsync.traversal.links import numbered
 
 def connected_components(graph: Graph) -> DataFrame:
     """Each node's ``component_id``, the smallest node id on its island, and the island's ``component_size``."""
-    figures = with_component_figures(graph, F.min("node_id").alias("component_id"), F.count("*").alias("component_size"))
-    return figures.select(*NODE.key, "component_id", "component_size")
+    figures = F.min("node_id").alias("component_id"), F.count("*").alias("component_size")
+    return with_component_figures(graph, *figures).drop("node_id")
 
 
 def with_component_figures(graph: Graph, *figures: Column, labels: Sequence[str] | None = None) -> DataFrame:
     """Each node's id and key, with aggregates over the nodes connected to it by edges of ``labels``."""
     run = Run(graph.nodes.sparkSession)
     vertices, links = numbered(run, graph, labels)
-    # A component that is whole after n passes keeps the name it had then; (n, name) identifies it.
-    members = vertices.table.selectExpr("node_id", *NODE.key, "vertex AS name")
-    components = None
-    for passes, names in reversed(list(enumerate([members, *_contract(run, links)]))):
-        own = F.struct(F.lit(passes).alias("passes"), "name")
-        if components is not None:
-            names, own = lookup(names, components.selectExpr("vertex AS name", "component"), ["name"]), F.coalesce("component", own)
-        components = names.withColumn("component", own).drop("name")
-    members = run.write("members", components).table
+    first_names = vertices.table.withColumnRenamed("vertex", "name")
+    members = run.write("members", _follow([first_names, *_contract(run, links)])).table
     return lookup(members, members.groupBy("component").agg(*figures), ["component"], "inner").drop("component")
 
 
@@ -44,18 +37,31 @@ def _contract(run: Run, links: DataFrame) -> list[DataFrame]:
     """One table per pass, from each ``vertex`` that still has links to its next ``name``."""
     renamings: list[DataFrame] = []
     while (saved := run.write(f"links_{len(renamings)}", _undirected(links))).rows:
-        both_ways = saved.table.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-        hot = [] if is_small(saved.table) else hot_keys(both_ways, ["dst"])
+        links = saved.table
+        both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+        hot = [] if is_small(links) else hot_keys(both_ways, ["dst"])
         # xxhash64 maps distinct bigints to distinct bigints, so no two islands can get the same name.
         near = both_ways.groupBy("dst").agg(F.min(F.least(F.xxhash64("src"), F.xxhash64("dst"))).alias("near"))
         names = lookup(both_ways, near, ["dst"], "inner", hot).groupBy("src").agg(F.min("near"))
         renamings.append(run.write(f"names_{len(renamings)}", names.toDF("vertex", "name")).table)
-        links = saved.table
         for end in ("src", "dst"):
             renamed = lookup(links, renamings[-1].toDF(end, "name"), [end], "inner", hot)
             links = renamed.drop(end).withColumnRenamed("name", end)
     return renamings
 
 
+def _follow(renamings: list[DataFrame]) -> DataFrame:
+    """The first table, with the ``component`` that its ``name`` leads to through the others.
+
+    An island drops out once it is a single vertex. Its last name and that pass identify it.
+    """
+    names, *later = renamings
+    component = F.struct(F.lit(len(later)).alias("passes_left"), "name")
+    if later:
+        names = lookup(names, _follow(later).withColumnRenamed("vertex", "name"), ["name"])
+        component = F.coalesce("component", component)
+    return names.withColumn("component", component).drop("name")
+
+
 def _undirected(links: DataFrame) -> DataFrame:
     return links.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()

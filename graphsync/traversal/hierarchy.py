@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsync.model import EDGE, NODE, Graph
+from graphsync.model import EDGE, Graph
 from graphsync.operators.endpoints import filter_edges_by_endpoint
 from graphsync.operators.joins import lookup
-from graphsync.operators.validation import valid_records
+from graphsync.operators.validation import valid_keys
 from graphsync.sources.runs import Run
+from graphsync.traversal.links import with_labels
 
 
 def hierarchy_ancestors(graph: Graph, labels: Sequence[str]) -> DataFrame:
@@ -25,11 +26,15 @@ def hierarchy_ancestors(graph: Graph, labels: Sequence[str]) -> DataFrame:
     A node on a cycle is its own ancestor. ``is_root`` tells whether the ancestor has no parent.
     """
     run = Run(graph.nodes.sparkSession)
-    edges = filter_edges_by_endpoint(graph.edges.where(F.col("edge_label").isin(list(labels))), graph.nodes)
+    edges = filter_edges_by_endpoint(with_labels(graph.edges, labels), graph.nodes)
     links = run.write("links", _key_links(edges)).table
     with_parent = links.selectExpr("src AS dst", "true AS has_parent").distinct()
     return lookup(shortest_walks(run, links), with_parent, ["dst"]).selectExpr(
-        "src.*", "dst.node_label AS ancestor_label", "dst.node_name AS ancestor_name", "hops", "has_parent IS NULL AS is_root"
+        "src.*",
+        "dst.node_label AS ancestor_label",
+        "dst.node_name AS ancestor_name",
+        "hops",
+        "has_parent IS NULL AS is_root",
     )
 
 
@@ -39,20 +44,14 @@ def validate_hierarchy(edge_rows: DataFrame, labels: Sequence[str]) -> DataFrame
     ``status`` is OK, ON_CYCLE or BELOW_CYCLE. The depth is the longest way to a root.
     """
     run = Run(edge_rows.sparkSession)
-    records = valid_records(edge_rows.where(F.col("edge_label").isin(list(labels))), EDGE)
-    links = run.write("links", _key_links(records).distinct()).table
-    parents = links.selectExpr("stack(2, src, 1, dst, 0) AS (src, n)").groupBy("src").agg(F.sum("n").alias("n_parents"))
-    walks = longest_walks(run, links, parents.where("n_parents = 0").select("src"))
-
-    # Only where long walks both start and end can there be a cycle, and that is a small part of the links.
-    endless = walks.where("dst IS NOT NULL")
-    suspects = lookup(links, endless.selectExpr("dst AS src").distinct(), ["src"], "left_semi")
-    suspects = lookup(suspects, endless.selectExpr("src AS dst").distinct(), ["dst"], "left_semi")
-    cycles = shortest_walks(run, run.write("suspects", suspects).table).where("src = dst")
-
-    status = F.when(F.col("depth").isNotNull(), "OK").when(F.col("hops").isNotNull(), "ON_CYCLE").otherwise("BELOW_CYCLE")
-    nodes = parents.join(_depths(walks), "src").join(cycles, "src", "left")
-    return nodes.select("src.*", "n_parents", status.alias("status"), "depth")
+    links = run.write("links", _key_links(valid_keys(with_labels(edge_rows, labels), EDGE))).table
+    ends = links.selectExpr("stack(2, src, 1, dst, 0) AS (src, n)")
+    nodes = ends.groupBy("src").agg(F.sum("n").alias("n_parents"))
+    walks = longest_walks(run, links, nodes.where("n_parents = 0").select("src"), settled=("src", "dst"))
+    on_cycle = _on_cycles(run, links, walks.where("dst IS NOT NULL")).withColumn("on_cycle", F.lit(True))
+    status = F.when(F.col("depth").isNotNull(), "OK").when(F.col("on_cycle"), "ON_CYCLE").otherwise("BELOW_CYCLE")
+    judged = nodes.join(_depths(walks), "src").join(on_cycle, "src", "left")
+    return judged.select("src.*", "n_parents", status.alias("status"), "depth")
 
 
 def orphans(links: DataFrame, deleted: DataFrame) -> DataFrame:
@@ -64,9 +63,10 @@ def orphans(links: DataFrame, deleted: DataFrame) -> DataFrame:
     run = Run(links.sparkSession)
     ends = run.write("ends", deleted.selectExpr("vertex AS src")).table
     links = run.write("links", lookup(links, ends, ["src"], "left_anti").distinct()).table
-    survivors = links.select("dst").distinct().join(links.select("src").union(ends).distinct().toDF("dst"), "dst", "left_anti")
-    depths = _depths(longest_walks(run, links.unionByName(survivors.selectExpr("dst AS src", "dst")), ends))
-    return depths.where("depth IS NOT NULL").selectExpr("src AS vertex", "depth AS step")
+    parents = links.selectExpr("dst AS src").distinct()
+    surviving_roots = parents.join(links.select("src").union(ends).distinct(), "src", "left_anti")
+    walks = longest_walks(run, links.unionByName(surviving_roots.selectExpr("src", "src AS dst")), ends)
+    return _depths(walks).where("depth IS NOT NULL").selectExpr("src AS vertex", "depth AS step")
 
 
 def shortest_walks(run: Run, links: DataFrame) -> DataFrame:
@@ -75,39 +75,51 @@ def shortest_walks(run: Run, links: DataFrame) -> DataFrame:
     A pair between n and 2n hops apart is a pair exactly n apart followed by a known pair, so only
     those are joined, and a tree yields each pair once.
     """
-    closure, previous, span = links.withColumn("hops", F.lit(1)), None, 1
+    closure, span = links.withColumn("hops", F.lit(1)), 1
     while True:
         longer = _extend(closure.where(F.col("hops") == span), closure)
         merged = closure.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        span *= 2
-        saved = run.write(f"closure_{span}", merged, {"longest": F.max("hops")})
-        if previous:
-            run.discard(previous)
-        closure, previous = saved.table, saved
+        saved = run.advance("closure", merged, {"longest": F.max("hops")})
+        closure, span = saved.table, span * 2
         if saved.counts["longest"] != span:
             return closure
 
 
-def longest_walks(run: Run, links: DataFrame, ends: DataFrame) -> DataFrame:
+def longest_walks(run: Run, links: DataFrame, ends: DataFrame, settled: Sequence[str] = ("src",)) -> DataFrame:
     """Follow links until each vertex's walks have all reached ``ends``, or can go on for ever.
 
     ``ends`` holds the vertices (``src``) without links. In the result, a row with a null ``dst``
-    gives the ``hops`` of the longest walk to an end. Other rows are walks that can go on for ever.
+    gives the ``hops`` of the longest walk to an end, and the other rows are open walks. The sets of
+    vertices where those start and stop can only shrink, and one that a step leaves as it is stays
+    so. The search ends when that has happened for the columns in ``settled``.
     """
     finished = ends.selectExpr("src", "NULL AS dst", "0 AS hops")
-    walks, previous, span, n_open = links.selectExpr("src", "dst", "1 AS hops").unionByName(finished), None, 1, None
+    walks, sizes_before = links.withColumn("hops", F.lit(1)).unionByName(finished), None
     while True:
-        saved = run.write(f"walks_{span}", walks, {"open": F.count("dst")})
-        if previous:
-            run.discard(previous)
-        walks, previous, span = saved.table, saved, span * 2
-        still_open = walks.where("dst IS NOT NULL")
-        # Depths have no gaps: if no vertex finished in this step, none ever will.
-        n_open, n_before = saved.counts["open"] and still_open.select("src").distinct().count(), n_open
-        if n_open in (0, n_before):
-            return walks
-        longer = _extend(still_open, walks).unionByName(walks.where("dst IS NULL"))
-        walks = longer.groupBy("src", "dst").agg(F.max("hops").alias("hops"))
+        saved = run.advance("walks", walks, {"open": F.count("dst")})
+        if not saved.counts["open"]:
+            return saved.table
+        still_open, finished = saved.table.where("dst IS NOT NULL"), saved.table.where("dst IS NULL")
+        sizes = still_open.agg(*map(F.count_distinct, settled)).first()
+        if sizes == sizes_before:
+            return saved.table
+        longer = _extend(still_open, saved.table).unionByName(finished)
+        walks, sizes_before = longer.groupBy("src", "dst").agg(F.max("hops").alias("hops")), sizes
+
+
+def _on_cycles(run: Run, links: DataFrame, endless_walks: DataFrame) -> DataFrame:
+    """The vertices (``src``) that lie on a cycle.
+
+    A link that endless walks both lead to and go on from lies on a cycle or between two. Leaving a
+    cycle takes a second parent, so the closure is needed only if one of these links has a sibling.
+    """
+    reached, leaving = (endless_walks.select(end).distinct() for end in ("dst", "src"))
+    core = lookup(lookup(links, reached.toDF("src"), ["src"], "left_semi"), leaving.toDF("dst"), ["dst"], "left_semi")
+    saved = run.write("core", core)
+    vertices = saved.table.select("src").distinct()
+    if vertices.count() == saved.rows:
+        return vertices
+    return shortest_walks(run, saved.table).where("src = dst").select("src")
 
 
 def _extend(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -123,5 +135,7 @@ def _depths(walks: DataFrame) -> DataFrame:
 
 def _key_links(edges: DataFrame) -> DataFrame:
     """Links whose vertices are node keys."""
-    label, name = NODE.key
-    return edges.selectExpr(*(f"struct({end}_label AS {label}, {end}_name AS {name}) AS {end}" for end in ("src", "dst")))
+    return edges.selectExpr(
+        "struct(src_label AS node_label, src_name AS node_name) AS src",
+        "struct(dst_label AS node_label, dst_name AS node_name) AS dst",
+    )

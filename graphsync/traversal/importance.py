@@ -13,8 +13,10 @@ from graphsync.traversal.links import joinable, links_of, numbered
 
 def node_degrees(graph: Graph) -> DataFrame:
     """Each node's ``out_degree`` and ``in_degree`` over attached edges, and its distinct other ``n_neighbours``."""
-    ends = links_of(graph).selectExpr("stack(2, src, dst, 1, 0, dst, src, 0, 1) AS (node_id, other, outgoing, incoming)")
-    pairs = ends.groupBy("node_id", "other").agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming"))
+    ends = links_of(graph).selectExpr("stack(2, src, dst, true, dst, src, false) AS (node_id, other, leaves)")
+    pairs = ends.groupBy("node_id", "other").agg(
+        F.count_if("leaves").alias("outgoing"), F.count_if(~F.col("leaves")).alias("incoming")
+    )
     degrees = pairs.groupBy("node_id").agg(
         F.sum("outgoing").alias("out_degree"),
         F.sum("incoming").alias("in_degree"),
@@ -37,14 +39,12 @@ def page_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> Data
 
     # A node's score is the same ``base`` for all, plus the damped sum that it has ``received`` over links.
     n_nodes = max(vertices.rows, 1)
-    base, received, previous = 1 / n_nodes, links.limit(0).selectExpr("src", "share AS received"), None
+    base, received = 1 / n_nodes, links.limit(0).selectExpr("src", "share AS received")
     from_links = damping * F.coalesce("received", F.lit(0.0))
     with joinable(links, "src") as join:
-        for step in range(iterations):
+        for _ in range(iterations):
             sums = join(received, "left").groupBy("dst").agg(F.sum((base + from_links) * F.col("share")))
-            saved = run.write(f"received_{step}", sums.toDF("src", "received"), {"passed_on": F.sum("received")})
-            if previous:
-                run.discard(previous)
-            base, received, previous = (1 - damping * (saved.counts["passed_on"] or 0)) / n_nodes, saved.table, saved
+            saved = run.advance("received", sums.toDF("src", "received"), {"passed_on": F.sum("received")})
+            base, received = (1 - damping * (saved.counts["passed_on"] or 0)) / n_nodes, saved.table
     scored = vertices.table.join(received.withColumnRenamed("src", "vertex"), "vertex", "left")
     return scored.select(*NODE.key, (base + from_links).alias("score"))

@@ -15,10 +15,14 @@ from graphsync.session import shuffle_partitions
 from graphsync.sources.runs import Run, Saved
 
 
+def with_labels(edges: DataFrame, labels: Sequence[str] | None) -> DataFrame:
+    return edges if labels is None else edges.where(F.col("edge_label").isin(list(labels)))
+
+
 def links_of(graph: Graph, labels: Sequence[str] | None = None) -> DataFrame:
     """The node ids at the ends of each attached edge with one of ``labels``, by default with any."""
-    edges = graph.edges if labels is None else graph.edges.where(F.col("edge_label").isin(list(labels)))
-    return with_endpoint_ids(edges.select(*SOURCE, *TARGET), graph.nodes, "inner").selectExpr("src_id AS src", "dst_id AS dst")
+    edges = with_labels(graph.edges, labels).select(*SOURCE, *TARGET)
+    return with_endpoint_ids(edges, graph.nodes, "inner").selectExpr("src_id AS src", "dst_id AS dst")
 
 
 def numbered(run: Run, graph: Graph, labels: Sequence[str] | None = None) -> tuple[Saved, DataFrame]:
@@ -26,7 +30,8 @@ def numbered(run: Run, graph: Graph, labels: Sequence[str] | None = None) -> tup
 
     Integers make long iterations much cheaper than text ids. Writing the numbers down fixes them.
     """
-    vertices = run.write("vertices", graph.nodes.select(F.monotonically_increasing_id().alias("vertex"), "node_id", *NODE.key))
+    number = F.monotonically_increasing_id().alias("vertex")
+    vertices = run.write("vertices", graph.nodes.select(number, "node_id", *NODE.key))
     return vertices, links_of(Graph(vertices.table.withColumn("node_id", F.col("vertex")), graph.edges), labels)
 
 

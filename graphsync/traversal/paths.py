@@ -29,7 +29,7 @@ def hops_to_root(graph: Graph, root_label: str, root_name: str) -> DataFrame:
         while frontier.rows:
             hops += 1
             arriving = join(frontier.table.selectExpr("node_id AS dst"), "left_semi")
-            nearest = arriving.groupBy(F.col("src").alias("node_id")).agg(F.lit(hops).alias("hops"), F.min("dst").alias("next_id"))
+            nearest = arriving.groupBy("src").agg(F.lit(hops), F.min("dst")).toDF(*reached.columns)
             frontier = run.write(f"level_{hops}", nearest.join(reached, "node_id", "left_anti"))
             if len(levels) == MAX_OPEN_LEVELS:
                 levels = [run.write(f"levels_below_{hops}", reached).path]

@@ -10,110 +10,145 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from graphsync.model import EDGE, NODE
-from graphsync.remote.protocol import GET, TASKS
+from graphsync.model import EDGE, KINDS, NODE
+from graphsync.remote.protocol import GET, TASKS, Task
 
 CUTOFF = 1_710_460_800
+ROOT = ("market", "mkt-central")
+# A minute before European clocks go forward.
+FIRST_CALL = datetime(2024, 3, 31, 1, 59)
+
 LABELS = ["account", "account", "category", "product", "market", "Account", ""]
-NAMES = ["a", "b", "c", "d", "e", "f", "g", "A", " a", "a\t", "", "\u00e9", "e\u0301", "\uff5e", "\U0001f642", 'q"\\', "mkt-central"]
+NAMES = [*"abcdefg", "A", " a", "a\t", "", "\u00e9", "e\u0301", "\uff5e", "\U0001f642", 'q"\\', "mkt-central"]
 EDGE_LABELS = ["FOLLOWS", "FOLLOWS", "CHILD_OF", "CHILD_OF", "IN_CATEGORY", "SAME_AS", "child_of", "", "USES"]
 PROPERTY_NAMES = ["a", "a", "b", "", "source", "Source", "nodeId", "price", "weight_g", "tag", "segment"]
 VALUES = [None, "", "1", "1", "2", "10", "1.5", "1.505", "7\n", " 1", "\x1f", "\uff5e", "\U0001f642"]
 TIMESTAMPS = [0, -1, -3_600, -3_601, 7, 49, 77, 110, 700, CUTOFF - 1, CUTOFF, CUTOFF + 1, CUTOFF * 1_000]
-MALFORMED = ["", "null", "[", "[null]", "[7]", "[] x", "[] ]", "[][]", '{"name":"a"}', "[{'name':'a'}]", '[{"name":1}]', "[{}]"]
+MALFORMED = [
+    *("", "null", "[", "[null]", "[7]", "[] x", "[] ]", "[][]"),
+    *('{"name":"a"}', "[{'name':'a'}]", '[{"name":1}]', "[{}]"),
+]
+BAD_PAYLOADS = ["[]", "{", '{"var":{}}', '{"var":[]}']
 BAD_BODIES = [None, "", "<html>", "[]", "null", '{"data":null}', '{"data":{"other":{}}}']
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    dice = random.Random(seed)
-    pick = dice.choice
-
-    def sometimes(chance: float) -> bool:
-        return dice.random() < chance
-
-    def some_entries() -> list[dict]:
-        return [{"name": pick(PROPERTY_NAMES), "value": pick(VALUES)} for _ in range(pick([0, 1, 1, 2, 4]))]
-
-    node_keys = sorted({(pick(LABELS), pick(NAMES)) for _ in range(110)} | {("market", "mkt-central")})
-    edge_keys = {(*pick(node_keys), *pick(node_keys), pick(EDGE_LABELS)) for _ in range(200)}
-    edge_keys |= {(*key, *key, pick(EDGE_LABELS)) for key in dice.sample(node_keys, 8)}
-    edge_keys |= {(*key, "market", "mkt-central", "USES") for key in dice.sample(node_keys, 4)}
-    edge_keys = sorted(edge_keys | {(*key[2:4], *key[:2], key[4]) for key in dice.sample(sorted(edge_keys), 15)})
-    keys = {NODE: node_keys, EDGE: edge_keys}
-    usual = {key: (some_entries(), pick(TIMESTAMPS)) for key in [*node_keys, *edge_keys]}
-
-    def version(key: tuple) -> tuple[list[dict], int | None]:
-        listed, ts = usual[key]
-        listed = [*(listed if sometimes(0.6) else some_entries()), *([{"name": "source", "value": pick(VALUES)}] * pick([0, 0, 1]))]
-        return dice.sample(listed, len(listed)), None if sometimes(0.05) else ts if sometimes(0.6) else pick(TIMESTAMPS)
-
-    def holed(key: tuple) -> tuple:
-        return tuple(None if sometimes(0.02) else field for field in key)
-
-    def export_row(key: tuple) -> tuple:
-        listed, ts = version(key)
-        respelled = [
-            pick([entry, {"value": entry["value"], "name": entry["name"], "extra": [1]}])
-            if entry["value"] not in (None, "1")
-            else pick([entry, {"name": entry["name"], **({"value": 1} if entry["value"] else {})}])
-            for entry in listed
-        ]
-        spelled = json.dumps(respelled, ensure_ascii=sometimes(0.5), indent=pick([None, None, 1])) + pick(["", "", " \n"])
-        return (*holed(key), None if sometimes(0.1) else pick(MALFORMED) if sometimes(0.1) else spelled, ts, dice.randrange(6))
-
-    def repeated(rows: list[tuple]) -> list[tuple]:
-        rows = rows + dice.choices(rows, k=len(rows) // 5)
-        return dice.sample(rows, len(rows))
-
-    node_ids = {key: f"n{dice.getrandbits(40):x}" for key in node_keys}
-    stored_keys = [key for key in node_keys if sometimes(0.75) or key[1] == "mkt-central"]
-    tables = {
-        "raw_nodes": repeated([export_row(pick(node_keys)) for _ in range(130)]),
-        "raw_edges": repeated([export_row(pick(edge_keys)) for _ in range(450)]),
-        "stored_nodes": [(node_ids[key], *key, *version(key)) for key in stored_keys],
-        "stored_edges": [
-            (f"e{dice.getrandbits(40):x}", *("old" if sometimes(0.1) else node_ids[end] for end in (key[:2], key[2:4])), *key, *version(key))
-            for key in edge_keys
-            if sometimes(0.7)
-        ],
-    }
-    tables["raw_nodes"] = [row for row in tables["raw_nodes"] if row[0] != "Account"]
-    tables["raw_edges"] = [row for row in tables["raw_edges"] if row[4] != "USES"]
-    for kind, pool in keys.items():
-        tables[f"{kind.name}_keys"] = repeated([holed(pick(pool)) for _ in range(len(pool) // 10)])
-        tables[f"{kind.name}_deletes"] = repeated([(*holed(key), version(key)[1]) for key in dice.choices(pool, k=len(pool) // 3)])
-
-    def reply_body(task, sent: list[dict]) -> str:
-        def listing(record: dict) -> dict:
-            ts = record.get("timestamp", 5)
-            echoed = {**record, **{name: f"id{dice.randrange(9)}" for name in task.kind.wire_ids}}
-            key = tuple(record.get(name) for name in task.kind.wire_key)
-            echoed["properties"] = version(key)[0] if key in usual else []
-            return {**echoed, "timestamp": pick([ts, ts, ts, ts, str(ts), None, 12.5, "soon", 3])}
-
-        listed = [listing(record) for record in sent for _ in range(pick([0, 1, 1, 1, 2]))]
-        listed += [listing(dict(zip(task.kind.wire_key, pick(keys[task.kind]))))] * pick([0, 0, 0, 1])
-        result = {"successCount": len(listed), "failureCount": len(sent) - len(listed), "status": pick(["SUCCESS", "FAILED"])}
-        result = {name: value for name, value in result.items() if sometimes(0.9)}
-        body = json.dumps({"data": {task.field: {**result, task.kind.plural: None if sometimes(0.05) else listed}}})
-        if sometimes(0.15):
-            return pick([*BAD_BODIES, body[:-1], body + "}", body + " x", '{"errors":[],' + body[1:]])
+    maker = Maker(seed)
+    return {**maker.graph_tables(), **maker.key_lists(), **maker.call_log()}
+
+
+class Maker(random.Random):
+    def __init__(self, seed: int):
+        super().__init__(seed)
+        nodes = sorted({(self.choice(LABELS), self.choice(NAMES)) for _ in range(110)} | {ROOT})
+        edges = {(*self.choice(nodes), *self.choice(nodes), self.choice(EDGE_LABELS)) for _ in range(200)}
+        edges |= {(*key, *key, self.choice(EDGE_LABELS)) for key in self.sample(nodes, 8)}
+        edges |= {(*key, *ROOT, "USES") for key in self.sample(nodes, 4)}
+        edges |= {(*key[2:4], *key[:2], key[4]) for key in self.sample(sorted(edges), 15)}
+        self.keys = {NODE: nodes, EDGE: sorted(edges)}
+        self.usual = {key: (self.entries(), self.choice(TIMESTAMPS)) for kind in KINDS for key in self.keys[kind]}
+
+    def graph_tables(self) -> dict[str, list[tuple]]:
+        """The export lacks one node label and one edge label altogether."""
+        ids = {key: f"n{self.getrandbits(40):x}" for key in self.keys[NODE]}
+        stored_keys = [key for key in self.keys[NODE] if self.sometimes(0.75) or key[1] == ROOT[1]]
+        node_rows = self.repeated([self.export_row(self.choice(self.keys[NODE])) for _ in range(130)])
+        edge_rows = self.repeated([self.export_row(self.choice(self.keys[EDGE])) for _ in range(450)])
+
+        def stored_edge(key: tuple) -> tuple:
+            edge_id = f"e{self.getrandbits(40):x}"
+            end_ids = ["old" if self.sometimes(0.1) else ids[end] for end in (key[:2], key[2:4])]
+            return (edge_id, *end_ids, *key, *self.version(key))
+
+        return {
+            "raw_nodes": [row for row in node_rows if row[0] != "Account"],
+            "raw_edges": [row for row in edge_rows if row[4] != "USES"],
+            "stored_nodes": [(ids[key], *key, *self.version(key)) for key in stored_keys],
+            "stored_edges": [stored_edge(key) for key in self.keys[EDGE] if self.sometimes(0.7)],
+        }
+
+    def key_lists(self) -> dict[str, list[tuple]]:
+        tables = {}
+        for kind, pool in self.keys.items():
+            tables[f"{kind.name}_keys"] = self.repeated([self.holed(self.choice(pool)) for _ in range(len(pool) // 10)])
+            deletions = [(*self.holed(key), self.version(key)[1]) for key in self.choices(pool, k=len(pool) // 3)]
+            tables[f"{kind.name}_deletes"] = self.repeated(deletions)
+        return tables
+
+    def call_log(self) -> dict[str, list[tuple]]:
+        requests, replies = [], [(10_000, FIRST_CALL, 200, "{}")]
+        for batch_id in range(160):
+            task = self.choice(list(TASKS.values()))
+            keys = self.choices(self.keys[task.kind][::3], k=self.choice([1, 2, 3, 12]))
+            records = [self.wire_record(task, key) for key in keys]
+            for attempt in self.choice([[1], [1, 2]]):
+                request_id, sent = len(requests), records if attempt == 1 else self.choices(records, k=2)
+                sent_at = FIRST_CALL + timedelta(minutes=self.choice([0, 1, 16, 60]), microseconds=self.choice([0, -1]))
+                payload = self.choice(BAD_PAYLOADS) if self.sometimes(0.05) else json.dumps({"var": sent})
+                requests.append((request_id, batch_id, attempt, task.name, sent_at, payload))
+                if self.sometimes(0.9):
+                    wait = timedelta(seconds=self.choice([-1, 0, 3, 60, 4_000]), microseconds=self.choice([0, 1]))
+                    http_status = self.choice([*[200] * 12, 502, None])
+                    replies.append((request_id, sent_at + wait, http_status, self.reply_body(task, sent)))
+        return {"bulk_requests": requests, "bulk_replies": self.repeated(replies)}
+
+    def sometimes(self, chance: float) -> bool:
+        return self.random() < chance
+
+    def entries(self) -> list[dict]:
+        size = self.choice([0, 1, 1, 2, 4])
+        return [{"name": self.choice(PROPERTY_NAMES), "value": self.choice(VALUES)} for _ in range(size)]
+
+    def version(self, key: tuple) -> tuple[list[dict], int | None]:
+        """Mostly the key's usual list and timestamp, so that versions often agree."""
+        listed, ts = self.usual[key]
+        listed = listed if self.sometimes(0.6) else self.entries()
+        listed = listed + [{"name": "source", "value": self.choice(VALUES)}] * self.choice([0, 0, 1])
+        shuffled = self.sample(listed, len(listed))
+        return shuffled, None if self.sometimes(0.05) else ts if self.sometimes(0.6) else self.choice(TIMESTAMPS)
+
+    def holed(self, key: tuple) -> tuple:
+        return tuple(None if self.sometimes(0.02) else field for field in key)
+
+    def repeated(self, rows: list[tuple]) -> list[tuple]:
+        rows = rows + self.choices(rows, k=len(rows) // 5)
+        return self.sample(rows, len(rows))
+
+    def respelled(self, entry: dict) -> dict:
+        name, value = entry["name"], entry["value"]
+        shorter = {None: {"name": name}, "1": {"name": name, "value": 1}}
+        return self.choice([entry, shorter.get(value, {"value": value, "name": name, "extra": [1]})])
+
+    def export_row(self, key: tuple) -> tuple:
+        listed, ts = self.version(key)
+        listed = [self.respelled(entry) for entry in listed]
+        text = json.dumps(listed, ensure_ascii=self.sometimes(0.5), indent=self.choice([None, None, 1]))
+        text, key = text + self.choice(["", "", " \n"]), self.holed(key)
+        text = None if self.sometimes(0.1) else self.choice(MALFORMED) if self.sometimes(0.1) else text
+        return (*key, text, ts, self.randrange(6))
+
+    def wire_record(self, task: Task, key: tuple) -> dict:
+        record = {name: field for name, field in zip(task.kind.wire_key, self.holed(key)) if field is not None}
+        return record if task.verb == GET else record | dict(zip(["properties", "timestamp"], self.version(key)))
+
+    def listing(self, task: Task, record: dict) -> dict:
+        ts, key = record.get("timestamp", 5), tuple(record.get(name) for name in task.kind.wire_key)
+        return {
+            **record,
+            **{name: f"id{self.randrange(9)}" for name in task.kind.wire_ids},
+            "properties": self.version(key)[0] if key in self.usual else [],
+            "timestamp": self.choice([ts, ts, ts, ts, str(ts), None, 12.5, "soon", 3]),
+        }
+
+    def reply_body(self, task: Task, sent: list[dict]) -> str | None:
+        listed = [self.listing(task, record) for record in sent for _ in range(self.choice([0, 1, 1, 1, 2]))]
+        stray = self.listing(task, dict(zip(task.kind.wire_key, self.choice(self.keys[task.kind]))))
+        listed += [stray] * self.choice([0, 0, 0, 1])
+        status = self.choice(["SUCCESS", "FAILED"])
+        complete = {"successCount": len(listed), "failureCount": len(sent) - len(listed), "status": status}
+        result = {name: value for name, value in complete.items() if self.sometimes(0.9)}
+        result[task.kind.plural] = None if self.sometimes(0.05) else listed
+        body = json.dumps({"data": {task.field: result}})
+        if self.sometimes(0.15):
+            return self.choice([*BAD_BODIES, body[:-1], body + "}", body + " x", '{"errors":[],' + body[1:]])
         return body
-
-    requests, replies = [], [(10_000, datetime(2024, 3, 31), 200, "{}")]
-    for batch_id in range(160):
-        task = pick(list(TASKS.values()))
-        records = []
-        for key in dice.choices(keys[task.kind][::3], k=pick([1, 2, 3, 12])):
-            record = {name: field for name, field in zip(task.kind.wire_key, holed(key)) if field is not None}
-            records.append(record if task.verb == GET else {**record, **dict(zip(["properties", "timestamp"], version(key)))})
-        for attempt in pick([[1], [1, 2]]):
-            sent = records if attempt == 1 else dice.choices(records, k=2)
-            # The night on which European clocks go forward.
-            sent_at = datetime(2024, 3, 31, 1, 59) + timedelta(minutes=pick([0, 1, 16, 60]), microseconds=pick([0, -1]))
-            payload = pick(["[]", "{", '{"var":{}}', '{"var":[]}']) if sometimes(0.05) else json.dumps({"var": sent})
-            requests.append((len(requests), batch_id, attempt, task.name, sent_at, payload))
-            if sometimes(0.9):
-                received_at = sent_at + timedelta(seconds=pick([-1, 0, 3, 60, 4_000]), microseconds=pick([0, 1]))
-                replies.append((len(requests) - 1, received_at, pick([*[200] * 12, 502, None]), reply_body(task, sent)))
-    return {**tables, "bulk_requests": requests, "bulk_replies": repeated(replies)}

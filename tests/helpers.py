@@ -80,7 +80,9 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
 
     def plain(value):
         if isinstance(value, list) and all(hasattr(entry, "name") for entry in value):
-            return ",".join(sorted(entry.name if entry.value is None else f"{entry.name}={entry.value}" for entry in value))
+            return ",".join(
+                sorted(entry.name if entry.value is None else f"{entry.name}={entry.value}" for entry in value)
+            )
         return value
 
     rows = (tuple(map(plain, row)) for row in table.select(*(columns or "*")).collect())
@@ -101,7 +103,7 @@ def ask(folder: str, statement: str) -> list[tuple]:
 
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     actual, expected = result.toArrow(), run_sql(folder, statement)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     got, wanted = Counter(_tuples(actual)), Counter(_tuples(expected))
     assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], []), "(unexpected rows, missing rows)"
 

@@ -20,7 +20,9 @@ def run(spark, capsys):
 
 def test_a_graph_is_loaded_read_changed_and_exported(run, tmp_path):
     graph = ("--graph", tmp_path / "graph")
-    nodes = write_file(tmp_path / "n.parquet", NODE.export_schema, [("user", "a", text("age=3"), 1), ("item", "x", "[]", 1)])
+    nodes = write_file(
+        tmp_path / "n.parquet", NODE.export_schema, [("user", "a", text("age=3"), 1), ("item", "x", "[]", 1)]
+    )
     edges = write_file(tmp_path / "e.parquet", EDGE.export_schema, [("user", "a", "item", "x", "LIKES", "[]", 1)])
     keys = write_file(tmp_path / "k.parquet", NODE.key_schema, [("item", "x")])
 

@@ -41,7 +41,9 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
 
 def test_repeats_and_order_do_not_change_distinct_counts(spark, large_marketplace):
     rows = Dataset(spark, large_marketplace).rows(EDGE)
-    once, twice = (sketches.export_cardinality(table).drop("n_rows") for table in (rows, rows.union(rows).repartition(7)))
+    once, twice = (
+        sketches.export_cardinality(table).drop("n_rows") for table in (rows, rows.union(rows).repartition(7))
+    )
     assert rows_of(once) == rows_of(twice)
 
 
@@ -50,25 +52,32 @@ def test_record_sizes(spark, folder):
     for kind, label, size in ask(folder, "SELECT kind, own_label, strlen(text) FROM exported WHERE text IS NOT NULL"):
         sizes[kind, label].append(size)
     report = queries.approx_record_sizes(spark, folder).collect()
-    assert {row[:2]: row[2:5] for row in report} == {key: (len(group), sum(group), max(group)) for key, group in sizes.items()}
+    assert {row[:2]: row[2:5] for row in report} == {
+        key: (len(group), sum(group), max(group)) for key, group in sizes.items()
+    }
     for row in report:
         assert_quantiles(row[5:], sizes[row[:2]])
 
 
 def test_call_latency(spark, folder):
     calls = defaultdict(list)
-    usable = "SELECT task, len(sent_list), epoch_us(received_at) - epoch_us(sent_at) FROM calls WHERE result IS NOT NULL"
+    usable = "SELECT task, len(sent_list), epoch_us(received_at) - epoch_us(sent_at) FROM calls WHERE result NOT NULL"
     for task, n_sent, wait in ask(folder, usable):
         calls[task, "SMALL" if n_sent < 10 else "MEDIUM" if n_sent < 100 else "LARGE"].append((n_sent, wait))
     report = approx_call_latency(spark, folder).collect()
-    assert {row[:2]: row[2:4] for row in report} == {key: (len(group), sum(n for n, _ in group)) for key, group in calls.items()}
+    assert {row[:2]: row[2:4] for row in report} == {
+        key: (len(group), sum(n for n, _ in group)) for key, group in calls.items()
+    }
     for row in report:
         assert_quantiles(row[4:], [wait for _, wait in calls[row[:2]]])
 
 
 def test_hot_endpoints(spark, folder):
     ends = "SELECT unnest([label, dst_label]) AS l, unnest([name, dst_name]) AS n FROM exported WHERE kind = 'edge'"
-    exact = {row[:2]: row[2] for row in ask(folder, f"SELECT l, n, count(*) FROM ({ends}) WHERE l || n NOT NULL GROUP BY ALL")}
+    exact = {
+        row[:2]: row[2]
+        for row in ask(folder, f"SELECT l, n, count(*) FROM ({ends}) WHERE l || n NOT NULL GROUP BY ALL")
+    }
     slack = 0.0005 * sum(exact.values())
     reported = {row[:2]: row[2] for row in queries.approx_hot_endpoints(spark, folder).collect()}
     assert {key for key, n in exact.items() if n >= 2 * slack} <= set(reported)

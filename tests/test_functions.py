@@ -107,7 +107,10 @@ def test_an_update_keeps_only_reserved_entries_that_it_does_not_name(spark):
     [
         ("string", [("12", 12), (" 12 ", 12), ("-3", -3), ("12.7", None), ("1e3", None), ("x", None), ("", None)]),
         ("string", [(str(2**63 - 1), 2**63 - 1), (str(2**63), None), (None, None)]),
-        ("double", [(12.7, 12), (-12.7, -12), (float("nan"), None), (float("inf"), None), (2.0**63, None), (-1e19, None)]),
+        (
+            "double",
+            [(12.7, 12), (-12.7, -12), (float("nan"), None), (float("inf"), None), (2.0**63, None), (-1e19, None)],
+        ),
         ("decimal(30,2)", [(Decimal("-12.99"), -12), (Decimal(10**25), None)]),
         ("int", [(5, 5)]),
         ("boolean", [(True, None)]),

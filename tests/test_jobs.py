@@ -51,7 +51,11 @@ def test_a_load_writes_the_graph_its_side_tables_and_a_report(shop):
     result = load_graph(store, shop.export_path(NODE), shop.export_path(EDGE))
 
     graph = store.read()
-    assert rows_of(graph.nodes, "node_name", "properties", "ts") == [("a", "a=9,source=bulk", 5), ("b", "", 5), ("x", "", 1)]
+    assert rows_of(graph.nodes, "node_name", "properties", "ts") == [
+        ("a", "a=9,source=bulk", 5),
+        ("b", "", 5),
+        ("x", "", 1),
+    ]
     assert rows_of(graph.edges, "src_name", "dst_name", "properties") == [("a", "x", "stars=5"), ("b", "x", "")]
     assert audit_stored_edges(graph).isEmpty()
 
@@ -187,14 +191,18 @@ def test_merging_leaves_a_sound_graph_and_a_map_of_what_was_merged(spark, awkwar
     data = Dataset(spark, awkward)
     store = data.trial_store()
     survivors = dict(rows_of(merging.merge_duplicates(store).outputs["survivors"].table, "node_id", "survivor.node_id"))
-    before, after = ({node_id for (node_id,) in rows_of(graph.nodes, "node_id")} for graph in (data.graph(), store.read()))
+    before, after = (
+        {node_id for (node_id,) in rows_of(graph.nodes, "node_id")} for graph in (data.graph(), store.read())
+    )
     assert survivors and after == before - set(survivors) and set(survivors.values()) <= after
     assert audit_stored_edges(store.read()).isEmpty()
 
 
 def test_a_change_set_is_written_as_three_sets(spark, shop, tmp_path):
     changes = dry_runs.write_change_set(shop.rows(NODE), shop.stored(NODE), NODE, str(tmp_path)).outputs["changes"]
-    sets = {action: rows_of(spark.read.parquet(f"{changes.path}/action={action}"), "node_name", "ts") for action in "CUS"}
+    sets = {
+        action: rows_of(spark.read.parquet(f"{changes.path}/action={action}"), "node_name", "ts") for action in "CUS"
+    }
     assert sets == {"C": [("b", 5)], "U": [("a", 5)], "S": [("x", 5)]}
 
 
@@ -221,5 +229,6 @@ def test_a_compacted_export_holds_the_same_latest_records(spark, awkward, tmp_pa
 @pytest.mark.parametrize(("steps", "expected_sizes"), [(0, [1, 0]), (1, [2, 1]), (5, [2, 1])])
 def test_a_subgraph_can_be_adopted_as_a_store(spark, shop, tmp_path, steps, expected_sizes):
     outputs = extracts.extract_subgraph(shop.graph(), frame(spark, NODE.key_schema, [("user", "a")]), steps).outputs
-    assert sizes(GraphStore(spark, str(tmp_path / "part")).adopt(outputs["nodes"].path, outputs["edges"].path)) == expected_sizes
+    part = GraphStore(spark, str(tmp_path / "part")).adopt(outputs["nodes"].path, outputs["edges"].path)
+    assert sizes(part) == expected_sizes
     assert [outputs[kind.plural].table.schema for kind in KINDS] == [shop.stored(kind).schema for kind in KINDS]

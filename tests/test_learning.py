@@ -27,19 +27,28 @@ ACCOUNTS = """SELECT name, list_min([e.value FOR e IN entries IF e.name = 'segme
 
 @pytest.mark.parametrize(
     "query",
-    [queries.predict_write_refusals, queries.infer_missing_property, queries.suggest_duplicate_nodes, queries.flag_unusual_updates],
+    [
+        queries.predict_write_refusals,
+        queries.infer_missing_property,
+        queries.suggest_duplicate_nodes,
+        queries.flag_unusual_updates,
+    ],
 )
 def test_models_cope_with_no_data_and_repeat_themselves(spark, empty, awkward, query):
     assert query(spark, empty).isEmpty()
     first = rows_of(query(spark, awkward))
-    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(
+        spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         assert first and rows_of(query(spark, awkward)) == first
 
 
 def test_refused_records_get_the_higher_risk(spark, large_marketplace):
     scored = rows_of(queries.predict_write_refusals(spark, large_marketplace))
     assert [row[:3] for row in scored] == ask(large_marketplace, HELD_OUT_EXAMPLES)
-    refused, accepted = (np.array([risk for _, _, outcome, risk in scored if outcome is wanted]) for wanted in (True, False))
+    refused, accepted = (
+        np.array([risk for _, _, outcome, risk in scored if outcome is wanted]) for wanted in (True, False)
+    )
     assert all(0 <= risk <= 1 for *_, risk in scored)
     assert (np.sign(refused[:, None] - accepted).mean() + 1) / 2 >= 0.65
 
@@ -47,9 +56,10 @@ def test_refused_records_get_the_higher_risk(spark, large_marketplace):
 def test_a_saved_refusal_model_gives_the_same_risks(spark, awkward, tmp_path):
     calls = logged_calls(Dataset(spark, awkward))
     result = refusals.predict_refusals(calls, F.col("request_id") % 4 == 0, str(tmp_path))
-    rescored = refusals.RefusalModel.load(result.folder).score(sent_records(calls, "request_id", "task", properties=True))
+    records = sent_records(calls, "request_id", "task", properties=True)
+    rescored = rows_of(refusals.RefusalModel.load(result.folder).score(records), "request_id", "pos", "risk")
     assert rows_of(result.table, "request_id", "pos", "refused") == ask(awkward, HELD_OUT_EXAMPLES)
-    assert set(rows_of(result.table, "request_id", "pos", "risk")) <= set(rows_of(rescored, "request_id", "pos", "risk"))
+    assert set(rows_of(result.table, "request_id", "pos", "risk")) <= set(rescored)
 
 
 def test_inferred_segments_beat_the_most_common_one(spark, large_marketplace):
@@ -89,7 +99,8 @@ def test_most_held_out_duplicates_are_found(spark, large_marketplace):
     matches = matches_of(queries.suggest_duplicate_nodes(spark, large_marketplace))
     hidden = ask(
         large_marketplace,
-        "SELECT name, dst_name FROM attached WHERE edge_label = 'SAME_AS' AND src != dst AND right(record_id, 1) <= '2'",
+        """SELECT name, dst_name FROM attached
+           WHERE edge_label = 'SAME_AS' AND right(record_id, 1) <= '2' AND src != dst""",
     )
     assert len(hidden) >= 100
     assert sum(b in matches[a] or a in matches[b] for a, b in hidden) >= 0.7 * len(hidden)
@@ -157,5 +168,6 @@ def test_corrupted_updates_are_held_and_ordinary_ones_pass(spark, tmp_path):
 
 def test_few_real_updates_are_held(spark, marketplace):
     verdicts = queries.flag_unusual_updates(spark, marketplace).collect()
-    assert sorted((row.record_id,) for row in verdicts) == ask(marketplace, "SELECT stored_id FROM changes WHERE action = 'U' ORDER BY 1")
+    updates = ask(marketplace, "SELECT stored_id FROM changes WHERE action = 'U' ORDER BY 1")
+    assert sorted((row.record_id,) for row in verdicts) == updates
     assert 0 < sum(row.held for row in verdicts) < 0.05 * len(verdicts)

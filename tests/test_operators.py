@@ -48,7 +48,12 @@ def test_only_content_decides_the_action(spark, kind):
 
 
 def test_edges_are_filtered_by_label_and_by_endpoint(spark):
-    nodes = [("user", "a", "[]", 1)] * 2 + [("user", "b", "[]", 1), ("item", "x", "[]", 1), ("item", "n", None, 1), ("user", None, "[]", 1)]
+    nodes = [("user", "a", "[]", 1)] * 2 + [
+        ("user", "b", "[]", 1),
+        ("item", "x", "[]", 1),
+        ("item", "n", None, 1),
+        ("user", None, "[]", 1),
+    ]
     # Case: source, target, kept by label, kept by endpoint.
     cases = {
         "valid": ("user", "b", "item", "x", True, True),
@@ -75,7 +80,13 @@ def test_many_labels_are_joined_with_the_same_result(spark, inline_limit):
 
 
 def test_a_row_gets_the_first_outcome_that_applies(spark):
-    rows = [(None, "1", None, None), (None, "2", "[", None), ("n", "3", "[", None), ("n", "4", "[]", None), ("", "5", "[]", 0)]
+    rows = [
+        (None, "1", None, None),
+        (None, "2", "[", None),
+        ("n", "3", "[", None),
+        ("n", "4", "[]", None),
+        ("", "5", "[]", 0),
+    ]
     outcomes = rows_of(check_rows(frame(spark, NODE_ROWS, rows), NODE), "node_name", "outcome")
     assert [outcome for _, outcome in outcomes] == ["DROPPED", "NULL_KEY", "BAD_PROPERTIES", "BAD_TIMESTAMP", "VALID"]
 
@@ -101,8 +112,19 @@ def test_point_lookups_answer_hits_and_misses(spark):
 
 
 def test_flattening_accepts_only_text_that_spells_the_type(spark):
-    prices = {"12.5": Decimal("12.50"), "9" * 10: Decimal("9" * 10), "9" * 11: None, "1.234": None, "1.": None, "7\n": None, "-1": None, "\u0663": None}
-    stored = [("id", "product", price, entries(f"price={price},tag=b,tag=a,tag=b,tag,x=1,source=s"), 0) for price in prices]
+    prices = {
+        "12.5": Decimal("12.50"),
+        "9" * 10: Decimal("9" * 10),
+        "9" * 11: None,
+        "1.234": None,
+        "1.": None,
+        "7\n": None,
+        "-1": None,
+        "\u0663": None,
+    }
+    stored = [
+        ("id", "product", price, entries(f"price={price},tag=b,tag=a,tag=b,tag,x=1,source=s"), 0) for price in prices
+    ]
     columns = {"price": flatten.decimal("price"), "tags": flatten.joined("tag")}
     flat = flatten.flatten(frame(spark, NODE.stored_schema, [*stored, ("id", "other", "1", [], 0)]), "product", columns)
     assert rows_of(flat) == sorted((price, value, "a,b", 1) for price, value in prices.items())

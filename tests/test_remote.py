@@ -52,7 +52,9 @@ def stamps_in(folder: Path) -> list[tuple[int, list[int]]]:
 
 
 def numbered_records(spark, kind, count):
-    rows = [(*("label", f'n"{n}', "label", "\u00e9", "LINK")[: len(kind.key)], entries("a,b=\n"), n) for n in range(count)]
+    rows = [
+        (*("label", f'n"{n}', "label", "\u00e9", "LINK")[: len(kind.key)], entries("a,b=\n"), n) for n in range(count)
+    ]
     return frame(spark, kind.record_schema, rows).coalesce(1)
 
 
@@ -113,11 +115,14 @@ def test_a_restart_does_not_resend_what_finished_tasks_have_saved(spark, tmp_pat
 
     records = spark.range(0, 4, 1, 2).selectExpr("'n' AS node_label", "string(id) AS node_name", "id AS ts")
     records = records.withColumn("properties", F.expr("array(named_struct('name', 'a', 'value', 'b'))"))
+    stopping = Remote(spark, recording_client(tmp_path / "before", stops_late), str(journal))
     with pytest.raises(Exception, match="stopped"):
-        write_with_retry(Remote(spark, recording_client(tmp_path / "before", stops_late), str(journal)), records, "InsertNodes")
+        write_with_retry(stopping, records, "InsertNodes")
 
     for folder, expected in (("after", [(1, [2, 3]), (2, [1])]), ("again", [])):
-        result = write_with_retry(Remote(spark, recording_client(tmp_path / folder), str(journal)), records, "InsertNodes")
+        result = write_with_retry(
+            Remote(spark, recording_client(tmp_path / folder), str(journal)), records, "InsertNodes"
+        )
         assert stamps_in(tmp_path / folder) == expected
         assert rows_of(result.table.where("status = 'SUCCESS'"), "ts") == [(0,), (1,), (2,), (3,)]
 
@@ -127,7 +132,11 @@ def shop(spark, tmp_path) -> Dataset:
     nodes = ["same", "changed", "new", "refused", "unsure"]
     folder = write_dataset(
         tmp_path / "shop",
-        raw_nodes=[*(("n", name, text("a=1"), 5) for name in nodes), ("n", "only stored", None, 5), ("n", "bad", "[", 5)],
+        raw_nodes=[
+            *(("n", name, text("a=1"), 5) for name in nodes),
+            ("n", "only stored", None, 5),
+            ("n", "bad", "[", 5),
+        ],
         raw_edges=[("n", "same", "n", name, "TO", "[]", 5) for name in [*nodes, "only stored", "not exported"]],
     )
     return Dataset(spark, folder)
@@ -197,7 +206,8 @@ def test_the_http_client_posts_the_operation_and_returns_any_status(monkeypatch)
     assert body["variables"] == {"var": [{"timestamp": 1}]}
     assert body["query"].startswith("mutation UpdateEdges($var: [EdgeInput!]!) { updateEdgeBulk(input: $var) {")
     assert posted[0].get_header("X-team") == "data"
-    assert "($var: [GetNodeInput!]!)" in TASKS["GetNodes"].document and "properties { name value }" in TASKS["GetNodes"].document
+    assert "($var: [GetNodeInput!]!)" in TASKS["GetNodes"].document
+    assert "properties { name value }" in TASKS["GetNodes"].document
 
 
 @pytest.mark.parametrize("batch_size", [1, 7, 1_000])
@@ -226,7 +236,8 @@ def test_payloads_hold_every_record(spark, marketplace):
 def test_unusable_replies_are_quarantined_with_their_body(spark, awkward):
     data = Dataset(spark, awkward)
     quarantine = recovery.decode_replies(data.requests(), data.replies()).outputs["replies"].part("unusable")
-    unusable = "SELECT DISTINCT request_id, body FROM bulk_replies ANTI JOIN (FROM calls WHERE result NOT NULL) USING (request_id)"
+    unusable = """SELECT DISTINCT request_id, body
+                  FROM bulk_replies ANTI JOIN (FROM calls WHERE result NOT NULL) USING (request_id)"""
     assert rows_of(quarantine, "request_id", "body") == sorted(ask(awkward, unusable))
 
 
@@ -235,7 +246,8 @@ def test_what_remains_of_a_load_is_written_as_shards(spark, marketplace):
     result = recovery.resume_load(data.export(), queries.logged_calls(data))
     for kind in KINDS:
         counts, shards = result.counts[kind.plural], read_shards(spark, result.outputs[kind.plural].path, kind)
-        assert valid_records(shards, kind).count() == counts["remaining"] == counts["rows"] - counts["done"] < counts["rows"]
+        assert valid_records(shards, kind).count() == counts["remaining"]
+        assert 0 < counts["done"] == counts["rows"] - counts["remaining"]
 
 
 def assert_sound_schedule(schedule, keys, writers):

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from graphsync import NODE
 from graphsync.catalog import ready_made_queries
 from graphsync.expected import expected_sql
-from graphsync.operators import joins, versions
+from graphsync.operators import joins, mutations, versions
 from graphsync.operators.endpoints import filter_edges_by_endpoint, resolve_endpoint_ids
 from graphsync.operators.lookups import get_records
+from graphsync.operators.validation import latest_records
 from graphsync.sources.dataset import Dataset
 from graphsync.traversal.links import joinable
 from tests.helpers import assert_matches_sql, frame, plan_of, rows_of, settings, text, write_dataset
@@ -29,12 +30,20 @@ def cluster_like(spark, no_broadcast):
 
 
 def largest_task_share(table: DataFrame) -> float:
-    sizes = [n for _, n in table.groupBy(F.spark_partition_id()).agg(F.count(F.nullif(F.hash(*table.columns), F.lit(0)))).collect()]
+    """Every column is used, so that Spark cannot leave out the join that is being measured."""
+    per_task = table.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*table.columns)))
+    sizes = [n for _, n, _ in per_task.collect()]
     return max(sizes) / sum(sizes)
 
 
 def nodes(spark) -> DataFrame:
-    columns = ("concat('id', id) AS node_id", "'n' AS node_label", "string(id) AS node_name", "array() AS properties", "id AS ts")
+    columns = (
+        "concat('id', id) AS node_id",
+        "'n' AS node_label",
+        "string(id) AS node_name",
+        "array() AS properties",
+        "id AS ts",
+    )
     return spark.range(ROWS).selectExpr(*columns)
 
 
@@ -50,7 +59,9 @@ def skewed_edges(spark, hot_source: str, hot_target: str) -> DataFrame:
 
 
 @pytest.mark.usefixtures("cluster_like")
-@pytest.mark.parametrize(("source", "target"), [("0", "id"), ("0", "1"), ("NULL", "NULL")], ids=["hub", "copies", "nulls"])
+@pytest.mark.parametrize(
+    ("source", "target"), [("0", "id"), ("0", "1"), ("NULL", "NULL")], ids=["hub", "copies", "nulls"]
+)
 def test_endpoint_joins_spread_hot_keys(spark, source, target):
     edges = skewed_edges(spark, source, target)
     resolved = resolve_endpoint_ids(edges, nodes(spark))
@@ -85,11 +96,26 @@ def test_few_keys_are_looked_up_without_shuffling_the_table(spark, large_marketp
         assert "BroadcastHashJoin" in plan_of(answers) and rows_of(answers, "status") == [("SUCCESS",)]
 
 
+def test_a_few_changes_are_merged_without_shuffling_the_table(spark, marketplace, large_marketplace):
+    stored = Dataset(spark, large_marketplace).stored(NODE)
+    records = latest_records(Dataset(spark, marketplace).rows(NODE), NODE)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "400k"}):
+        merged = mutations.upsert(stored, records, NODE)
+        assert "FullOuter" not in plan_of(merged)
+        rows = rows_of(merged.drop("replaced"))
+    assert rows == rows_of(mutations.upsert(stored, records, NODE).drop("replaced"))
+
+
 def test_the_history_of_a_hot_key_is_stitched_from_slices(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "SLICE_WIDTH", 4)
     dice = random.Random(7)
     rows = [
-        ("n", dice.choice(["hot", "warm", str(n)]), text(dice.choice([*["a=1"] * 6, "a=2", "a=1,source=x"])), dice.randrange(-900, 900))
+        (
+            "n",
+            dice.choice(["hot", "warm", str(n)]),
+            text(dice.choice([*["a=1"] * 6, "a=2", "a=1,source=x"])),
+            dice.randrange(-900, 900),
+        )
         for n in range(6_000)
     ]
     folder = write_dataset(tmp_path, raw_nodes=rows)
@@ -106,6 +132,8 @@ def test_queries_on_keys_do_not_read_properties(spark, marketplace, name):
     assert "properties" not in plan_of(QUERIES[name](spark, marketplace))
 
 
-@pytest.mark.parametrize(("name", "parser", "texts"), [("change_summary", "from_json(", 2), ("unacknowledged_records", "parseJson(", 2)])
+@pytest.mark.parametrize(
+    ("name", "parser", "texts"), [("change_summary", "from_json(", 2), ("unacknowledged_records", "parseJson(", 2)]
+)
 def test_each_text_is_parsed_once(spark, marketplace, name, parser, texts):
     assert plan_of(QUERIES[name](spark, marketplace)).count(parser) == texts

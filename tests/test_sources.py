@@ -5,9 +5,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from graphsync import NODE, GraphStore, read_shards
 from graphsync.session import scratch_folder
+from graphsync.sources.footers import paths_by_schema
 from graphsync.sources.runs import Run, tally
 from graphsync.sources.shards import MissingColumn
 from graphsync.sources.snapshots import ConcurrentChange, Snapshot
@@ -21,8 +23,14 @@ def shards(tmp_path) -> list[str]:
     folder = tmp_path / "nightly export"
     return [
         write_file(folder / "0.parquet", NODE.export_schema, [("user", "a", "[]", 1), ("user", "twice", None, 2)]),
-        write_file(folder / "1.parquet", "timestamp int, properties string, nodename string, nodelabel string", [(2, None, "twice", "user")]),
-        write_file(folder / "2.parquet", f"{TEXTS}, timestamp string", [("user", "b", "[]", " 3 "), ("user", "c", "[]", "x")]),
+        write_file(
+            folder / "1.parquet",
+            "timestamp int, properties string, nodename string, nodelabel string",
+            [(2, None, "twice", "user")],
+        ),
+        write_file(
+            folder / "2.parquet", f"{TEXTS}, timestamp string", [("user", "b", "[]", " 3 "), ("user", "c", "[]", "x")]
+        ),
         write_file(folder / "3.parquet", f"{TEXTS}, timestamp double", [("user", "d", "[]", -4.75)]),
         write_file(folder / "late" / "4.parquet", f"{TEXTS}, extra int, timestamp bigint", [("user", "e", "[]", 0, 5)]),
         write_file(folder / "5.parquet", NODE.export_schema, []),
@@ -37,12 +45,13 @@ SHARD_ROWS = [
 
 def test_unlike_shards_are_matched_by_column_name(spark, shards):
     assert rows_of(read_shards(spark, shards, NODE)) == SHARD_ROWS
-    assert rows_of(read_shards(spark, shards, NODE, uniform=True)) == SHARD_ROWS
 
 
-def test_a_folder_is_checked_file_by_file(spark, shards):
+@pytest.mark.parametrize("extra_files", [1, 40])
+def test_a_folder_is_checked_file_by_file(spark, shards, extra_files):
     folder = Path(shards[0]).parent
-    write_file(folder / "odd [name] 100%.parquet", NODE.export_schema, [])
+    for number in range(extra_files):
+        write_file(folder / f"odd [name] {number}%.parquet", NODE.export_schema, [])
     assert rows_of(read_shards(spark, str(folder), NODE)) == SHARD_ROWS
 
     write_file(folder / "short.parquet", TEXTS, [("user", "f", "[]")])
@@ -50,6 +59,14 @@ def test_a_folder_is_checked_file_by_file(spark, shards):
         read_shards(spark, str(folder), NODE)
 
 
+def test_many_files_of_one_layout_need_one_inference(spark, tmp_path, monkeypatch):
+    uris = [Path(write_file(tmp_path / f"part {n}.parquet", NODE.export_schema, [])).as_uri() for n in range(40)]
+    inferred, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, path: inferred.append(path) or read(reader, path))
+    assert [len(paths) for paths in paths_by_schema(spark, uris).values()] == [40]
+    assert len(inferred) == 1
+
+
 def test_no_shards_are_an_empty_table(spark):
     table = read_shards(spark, [], NODE)
     assert (table.columns, table.count()) == (list(NODE.record_columns), 0)
@@ -64,13 +81,11 @@ def test_a_run_counts_while_it_writes_and_splits(spark, tmp_path):
     assert (rows_of(saved.part("left")), rows_of(saved.part("middle"))) == ([(2,)], [])
 
 
-def test_a_run_discards_only_its_own_tables(spark, tmp_path):
+def test_an_iteration_removes_only_its_own_earlier_states(spark, tmp_path):
     run, other = Run(spark, str(tmp_path)), Run(spark, str(tmp_path))
-    own, foreign = run.write("t", spark.range(1)), other.write("t", spark.range(1))
-    run.discard(own)
-    with pytest.raises(KeyError):
-        run.discard(foreign)
-    assert (Path(own.path).exists(), Path(foreign.path).exists()) == (False, True)
+    first, foreign = run.advance("t", spark.range(1)), other.advance("t", spark.range(1))
+    second = run.advance("t", first.table)
+    assert [Path(saved.path).exists() for saved in (first, second, foreign)] == [False, True, True]
 
 
 def test_the_newest_of_many_versions_is_found(spark, tmp_path):
@@ -96,7 +111,8 @@ def session_like(master: str, configured: dict[str, str]) -> SimpleNamespace:
 
 
 def test_scratch_lies_in_the_shared_folder_and_is_local_only_without_a_cluster():
-    assert scratch_folder(session_like("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared/graphsync"
+    cluster = session_like("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_folder(cluster) == "hdfs:///shared/graphsync"
     assert Path(scratch_folder(session_like("local[2]", {}))).parent.is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session_like("yarn", {}))

@@ -59,14 +59,17 @@ def content():
 
 
 def n_rejected(folder: str, kind) -> int:
-    return ask(folder, f"SELECT count(*) FROM exported WHERE kind = '{kind.name}' AND outcome NOT IN ('VALID', 'DROPPED')")[0][0]
+    rejected = f"SELECT 1 FROM exported WHERE kind = '{kind.name}' AND outcome NOT IN ('VALID', 'DROPPED')"
+    return len(ask(folder, rejected))
 
 
 def test_node_sync(spark, awkward, feed, tmp_path):
     store = Dataset(spark, awkward).trial_store()
     job = StreamSync(store, NODE, str(tmp_path / "job"))
     feed(lambda rows: job.start(stream_rows(spark, rows, NODE)), "raw_nodes")
-    assert_matches_sql(job.table().select(*NODE.key, content(), "ts", "node_id"), awkward, EXPECTED["stream_sync_nodes"])
+    assert_matches_sql(
+        job.table().select(*NODE.key, content(), "ts", "node_id"), awkward, EXPECTED["stream_sync_nodes"]
+    )
     assert job.quarantine().count() == n_rejected(awkward, NODE)
     job.publish()
     assert rows_of(store.read().nodes) == rows_of(job.table())
@@ -89,13 +92,19 @@ def test_validation(spark, awkward, feed, tmp_path):
     job = StreamValidation(spark, EDGE, str(tmp_path / "job"))
     feed(lambda rows: job.start(stream_rows(spark, rows, EDGE)), "raw_edges")
     assert_matches_sql(job.hourly_counts(), awkward, EXPECTED["stream_validate_edges"])
-    assert_matches_sql(spell_properties(job.clean()), awkward, f"SELECT DISTINCT * FROM ({EXPECTED['normalize_edges']})")
+    assert_matches_sql(
+        spell_properties(job.clean()), awkward, f"SELECT DISTINCT * FROM ({EXPECTED['normalize_edges']})"
+    )
     assert job.quarantine().count() == n_rejected(awkward, EDGE)
 
 
 def test_holding_edges(spark, awkward, feed, tmp_path):
     job = EdgeHold(Dataset(spark, awkward).trial_store(), str(tmp_path / "job"))
-    feed(lambda nodes, edges: job.start(stream_rows(spark, nodes, NODE), stream_rows(spark, edges, EDGE)), "raw_nodes", "raw_edges")
+    feed(
+        lambda nodes, edges: job.start(stream_rows(spark, nodes, NODE), stream_rows(spark, edges, EDGE)),
+        "raw_nodes",
+        "raw_edges",
+    )
     assert_matches_sql(job.statuses(), awkward, EXPECTED["stream_hold_edges"])
     assert job.released().count() == job.released().distinct().count()
 
@@ -104,14 +113,18 @@ def test_an_edge_is_released_only_when_its_last_endpoint_arrives(spark, empty, t
     job = EdgeHold(Dataset(spark, empty).trial_store(), str(tmp_path / "job"))
     edges = write_file(tmp_path / "edges.parquet", EDGE.export_schema, [("n", "a", "n", "b", "TO", "[]", 1)])
     for name, waiting_for, n_released in (("a", "target", 0), ("b", None, 1)):
-        nodes = Path(write_file(tmp_path / "nodes" / f"{name}.parquet", NODE.export_schema, [("n", name, "[]", 9)])).parent
+        nodes = Path(
+            write_file(tmp_path / "nodes" / f"{name}.parquet", NODE.export_schema, [("n", name, "[]", 9)])
+        ).parent
         job.start(stream_rows(spark, str(nodes), NODE), stream_rows(spark, edges, EDGE)).awaitTermination()
         assert (rows_of(job.statuses(), "waiting_for"), job.released().count()) == ([(waiting_for,)], n_released)
 
 
 def feed_call_log(spark, feed, job) -> None:
     feed(
-        lambda sent, got: job.start(read_stream(spark, sent, REQUEST_LOG_SCHEMA), read_stream(spark, got, REPLY_LOG_SCHEMA)),
+        lambda sent, got: job.start(
+            read_stream(spark, sent, REQUEST_LOG_SCHEMA), read_stream(spark, got, REPLY_LOG_SCHEMA)
+        ),
         "bulk_requests",
         "bulk_replies",
     )
@@ -139,7 +152,9 @@ def test_an_upsert_table_keeps_few_patches_and_the_last_value(spark, tmp_path, m
     snapshot = Snapshot.open(spark, str(tmp_path / "table")).publish({"t": [start]})
     for step in range(4):
         change = {0: step, step + 1: step}
-        snapshot = snapshot.publish(table.upsert(snapshot, snapshot.start_run(), frame(spark, table.schema, change.items())))
+        snapshot = snapshot.publish(
+            table.upsert(snapshot, snapshot.start_run(), frame(spark, table.schema, change.items()))
+        )
         expected.update(change)
         assert dict(rows_of(table.read(snapshot))) == expected and len(snapshot.folders("t_patches")) <= 2
     assert (snapshot.folders("t") == [start]) == bool(rewrite_share)

@@ -38,12 +38,21 @@ def deep(tmp_path_factory) -> str:
     """A long chain with a shortcut, a long cycle, a path from one cycle to another, and a random tangle."""
     dice = random.Random(3)
     tangle = [(f"t{n}", f"t{dice.randrange(max(0, n - 4), n)}") for n in range(1, 60) for _ in range(2)]
-    cycles = [*chain("ring", 40), ("ring0", "ring40"), *chain("way", 9), ("way0", "ring7"), ("loop", "way9"), ("loop", "loop")]
+    cycles = [
+        *chain("ring", 40),
+        ("ring0", "ring40"),
+        *chain("way", 9),
+        ("way0", "ring7"),
+        ("loop", "way9"),
+        ("loop", "loop"),
+    ]
     links = [*chain("a", 150), ("a140", "a3"), *chain("b", 64), *cycles, ("ring5", "b64"), *tangle]
     return dataset_of(tmp_path_factory.mktemp("deep"), links, deleted=["a2", "a100", "ring9", "t0", "b64"])
 
 
-@pytest.mark.parametrize("name", ["connected_components", "hierarchy_ancestors", "validate_hierarchy", "delete_subtrees"])
+@pytest.mark.parametrize(
+    "name", ["connected_components", "hierarchy_ancestors", "validate_hierarchy", "delete_subtrees"]
+)
 def test_there_is_no_limit_on_depth(spark, deep, name):
     assert_matches_sql(QUERIES[name](spark, deep), deep, EXPECTED[name])
 
@@ -65,7 +74,9 @@ def plain_page_rank(folder: str, iterations: int) -> dict[tuple, float]:
         targets[row[:2]].add(row[2:])
     scores = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(iterations):
-        received = dict.fromkeys(nodes, sum(score for node, score in scores.items() if node not in targets) / len(nodes))
+        received = dict.fromkeys(
+            nodes, sum(score for node, score in scores.items() if node not in targets) / len(nodes)
+        )
         for node, others in targets.items():
             for other in others:
                 received[other] += scores[node] / len(others)
