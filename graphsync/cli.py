@@ -1,4 +1,7 @@
-"""The command line. Each job prints the folder that it wrote and its counts as JSON."""
+"""The command line. Each job prints the folder that it wrote and its counts as JSON.
+
+The exit code is 1 if a job was refused, and 3 if it ended but a remote store did not take every record.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphsync.catalog import ready_made_queries
 from graphsync.functions.json_text import compact_json
-from graphsync.model import EDGE, KINDS, NODE, NOT_FOUND, SUCCESS, Kind
+from graphsync.model import EDGE, KINDS, LOOKUP_FAILED, NODE, NOT_FOUND, SUCCESS, Kind
 from graphsync.operators import lookups
-from graphsync.operators.validation import RejectedRows
+from graphsync.operators.validation import RejectedRows, require_no_rejects, valid_records
 from graphsync.plans import deletes, extracts, load, writes
 from graphsync.plans.admission import EXPORTED, FAIL, QUARANTINE, STORED
 from graphsync.profiling.load_reports import change_summary
-from graphsync.remote.delivery import Remote
+from graphsync.remote.delivery import Remote, write_with_retry
 from graphsync.remote.http_client import graphql_client
 from graphsync.remote.load import load_graph_remote
-from graphsync.remote.protocol import BATCH_SIZE
+from graphsync.remote.protocol import BATCH_SIZE, WRITES, task_named, task_names
 from graphsync.session import build_session
 from graphsync.sources.runs import Result, Run, tally
 from graphsync.sources.shards import MissingColumn, read_export, read_shards
@@ -30,6 +33,8 @@ from graphsync.sources.store import GraphStore
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], Result | None]
 
+EXIT_REFUSED, EXIT_INCOMPLETE = 1, 3
+
 OPTIONS = {
     "--graph": {"required": True, "help": "location of the stored graph"},
     "--nodes": {"required": True, "nargs": "+", "metavar": "PATH", "help": "node shards: files, folders or patterns"},
@@ -45,6 +50,8 @@ OPTIONS = {
     "--journal": {"required": True, "help": "folder for this load's calls; name it again to go on after a stop"},
     "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "records per request"},
     "--max-in-flight": {"type": int, "help": "most calls at one time"},
+    "--mirror": {"help": "location of a copy of the remote graph; without it, every key is looked up"},
+    "task": {"choices": task_names(*WRITES)},
     "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "dataset": {"help": "dataset folder"},
 }
@@ -56,10 +63,18 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = arguments.command(build_session(), arguments)
     except (ConcurrentChange, MissingColumn, RejectedRows) as error:
         print(f"graphsync: {error}", file=sys.stderr)
-        return 1
-    if result:
-        print(json.dumps({"folder": result.folder, "counts": result.counts}, indent=2))
-    return 0
+        return EXIT_REFUSED
+    if result is None:
+        return 0
+    print(json.dumps({"folder": result.folder, "counts": result.counts}, indent=2))
+    return EXIT_INCOMPLETE if _is_incomplete(result) else 0
+
+
+def _is_incomplete(result: Result) -> bool:
+    return any(
+        counts["rows"] if name.endswith("_failures") else counts.get(LOOKUP_FAILED)
+        for name, counts in result.counts.items()
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -75,7 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     export = ("--nodes", "--edges")
     remote = ("--url", "--journal", "--batch-size", "--max-in-flight")
     add("load", _load, "--graph", *export, "--on-error", "--endpoints")
-    add("load-remote", _load_remote, *remote, *export, "--on-error", "--endpoints")
+    add("load-remote", _load_remote, *remote, *export, "--mirror", "--on-error", "--endpoints")
+    add("send", _send, "task", "shards", *remote)
     add("preview", _preview, "--graph", *export)
     add("sync", _sync, "kind", "shards", "--graph", "--on-error")
     add("insert", _insert, "kind", "shards", "--graph", "--on-error")
@@ -98,9 +114,18 @@ def _load(spark: SparkSession, given: Arguments) -> Result:
 
 def _load_remote(spark: SparkSession, given: Arguments) -> Result:
     """Load an export into a remote store."""
-    client = graphql_client(given.url)
-    remote = Remote(spark, client, given.journal, given.batch_size, max_in_flight=given.max_in_flight)
-    return load_graph_remote(remote, given.nodes, given.edges, on_error=given.on_error, endpoints=given.endpoints)
+    stored = GraphStore(spark, given.mirror).read() if given.mirror else None
+    return load_graph_remote(
+        _remote(spark, given), given.nodes, given.edges, stored, on_error=given.on_error, endpoints=given.endpoints
+    )
+
+
+def _send(spark: SparkSession, given: Arguments) -> Result:
+    """Send all rows to one write operation of a remote store, for example to replay failures. All must be valid."""
+    kind = task_named(given.task).kind
+    rows = read_shards(spark, given.shards, kind)
+    require_no_rejects(rows, kind)
+    return write_with_retry(_remote(spark, given), valid_records(rows, kind), given.task)
 
 
 def _preview(spark: SparkSession, given: Arguments) -> None:
@@ -171,6 +196,10 @@ def _write_rows(job: Callable[..., Result], spark: SparkSession, given: Argument
     return job(GraphStore(spark, given.graph), read_shards(spark, given.shards, kind), kind, on_error=given.on_error)
 
 
+def _remote(spark: SparkSession, given: Arguments) -> Remote:
+    return Remote(spark, graphql_client(given.url), given.journal, given.batch_size, max_in_flight=given.max_in_flight)
+
+
 def _kind(given: Arguments) -> Kind:
     return NODE if given.kind == NODE.plural else EDGE
 

@@ -4,15 +4,14 @@ import json
 
 import pytest
 
-from graphsync import EDGE, NODE
-from graphsync.cli import main
+from graphsync import EDGE, NODE, cli
 from tests.helpers import text, write_file
 
 
 @pytest.fixture
 def run(spark, capsys):
-    def command(*arguments: object) -> dict:
-        assert main([str(argument) for argument in arguments]) == 0
+    def command(*arguments: object, exit_code: int = 0) -> dict:
+        assert cli.main([str(argument) for argument in arguments]) == exit_code
         return json.loads(capsys.readouterr().out)
 
     return command
@@ -35,11 +34,32 @@ def test_a_graph_is_loaded_read_changed_and_exported(run, tmp_path):
     assert run("export", *graph, "--output", tmp_path)["counts"]["nodes"] == {"rows": 2}
 
 
+def test_the_failures_of_a_remote_load_can_be_sent_again(run, tmp_path, monkeypatch):
+    # These replies are made up for the test: the store is down during the load, and accepts all afterwards.
+    clients = {
+        "down": lambda task, payload, attempt: (503, ""),
+        "up": lambda task, payload, attempt: (200, '{"data":{"createNodeBulk":{"nodes":' + payload[7:] + "}}"),
+    }
+    monkeypatch.setattr(cli, "graphql_client", clients.get)
+    nodes = write_file(tmp_path / "n.parquet", NODE.export_schema, [("user", "a", text("age=3"), 1)])
+    edges = write_file(tmp_path / "e.parquet", EDGE.export_schema, [])
+
+    export = ("--url", "down", "--nodes", nodes, "--edges", edges)
+    blind = run("load-remote", *export, "--journal", tmp_path / "blind", exit_code=3)
+    assert (blind["counts"]["node_changes"]["LOOKUP_FAILED"], blind["counts"]["node_attempt_1"]["rows"]) == (1, 0)
+
+    load = run("load-remote", *export, "--journal", tmp_path / "load", "--mirror", tmp_path / "empty", exit_code=3)
+    assert load["counts"]["node_failures"] == {"rows": 1}
+    failures = f"{load['folder']}/node_failures"
+    replay = run("send", "InsertNodes", failures, "--url", "up", "--journal", tmp_path / "replay")
+    assert replay["counts"]["node_attempt_1"] == {"rows": 1, "SUCCESS": 1, "FAILED": 0}
+
+
 def test_a_ready_made_query_is_written_out(run, awkward, tmp_path):
     assert run("query", "load_counts", awkward, "--output", tmp_path)["counts"] == {"load_counts": {"rows": 2}}
 
 
 def test_a_bad_export_gives_a_message_and_an_error_code(spark, capsys, tmp_path):
     nodes = write_file(tmp_path / "n.parquet", NODE.export_schema, [("user", None, "[]", 1)])
-    assert main(["sync", "nodes", nodes, "--graph", str(tmp_path / "graph"), "--on-error", "fail"]) == 1
+    assert cli.main(["sync", "nodes", nodes, "--graph", str(tmp_path / "graph"), "--on-error", "fail"]) == 1
     assert "NULL_KEY" in capsys.readouterr().err

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -62,6 +64,19 @@ def test_a_saved_refusal_model_gives_the_same_risks(spark, awkward, tmp_path):
     assert set(rows_of(result.table, "request_id", "pos", "risk")) <= set(rescored)
 
 
+@pytest.mark.parametrize("refused", [False, True])
+def test_a_log_with_only_one_outcome_predicts_that_outcome(spark, tmp_path, refused):
+    # The replies are made up for the test.
+    record, moment = {"nodeLabel": "n", "nodeName": "a", "timestamp": 1}, datetime(2024, 4, 1)
+    body = json.dumps({"data": {"createNodeBulk": {"nodes": [] if refused else [record]}}})
+    folder = write_dataset(
+        tmp_path,
+        bulk_requests=[(n, n, 1, "InsertNodes", moment, json.dumps({"var": [record]})) for n in (3, 4)],
+        bulk_replies=[(n, moment, 200, body) for n in (3, 4)],
+    )
+    assert rows_of(queries.predict_write_refusals(spark, folder)) == [(4, 1, refused, float(refused))]
+
+
 def test_inferred_segments_beat_the_most_common_one(spark, large_marketplace):
     inferred = rows_of(queries.infer_missing_property(spark, large_marketplace))
     asked = f"SELECT name, actual FROM ({ACCOUNTS}) WHERE held_out OR actual IS NULL ORDER BY name"
@@ -86,6 +101,12 @@ def test_held_out_values_are_never_seen_and_proposals_only_add(spark, tmp_path):
     assert rows_of(differences, "node_name", "new_entries") == [("missing", "segment=a")]
 
 
+def test_a_single_known_value_is_predicted_for_all(spark, tmp_path):
+    stored = [("n5", "account", "known", entries("segment=a"), 1), ("n6", "account", "missing", [], 1)]
+    inferred = queries.infer_missing_property(spark, write_dataset(tmp_path, stored_nodes=stored))
+    assert rows_of(inferred) == [("missing", None, "a")]
+
+
 def matches_of(suggestions) -> dict[str, list[str]]:
     ranked = defaultdict(list)
     for name, rank, match, score in rows_of(suggestions):
