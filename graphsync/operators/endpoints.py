@@ -102,11 +102,6 @@ def resolve_endpoint_ids(edges: DataFrame, stored_nodes: DataFrame) -> DataFrame
     return with_endpoint_ids(edges, stored_nodes).withColumn("status", status)
 
 
-def attached_edges(graph: Graph) -> DataFrame:
-    """The stored edges whose endpoints are both stored, with up-to-date endpoint ids."""
-    return with_endpoint_ids(graph.edges, graph.nodes, "inner")
-
-
 def loadable(export: Graph) -> Graph:
     """An export as a load sees it: without edges whose endpoints are on no node row, valid or not."""
     return Graph(export.nodes, filter_edges_by_endpoint(export.edges, export.nodes))

@@ -22,6 +22,8 @@ MIN_SAMPLED_ROWS = 5
 HOT_PARTITION_SHARE = 0.2
 # Any key beyond this many hottest ones holds under a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1_000
+# In compressed bytes: the least that is worth a task of its own, and the most that is worth a shuffle to get tasks.
+MIN_TASK_BYTES, MAX_SPREAD_BYTES = 128 << 10, 12 << 20
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -36,10 +38,11 @@ def is_small(table: DataFrame) -> bool:
 
 
 def use_all_cores(table: DataFrame) -> DataFrame:
-    """Spread a small input, which Spark would read in one or two tasks, before costly work per row."""
-    if table.isStreaming or not is_small(table):
+    """Spread an input that Spark would read in very few tasks, before costly work per row."""
+    size = 0 if table.isStreaming else estimated_bytes(table)
+    if not MIN_TASK_BYTES < size <= MAX_SPREAD_BYTES:
         return table
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism)
+    return table.repartition(min(table.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES + 1))
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:

@@ -111,7 +111,7 @@ class Remote:
         journal = Snapshot.open(self.spark, self.journal)
         folder = f"{journal.location}/calls/{section}/{journal.version:04d}"
         journal.publish({section: [*journal.folders(section), folder]})
-        calls_of_series(journal.version).write.options(**SAVE_PER_TASK).parquet(folder)
+        calls_of_series(journal.version).write.options(**SAVE_PER_TASK, **files.WIDE_ROWS).parquet(folder)
         return self.calls(section)
 
     def _folders(self, prefix: str) -> list[str]:

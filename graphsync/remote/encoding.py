@@ -10,6 +10,7 @@ from graphsync.functions.keys import both_kinds
 from graphsync.model import KINDS, Graph, Kind
 from graphsync.operators.validation import latest_records
 from graphsync.remote.protocol import BATCH_SIZE
+from graphsync.sources.files import WIDE_ROWS
 from graphsync.sources.runs import Result, Run
 
 BATCHES_PER_LANE = 4
@@ -60,7 +61,7 @@ def write_request_batches(export: Graph, output: str | None = None, *, batch_siz
         records = run.write(kind.plural, latest_records(export[kind], kind))
         assigned = assign_batches(records.table, kind, records.rows, batch_size)
         encoded = assigned.select(*kind.key, wire_record(kind), "batch_id")
-        run.write(f"{kind.name}_payloads", batch_payloads(encoded.drop(*kind.key)))
+        run.write(f"{kind.name}_payloads", batch_payloads(encoded.drop(*kind.key)), options=WIDE_ROWS)
         return encoded
 
     return run.finish(both_kinds(batched))

@@ -12,6 +12,7 @@ from graphsync.operators.endpoints import loadable
 from graphsync.operators.validation import latest_records
 from graphsync.remote.calls import listed_records, only_tasks, pair_calls, sent_records, with_reply
 from graphsync.remote.protocol import INSERT, UPDATE, WRITES
+from graphsync.sources.files import WIDE_ROWS
 from graphsync.sources.runs import Result, Run, tally
 from graphsync.sources.shards import export_columns
 
@@ -55,7 +56,7 @@ def decode_replies(requests: DataFrame, replies: DataFrame, output: str | None =
     parted = decoded.withColumns(
         {"body": F.when(unusable, F.col("body")), "part": F.when(unusable, UNUSABLE_PART).otherwise(USABLE_PART)}
     )
-    saved = run.write("replies", parted, tally("part", USABLE_PART, UNUSABLE_PART), split_by="part")
+    saved = run.write("replies", parted, tally("part", USABLE_PART, UNUSABLE_PART), split_by="part", options=WIDE_ROWS)
     return run.finish(listed_records(saved.part(USABLE_PART), "request_id", "task"))
 
 

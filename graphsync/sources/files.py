@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Write options for tables with a whole request in each row. Spark reads up to 4,096 rows of a row
+# group at once, so ordinary row groups of such rows would not fit in a task's memory.
+WIDE_ROWS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "10"}
+
 
 def read_tables(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """Scan Parquet files or folders under a known schema. No paths give an empty table."""

@@ -91,6 +91,7 @@ class Run:
         only: Column | None = None,
         columns: list[Column | str] | None = None,
         split_by: str | None = None,
+        options: dict[str, str] | None = None,
     ) -> Saved:
         """Write a table, counting its ``rows`` and taking the aggregate ``measures`` in the same pass.
 
@@ -105,7 +106,7 @@ class Run:
         if columns is not None:
             table = table.select(*columns)
         path = f"{self.folder}/{name}"
-        table.write.parquet(path, mode="errorifexists", partitionBy=split_by)
+        table.write.options(**(options or {})).parquet(path, mode="errorifexists", partitionBy=split_by)
         self.outputs[name] = Saved(self.spark, path, table.schema, observation.get, split_by)
         return self.outputs[name]
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from graphsync.functions.timestamps import MICROS_PER_SECOND, SECONDS_PER_HOUR, epoch_seconds, floor_div, micros_between
 from graphsync.remote.calls import only_tasks, with_acknowledgements
 from graphsync.remote.protocol import REPLY_COLUMNS, WRITES
+from graphsync.sources.files import WIDE_ROWS
 from graphsync.sources.runs import Run, tally
 from graphsync.sources.snapshots import Snapshot
 from graphsync.streaming.micro_batches import Folders, StreamJob
@@ -84,7 +85,7 @@ class WriteHealth(StreamJob):
             F.size(F.array_remove("acknowledged", False)).alias("n_acknowledged"),
             F.when(is_open, OPEN).otherwise(CLOSED).alias("state"),
         )
-        saved = run.write("calls", measured, tally("state", OPEN, CLOSED), split_by="state")
+        saved = run.write("calls", measured, tally("state", OPEN, CLOSED), split_by="state", options=WIDE_ROWS)
 
         last_start = floor_div(epoch_seconds(F.col("sent_at")), PERIOD_STEP_SECONDS) * PERIOD_STEP_SECONDS
         starts = F.sequence(last_start - PERIOD_SECONDS + PERIOD_STEP_SECONDS, last_start, F.lit(PERIOD_STEP_SECONDS))

@@ -22,6 +22,8 @@ def spark() -> SparkSession:
             # Thousands of tiny jobs never repay the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            # Any plan that pairs all rows of two tables fails.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
