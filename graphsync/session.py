@@ -19,10 +19,6 @@ SESSION_DEFAULTS = {
     # Sort less: hash a join's partitions where they turn out small, and write a few parts side by side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.maxConcurrentOutputFileWriters": "5",
-    # Keep streaming state on disk instead of on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -1,5 +1,7 @@
 """Jobs that keep tables current while Parquet files arrive.
 
 No row is dropped for being late, and no result depends on arrival order or on how the input is cut
-into micro-batches. Each job keeps its checkpoint and its versioned tables under one location.
+into micro-batches. That rules out watermarks, without which Spark's own streaming state would grow
+for ever. What a job must remember therefore lies in its Parquet tables, which it keeps under one
+location together with its checkpoint.
 """

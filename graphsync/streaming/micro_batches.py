@@ -37,8 +37,6 @@ class StreamJob(ABC):
     is passed over; if the job stopped earlier, none of the batch's output was visible.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
@@ -52,15 +50,13 @@ class StreamJob(ABC):
 
     def _start(self, stream: DataFrame, every: str | None) -> StreamingQuery:
         """Without ``every``, an interval such as "1 minute", the query stops once it has caught up."""
-        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
+        writer = stream.writeStream.foreachBatch(self._apply_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{self.location}/checkpoint")
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         before = Snapshot.open(batch.sparkSession, self.location)
         if batch_id <= before.notes.get("batch_id", -1):
-            # Stateful operators save their state only if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
             return
         run = before.start_run()
         changed = self.apply(batch, before, run)

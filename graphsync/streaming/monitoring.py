@@ -27,15 +27,11 @@ FIGURE_SCHEMA = f"period_start bigint, task string, {', '.join(f'{name} bigint'
 
 
 class ReplyWatch(StreamJob):
-    """Keeps the time of each request and of its reply. Spark's state holds one small row per call."""
-
-    output_mode = "update"
+    """Keeps a table with the time of each request and of its reply."""
 
     def start(self, requests: DataFrame, replies: DataFrame, every: str | None = None) -> StreamingQuery:
         sent, received = requests.select("request_id", "task", "sent_at"), replies.select("request_id", "received_at")
-        halves = sent.unionByName(received, allowMissingColumns=True)
-        calls = halves.groupBy("request_id").agg(*(F.max(column).alias(column) for column in halves.columns[1:]))
-        return self._start(calls, every)
+        return self._start(sent.unionByName(received, allowMissingColumns=True), every)
 
     def statuses(self, timeout_seconds: int = 60) -> DataFrame:
         """Each request's ``wait_us`` and ``status``: ON_TIME, LATE or NO_REPLY. Any reply counts, usable or not."""
@@ -45,7 +41,14 @@ class ReplyWatch(StreamJob):
         return requests.select("request_id", "task", wait.alias("wait_us"), status.otherwise("LATE").alias("status"))
 
     def apply(self, batch: DataFrame, before: Snapshot, run: Run) -> Folders:
-        return CALL_TIMES.upsert(before, run, batch)
+        halves = batch
+        if before.version:
+            # Ids mostly grow with time, so their range spares the scan nearly all older files.
+            ids = batch.select("request_id").distinct()
+            in_range = F.col("request_id").between(*ids.agg(F.min("request_id"), F.max("request_id")).first())
+            earlier = CALL_TIMES.read(before, ids).where(in_range).join(ids, "request_id", "left_semi")
+            halves = batch.unionByName(earlier)
+        return CALL_TIMES.upsert(before, run, _whole_calls(halves))
 
 
 class WriteHealth(StreamJob):
@@ -68,8 +71,7 @@ class WriteHealth(StreamJob):
     def apply(self, batch: DataFrame, before: Snapshot, run: Run) -> Folders:
         arrived = batch.withColumn("is_new", F.when(F.col("task").isNotNull(), True))
         halves = arrived.unionByName(before.read("open_calls", OPEN_CALL_SCHEMA), allowMissingColumns=True)
-        known = (F.first(column, ignorenulls=True).alias(column) for column in halves.columns if column != "request_id")
-        calls = with_acknowledgements(halves.groupBy("request_id").agg(*known))
+        calls = with_acknowledgements(_whole_calls(halves))
 
         # A request is counted when it arrives, and its acknowledgements when the call closes.
         is_open = F.col("task").isNull() | F.col("received_at").isNull()
@@ -93,3 +95,9 @@ class WriteHealth(StreamJob):
         totals = before.read("figures", FIGURE_SCHEMA).union(added).groupBy("period_start", "task")
         figures = run.write("figures", totals.agg(*(F.sum(name).alias(name) for name in FIGURES)))
         return {"open_calls": saved.folders(OPEN), "figures": [figures.path]}
+
+
+def _whole_calls(halves: DataFrame) -> DataFrame:
+    """One row per call, from rows that hold its request, its reply or a copy of that reply."""
+    known = (F.first(column, ignorenulls=True).alias(column) for column in halves.columns if column != "request_id")
+    return halves.groupBy("request_id").agg(*known)
