@@ -1,6 +1,7 @@
 """The command line. Each job prints the folder that it wrote and its counts as JSON.
 
-The exit code is 1 if a job was refused, and 3 if it ended but a remote store did not take every record.
+The exit code is 1 if a job was refused, as for a missing path or column, and 3 if it ended but a
+remote store did not take every record.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from graphsync.catalog import ready_made_queries
@@ -61,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         result = arguments.command(build_session(), arguments)
-    except (ConcurrentChange, MissingColumn, RejectedRows) as error:
+    except (AnalysisException, ConcurrentChange, MissingColumn, RejectedRows) as error:
         print(f"graphsync: {error}", file=sys.stderr)
         return EXIT_REFUSED
     if result is None:

@@ -5,13 +5,15 @@ from __future__ import annotations
 import io
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from graphsync.expected import with_terms
@@ -108,6 +110,14 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], []), "(unexpected rows, missing rows)"
 
 
+def check_side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run ``check`` for the ``name`` of each selected test that uses a fixture; one small job leaves cores idle."""
+    users = [test.callspec.params for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [params["name"] for params in users if params[request.fixturename] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def plan_of(table: DataFrame) -> str:
     """The physical plan, with nothing abbreviated."""
     whole = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"}

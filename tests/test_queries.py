@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 import pytest
 
 from graphsync.catalog import ready_made_queries
 from graphsync.expected import expected_sql
-from tests.helpers import assert_matches_sql, settings
+from tests.helpers import assert_matches_sql, check_side_by_side, settings
 
 QUERIES = ready_made_queries()
 EXPECTED = expected_sql()
 
+# Awkward rows run in a time zone with summer time, and the marketplace with the joins of a large graph.
+SETTINGS = {
+    "awkward": {"spark.sql.session.timeZone": "Europe/Berlin"},
+    "marketplace": {"spark.sql.autoBroadcastJoinThreshold": "-1"},
+}
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_on_awkward_rows_in_a_zone_with_summer_time(spark, awkward, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
-        assert_matches_sql(QUERIES[name](spark, awkward), awkward, EXPECTED[name])
+
+@pytest.fixture(scope="module", params=list(SETTINGS))
+def comparisons(request, spark) -> dict[str, Future]:
+    folder = request.getfixturevalue(request.param)
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), folder, EXPECTED[name])
+
+    with settings(spark, SETTINGS[request.param]):
+        return check_side_by_side(request, compare)
 
 
-@pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("name", EXPECTED)
-def test_on_the_marketplace_with_shuffled_joins(spark, marketplace, name):
-    assert_matches_sql(QUERIES[name](spark, marketplace), marketplace, EXPECTED[name])
+def test_result(comparisons, name):
+    comparisons[name].result()
