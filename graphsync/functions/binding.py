@@ -7,10 +7,15 @@ that means parsing each text several times, or once per array element.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body uses it."""
@@ -20,3 +25,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def with_column_once(table: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but later steps read the computed value instead of computing it again."""
     return table.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Keep a large expression for each Spark context: building it takes hundreds of calls into the JVM."""
+    for_context = cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: for_context(SparkContext.getOrCreate(), *arguments))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphsync.functions.binding import with_column_once
+from graphsync.functions.binding import built_once, with_column_once
 from graphsync.functions.keys import all_present
 from graphsync.functions.properties import is_well_formed, parse_properties, sort_properties
 from graphsync.model import Kind
@@ -97,4 +97,9 @@ def _outcome(kind: Kind, text: Column, well_formed: Column) -> Column:
 
 def _parsed(rows: DataFrame) -> DataFrame:
     texts = use_all_cores(rows).withColumn("text", F.col("properties"))
-    return with_column_once(texts, "properties", sort_properties(parse_properties(F.col("text"))))
+    return with_column_once(texts, "properties", _sorted_list("text"))
+
+
+@built_once
+def _sorted_list(text_column: str) -> Column:
+    return sort_properties(parse_properties(F.col(text_column)))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from graphsync.functions.binding import let, with_column_once
+from graphsync.functions.binding import built_once, let, with_column_once
 from graphsync.functions.json_text import strict_json
 from graphsync.functions.timestamps import coerce_timestamp
 from graphsync.model import EDGE, MIXED_KEY, NODE, PROPERTY_LIST, Kind
@@ -34,8 +34,7 @@ def only_tasks(calls: DataFrame, *verbs: str, kind: Kind | None = None) -> DataF
 
 def with_sent(calls: DataFrame, *, properties: bool = False) -> DataFrame:
     """Add ``sent``, the array of the payload's records. A payload of another shape holds none."""
-    records = F.try_variant_get(strict_json(F.col("payload")), "$.var", _record_list(properties=properties))
-    return with_column_once(calls, "sent", F.coalesce(records, F.array()))
+    return with_column_once(calls, "sent", _sent(properties))
 
 
 def with_reply(calls: DataFrame, *, details: bool = False) -> DataFrame:
@@ -43,34 +42,13 @@ def with_reply(calls: DataFrame, *, details: bool = False) -> DataFrame:
 
     Ids and properties of listed records are decoded only with ``details``.
     """
-    records = _record_list(properties=details, ids=details)
-    shape = f"struct<status:string,successCount:bigint,failureCount:bigint,nodes:{records},edges:{records}>"
-    own_field = F.expr(
-        "CASE task " + " ".join(f"WHEN '{name}' THEN '$.data.{task.field}'" for name, task in TASKS.items()) + " END"
-    )
-
-    def result_of(body: Column) -> Column:
-        errors = F.try_variant_get(body, "$.errors", "variant")
-        return F.when(errors.isNull(), F.try_variant_get(body, own_field, shape))
-
-    def tidy(result: Column) -> Column:
-        reply = F.struct(
-            result["status"].alias("status"),
-            F.coalesce(result["successCount"], F.lit(0)).alias("successes"),
-            F.coalesce(result["failureCount"], F.lit(0)).alias("failures"),
-            F.coalesce(_by_kind(lambda kind: result[kind.plural]), F.array()).alias("listed"),
-        )
-        return F.when(result.isNotNull(), reply)
-
-    reply = let(let(strict_json(F.col("body")), result_of), tidy)
-    return with_column_once(calls, "reply", F.when(F.col("http_status") == 200, reply))
+    return with_column_once(calls, "reply", _reply(details))
 
 
 def with_acknowledgements(calls: DataFrame, *, properties: bool = False) -> DataFrame:
     """Add ``sent``, ``reply`` and ``acknowledged``, an array with one flag for each sent record."""
     decoded = with_reply(with_sent(calls, properties=properties))
-    listed = F.coalesce(identities(F.col("reply.listed")), F.array())
-    return with_column_once(decoded, "acknowledged", occur_in(identities(F.col("sent")), listed))
+    return with_column_once(decoded, "acknowledged", _acknowledged())
 
 
 def identities(records: Column, *, with_timestamp: bool = True) -> Column:
@@ -125,12 +103,50 @@ def listed_records(calls: DataFrame, *carried: Column | str) -> DataFrame:
     )
 
 
+@built_once
+def _sent(properties: bool) -> Column:
+    records = F.try_variant_get(strict_json(F.col("payload")), "$.var", _record_list(properties=properties))
+    return F.coalesce(records, F.array())
+
+
+@built_once
+def _reply(details: bool) -> Column:
+    records = _record_list(properties=details, ids=details)
+    shape = f"struct<status:string,successCount:bigint,failureCount:bigint,nodes:{records},edges:{records}>"
+    own_field = F.expr(
+        "CASE task " + " ".join(f"WHEN '{name}' THEN '$.data.{task.field}'" for name, task in TASKS.items()) + " END"
+    )
+
+    def result_of(body: Column) -> Column:
+        errors = F.try_variant_get(body, "$.errors", "variant")
+        return F.when(errors.isNull(), F.try_variant_get(body, own_field, shape))
+
+    def tidy(result: Column) -> Column:
+        reply = F.struct(
+            result["status"].alias("status"),
+            F.coalesce(result["successCount"], F.lit(0)).alias("successes"),
+            F.coalesce(result["failureCount"], F.lit(0)).alias("failures"),
+            F.coalesce(_by_kind(lambda kind: result[kind.plural]), F.array()).alias("listed"),
+        )
+        return F.when(result.isNotNull(), reply)
+
+    reply = let(let(strict_json(F.col("body")), result_of), tidy)
+    return F.when(F.col("http_status") == 200, reply)
+
+
+@built_once
+def _acknowledged() -> Column:
+    listed = F.coalesce(identities(F.col("reply.listed")), F.array())
+    return occur_in(identities(F.col("sent")), listed)
+
+
 def _record_list(*, properties: bool, ids: bool = False) -> str:
     texts = [*NODE.wire_key, *EDGE.wire_key, "timestamp", *((*NODE.wire_ids, *EDGE.wire_ids) if ids else ())]
     fields = [f"{name}:string" for name in texts] + ([f"properties:{PROPERTY_LIST}"] if properties else [])
     return f"array<struct<{','.join(fields)}>>"
 
 
+@built_once
 def _record_columns(column: str, properties: bool = False) -> list[Column]:
     record = F.col(column)
 
