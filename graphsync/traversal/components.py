@@ -28,11 +28,16 @@ def with_component_figures(graph: Graph, *figures: Column, labels: Sequence[str]
     """Each node's id and key, with aggregates over the nodes connected to it by edges of ``labels``."""
     run = Run(graph.nodes.sparkSession)
     vertices, links = numbered(run, graph, labels)
-    first_names = vertices.table.withColumnRenamed("vertex", "name")
-    members = run.write("members", _follow([first_names, *_contract(run, links)])).table
+    members = label_components(run, vertices.table, links)
     return lookup(members, members.groupBy("component").agg(*figures), ["component"], "inner").drop("component")
 
 
+def label_components(run: Run, vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """Replace each bigint ``vertex`` by a ``component`` that it shares with all that ``links`` (src, dst) reach."""
+    first_names = vertices.withColumnRenamed("vertex", "name")
+    return run.write("members", _follow([first_names, *_contract(run, links)])).table
+
+
 def _contract(run: Run, links: DataFrame) -> list[DataFrame]:
     """One table per pass, from each ``vertex`` that still has links to its next ``name``."""
     renamings: list[DataFrame] = []
