@@ -90,13 +90,13 @@ def _blocks(run: Run, name: str, documents: DataFrame, key: Column, text: str, m
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in slices_by_size(batches, "text", model.block_bytes):
-            padded = ([START] * model.order + split_plain_words(text.as_py()) + [END] for text in block["text"])
+            padded = ([START, *split_plain_words(text.as_py()), END] for text in block["text"])
             hashes = [np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)) for words in padded]
             coded = pa.array(np.concatenate(hashes)).dictionary_encode()
             yield pa.record_batch(
                 {
                     "keys": pa.ListArray.from_arrays([0, block.num_rows], block["key"]),
-                    "lengths": [[len(words) - model.order for words in hashes]],
+                    "lengths": [[len(words) - 1 for words in hashes]],
                     "vocabulary": [coded.dictionary.to_numpy().tobytes()],
                     "words": [zstandard.compress(coded.indices.to_numpy().tobytes(), 1)],
                 }
@@ -110,13 +110,15 @@ def _blocks(run: Run, name: str, documents: DataFrame, key: Column, text: str, m
 
 
 def _ngrams(vocabulary: pa.Scalar, words: pa.Scalar, order: int) -> np.ndarray:
-    """Row n holds the hash of the n + 1 tokens that end at each position of a block."""
+    """Row n holds the hash of the n + 1 tokens that end at each position. Start marks fill up short n-grams."""
     indices = np.frombuffer(zstandard.decompress(words.as_py()), np.int32)
     ngrams = np.empty((order, len(indices)), np.uint64)
     ngrams[0] = np.frombuffer(vocabulary.as_py(), np.uint64)[indices]
+    is_start = ngrams[0] == xxh64_intdigest(START)
     for n in range(1, order):
         context = np.roll(ngrams[n - 1], 1) * CHAIN
         ngrams[n] = (context ^ (context >> np.uint64(32))) + ngrams[0]
+        ngrams[n, is_start] = xxh64_intdigest(START * (n + 1))
     return ngrams
 
 
