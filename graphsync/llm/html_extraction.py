@@ -45,11 +45,13 @@ BOOST = 3.0
 # The share of a ratio that smoothing carries into a box nested in the text.
 NESTING_DECAY = 0.85
 MAX_LINK_SHARE = 0.8
+# A block of fewer characters after the headline may be a byline.
+MIN_LEAD_CHARS = 60
 
 
 @dataclass(eq=False, slots=True)
 class Path:
-    """A tag path, with sums over the blocks at its end."""
+    """A tag path, with sums over the blocks at its end. Its elements that box several blocks are ``n_records``."""
 
     tag: str
     parent: Path | None
@@ -58,6 +60,7 @@ class Path:
     article: Path | None = None
     has_headline: bool = False
     n_elements: int = 0
+    n_records: int = 0
     n_blocks: int = 0
     n_chars: int = 0
     n_linked: float = 0
@@ -81,9 +84,8 @@ def main_text(html: bytes, threshold: float = 0.8) -> tuple[str, int, int]:
     """``extract_main_text`` for one page."""
     elements, blocks = read_blocks(html.decode("utf-8-sig", errors="replace"))
     path_of = _aggregate(elements, blocks)
-    paths = list(dict.fromkeys(path_of.values()))
-    scopes = _scopes(paths)
-    weights = {path: _weight(path, scopes[path]) for path in paths if path.n_blocks and _may_be_content(path)}
+    scopes = _scopes(list(dict.fromkeys(path_of.values())))
+    weights = _weights(scopes, _lead(blocks, path_of, scopes))
     length = _smooth({path: weight * (path.n_chars - path.n_linked) for path, weight in weights.items()}, scopes)
     marks = _smooth({path: weight * (path.n_marks + 1) for path, weight in weights.items()}, scopes)
     fused = {path: math.sqrt(length[path] * marks[path]) for path in weights}
@@ -98,14 +100,15 @@ def _aggregate(elements: list[Element], blocks: list[Block]) -> dict[Element, Pa
     path_of, known = {page: Path(page.tag, None, n_elements=1)}, {}
     for element in elements[1:]:
         parent = path_of[element.parent]
-        is_box = element.tag in LAYOUT and not element.names and element.n_blocks > 1
-        own = element if is_box or element in announced else None
+        is_box = element.n_blocks > 1 and (element.tag in LAYOUT or element.tag in ("ul", "ol"))
+        own = element if is_box and not element.names or element in announced else None
         step = parent, element.tag, element.names and re.sub(r"[-_]\d+", "", element.names), own
         if step not in known:
             known[step] = _new_path(element, parent, page)
             known[step].is_furniture |= element in announced
         path = path_of[element] = known[step]
         path.n_elements += element.n_blocks > 0
+        path.n_records += element.n_blocks > 1 and element.tag in ("div", "li", "article")
         path.has_headline |= element.has_headline
     for block in blocks:
         path = path_of[block.element]
@@ -159,9 +162,27 @@ def _may_be_content(path: Path) -> bool:
     return not path.is_furniture and (path.tag in HEADINGS or path.n_linked <= MAX_LINK_SHARE * path.n_chars)
 
 
-def _weight(path: Path, scope: Path) -> float:
-    is_headed = scope.has_headline and scope.tag not in ("html", "body")
-    return BOOST ** (path.in_content + is_headed) / path.n_blocks ** (1 / BLOCKS_ROOT)
+def _lead(blocks: list[Block], path_of: dict[Element, Path], scopes: dict[Path, Path]) -> Path | None:
+    """The scope of the paragraph that follows the page's headline."""
+    readable = ((block, path) for block in blocks if _may_be_content(path := path_of[block.element]))
+    headed = next((scopes[path] for _, path in readable if path.tag == "h1"), None)
+    for block, path in readable:
+        if len(block.text) >= MIN_LEAD_CHARS or path.tag == "p" and scopes[path] is headed:
+            return scopes[path]
+    return None
+
+
+def _weights(scopes: dict[Path, Path], lead: Path | None) -> dict[Path, float]:
+    """What turns the sums of each possible content path into ratios. Repeated records, like comments, count as one."""
+    records, weights = {}, {}
+    for path, scope in scopes.items():
+        records[path] = max(path.n_records, records.get(path.parent, 1))
+        if path.n_blocks and _may_be_content(path):
+            is_headed = scope is lead or scope.has_headline and scope.tag not in ("html", "body")
+            n_records = min(records[path], path.n_blocks)
+            divisor = n_records * (path.n_blocks / n_records) ** (1 / BLOCKS_ROOT)
+            weights[path] = BOOST ** (path.in_content + is_headed) / divisor
+    return weights
 
 
 def _smooth(ratios: dict[Path, float], scopes: dict[Path, Path]) -> dict[Path, float]:
