@@ -20,7 +20,7 @@ MAX_RULES = 12
 # Estimates lean towards these beliefs as if PRIOR_SHARE of the rows, and PRIOR_ROWS more, had shown them.
 # That keeps a corpus without bad rows from being split in two all the same.
 PRIOR_GOOD, PRIOR_ON_GOOD, PRIOR_ON_BAD = 0.8, 0.95, 0.5
-PRIOR_SHARE, PRIOR_ROWS = 0.01, 5
+PRIOR_SHARE, PRIOR_ROWS = 0.002, 5
 MAX_STEPS, TOLERANCE = 200, 1e-7
 
 Patterns = Mapping[tuple[int, ...], int]
