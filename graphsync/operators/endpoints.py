@@ -36,7 +36,7 @@ def join_endpoints(edges: DataFrame, nodes: DataFrame, how: str = "left") -> Dat
 
     Each further column ``x`` of the nodes arrives twice, as ``src_x`` and ``dst_x``.
     """
-    hot = []
+    hot = {}
     if not is_small(nodes):
         ends = mentions(edges)
         hot, nodes = hot_keys(ends, NODE.join_key), narrow(nodes, ends, NODE.join_key)
@@ -103,5 +103,6 @@ def resolve_endpoint_ids(edges: DataFrame, stored_nodes: DataFrame) -> DataFrame
 
 
 def loadable(export: Graph) -> Graph:
-    """An export as a load sees it: without edges whose endpoints are on no node row, valid or not."""
-    return Graph(export.nodes, filter_edges_by_endpoint(export.edges, export.nodes))
+    """An export as a load sees it: without incomplete edge rows, or edges with an end on no node row, valid or not."""
+    complete = export.edges.where(all_present(EDGE.record_columns))
+    return Graph(export.nodes, filter_edges_by_endpoint(complete, export.nodes))

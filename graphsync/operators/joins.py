@@ -7,24 +7,28 @@ from a sample and salted. The sample only steers where rows go: results are exac
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsync.session import shuffle_partitions
 
 SALT = "_salt"
-SALTS_PER_PARTITION = 4
 SAMPLE_SHARE = 0.01
 MIN_SAMPLED_ROWS = 5
 # A key is hot if it would fill this share of an evenly loaded partition by itself.
 HOT_PARTITION_SHARE = 0.2
-# Any key beyond this many hottest ones holds under a thousandth of the rows, and is joined unsalted.
-MAX_HOT_KEYS = 1_000
+# A hot key is cut into pieces of this share of a partition.
+SALT_SHARE = 0.05
 # In compressed bytes: the least that is worth a task of its own, and the most that is worth a shuffle to get tasks.
 MIN_TASK_BYTES, MAX_SPREAD_BYTES = 128 << 10, 12 << 20
 
+# The hash of each hot key, and the number of salts that it gets.
+HotKeys = dict[int, int]
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's own estimate of a table's size. It runs no job."""
@@ -45,33 +49,38 @@ def use_all_cores(table: DataFrame) -> DataFrame:
     return table.repartition(min(table.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES + 1))
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would overload one task, from a sample of the key columns."""
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
+    """The keys that would overload one task, from a sample of the key columns, with salts in proportion to size.
+
+    Each holds a fixed share of a partition, so there can be only a few per partition, and all are returned.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
     sampled = rows.select(*on).sample(SAMPLE_SHARE, seed=0).select(F.xxhash64(*on).alias("key"))
     counted = sampled.rollup("key").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_SAMPLED_ROWS)
-    counts = dict(counted.orderBy(F.desc("n"), "key").limit(MAX_HOT_KEYS + 1).collect())
-    threshold = counts.pop(None, 0) * HOT_PARTITION_SHARE / shuffle_partitions(rows.sparkSession)
-    return [key for key, n in counts.items() if n >= threshold]
+    most_possible = math.ceil(partitions / HOT_PARTITION_SHARE)
+    counts = dict(counted.orderBy(F.desc("n"), "key").limit(most_possible + 1).collect())
+    even = counts.pop(None, 0) / partitions
+    shares = {key: n / even for key, n in counts.items()}
+    return {key: math.ceil(share / SALT_SHARE) for key, share in shares.items() if share >= HOT_PARTITION_SHARE}
 
 
-def salted(rows: DataFrame, on: Sequence[str], hot: list[int]) -> DataFrame:
+def salted(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add a salt that scatters the rows of hot keys, and is 0 for all others.
 
     The partition number scatters even identical rows. Unlike a random number it is the same when a
-    lost task runs again, so no row is dropped or doubled.
+    lost task runs again, so no row is dropped or doubled. Spark pushes no filter below it, so filter first.
     """
-    scattered = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), _salt_count(rows)).cast("int")
-    return rows.withColumn(SALT, F.when(_is_hot(on, hot), scattered).otherwise(0))
+    scattered = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col(SALT)).cast("int")
+    return _with_salt_counts(rows, on, hot).withColumn(SALT, F.when(F.col(SALT) > 1, scattered).otherwise(0))
 
 
-def with_every_salt(table: DataFrame, on: Sequence[str], hot: list[int]) -> DataFrame:
+def with_every_salt(table: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
     """The counterpart of ``salted``: repeat the rows of hot keys once per salt."""
-    last = F.when(_is_hot(on, hot), _salt_count(table) - 1).otherwise(0)
-    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+    return _with_salt_counts(table, on, hot).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(SALT) - 1)))
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", hot: list[int] | None = None
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
@@ -79,7 +88,7 @@ def lookup(
     this scans the keys of ``rows`` once right away, so they should be cheap to read.
     """
     if hot is None:
-        hot = [] if is_small(table) or is_small(rows) else hot_keys(rows, on)
+        hot = {} if is_small(table) or is_small(rows) else hot_keys(rows, on)
     if not hot:
         return rows.join(table, list(on), how)
     return salted(rows, on, hot).join(with_every_salt(table, on, hot), [*on, SALT], how).drop(SALT)
@@ -100,9 +109,10 @@ def full_join(table: DataFrame, changes: DataFrame, on: Sequence[str]) -> DataFr
     return table.join(changes, list(on), "left").unionByName(unmatched, allowMissingColumns=True)
 
 
-def _is_hot(on: Sequence[str], hot: list[int]) -> Column:
-    return F.xxhash64(*on).isin(hot)
-
-
-def _salt_count(table: DataFrame) -> int:
-    return SALTS_PER_PARTITION * shuffle_partitions(table.sparkSession)
+def _with_salt_counts(table: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Add each key's number of salts. The table of hot keys is bounded by the number of partitions."""
+    if not hot:
+        return table.withColumn(SALT, F.lit(1))
+    entries = F.explode(F.from_json(F.lit(json.dumps(hot)), "map<string,int>"))
+    counts = table.sparkSession.range(0, 1, 1, 1).select(entries).selectExpr("bigint(key) AS _hot", f"value AS {SALT}")
+    return table.join(F.broadcast(counts), F.xxhash64(*on) == F.col("_hot"), "left").drop("_hot").fillna({SALT: 1})

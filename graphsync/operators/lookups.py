@@ -24,7 +24,7 @@ def get_edge(
 def get_records(keys: DataFrame, stored: DataFrame, kind: Kind) -> DataFrame:
     """Answer every row of a key table, repeats included."""
     keys = keys.select(*kind.key)
-    hot = [] if is_small(stored) else hot_keys(keys, kind.join_key)
+    hot = {} if is_small(stored) else hot_keys(keys, kind.join_key)
     return _answers(lookup(keys, narrow(stored, keys, kind.join_key), kind.join_key, hot=hot), kind)
 
 

@@ -54,7 +54,7 @@ def history(rows: DataFrame, kind: Kind) -> DataFrame:
     hot = hot_keys(rows, kind.key)
     if not hot:
         return _versions(_states(rows, kind), kind.join_key).select(*kind.key, *_VERSION_COLUMNS)
-    is_hot = F.xxhash64(*kind.key).isin(hot)
+    is_hot = F.xxhash64(*kind.key).isin(list(hot))
     ordinary = _versions(_states(rows.where(~is_hot), kind), kind.join_key)
     sliced = _states(rows.where(is_hot), kind).withColumn("slice", floor_div(F.col("ts"), SLICE_WIDTH))
     stitched = _stitch(_versions(sliced, [*kind.join_key, "slice"]), kind)

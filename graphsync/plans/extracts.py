@@ -14,7 +14,7 @@ from graphsync.functions.keys import both_kinds
 from graphsync.functions.properties import sorted_json, strip_reserved
 from graphsync.model import EDGE, NODE, Graph, Kind
 from graphsync.operators import versions
-from graphsync.operators.endpoints import filter_edges_by_endpoint, flag_known_endpoints
+from graphsync.operators.endpoints import filter_edges_by_endpoint, flag_known_endpoints, loadable
 from graphsync.operators.flatten import Field, flatten
 from graphsync.sources.runs import Result, Run
 from graphsync.sources.shards import export_columns, from_export
@@ -62,7 +62,7 @@ def graph_as_of(export: Graph, deletions: Graph, cutoff: int, output: str | None
     """Write the nodes and edges that were alive at ``cutoff``. No edge dangles."""
     run = Run(export.nodes.sparkSession, output)
     nodes = run.write(NODE.plural, versions.alive_at(export.nodes, deletions.nodes, NODE, cutoff)).table
-    attached = filter_edges_by_endpoint(export.edges, nodes)
+    attached = loadable(Graph(nodes, export.edges.where(F.col("ts") <= cutoff))).edges
     graph = Graph(nodes, run.write(EDGE.plural, versions.alive_at(attached, deletions.edges, EDGE, cutoff)).table)
     return run.finish(both_kinds(lambda kind: graph[kind]))
 

@@ -44,7 +44,7 @@ def _contract(run: Run, links: DataFrame) -> list[DataFrame]:
     while (saved := run.write(f"links_{len(renamings)}", _undirected(links))).rows:
         links = saved.table
         both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-        hot = [] if is_small(links) else hot_keys(both_ways, ["dst"])
+        hot = {} if is_small(links) else hot_keys(both_ways, ["dst"])
         # xxhash64 maps distinct bigints to distinct bigints, so no two islands can get the same name.
         near = both_ways.groupBy("dst").agg(F.min(F.least(F.xxhash64("src"), F.xxhash64("dst"))).alias("near"))
         names = lookup(both_ways, near, ["dst"], "inner", hot).groupBy("src").agg(F.min("near"))
