@@ -9,15 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphsync.functions.binding import let
 from graphsync.functions.json_text import compact_json, strict_json
 from graphsync.model import PROPERTY_LIST, RESERVED_NAMES
 
 # The usual spelling of a property list. All repeats are possessive, so long texts need no stack.
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_VALUE = rf"(?:{_STRING}|null|true|false|-?(?:0|[1-9][0-9]*+))"
+_VALUE = rf"(?:{_STRING}|null|true|false|0|-?[1-9][0-9]*+)"
 _ENTRY = _SPACE.join([r"\{", '"name"', ":", _STRING, ",", '"value"', ":", _VALUE, r"\}", ""])
 _USUAL_LIST = _SPACE.join([r"\A", r"\[", rf"(?:{_ENTRY}(?:,{_SPACE}{_ENTRY})*+)?+\]", r"\z"])
+# All that lies before the next number outside a string, and that number.
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)([0-9-][0-9.eE+-]*+)'
 
 
 def is_well_formed(text: Column) -> Column:
@@ -25,17 +28,23 @@ def is_well_formed(text: Column) -> Column:
 
     A pattern accepts the usual spelling cheaply. Only other texts pay for a strict parse.
     """
-    entries = strict_json(text).try_cast("array<struct<name:variant>>")
-    all_named = F.forall(entries, lambda entry: F.schema_of_variant(entry["name"]) == "STRING")
-    return F.coalesce(text.rlike(_USUAL_LIST) | all_named, F.lit(False))
+    return F.coalesce(text.rlike(_USUAL_LIST) | _is_list_of_named_objects(text), F.lit(False))
 
 
 def parse_properties(text: Column) -> Column:
     """The property list that a JSON text spells, or null if the text is not well-formed.
 
-    A missing value is null, and a value that is not a string stands for its JSON text.
+    A missing value is null, and a value that is not a string stands for its JSON text. Spark's parser
+    would pass numbers through a double, so each goes through it as a marked string and is then unwrapped.
+    The mark is the text's own hash, which the text cannot contain. Usual texts need none of this.
     """
-    return F.when(is_well_formed(text), F.from_json(text, PROPERTY_LIST))
+
+    def parse(mark: Column) -> Column:
+        wrapped = F.regexp_replace(text, _NEXT_NUMBER, F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"')))
+        prepared = F.when(mark.isNull(), text).when(_is_list_of_named_objects(text), wrapped)
+        return let(F.from_json(prepared, PROPERTY_LIST), lambda entries: _unwrap_numbers(entries, mark))
+
+    return let(F.when(~text.rlike(_USUAL_LIST), F.concat(F.lit("#"), F.hex(F.xxhash64(text)), F.lit("#"))), parse)
 
 
 def sort_properties(properties: Column | str) -> Column:
@@ -99,5 +108,22 @@ def spell_properties(table: DataFrame, *columns: str) -> DataFrame:
     return table.withColumns({column: sorted_json(column) for column in columns or ("properties",)})
 
 
+def _is_list_of_named_objects(text: Column) -> Column:
+    entries = strict_json(text).try_cast("array<struct<name:variant>>")
+    return F.forall(entries, lambda entry: F.schema_of_variant(entry["name"]) == "STRING")
+
+
+def _unwrap_numbers(entries: Column, mark: Column) -> Column:
+    """Inside a nested value a wrapped number still has its quotes."""
+
+    def unwrap(entry: Column) -> Column:
+        value = entry["value"]
+        for wrapping in (F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"')), mark):
+            value = F.replace(value, wrapping)
+        return F.struct(entry["name"].alias("name"), value.alias("value"))
+
+    return F.when(mark.isNull(), entries).otherwise(F.transform(entries, unwrap))
+
+
 def _is_reserved(entry: Column) -> Column:
     return entry["name"].isin(*RESERVED_NAMES)

@@ -62,6 +62,15 @@ def test_well_formed_texts_are_parsed(spark):
     assert dict(rows_of(parsed(spark, WELL_FORMED))) == WELL_FORMED
 
 
+NUMBERS = ["19.90", "0.0001", "12345678.5", "0.12345678901234567891", "0.12345678901234567892", "1e400", "-0", "-1E+2"]
+
+
+def test_numbers_keep_their_own_text(spark):
+    values = [shape % number for number in NUMBERS for shape in ("%s", '{"n":[%s,"1.50\\"2"]}')]
+    texts = {f'[{{"name":"2.50","value": {value} }}]': f"2.50={value}" for value in values}
+    assert dict(rows_of(parsed(spark, texts))) == texts
+
+
 def test_malformed_texts_give_null(spark):
     assert rows_of(parsed(spark, [*MALFORMED, None]).where("list IS NOT NULL")) == []
 
