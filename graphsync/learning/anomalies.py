@@ -17,7 +17,7 @@ from graphsync.functions.keys import both_kinds, by_label, from_mixed
 from graphsync.functions.properties import strip_reserved
 from graphsync.model import KINDS, MIXED_KEY, Graph
 from graphsync.operators.changes import pending_updates
-from graphsync.operators.joins import hot_keys, is_small, lookup, use_all_cores
+from graphsync.operators.joins import lookup, use_all_cores
 from graphsync.operators.validation import latest_records
 from graphsync.sources.runs import Result, Run
 from graphsync.sources.shards import write_shards
@@ -39,12 +39,13 @@ GROUP = ["kind", "label", "measure"]
 
 
 def flag_unusual_updates(
-    export: Graph, stored: Graph, output: str | None = None, *, rarity: float = 0.001, min_examples: int = 50
+    export: Graph, stored: Graph, output: str | None = None, *, rarity: float = 0.001, smoothing: float = 50
 ) -> Result:
     """Score every pending update by its rarest trait, and write those that pass as shards for a load.
 
     Returns per update its ``surprise`` in bits, that trait as ``reason``, and ``held``: whether at
-    most ``rarity`` of the label's examples have it. Labels with under ``min_examples`` are not judged.
+    most ``rarity`` of the examples have it. A label's own examples are joined by ``smoothing`` more that
+    look like those of all nodes, or of all edges, so the smallest label is judged too.
     """
     run = Run(export.nodes.sparkSession, output)
     pending = both_kinds(lambda kind: pending_updates(latest_records(export[kind], kind), stored[kind], kind))
@@ -52,16 +53,17 @@ def flag_unusual_updates(
     traits = run.write("traits", _traits_of_updates(updates)).table
     frequencies = run.write("frequencies", _frequencies(stored, traits)).table
 
-    # The rarest trait is the one with the smallest count, so group sizes are needed only for that one.
-    counted = lookup(traits, frequencies, [*GROUP, "trait"]).fillna({"count": 0})
-    rarest = counted.groupBy("record_id", *GROUP).agg(F.min(F.struct("count", "trait")).alias("rarest"))
-    sizes = frequencies.where(F.col("trait") == ANY).select(*GROUP, F.col("count").alias("examples"))
-    judged = lookup(rarest, sizes, GROUP, hot=[] if is_small(sizes) else hot_keys(traits, GROUP))
-    count, examples = F.col("rarest.count"), F.col("examples")
+    judged = traits
+    for scope, group in (("label", GROUP), ("kind", ["kind", "measure"])):
+        counts = frequencies.groupBy(*group, "trait").agg(F.sum("count").alias(f"in_{scope}"))
+        sizes = counts.where(F.col("trait") == ANY).select(*group, F.col(f"in_{scope}").alias(f"of_{scope}"))
+        judged = lookup(lookup(judged, counts, [*group, "trait"]), sizes, group).fillna(0)
+    expected = F.col("in_label") + smoothing * F.zeroifnull(F.try_divide("in_kind", "of_kind"))
+    examples = F.col("of_label") + smoothing
     verdict = F.struct(
-        ((examples >= min_examples) & (count <= rarity * examples)).alias("held"),
-        F.log2((examples + 1) / (count + 1)).alias("surprise"),
-        F.col("rarest.trait").alias("reason"),
+        (expected <= rarity * examples).alias("held"),
+        F.log2((examples + 1) / (expected + 1)).alias("surprise"),
+        F.col("trait").alias("reason"),
     )
     worst = judged.groupBy("record_id", "kind").agg(F.max(verdict).alias("worst"))
     decided = updates.join(worst, ["record_id", "kind"]).select(*MIXED_KEY, "record_id", "properties", "ts", "worst.*")

@@ -4,10 +4,10 @@ Known duplicate links teach which properties identify a node, and how much agree
 (Fellegi and Sunter, 1969). Two values agree **fully** if they have the same words, whatever their
 case and order, and **partly** if they share one half of their words.
 
-The best matches are found exactly, yet without comparing all pairs. For every way of agreeing, the
-nodes that agree so form a group, within which all pairs score at least that way's weight. More
-agreement always weighs more and ties go to the smaller name, so only a group's first few names can
-be anyone's best match through it. The work is linear even if very many nodes share a value.
+Candidates are drawn per property and value, and then scored on all their content. Nodes that share a
+value with few others are all compared. Where many share it, each is offered the group's first names,
+to which ties go, and the same for the ever smaller groups that also share its next rarest values. So
+the work is linear in nodes and in properties.
 """
 
 from __future__ import annotations
@@ -19,23 +19,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphsync.functions.binding import let
-from graphsync.functions.properties import strip_reserved, value_of
+from graphsync.functions.properties import strip_reserved
 from graphsync.model import EDGE, NODE, SOURCE, TARGET, Graph
 from graphsync.operators.endpoints import join_endpoints
 from graphsync.operators.joins import lookup, use_all_cores
-from graphsync.sources.runs import Run, Saved
+from graphsync.sources.runs import Run
 
-N_FIELDS = 3
 PARTLY, FULLY = 1, 2
 MIN_WEIGHT = 0.01
+# Properties are not independent, so the log odds are divided by this.
+TEMPERATURE = 3
 
 
 @dataclass(frozen=True)
 class MatchModel:
-    """The log odds that two nodes are duplicates: ``prior``, plus per property the weight of their agreement."""
+    """The log odds that two nodes are duplicates: ``prior``, plus per property the weight of their agreement.
+
+    ``weights`` has a ``weight`` for each ``field`` and ``level``.
+    """
 
     prior: float
-    weights: dict[str, dict[int, float]]
+    weights: DataFrame
 
 
 def suggest_duplicates(graph: Graph, label: str, link_label: str, held_out: Column, top: int = 3) -> DataFrame:
@@ -53,86 +57,92 @@ def suggest_duplicates(graph: Graph, label: str, link_label: str, held_out: Colu
 
 def learn_match_model(nodes: DataFrame, known_links: DataFrame) -> MatchModel:
     """Weigh each agreement by how much more often linked nodes show it than any two nodes do."""
-    n_nodes = nodes.count()
-    linked = join_endpoints(known_links, nodes, "inner").select("src_entries", "dst_entries")
-    pairs = Run(nodes.sparkSession).write("known_pairs", linked)
-    fields = _identifying_properties(nodes, n_nodes, pairs)
+    run, n_nodes = Run(nodes.sparkSession), nodes.count()
+    n_pairs = n_nodes * (n_nodes - 1) / 2
+    pairs = run.write("known_pairs", join_endpoints(known_links, nodes, "inner").select("src_entries", "dst_entries"))
+
+    group_sizes = nodes.select(F.inline(_agreement_keys("entries"))).groupBy("text", "field", "level").count()
+    by_chance = group_sizes.selectExpr("field", "level", "double(count) * (count - 1) / 2 AS pairs", "0 AS links")
+    shared = F.array_intersect(_agreement_keys("src_entries"), _agreement_keys("dst_entries"))
+    levels = F.array_distinct(F.transform(shared, lambda key: key.dropFields("text")))
+    by_link = pairs.table.select(F.inline(levels), F.lit(0), F.lit(1))
+
+    def evidence(level: int) -> Column:
+        links, chance = (F.expr(f"sum(if(level = {level}, {name}, 0))") for name in ("links", "pairs"))
+        chance = (chance + 1) / (n_pairs + 2)
+        # Without links, agreeing counts for more the rarer it is.
+        return _log_odds((links + F.sqrt(chance)) / (pairs.rows + 1)) - _log_odds(chance)
+
+    partly = F.greatest(evidence(PARTLY), F.lit(MIN_WEIGHT))
+    both = F.array(partly, F.greatest(evidence(FULLY), partly + MIN_WEIGHT)).alias("weights")
+    by_field = by_chance.union(by_link).groupBy("field").agg(both)
+    weights = by_field.selectExpr("field", f"stack(2, {PARTLY}, weights[0], {FULLY}, weights[1]) AS (level, weight)")
+    prior = math.log((pairs.rows + 1) / (max(n_pairs - pairs.rows, 0) + 1))
+    return MatchModel(prior, run.write("weights", weights).table)
+
+
+def best_matches(nodes: DataFrame, model: MatchModel, top: int = 3, group_size: int = 50) -> DataFrame:
+    """Each node's ``top`` matches under the model. Groups of up to ``group_size`` are compared in full."""
+    run = Run(nodes.sparkSession)
+    keys = lookup(nodes.select("node_name", F.inline(_agreement_keys("entries"))), model.weights, ["field", "level"])
+    keys = keys.select("node_name", F.xxhash64("field", "level", "text").alias("group"), "field", "weight")
+    keys = run.write("keys", keys).table
+    candidates = run.write("candidates", _candidates(run, keys, top, group_size)).table
+
+    profiles = keys.groupBy("node_name").agg(F.expr("sort_array(collect_list((field, weight, group))) AS own"))
+    profiles = run.write("profiles", profiles).table
+    theirs = profiles.selectExpr("node_name AS match_name", "own.group AS theirs")
+    compared = lookup(candidates, theirs, ["match_name"], "inner").join(profiles, "node_name")
+    odds = model.prior + let(F.expr("filter(own, key -> array_contains(theirs, key.group))"), _heaviest_per_field)
+    scored = compared.select("node_name", "match_name", (1 / (1 + F.exp(-odds / TEMPERATURE))).alias("score"))
+    rank = F.row_number().over(Window.partitionBy("node_name").orderBy(F.desc("score"), "match_name"))
+    return scored.select("node_name", rank.alias("match_rank"), "match_name", "score").where(F.col("match_rank") <= top)
 
-    def keys_of(entries: str) -> Column:
-        return F.concat(*(_agreement_keys(entries, field) for field in fields))
 
-    weights = {}
-    n_pairs = n_nodes * (n_nodes - 1) / 2
-    if fields:
-        group_sizes = nodes.select(F.inline(keys_of("entries"))).groupBy("text", "field", "level").count()
-        by_chance = group_sizes.selectExpr("field", "level", "count * (count - 1.0) AS twice_pairs", "0 AS links")
-        shared = F.transform(F.array_intersect(keys_of("src_entries"), keys_of("dst_entries")), _without_text)
-        by_link = pairs.table.select(F.inline(F.array_distinct(shared)), F.lit(0), F.lit(1))
-        totals = by_chance.union(by_link).groupBy("field", "level").sum("twice_pairs", "links").collect()
-        evidence = {
-            (field, level): _log_odds(links, pairs.rows) - _log_odds(float(twice_pairs) / 2, n_pairs)
-            for field, level, twice_pairs, links in totals
-        }
-        for field in fields:
-            partly = max(evidence.get((field, PARTLY), 0), MIN_WEIGHT)
-            weights[field] = {PARTLY: partly, FULLY: max(evidence.get((field, FULLY), 0), partly + MIN_WEIGHT)}
-    return MatchModel(_log_odds(pairs.rows, n_pairs), weights)
-
-
-def best_matches(nodes: DataFrame, model: MatchModel, top: int = 3) -> DataFrame:
-    """Each node's ``top`` matches under the model, among the nodes that agree with it on anything.
-
-    Properties are not independent, so the score tempers the log odds by the number of properties.
-    """
-    ways = nodes.select("node_name", "entries", F.lit(0.0).alias("weight"), F.lit("").alias("group"))
-    for field, by_level in model.weights.items():
-        choices = F.explode(F.array_append(_agreement_keys("entries", field), F.lit(None))).alias("key")
-        gain = F.lit([0.0, by_level[PARTLY], by_level[FULLY]])[F.coalesce("key.level", F.lit(0))]
-        group = F.concat("group", F.to_json(F.struct("key.level", "key.text")))
-        ways = ways.select("*", choices).withColumns({"weight": F.col("weight") + gain, "group": group}).drop("key")
-    members = Run(nodes.sparkSession).write("members", ways.where("weight > 0").drop("entries")).table
+def _candidates(run: Run, keys: DataFrame, top: int, group_size: int) -> DataFrame:
+    """The distinct (node_name, match_name) pairs that the groups offer."""
+    crowded = keys.groupBy("group").count().where(F.col("count") > group_size)
+    common = lookup(keys, run.write("crowded", crowded).table, ["group"], "inner")
+    by_rarity = common.groupBy("node_name").agg(F.expr("sort_array(collect_list((count, group))).group AS groups"))
+    narrower = "explode(transform(sequence(2, size(groups)), n -> xxhash64(slice(groups, 1, n))))"
+    combined = by_rarity.where("size(groups) > 1").selectExpr("node_name", narrower)
+    members = run.write("members", keys.select("node_name", "group").union(combined)).table
 
+    # Spark applies a limit on the rank within each task, so no large group is shuffled whole.
     place = F.row_number().over(Window.partitionBy("group").orderBy("node_name"))
-    leaders = members.withColumn("place", place).where(F.col("place") <= top + 1)
-    offers = lookup(members, leaders.selectExpr("group", "node_name AS match_name"), ["group"], "inner")
-    score = 1 / (1 + F.exp(-(model.prior + F.max("weight")) / max(len(model.weights), 1)))
-    scored = offers.where("match_name != node_name").groupBy("node_name", "match_name").agg(score.alias("score"))
-    rank = F.row_number().over(Window.partitionBy("node_name").orderBy(F.desc("score"), "match_name"))
-    return scored.select("node_name", rank.alias("match_rank"), "match_name", "score").where(F.col("match_rank") <= top)
+    first = members.withColumn("place", place).where(F.col("place") <= max(group_size, top) + 1)
+    names = F.sort_array(F.collect_list("node_name"))
+    offered = F.when(F.count("*") > group_size, F.slice(names, 1, top + 1)).otherwise(names).alias("names")
+    offers = lookup(members, first.groupBy("group").agg(offered).where(F.size("names") > 1), ["group"], "inner")
+    return offers.selectExpr("node_name", "explode(names) AS match_name").where("match_name != node_name").distinct()
 
 
-def _identifying_properties(nodes: DataFrame, n_nodes: int, pairs: Saved) -> list[str]:
-    """The properties whose values linked nodes share most often, compared with any two nodes."""
-    values = nodes.select(F.inline("entries")).where("value IS NOT NULL").groupBy("value", "name").count()
-    share = F.col("count") / max(n_nodes, 1)
-    spread = values.groupBy("name").agg(F.sum(share * share).alias("by_chance"), F.sum(share).alias("coverage"))
-    shared = pairs.table.select(F.inline(F.array_intersect("src_entries", "dst_entries"))).dropna()
-    by_link = (F.coalesce("count", F.lit(0)) + F.least("coverage", F.lit(1.0)) ** 2) / (pairs.rows + 1)
-    evidence = F.round(by_link * F.log(by_link / F.col("by_chance")), 9)
-    ranked = spread.join(shared.groupBy("name").count(), "name", "left").orderBy(evidence.desc(), "name")
-    return [row["name"] for row in ranked.limit(N_FIELDS).collect()]
+def _heaviest_per_field(shared: Column) -> Column:
+    """The sum of the last weight of each field, in keys that are sorted by field and weight."""
+    last = F.filter(shared, lambda key, at: ~key["field"].eqNullSafe(F.get(shared, at + 1)["field"]))
+    return F.aggregate(last, F.lit(0.0), lambda total, key: total + key["weight"])
 
 
-def _agreement_keys(entries: str, field: str) -> Column:
-    """Up to three (field, level, text) keys, such that two nodes agree at a level if they share one of its keys."""
+def _agreement_keys(entries: str) -> Column:
+    """Up to three (field, level, text) keys per entry, such that two nodes agree at a level if they share a key."""
 
-    def keys(words: Column) -> Column:
+    def keys(field: Column, words: Column) -> Column:
         n_words, half = F.size(words), F.shiftright(F.size(words), 1)
         spans = [(FULLY, words), (PARTLY, F.slice(words, 1, half)), (PARTLY, F.slice(words, half + 1, n_words))]
         listed = F.array(*(_key(field, level, F.array_join(span, " ")) for level, span in spans))
-        return F.array_distinct(F.slice(listed, 1, F.when(n_words > 1, len(spans)).otherwise(n_words)))
-
-    value = F.lower(F.coalesce(value_of(entries, field), F.lit("")))
-    return let(F.sort_array(F.regexp_extract_all(value, F.lit(r"\S+"), 0)), keys)
+        return F.slice(listed, 1, F.when(n_words > 1, len(spans)).otherwise(n_words))
 
+    def of_entry(entry: Column) -> Column:
+        words = F.regexp_extract_all(F.lower(F.coalesce(entry["value"], F.lit(""))), F.lit(r"\S+"), 0)
+        return let(F.sort_array(words), lambda ordered: keys(entry["name"], ordered))
 
-def _key(field: str, level: int, text: Column) -> Column:
-    return F.struct(F.lit(field).alias("field"), F.lit(level).alias("level"), text.alias("text"))
+    return F.array_distinct(F.flatten(F.transform(entries, of_entry)))
 
 
-def _without_text(key: Column) -> Column:
-    return key.dropFields("text")
+def _key(field: Column, level: int, text: Column) -> Column:
+    return F.struct(field.alias("field"), F.lit(level).alias("level"), text.alias("text"))
 
 
-def _log_odds(hits: float, trials: float) -> float:
-    return math.log((hits + 1) / (max(trials - hits, 0) + 1))
+def _log_odds(share: Column) -> Column:
+    """Null from a share of 1 on, which nodes with several values can reach."""
+    return F.log(F.try_divide(share, 1 - share))

@@ -1,4 +1,10 @@
-"""Filling a missing categorical property from a node's other properties and from its neighbours."""
+"""Filling a missing categorical property from a node's other properties and from its neighbours.
+
+A node is described by **clues**, each the ``value`` of some ``feature``: one of its properties, or the
+answer known for its neighbours over one edge label. The model is naive Bayes, kept as a table of the
+(clue, answer) counts that occur, so there may be any number of clues and of answers. Each clue
+proposes its commonest answer, and a node's proposals are then scored on all its clues by a join.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphsync.functions.properties import strip_reserved, value_of
-from graphsync.learning.tokens import fit_classifier, magnitude_tokens, token
+from graphsync.learning.tokens import token
 from graphsync.model import EDGE, NODE, Graph
 from graphsync.operators.endpoints import join_endpoints
-from graphsync.sources.runs import Result, Run
+from graphsync.operators.joins import lookup
+from graphsync.sources.runs import Result, Run, Saved
 from graphsync.sources.shards import write_shards
 
-MAX_CLASSES = 100
+CLUE = ["value", "feature"]
+# A clue's own counts are blended with the overall shares as if those had been seen at least this often.
+MIN_SMOOTHING = 1.0
+# A feature is taken to be useless until more pairs of nodes than this show otherwise.
+PRIOR_PAIRS = 10.0
 
 
 def infer_property(graph: Graph, label: str, name: str, held_out: Column, output: str | None = None) -> Result:
@@ -20,26 +31,23 @@ def infer_property(graph: Graph, label: str, name: str, held_out: Column, output
 
     Nodes for which ``held_out`` is true are treated as if they lacked it, even as neighbours.
     The result has ``actual`` and ``predicted`` for both groups, which shows how good the model is.
-    Predictions are among the ``MAX_CLASSES`` most common values.
+    A node without a known clue gets the most common value.
     """
     run = Run(graph.nodes.sparkSession, output)
     nodes = graph.nodes.where(F.col("node_label") == label).withColumn("actual", value_of("properties", name))
-    visible = nodes.where(~held_out & F.col("actual").isNotNull())
-    classes = dict(visible.groupBy("actual").count().orderBy(F.desc("count"), "actual").limit(MAX_CLASSES).collect())
-    nodes = nodes.withColumns(
-        {
-            "asked": held_out | F.col("actual").isNull(),
-            "known": F.when(~held_out & F.col("actual").isin(list(classes)), F.col("actual")),
-            "properties": F.filter(strip_reserved("properties"), lambda entry: entry["name"] != name),
-        }
-    )
-    own = F.transform("properties", lambda entry: token("own", entry["name"], F.xxhash64(entry["value"])))
-    tokens = F.concat(F.array(token("any")), own, F.coalesce("around", F.array()))
-    described = nodes.join(_neighbour_tokens(graph.edges, nodes, label), "node_name", "left")
-    described = run.write("described", described.withColumn("tokens", tokens).drop("around")).table
-
-    predicted = _predict(run, described.where("known IS NOT NULL"), described.where("asked"), classes)
-    predicted = run.write("predictions", predicted.select(*NODE.record_columns, "actual", "predicted")).table
+    others = F.filter(strip_reserved("properties"), lambda entry: entry["name"] != name)
+    nodes = nodes.withColumns({"answer": F.when(~held_out, F.col("actual")), "properties": others})
+    clues = run.write("clues", _clues(graph.edges, nodes, label)).table
+
+    sizes = nodes.where("answer IS NOT NULL").groupBy("answer").agg(F.count("*").alias("size"))
+    figures = {"nodes": "sum(size)", "squares": "sum(double(size) * size)", "commonest": "min((-size, answer)).answer"}
+    answers = run.write("answers", sizes, {figure: F.expr(rule) for figure, rule in figures.items()})
+    model = run.write("model", _fit(run, clues.where("answer IS NOT NULL"), answers)).table
+    best = _best_answers(run, clues.where("answer IS NULL").drop("answer"), model)
+
+    guess = F.coalesce("best", F.lit(answers.counts["commonest"])).alias("predicted")
+    asked = nodes.where("answer IS NULL").join(best, "node_name", "left")
+    predicted = run.write("predictions", asked.select(*NODE.record_columns, "actual", guess)).table
 
     # A load replaces the whole list, so a proposal repeats the node's other properties.
     filled = F.array_append("properties", F.struct(F.lit(name).alias("name"), F.col("predicted").alias("value")))
@@ -48,20 +56,44 @@ def infer_property(graph: Graph, label: str, name: str, held_out: Column, output
     return run.finish(predicted.select("node_name", "actual", "predicted"))
 
 
-def _neighbour_tokens(edges: DataFrame, nodes: DataFrame, label: str) -> DataFrame:
-    """Per node, how many neighbours have each known value over each edge label. Counting first keeps hubs small."""
+def _clues(edges: DataFrame, nodes: DataFrame, label: str) -> DataFrame:
+    """Each node's ``answer``, and its clues with their ``strength``. Counting neighbours first keeps hubs small."""
+    entries = nodes.select("node_name", "answer", F.inline(F.array_distinct("properties")))
+    own = entries.select("node_name", "answer", F.xxhash64("value"), token("own", F.col("name")), F.lit(1.0))
+
     among = (F.col("src_label") == label) & (F.col("dst_label") == label) & (F.col("src_name") != F.col("dst_name"))
-    linked = join_endpoints(edges.where(among).select(*EDGE.key), nodes.select(*NODE.key, "known"), "inner")
-    seen = linked.selectExpr("edge_label", "stack(2, src_name, dst_known, dst_name, src_known) AS (node_name, value)")
-    votes = seen.where("value IS NOT NULL").groupBy("node_name", "edge_label", "value").count()
-    vote_tokens = magnitude_tokens(F.col("count"), "near", F.col("edge_label"), F.col("value"), per_doubling=2)
-    return votes.groupBy("node_name").agg(F.flatten(F.collect_list(vote_tokens)).alias("around"))
-
-
-def _predict(run: Run, training: DataFrame, asked: DataFrame, class_sizes: dict[str, int]) -> DataFrame:
-    if not class_sizes:
-        return asked.withColumn("predicted", F.lit(None).cast("string"))
-    classes = F.lit(list(class_sizes))
-    examples = training.withColumn("target", F.array_position(classes, F.col("known")) - 1)
-    model = fit_classifier(examples, sum(class_sizes.values()), f"{run.folder}/model")
-    return model.transform(asked).withColumn("predicted", classes[F.col("prediction").cast("int")])
+    linked = join_endpoints(edges.where(among).select(*EDGE.key), nodes.select(*NODE.key, "answer"), "inner")
+    both_ways = "stack(2, src_name, src_answer, dst_answer, dst_name, dst_answer, src_answer) AS (node, answer, seen)"
+    votes = linked.selectExpr("edge_label", both_ways).where("seen IS NOT NULL")
+    counted = votes.groupBy("node", "answer", "seen", "edge_label").count()
+    near = counted.select("node", "answer", F.xxhash64("seen"), token("near", F.col("edge_label")), F.sqrt("count"))
+    return own.union(near).toDF("node_name", "answer", *CLUE, "strength")
+
+
+def _fit(run: Run, examples: DataFrame, answers: Saved) -> DataFrame:
+    """Each clue and answer that occur together: their count ``n``, the answer's ``share`` and the clue's ``weight``.
+
+    A feature is smoothed by how much more often than by chance two nodes with the same value have the
+    same answer: not at all if always, and without end if no more often.
+    """
+    counts = run.write("counts", examples.groupBy(*CLUE, "answer").agg(F.count("*").alias("n"))).table
+    n_nodes = answers.counts["nodes"] or 1
+    chance = (answers.counts["squares"] or 1) / n_nodes**2
+    per_clue = counts.groupBy(*CLUE).agg(F.expr("sum(double(n) * (n - 1)) AS alike"), F.expr("double(sum(n)) AS n"))
+    alike = (F.sum("alike") + PRIOR_PAIRS * chance) / (F.expr("sum(n * (n - 1))") + PRIOR_PAIRS)
+    trust = F.least(F.greatest(F.try_divide(alike - chance, 1 - alike), F.lit(0.0)), F.lit(1 / MIN_SMOOTHING))
+    features = run.write("features", per_clue.groupBy("feature").agg(trust.alias("trust"))).table
+    shares = answers.table.select("answer", (F.col("size") / n_nodes).alias("share"))
+    joined = lookup(lookup(counts, features, ["feature"], "inner"), shares, ["answer"], "inner")
+    return joined.selectExpr(*CLUE, "answer", "n", "share", "log1p(n * trust / share) AS weight")
+
+
+def _best_answers(run: Run, asked: DataFrame, model: DataFrame) -> DataFrame:
+    """The ``best`` of the answers that each node's clues propose. Ties go to the smaller answer."""
+    favourites = model.groupBy(*CLUE).agg(F.expr("min((-n, answer, share)) AS top"))
+    proposed = lookup(asked, favourites, CLUE, "inner").select("node_name", "top.answer", "top.share").distinct()
+    trials = run.write("trials", asked.join(proposed, "node_name")).table
+    weighed = lookup(trials, model.select(*CLUE, "answer", "weight"), [*CLUE, "answer"], "inner")
+    score = F.expr("round(ln(share) + sum(strength * weight), 9) AS score")
+    scored = weighed.groupBy("node_name", "answer", "share").agg(score)
+    return scored.groupBy("node_name").agg(F.expr("min((-score, answer)).answer AS best"))

@@ -7,13 +7,12 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The model's size is bounded by the vocabulary. Rare tokens are left out: they would only fit noise.
-VOCABULARY_SIZE = 1 << 16
-MIN_TOKEN_ROWS = 10
+# Tokens are hashed to this many weights, so every one counts and the model's size is fixed all the same.
+N_WEIGHTS = 1 << 18
 PRIOR_STRENGTH = 5.0
 MAX_ITERATIONS = 30
 
@@ -23,14 +22,11 @@ def fit_classifier(examples: DataFrame, n_examples: int, path: str) -> PipelineM
 
     The saved copy is returned: a fresh model refers to its session, which cannot be sent to executors.
     """
-    min_rows = max(1, min(MIN_TOKEN_ROWS, n_examples // MIN_TOKEN_ROWS))
-    vectorizer = CountVectorizer(
-        inputCol="tokens", outputCol="features", binary=True, minDF=min_rows, vocabSize=VOCABULARY_SIZE
-    )
+    hasher = HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=N_WEIGHTS)
     regression = LogisticRegression(
         labelCol="target", regParam=PRIOR_STRENGTH / n_examples, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
     )
-    Pipeline(stages=[vectorizer, regression]).fit(examples.select("tokens", "target")).save(path)
+    Pipeline(stages=[hasher, regression]).fit(examples.select("tokens", "target")).save(path)
     return PipelineModel.load(path)
 
 

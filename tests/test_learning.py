@@ -107,6 +107,14 @@ def test_a_single_known_value_is_predicted_for_all(spark, tmp_path):
     assert rows_of(inferred) == [("missing", None, "a")]
 
 
+def test_any_number_of_values_can_be_predicted(spark, tmp_path):
+    dice = random.Random(2)
+    lists = [f"segment=s{n % 600},code=c{n % 600},noise={dice.randrange(50)},odd={n % 7}" for n in range(6_000)]
+    stored = [(f"n{n}-{dice.randrange(10)}", "account", str(n), entries(listed), 1) for n, listed in enumerate(lists)]
+    inferred = rows_of(queries.infer_missing_property(spark, write_dataset(tmp_path, stored_nodes=stored)))
+    assert sum(actual == predicted for _, actual, predicted in inferred) >= 0.99 * len(inferred) > 1_000
+
+
 def matches_of(suggestions) -> dict[str, list[str]]:
     ranked = defaultdict(list)
     for name, rank, match, score in rows_of(suggestions):
@@ -131,14 +139,16 @@ def test_the_best_matches_are_those_of_comparing_all_pairs(spark):
     dice = random.Random(11)
     values = [None, "", "a", "b", "a b", "B  A", "a c", "c d", "a b c", "d c b a"]
     nodes = {f"n{n}": {field: dice.choice(values) for field in "xy"} for n in range(80)}
-    model = duplicates.MatchModel(prior=-3, weights={"x": {1: 1.0, 2: 2.5}, "y": {1: 1.5, 2: 2.0}})
+    weights = {("x", 1): 1.0, ("x", 2): 2.5, ("y", 1): 1.5, ("y", 2): 2.0}
+    listed = [(*agreement, weight) for agreement, weight in weights.items()]
+    model = duplicates.MatchModel(prior=-3, weights=frame(spark, "field string, level int, weight double", listed))
 
     def weight(field, one, other):
         left, right = (sorted((node[field] or "").lower().split()) for node in (one, other))
         if left and left == right:
-            return model.weights[field][2]
+            return weights[field, 2]
         halves = [{tuple(w[: len(w) // 2]), tuple(w[len(w) // 2 :])} for w in (left, right) if len(w) > 1]
-        return model.weights[field][1] if len(halves) == 2 and halves[0] & halves[1] else 0
+        return weights[field, 1] if len(halves) == 2 and halves[0] & halves[1] else 0
 
     expected = {}
     for name, node in nodes.items():
@@ -157,6 +167,25 @@ def test_every_one_of_many_identical_accounts_gets_matches(spark, tmp_path):
     assert all(sum(match.startswith("0 ") for match in matches[name]) == 3 for name in copies)
 
 
+def test_duplicates_are_found_by_any_property_and_any_value(spark, tmp_path):
+    fields = "abcdef"
+    lists = {f"{field} {side}": f"{field}=shared" for field in fields for side in "lr"}
+    lists |= {"mail l": "mail=a,mail=z", "mail r": "mail=b,mail=z"}
+    stored = [(name, "account", name, entries(listed), 1) for name, listed in lists.items()]
+    matches = matches_of(queries.suggest_duplicate_nodes(spark, write_dataset(tmp_path, stored_nodes=stored)))
+    assert all(matches[f"{field} l"] == [f"{field} r"] for field in (*fields, "mail"))
+
+
+def test_a_label_with_few_records_is_judged_too(spark, tmp_path):
+    stored = [(f"p{n}", "product", str(n), entries(f"price={n}.50"), 1_700_000_000) for n in range(2_000)]
+    stored += [(f"d{n}", "depot", str(n), entries(f"docks={n}"), 1_700_000_000) for n in range(10)]
+    # The garbled value is made up for the test.
+    updates = {"0": "docks=\ufffd", "1": "docks=12", "2": "price=9.50"}
+    rows = [("depot", name, text(listed), 1_710_000_000) for name, listed in updates.items()]
+    verdicts = queries.flag_unusual_updates(spark, write_dataset(tmp_path, stored_nodes=stored, raw_nodes=rows))
+    assert rows_of(verdicts, "name", "held") == [("0", True), ("1", False), ("2", False)]
+
+
 def test_corrupted_updates_are_held_and_ordinary_ones_pass(spark, tmp_path):
     dice = random.Random(5)
 
