@@ -53,6 +53,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def parquet_layout(spark: SparkSession, path: str) -> str:
+    """The columns in a Parquet file's footer, as text. It runs no job."""
+    _, target = _locate(spark, path)
+    schema_only = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), target, schema_only)
+    return footer.getFileMetaData().getSchema().getFields().toString()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. Raises ``FileExistsError`` if it exists."""
     system, target = _locate(spark, path)

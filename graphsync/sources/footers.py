@@ -11,43 +11,50 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from graphsync.sources.files import escape_glob
+from graphsync.sources import files
 
-# Spark runs one small job to infer a file's schema. Up to this many files get theirs at the same time.
-PARALLEL_INFERENCES = 16
+# This many footers are read at the same time through Spark's file system. So few are not worth a job.
+PARALLEL_READS = 32
 
 
 def paths_by_schema(spark: SparkSession, uris: Sequence[str]) -> dict[StructType, list[str]]:
-    """Group the files that ``DataFrame.inputFiles`` lists, as paths that Spark can read."""
-    alike = [[uri] for uri in uris] if len(uris) <= PARALLEL_INFERENCES else _with_equal_footers(spark, uris)
-    groups = sorted(sorted(escape_glob(unquote(uri)) for uri in group) for group in alike)
-    with ThreadPoolExecutor(PARALLEL_INFERENCES) as pool:
-        schemas = list(pool.map(lambda group: spark.read.parquet(group[0]).schema, groups))
+    """Group the files that ``DataFrame.inputFiles`` lists, as paths that Spark can read.
+
+    Spark runs a job to infer a file's schema, so it is asked once per layout, however many files there are.
+    """
+    layouts = _layouts_on_executors(spark, uris) if len(uris) > PARALLEL_READS else dict.fromkeys(uris)
+    unknown = [uri for uri, layout in layouts.items() if layout is None]
+    alike: dict[str, list[str]] = defaultdict(list)
+    with ThreadPoolExecutor(PARALLEL_READS) as pool:
+        layouts.update(zip(unknown, pool.map(lambda uri: files.parquet_layout(spark, unquote(uri)), unknown)))
+        for uri in sorted(uris):
+            alike[layouts[uri]].append(files.escape_glob(unquote(uri)))
+        schemas = list(pool.map(lambda group: spark.read.parquet(group[0]).schema, alike.values()))
     paths: dict[StructType, list[str]] = defaultdict(list)
-    for schema, group in zip(schemas, groups):
+    for schema, group in zip(schemas, alike.values()):
         paths[schema] += group
     return paths
 
 
-def _with_equal_footers(spark: SparkSession, uris: Sequence[str]) -> list[list[str]]:
-    """Read all footers in one distributed job. A file that pyarrow cannot reach forms a group of its own."""
+def _layouts_on_executors(spark: SparkSession, uris: Sequence[str]) -> dict[str, str | None]:
+    """Each file's columns, or None where pyarrow cannot reach it. A layout is collected once, with file numbers."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            layouts = batch["uri"].to_pylist()
+            layouts = [None] * batch.num_rows
             try:
-                for place, uri in enumerate(layouts):
+                for place, uri in enumerate(batch["uri"].to_pylist()):
                     system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
                     layouts[place] = str(list(pq.read_schema(path, filesystem=system)))
-            except (OSError, pa.ArrowException):
+            except (OSError, ImportError, ValueError, pa.ArrowException):
                 # Most likely only Spark has the credentials, so trying the other files would be in vain.
                 pass
             yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
-    listed = spark.createDataFrame(pa.table({"uri": list(uris)}))
-    groups: dict[str, list[str]] = defaultdict(list)
-    for uri, layout in listed.mapInArrow(describe, "uri string, layout string").collect():
-        groups[layout].append(uri)
-    return list(groups.values())
+    listed = spark.createDataFrame(pa.table({"uri": list(uris), "number": range(len(uris))}))
+    described = listed.mapInArrow(describe, "uri string, number bigint, layout string")
+    groups = described.groupBy("layout").agg(F.collect_list("number")).collect()
+    return {uris[number]: layout for layout, numbers in groups for number in numbers}
