@@ -1,8 +1,8 @@
 """Hierarchies, whose links lead from child (``src``) to parent (``dst``).
 
-A node may have several parents, and there may be cycles. Every step doubles the length of the walks
-that are known, so a hierarchy of depth d takes about log2(d) steps. A parent may have any number of
-children; the work per node grows only with the number of its own ancestors.
+A node may have several parents, and there may be cycles. Only ``hierarchy_ancestors`` lists pairs of
+nodes; the other jobs keep a few rows per node and link. Walks double in length at each step wherever
+they do not branch much, so a tree of depth d takes about log2(d) steps.
 """
 
 from __future__ import annotations
@@ -17,8 +17,12 @@ from graphsync.operators.endpoints import filter_edges_by_endpoint
 from graphsync.operators.joins import lookup
 from graphsync.operators.validation import valid_keys
 from graphsync.sources.runs import Run
+from graphsync.traversal.cycles import vertices_on_cycles
 from graphsync.traversal.links import with_labels
 
+MAX_OPEN_WALKS = 4
+ENDLESS = 1 << 40
+
 
 def hierarchy_ancestors(graph: Graph, labels: Sequence[str]) -> DataFrame:
     """Every node and ancestor over attached edges of ``labels``, with the fewest ``hops`` between them.
@@ -47,26 +51,23 @@ def validate_hierarchy(edge_rows: DataFrame, labels: Sequence[str]) -> DataFrame
     links = run.write("links", _key_links(valid_keys(with_labels(edge_rows, labels), EDGE))).table
     ends = links.selectExpr("stack(2, src, 1, dst, 0) AS (src, n)")
     nodes = ends.groupBy("src").agg(F.sum("n").alias("n_parents"))
-    walks = longest_walks(run, links, nodes.where("n_parents = 0").select("src"), settled=("src", "dst"))
-    on_cycle = _on_cycles(run, links, walks.where("dst IS NOT NULL")).withColumn("on_cycle", F.lit(True))
+    depths = longest_walks(run, links, nodes.where("n_parents = 0").select("src"))
+    endless = lookup(links, depths.selectExpr("src AS dst"), ["dst"], "left_anti")
+    on_cycle = vertices_on_cycles(run, endless).selectExpr("vertex AS src", "true AS on_cycle")
     status = F.when(F.col("depth").isNotNull(), "OK").when(F.col("on_cycle"), "ON_CYCLE").otherwise("BELOW_CYCLE")
-    judged = nodes.join(_depths(walks), "src").join(on_cycle, "src", "left")
+    judged = nodes.join(depths, "src", "left").join(on_cycle, "src", "left")
     return judged.select("src.*", "n_parents", status.alias("status"), "depth")
 
 
 def orphans(links: DataFrame, deleted: DataFrame) -> DataFrame:
     """Each ``vertex`` that is in ``deleted`` or thereby loses all its parents, and the ``step`` at which it does.
 
-    That is so exactly when every way up ends at a deleted vertex, and the longest way gives the
-    step. A surviving root is linked to itself, so that the ways to it never end.
+    That is so exactly when every way up ends at a deleted vertex, and the longest way gives the step.
     """
     run = Run(links.sparkSession)
     ends = run.write("ends", deleted.selectExpr("vertex AS src")).table
-    links = run.write("links", lookup(links, ends, ["src"], "left_anti").distinct()).table
-    parents = links.selectExpr("dst AS src").distinct()
-    surviving_roots = parents.join(links.select("src").union(ends).distinct(), "src", "left_anti")
-    walks = longest_walks(run, links.unionByName(surviving_roots.selectExpr("src", "src AS dst")), ends)
-    return _depths(walks).where("depth IS NOT NULL").selectExpr("src AS vertex", "depth AS step")
+    links = lookup(links, ends, ["src"], "left_anti").distinct()
+    return longest_walks(run, links, ends).selectExpr("src AS vertex", "depth AS step")
 
 
 def shortest_walks(run: Run, links: DataFrame) -> DataFrame:
@@ -85,41 +86,31 @@ def shortest_walks(run: Run, links: DataFrame) -> DataFrame:
             return closure
 
 
-def longest_walks(run: Run, links: DataFrame, ends: DataFrame, settled: Sequence[str] = ("src",)) -> DataFrame:
-    """Follow links until each vertex's walks have all reached ``ends``, or can go on for ever.
+def longest_walks(run: Run, links: DataFrame, ends: DataFrame) -> DataFrame:
+    """The vertices (``src``) all of whose walks stop at ``ends``, with the longest one's length as ``depth``.
 
-    ``ends`` holds the vertices (``src``) without links. In the result, a row with a null ``dst``
-    gives the ``hops`` of the longest walk to an end, and the other rows are open walks. The sets of
-    vertices where those start and stop can only shrink, and one that a step leaves as it is stays
-    so. The search ends when that has happened for the columns in ``settled``.
+    ``ends`` holds vertices without links. A step replaces a walk by those that go on from where it
+    stops, unless that could give its vertex more than MAX_OPEN_WALKS and more than it has. Every step
+    finishes the vertices whose parents are finished, so the search is over when one finishes none.
     """
-    finished = ends.selectExpr("src", "NULL AS dst", "0 AS hops")
-    walks, sizes_before = links.withColumn("hops", F.lit(1)).unionByName(finished), None
+    # A walk with a null ``dst`` has reached an end.
+    walks = links.selectExpr("src", "dst", "1L AS hops").union(ends.selectExpr("src", "NULL", "0L"))
+    finished_before = 0
     while True:
-        saved = run.advance("walks", walks, {"open": F.count("dst")})
-        if not saved.counts["open"]:
-            return saved.table
-        still_open, finished = saved.table.where("dst IS NOT NULL"), saved.table.where("dst IS NULL")
-        sizes = still_open.agg(*map(F.count_distinct, settled)).first()
-        if sizes == sizes_before:
-            return saved.table
-        longer = _extend(still_open, saved.table).unionByName(finished)
-        walks, sizes_before = longer.groupBy("src", "dst").agg(F.max("hops").alias("hops")), sizes
-
-
-def _on_cycles(run: Run, links: DataFrame, endless_walks: DataFrame) -> DataFrame:
-    """The vertices (``src``) that lie on a cycle.
-
-    A link that endless walks both lead to and go on from lies on a cycle or between two. Leaving a
-    cycle takes a second parent, so the closure is needed only if one of these links has a sibling.
-    """
-    reached, leaving = (endless_walks.select(end).distinct() for end in ("dst", "src"))
-    core = lookup(lookup(links, reached.toDF("src"), ["src"], "left_semi"), leaving.toDF("dst"), ["dst"], "left_semi")
-    saved = run.write("core", core)
-    vertices = saved.table.select("src").distinct()
-    if vertices.count() == saved.rows:
-        return vertices
-    return shortest_walks(run, saved.table).where("src = dst").select("src")
+        walks = run.advance("walks", walks).table
+        figures = walks.groupBy("src").agg(F.count("dst").alias("open"), F.max("hops").alias("depth"))
+        states = run.advance("states", figures, {"finished": F.count_if(F.col("open") == 0)})
+        if states.counts["finished"] in (finished_before, states.rows):
+            return states.table.where("open = 0").select("src", F.col("depth").cast("int"))
+        finished_before = states.counts["finished"]
+
+        forks = states.table.where("open > 1")
+        sized = lookup(walks, forks.selectExpr("src", "open AS own"), ["src"])
+        sized = lookup(sized, states.table.selectExpr("src AS dst", "open AS onward"), ["dst"])
+        goes_on = F.expr(f"(onward <= 1 OR onward * coalesce(own, 1) <= {MAX_OPEN_WALKS}) IS TRUE")
+        longer = _extend(sized.where(goes_on), walks).unionByName(sized.where(~goes_on).select(*walks.columns))
+        # Walks round a cycle would double for ever.
+        walks = longer.groupBy("src", "dst").agg(F.least(F.max("hops"), F.lit(ENDLESS)).alias("hops"))
 
 
 def _extend(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -129,10 +120,6 @@ def _extend(first: DataFrame, second: DataFrame) -> DataFrame:
     return joined.selectExpr("src", "dst", "hops + more AS hops")
 
 
-def _depths(walks: DataFrame) -> DataFrame:
-    return walks.groupBy("src").agg(F.when(F.count("dst") == 0, F.max("hops")).alias("depth"))
-
-
 def _key_links(edges: DataFrame) -> DataFrame:
     """Links whose vertices are node keys."""
     return edges.selectExpr(

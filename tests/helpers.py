@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from graphsync.expected import with_terms
 from graphsync.model import EDGE, NODE, PROPERTY_LIST
 from graphsync.remote.protocol import REPLY_LOG_SCHEMA, REQUEST_LOG_SCHEMA
+from graphsync.sources.runs import Run, Saved
 
 SCHEMAS = {
     "raw_nodes": f"{NODE.export_schema}, shard int",
     "raw_edges": f"{EDGE.export_schema}, shard int",
     "stored_nodes": NODE.stored_schema,
     "stored_edges": EDGE.stored_schema,
+    "later_nodes": NODE.stored_schema,
+    "later_edges": EDGE.stored_schema,
     "node_keys": NODE.key_schema,
     "edge_keys": EDGE.key_schema,
     "node_deletes": NODE.deletion_schema,
@@ -126,6 +129,29 @@ def plan_of(table: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(table: DataFrame) -> list[list[str]]:
+    """The columns that each shuffle of the plan carries. Adaptive execution must be off."""
+    found, pending = [], [table._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found.append(list(node.schema().fieldNames()))
+    return found
+
+
+def watch_writes(monkeypatch: pytest.MonkeyPatch) -> list[tuple[str, DataFrame, Saved]]:
+    """A list that gets the name, the plan and the result of every table that any run writes from now on."""
+    written, write = [], Run.write
+
+    def watched(run: Run, name: str, table: DataFrame, *more, **options) -> Saved:
+        written.append((name, table, saved := write(run, name, table, *more, **options)))
+        return saved
+
+    monkeypatch.setattr(Run, "write", watched)
+    return written
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}

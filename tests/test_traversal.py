@@ -10,8 +10,9 @@ import pytest
 from graphsync.catalog import ready_made_queries
 from graphsync.expected import expected_sql
 from graphsync.sources.dataset import Dataset
-from graphsync.traversal import importance, paths, queries
-from tests.helpers import ask, assert_matches_sql, rows_of, write_dataset
+from graphsync.sources.runs import Run
+from graphsync.traversal import cycles, importance, paths, queries
+from tests.helpers import ask, assert_matches_sql, frame, rows_of, watch_writes, write_dataset
 
 QUERIES = ready_made_queries()
 EXPECTED = expected_sql()
@@ -38,7 +39,7 @@ def deep(tmp_path_factory) -> str:
     """A long chain with a shortcut, a long cycle, a path from one cycle to another, and a random tangle."""
     dice = random.Random(3)
     tangle = [(f"t{n}", f"t{dice.randrange(max(0, n - 4), n)}") for n in range(1, 60) for _ in range(2)]
-    cycles = [
+    loops = [
         *chain("ring", 40),
         ("ring0", "ring40"),
         *chain("way", 9),
@@ -46,7 +47,7 @@ def deep(tmp_path_factory) -> str:
         ("loop", "way9"),
         ("loop", "loop"),
     ]
-    links = [*chain("a", 150), ("a140", "a3"), *chain("b", 64), *cycles, ("ring5", "b64"), *tangle]
+    links = [*chain("a", 150), ("a140", "a3"), *chain("b", 64), *loops, ("ring5", "b64"), *tangle]
     return dataset_of(tmp_path_factory.mktemp("deep"), links, deleted=["a2", "a100", "ring9", "t0", "b64"])
 
 
@@ -57,6 +58,39 @@ def test_there_is_no_limit_on_depth(spark, deep, name):
     assert_matches_sql(QUERIES[name](spark, deep), deep, EXPECTED[name])
 
 
+def two_parents_each(levels: int, width: int) -> list[tuple[str, str]]:
+    dice = random.Random(5)
+    places = [(level, place) for level in range(1, levels) for place in range(width)]
+    return [(f"{level} {at}", f"{level - 1} {up}") for level, at in places for up in dice.sample(range(width), 2)]
+
+
+@pytest.mark.parametrize(
+    ("name", "links"),
+    [
+        ("validate_hierarchy", [*chain("r", 599), ("r0", "r599"), ("r300", "r7")]),
+        ("validate_hierarchy", two_parents_each(12, 100)),
+        ("delete_subtrees", two_parents_each(12, 100)),
+    ],
+    ids=["long cycle with a chord", "levels", "deleted levels"],
+)
+def test_hierarchy_jobs_keep_a_few_rows_per_node_and_link(spark, tmp_path, monkeypatch, name, links):
+    folder = dataset_of(tmp_path, links, deleted=[f"0 {place}" for place in range(100)])
+    written = watch_writes(monkeypatch)
+    assert_matches_sql(QUERIES[name](spark, folder), folder, EXPECTED[name])
+    size = len(links) + len({name for link in links for name in link})
+    assert max(saved.rows for *_, saved in written) <= 2 * size and len(written) < 60
+
+
+def test_vertices_between_cycles_are_not_on_one(spark):
+    dice = random.Random(9)
+    links = {(n, min(max(n + dice.randint(-3, 5), 0), 79)) for n in dice.choices(range(80), k=150)}
+    reach = set(links)
+    for via in range(80):
+        reach |= {(a, d) for a, b in reach if b == via for c, d in reach if c == via}
+    found = cycles.vertices_on_cycles(Run(spark), frame(spark, "src int, dst int", links))
+    assert rows_of(found) == [(vertex,) for vertex in range(80) if (vertex, vertex) in reach] != []
+
+
 def test_a_search_goes_on_after_its_levels_are_merged(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(paths, "MAX_OPEN_LEVELS", 2)
     graph = Dataset(spark, dataset_of(tmp_path, [*chain("a", 5), ("a0", "a5"), ("a3", "b"), ("b", "a1")])).graph()
