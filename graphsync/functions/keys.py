@@ -43,8 +43,8 @@ def from_mixed(table: DataFrame, kind: Kind) -> DataFrame:
 
 
 def both_kinds(table_of: Callable[[Kind], DataFrame]) -> DataFrame:
-    """Stack a node result and an edge result under the mixed key."""
-    return to_mixed(table_of(NODE), NODE).unionByName(to_mixed(table_of(EDGE), EDGE))
+    """Stack a node result and an edge result under the mixed key. Columns that only edges have are null for nodes."""
+    return to_mixed(table_of(NODE), NODE).unionByName(to_mixed(table_of(EDGE), EDGE), allowMissingColumns=True)
 
 
 def by_label(table_of: Callable[[Kind], DataFrame], *columns: Column | str) -> DataFrame:

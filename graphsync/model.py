@@ -36,6 +36,7 @@ CREATE, UPDATE, SKIP, KEEP, UNKNOWN = "C", "U", "S", "K", "F"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 SKIPPED = "SKIPPED"
+WITHHELD = "WITHHELD"
 NOT_FOUND = "NOT_FOUND"
 ALREADY_EXISTS = "ALREADY_EXISTS"
 MISSING_ENDPOINT = "MISSING_ENDPOINT"

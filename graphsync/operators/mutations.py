@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from graphsync.functions.keys import all_present, new_id
 from graphsync.functions.properties import replace_properties
-from graphsync.model import ALREADY_EXISTS, CREATE, KEEP, MISSING_ENDPOINT, NODE, NOT_FOUND, SUCCESS, UPDATE, Kind
+from graphsync.model import ALREADY_EXISTS, MISSING_ENDPOINT, NODE, NOT_FOUND, SKIP, SUCCESS, UPDATE, Kind
 from graphsync.operators.changes import action_for
 from graphsync.operators.endpoints import join_endpoints
 from graphsync.operators.joins import full_join, narrow
@@ -23,19 +23,20 @@ DELETE, RESTORE = "DELETE", "RESTORE"
 
 
 def upsert(stored: DataFrame, records: DataFrame, kind: Kind, generation: int = 0) -> DataFrame:
-    """The whole table after a sync, with the ``action`` taken for each row.
+    """Each incoming record as it is stored after a sync, with its ``action``. Its further columns pass through.
 
     An update keeps the record's ids and leaves what it overwrote in ``replaced``. A skip leaves the
-    row as it was, timestamp included. A new edge that lacks a stored endpoint is not created.
+    row as it was, timestamp included. A record whose ``set_aside`` is not null stays as it came, and
+    that value is its action.
     """
-    paired = _pair(stored, records, kind).where(F.col(kind.id).isNotNull() | _can_be_created(kind))
-    incoming = F.col("new_properties")
-    action = F.when(incoming.isNull(), KEEP).otherwise(action_for(incoming, F.col("properties")))
+    held = narrow(stored.select(*kind.stored_columns), records, kind.join_key)
+    carried = (f"new_{name} AS {name}" for name in records.columns if name not in (*kind.stored_columns, "set_aside"))
+    action = F.coalesce("new_set_aside", action_for(F.col("new_properties"), F.col("properties")))
+    decided = _as_incoming(records, kind).join(held, kind.join_key, "left").withColumn("action", action)
     is_update = F.col("action") == UPDATE
-    replaced = F.when(is_update, F.struct("properties", "ts"))
-    decided = paired.withColumn("action", action).withColumn("replaced", replaced)
-    changed = _create(_overwrite(decided, is_update), F.col("action") == CREATE, kind, generation)
-    return changed.select(*kind.stored_columns, "action", "replaced")
+    updated = _overwrite(decided.withColumn("replaced", F.when(is_update, F.struct("properties", "ts"))), is_update)
+    changed = _create(updated, ~F.col("action").isin(UPDATE, SKIP), kind, generation)
+    return changed.selectExpr(*kind.stored_columns, "action", "replaced", *carried)
 
 
 def insert(stored: DataFrame, records: DataFrame, kind: Kind, generation: int = 0) -> DataFrame:
@@ -76,11 +77,9 @@ def fate(is_removed: Column) -> Column:
     return F.when(is_removed, REMOVED).otherwise(KEPT).alias("fate")
 
 
-def undo_log(upserted: DataFrame, kind: Kind) -> DataFrame:
-    """The steps that take back an ``upsert``: ``DELETE`` a created record, ``RESTORE`` an updated one."""
-    step = F.when(F.col("action") == CREATE, DELETE).otherwise(RESTORE).alias("undo")
-    changed = upserted.where(F.col("action").isin(CREATE, UPDATE))
-    return changed.select(*kind.ids, *kind.key, "replaced.properties", "replaced.ts", step)
+def undo_log(created: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The steps that take back a sync: ``DELETE`` the records that it created, ``RESTORE`` those that it replaced."""
+    return created.withColumn("undo", F.lit(DELETE)).unionByName(replaced.withColumn("undo", F.lit(RESTORE)))
 
 
 def undo(stored: DataFrame, log: DataFrame, kind: Kind) -> DataFrame:

@@ -55,8 +55,8 @@ def valid_keys(rows: DataFrame, kind: Kind) -> DataFrame:
     return rows.where(valid).select(*kind.key).distinct()
 
 
-def latest(records: DataFrame, kind: Kind) -> DataFrame:
-    """One record per key: the greatest timestamp, then the greatest sorted list.
+def latest(records: DataFrame, kind: Kind, *figures: Column) -> DataFrame:
+    """One record per key: the greatest timestamp, then the greatest sorted list. ``figures`` cover all versions.
 
     Row order never decides. Each task reduces its own rows before the shuffle, so a key with very
     many versions costs no more than any other.
@@ -64,7 +64,8 @@ def latest(records: DataFrame, kind: Kind) -> DataFrame:
     carried = [column for column in records.columns if column not in kind.record_columns]
     winner = F.max(F.struct("ts", "properties", *carried)).alias("winner")
     fields = (f"winner.{column}" for column in ("properties", "ts", *carried))
-    return records.groupBy(*kind.join_key).agg(winner).select(*kind.key, *fields)
+    reduced = records.groupBy(*kind.join_key).agg(winner, *figures)
+    return reduced.select(*kind.key, *fields, *reduced.columns[len(kind.key) + 1 :])
 
 
 def latest_records(rows: DataFrame, kind: Kind) -> DataFrame:

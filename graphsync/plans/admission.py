@@ -1,24 +1,21 @@
 """The first step of every job that takes exported rows: parse them once, and set bad ones aside.
 
-One pass writes the table ``<kind>_rows``, split into these parts:
-
-* ``valid``: records with typed property lists, which the rest of the job reads;
-* ``rejected``: the quarantine, where ``outcome`` gives the reason and ``text`` the original;
-* ``filtered``: valid edges that the load drops because an endpoint is not in the export;
-* ``detached``: valid edges with an endpoint that is not stored.
-
-Rows without properties are only counted.
+One pass writes the table ``<kind>_rows``, split into two parts: ``valid``, the records with typed
+property lists that the rest of the job reads, and ``rejected``, the quarantine, where ``outcome``
+gives the reason and ``text`` the original. Rows without properties are only counted.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsync.functions.keys import all_present
-from graphsync.model import EDGE, NODE, Graph, Kind
-from graphsync.operators.endpoints import join_endpoints, node_keys, with_endpoint_ids
-from graphsync.operators.joins import narrow, use_all_cores
+from graphsync.model import EDGE, KINDS, NODE, Graph, Kind
+from graphsync.operators.endpoints import join_endpoints, node_keys
+from graphsync.operators.joins import is_small, narrow
 from graphsync.operators.validation import DROPPED, OUTCOMES, VALID, check_rows, latest, require_no_rejects
 from graphsync.sources.runs import Run, Saved, tally
 
@@ -43,43 +40,53 @@ def required_endpoints(export: Graph, endpoints: str) -> DataFrame | None:
 
 
 def admit(run: Run, rows: DataFrame, kind: Kind) -> Saved:
-    """Split rows into valid and rejected ones. Endpoints are not checked."""
-    return _check_and_write(run, rows.select(*kind.record_columns, F.lit(VALID_PART).alias("part")), kind)
+    """Split rows into valid and rejected ones, without a shuffle. Endpoints are not checked."""
+    parted = check_rows(rows.select(*kind.record_columns), kind).withColumns(
+        {
+            "part": F.expr(f"if(outcome = '{VALID}', '{VALID_PART}', '{REJECTED_PART}')"),
+            "text": F.expr(f"if(outcome = '{VALID}', NULL, text)"),
+        }
+    )
+    measures = tally("outcome", *OUTCOMES)
+    return run.write(f"{kind.name}_rows", parted, measures, only=F.col("outcome") != DROPPED, split_by="part")
 
 
-def admit_edges(run: Run, rows: DataFrame, stored_nodes: DataFrame, exported_nodes: DataFrame | None = None) -> Saved:
-    """Like ``admit``, and attach endpoint ids. With ``exported_nodes``, endpoints must also occur there."""
-    rows = use_all_cores(rows.select(*EDGE.record_columns))
-    part = F.when(all_present(EDGE.endpoint_ids), VALID_PART).otherwise(DETACHED_PART)
-    if exported_nodes is None:
-        joined = with_endpoint_ids(rows, stored_nodes)
-    else:
-        # One directory answers both questions, so the edges are joined twice instead of four times.
-        exported = node_keys(exported_nodes)
-        directory = exported.join(narrow(stored_nodes, exported, NODE.join_key), NODE.join_key, "left")
-        directory = run.write("exported_node_ids", directory.selectExpr(*NODE.key, "node_id AS id")).table
-        joined = join_endpoints(rows, directory.withColumn("exported", F.lit(True)))
-        part = F.when(all_present(["src_exported", "dst_exported"]), part).otherwise(FILTERED_PART)
-    placed = joined.select(*rows.columns, *EDGE.endpoint_ids, part.alias("part"))
-    return _check_and_write(run, placed, EDGE, FILTERED_PART, DETACHED_PART)
+def admit_export(run: Run, export: Graph) -> Graph:
+    """``admit`` node rows and edge rows side by side, and return the valid records of both."""
+    with ThreadPoolExecutor(len(KINDS)) as pool:
+        return Graph(*pool.map(lambda kind: admitted(run, export[kind], kind), KINDS))
 
 
-def latest_admitted(admitted: Saved, kind: Kind, *also: str) -> DataFrame:
-    """One record per key from the valid part and the parts named in ``also``."""
-    return latest(admitted.part(VALID_PART, *also).drop("outcome", "text"), kind)
+def admitted(run: Run, rows: DataFrame, kind: Kind) -> DataFrame:
+    """``admit`` the rows, and return the valid records, with all their versions."""
+    return admit(run, rows, kind).part(VALID_PART).select(*kind.record_columns)
 
 
-def rejected_schema(kind: Kind) -> str:
-    return f"{kind.key_schema}, ts bigint, outcome string, text string"
+def latest_with_endpoints(
+    run: Run, records: DataFrame, stored_nodes: DataFrame, exported_nodes: DataFrame | None = None
+) -> DataFrame:
+    """One edge per key, with its number of versions ``n_rows``, its endpoint ids, and whether it is ``filtered``.
 
+    That is so if ``exported_nodes`` are given and lack one of its endpoints. Properties are shuffled
+    once, by the key on which all later joins meet: nodes that are too many to broadcast are joined
+    to the bare keys.
+    """
+    directory = stored_nodes.selectExpr(*NODE.key, "node_id AS id")
+    if exported_nodes is not None:
+        # One directory answers both questions, so the edges are joined twice instead of four times.
+        exported = node_keys(exported_nodes)
+        directory = exported.join(narrow(directory, exported, NODE.join_key), NODE.join_key, "left")
+        directory = run.write("exported_node_ids", directory).table
+    directory = directory.withColumn("listed", F.lit(True))
+    edges = latest(records, EDGE, F.count("*").alias("n_rows"))
+    if is_small(directory):
+        joined = join_endpoints(edges, directory)
+    else:
+        keys = run.write("edge_keys", records.select(*EDGE.key).distinct()).table
+        joined = edges.join(join_endpoints(keys, directory), EDGE.join_key)
+    filtered = F.lit(exported_nodes is not None) & ~all_present(["src_listed", "dst_listed"])
+    return joined.select(*edges.columns, *EDGE.endpoint_ids, filtered.alias("filtered"))
 
-def _check_and_write(run: Run, rows: DataFrame, kind: Kind, *side_parts: str) -> Saved:
-    """``rows`` name the ``part`` that they belong in if they are valid."""
-    parted = check_rows(rows, kind).withColumns(
-        {
-            "part": F.expr(f"if(outcome = '{VALID}', part, '{REJECTED_PART}')"),
-            "text": F.expr(f"if(outcome = '{VALID}', NULL, text)"),
-        }
-    )
-    measures = {**tally("outcome", *OUTCOMES), **tally("part", *side_parts)}
-    return run.write(f"{kind.name}_rows", parted, measures, only=F.col("outcome") != DROPPED, split_by="part")
+
+def rejected_schema(kind: Kind) -> str:
+    return f"{kind.key_schema}, ts bigint, outcome string, text string"

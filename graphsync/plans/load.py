@@ -2,31 +2,39 @@
 
 Every job here publishes its tables in one step at the end. A stop before that leaves the old graph
 in place, and running the job again gives the same result. A second load changes nothing.
+
+The change set ``<kind>_changes`` has the stored columns and these parts: ``C`` and ``U``, which become
+part of the table; ``replaced``, what the updates overwrote; ``S``, the skipped keys; and for edges
+``filtered``, with an endpoint that is not in the export, and ``detached``, with one that is not stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphsync.functions.keys import both_kinds
-from graphsync.model import EDGE, KEEP, KINDS, NODE, SKIP, Graph, Kind
+from graphsync.functions.keys import all_present, both_kinds
+from graphsync.model import CREATE, EDGE, KEEP, KINDS, NODE, SKIP, UPDATE, Graph, Kind
 from graphsync.operators import mutations
 from graphsync.operators.changes import ACTIONS
+from graphsync.operators.validation import latest
 from graphsync.plans.admission import (
     DETACHED_PART,
     EXPORTED,
+    FILTERED_PART,
     QUARANTINE,
-    admit,
-    admit_edges,
+    admit_export,
+    admitted,
     apply_error_policy,
-    latest_admitted,
+    latest_with_endpoints,
     required_endpoints,
 )
 from graphsync.sources.runs import Result, tally
 from graphsync.sources.shards import Paths, read_export
 from graphsync.sources.store import GraphEdit, GraphStore
 
+REPLACED_PART = "replaced"
+
 
 def load_graph(
     store: GraphStore, node_shards: Paths, edge_shards: Paths, *, on_error: str = QUARANTINE, endpoints: str = EXPORTED
@@ -47,12 +55,9 @@ def load_export(store: GraphStore, export: Graph, *, on_error: str = QUARANTINE,
     for kind in KINDS:
         apply_error_policy(export[kind], kind, on_error)
 
-    edit = store.edit()
-    nodes = _upsert(edit, latest_admitted(admit(edit.run, export.nodes, NODE), NODE), NODE)
-    admitted = admit_edges(edit.run, export.edges, nodes, exported_nodes)
-    # An edge between exported nodes may update its stored twin even if an endpoint is not stored.
-    also = [] if exported_nodes is None else [DETACHED_PART]
-    graph = Graph(nodes, _upsert(edit, latest_admitted(admitted, EDGE, *also), EDGE))
+    edit = store.edit(create=True)
+    records = admit_export(edit.run, export)
+    graph = Graph(_sync_nodes(edit, records.nodes), _sync_edges(edit, records.edges, exported_nodes))
     return edit.publish(both_kinds(lambda kind: graph[kind].select(*kind.key, "action", "properties", "ts", kind.id)))
 
 
@@ -61,19 +66,16 @@ def sync_records(
 ) -> Result:
     """Upsert node rows or edge rows on their own. Edges need both endpoints in the store.
 
-    Returns the new table with the ``action`` for each record. The output ``changes`` lists every
-    incoming key with its action and, unless it was skipped, its new and its ``replaced`` state.
+    Returns the new table with the ``action`` for each record.
     """
     apply_error_policy(rows, kind, on_error)
     edit = store.edit()
-    admitted = admit(edit.run, rows, NODE) if kind is NODE else admit_edges(edit.run, rows, edit.stored(NODE))
-    table = _upsert(edit, latest_admitted(admitted, kind), kind)
-
-    unless_skipped = {column: F.when(F.col("action") != SKIP, F.col(column)) for column in ("properties", "ts")}
-    edit.run.write("changes", table.where(F.col("action") != KEEP).withColumns(unless_skipped))
+    records = admitted(edit.run, rows, kind)
+    table = _sync_nodes(edit, records) if kind is NODE else _sync_edges(edit, records, None)
     if keep_undo_log:
-        edit.run.write("undo_log", mutations.undo_log(table, kind))
-    return edit.publish(table.drop("replaced"))
+        changes = edit.run.outputs[f"{kind.name}_changes"]
+        edit.run.write("undo_log", mutations.undo_log(changes.part(CREATE), changes.part(REPLACED_PART)))
+    return edit.publish(table)
 
 
 def roll_back(store: GraphStore, undo_log: DataFrame, kind: Kind) -> Result:
@@ -87,8 +89,53 @@ def roll_back(store: GraphStore, undo_log: DataFrame, kind: Kind) -> Result:
     return edit.publish(restored.table)
 
 
-def _upsert(edit: GraphEdit, records: DataFrame, kind: Kind) -> DataFrame:
-    upserted = mutations.upsert(edit.stored(kind), records, kind, edit.generation)
-    saved = edit.run.write(kind.plural, upserted, tally("action", *ACTIONS, KEEP))
-    edit.replace(kind, [saved.path])
-    return saved.table
+def _sync_nodes(edit: GraphEdit, records: DataFrame) -> DataFrame:
+    return _upsert(edit, latest(records, NODE).withColumn("set_aside", F.lit(None).cast("string")), NODE, {})
+
+
+def _sync_edges(edit: GraphEdit, records: DataFrame, exported_nodes: DataFrame | None) -> DataFrame:
+    edges = latest_with_endpoints(edit.run, records, edit.current(NODE), exported_nodes)
+    detached = ~all_present(EDGE.endpoint_ids)
+    # An edge between exported nodes may update its stored twin even if an endpoint is not stored.
+    set_aside = F.when(F.col("filtered"), FILTERED_PART).when(detached & F.lit(exported_nodes is None), DETACHED_PART)
+    n_rows = tally("action", FILTERED_PART, DETACHED_PART, weight="n_rows")
+    return _upsert(edit, edges.withColumn("set_aside", set_aside), EDGE, n_rows)
+
+
+def _upsert(edit: GraphEdit, records: DataFrame, kind: Kind, measures: dict[str, Column]) -> DataFrame:
+    """Write the change set and make it part of the table. Stored rows are written again only if one is updated."""
+    stored, action = edit.stored(kind), F.col("action")
+    upserted = mutations.upsert(stored, records, kind, edit.generation)
+    changes = edit.run.write(
+        f"{kind.name}_changes",
+        _change_rows(upserted, kind),
+        tally("action", *ACTIONS) | measures,
+        columns=[*kind.stored_columns, "action"],
+        split_by="action",
+    )
+    created, updated, skipped = (changes.counts[name] for name in ACTIONS)
+    if updated:
+        rest = stored.join(changes.part(UPDATE), kind.join_key, "left_anti").select(*kind.stored_columns)
+        unchanged = edit.run.write(f"unchanged_{kind.plural}", rest)
+        edit.replace(kind, [unchanged.path, *changes.folders(CREATE, UPDATE)])
+        stored, n_unchanged = unchanged.table, unchanged.rows
+    else:
+        edit.extend(kind, changes.folders(CREATE))
+        n_unchanged = stored.count()
+    totals = {CREATE: created, UPDATE: updated, SKIP: skipped, KEEP: n_unchanged - skipped}
+    edit.run.totals[kind.plural] = {"rows": sum(totals.values()), **totals}
+
+    skips = changes.part(SKIP).select(*kind.key, F.lit(SKIP).alias("action"))
+    untouched = stored.join(skips, kind.join_key, "left").fillna({"action": KEEP})
+    return changes.table.where(action.isin(CREATE, UPDATE)).unionByName(untouched)
+
+
+def _change_rows(upserted: DataFrame, kind: Kind) -> DataFrame:
+    """An update gives a second row with what it replaced, and a skip keeps only its key and ids."""
+    action = F.col("action")
+    own = F.when((action == CREATE) & ~all_present(kind.ids), DETACHED_PART).otherwise(action).alias("action")
+    state = (F.when(action != SKIP, F.col(column)).alias(column) for column in ("properties", "ts"))
+    both = F.array(F.struct(*state, own), F.col("replaced").withField("action", F.lit(REPLACED_PART)))
+    others = upserted.drop("properties", "ts", "action", "replaced").columns
+    rows = upserted.select(*others, F.inline(both)).where(action.isNotNull())
+    return rows.withColumn(kind.id, F.when(~action.isin(FILTERED_PART, DETACHED_PART), F.col(kind.id)))

@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 from graphsync.model import ALREADY_EXISTS, MISSING_ENDPOINT, NODE, NOT_FOUND, SUCCESS, Kind
 from graphsync.operators import mutations
 from graphsync.operators.mutations import UNTOUCHED
-from graphsync.plans.admission import (
-    DETACHED_PART,
-    QUARANTINE,
-    admit,
-    admit_edges,
-    apply_error_policy,
-    latest_admitted,
-)
+from graphsync.operators.validation import latest
+from graphsync.plans.admission import QUARANTINE, admitted, apply_error_policy, latest_with_endpoints
 from graphsync.sources.runs import Result, tally
 from graphsync.sources.store import GraphStore
 
@@ -27,8 +21,8 @@ def insert_records(store: GraphStore, rows: DataFrame, kind: Kind, *, on_error:
     """
     apply_error_policy(rows, kind, on_error)
     edit = store.edit()
-    admitted = admit(edit.run, rows, NODE) if kind is NODE else admit_edges(edit.run, rows, edit.stored(NODE))
-    records = latest_admitted(admitted, kind, DETACHED_PART)
+    versions = admitted(edit.run, rows, kind)
+    records = latest(versions, NODE) if kind is NODE else latest_with_endpoints(edit.run, versions, edit.stored(NODE))
     outcomes = edit.run.write(
         kind.plural,
         mutations.insert(edit.stored(kind), records, kind, edit.generation),
@@ -43,7 +37,7 @@ def update_records(store: GraphStore, rows: DataFrame, kind: Kind, *, on_error:
     """Overwrite the properties and timestamp of stored records, and create none. Returns a ``status`` per key."""
     apply_error_policy(rows, kind, on_error)
     edit = store.edit()
-    records = latest_admitted(admit(edit.run, rows, kind), kind)
+    records = latest(admitted(edit.run, rows, kind), kind)
     outcomes = edit.run.write(
         kind.plural,
         mutations.update(edit.stored(kind), records, kind),

@@ -27,8 +27,8 @@ class Dataset:
     def export_path(self, kind: Kind) -> str:
         return self.path(f"raw_{kind.plural}")
 
-    def stored_path(self, kind: Kind) -> str:
-        return self.path(f"stored_{kind.plural}")
+    def stored_path(self, kind: Kind, copy: str = "stored") -> str:
+        return self.path(f"{copy}_{kind.plural}")
 
     def deletions_path(self, kind: Kind) -> str:
         return self.path(f"{kind.name}_deletes")
@@ -65,9 +65,10 @@ class Dataset:
     def graph(self) -> Graph:
         return Graph.build(self.stored)
 
-    def trial_store(self) -> GraphStore:
-        """A scratch store that starts as the stored graph, so that jobs can change it without harm."""
-        return GraphStore(self.spark, Run(self.spark).folder).adopt(self.stored_path(NODE), self.stored_path(EDGE))
+    def trial_store(self, copy: str = "stored") -> GraphStore:
+        """A scratch store that starts as the ``stored`` or the ``later`` graph, so jobs can change it without harm."""
+        tables = self.stored_path(NODE, copy), self.stored_path(EDGE, copy)
+        return GraphStore(self.spark, Run(self.spark).folder).adopt(*tables)
 
     def _read(self, path: str, schema: str) -> DataFrame:
         return files.read_tables(self.spark, [path], schema)

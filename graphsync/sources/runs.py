@@ -25,9 +25,9 @@ from graphsync.sources import files
 log = logging.getLogger(__name__)
 
 
-def tally(column: str, *values: str) -> dict[str, Column]:
-    """Measures for ``Run.write`` that count the rows with each value of a column."""
-    return {value: F.expr(f"count_if({column} = '{value}')") for value in values}
+def tally(column: str, *values: str, weight: str = "1") -> dict[str, Column]:
+    """Measures for ``Run.write`` that count the rows with each value of a column, or sum their ``weight``."""
+    return {value: F.expr(f"coalesce(sum(if({column} = '{value}', {weight}, 0)), 0)") for value in values}
 
 
 @dataclass(frozen=True)
@@ -61,15 +61,12 @@ class Saved:
 
 @dataclass(frozen=True)
 class Result:
-    """What a job returns: its main table, and all that it wrote into ``folder``."""
+    """What a job returns: its main table, all that it wrote into ``folder``, and the counts of its report."""
 
     table: DataFrame
     folder: str
     outputs: dict[str, Saved]
-
-    @property
-    def counts(self) -> dict[str, dict[str, Any]]:
-        return {name: saved.counts for name, saved in self.outputs.items()}
+    counts: dict[str, dict[str, Any]]
 
 
 class Run:
@@ -80,6 +77,7 @@ class Run:
         self.spark = spark
         self.folder = f"{(parent or scratch_folder(spark)).rstrip('/')}/{started}-{uuid.uuid4().hex[:16]}"
         self.outputs: dict[str, Saved] = {}
+        self.totals: dict[str, dict[str, Any]] = {}
         self._steps: Counter[str] = Counter()
 
     def write(
@@ -118,13 +116,13 @@ class Run:
             files.remove(self.spark, superseded.path)
         return saved
 
-    def report(self) -> None:
-        """Log the counts of all tables and save them as ``report.json``."""
-        counts = {name: saved.counts for name, saved in self.outputs.items()}
+    def report(self) -> dict[str, dict[str, Any]]:
+        """Log the counts of all tables and the job's own ``totals``, and save them as ``report.json``."""
+        counts = {name: saved.counts for name, saved in self.outputs.items()} | self.totals
         files.create_text(self.spark, f"{self.folder}/report.json", json.dumps(counts, indent=2))
         log.info("wrote %s: %s", self.folder, counts)
+        return counts
 
     def finish(self, table: DataFrame) -> Result:
         """Report, and return ``table`` as the job's result."""
-        self.report()
-        return Result(table, self.folder, dict(self.outputs))
+        return Result(table, self.folder, dict(self.outputs), self.report())

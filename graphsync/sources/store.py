@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,16 +13,27 @@ from graphsync.sources.runs import Result
 from graphsync.sources.snapshots import Snapshot
 
 
+class MissingGraph(FileNotFoundError):
+    """A location holds no graph, most likely because it is mistyped."""
+
+
 @dataclass(frozen=True)
 class GraphStore:
-    """A graph kept at ``location``. A location that holds nothing yet is the empty graph."""
+    """A graph kept at ``location``. Only a load may start from a location that holds nothing yet."""
 
     spark: SparkSession
     location: str
 
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """One version, by default the newest. Raises ``MissingGraph`` if there is none."""
+        snapshot = Snapshot.open(self.spark, self.location, version)
+        if not snapshot.tables.keys() & {NODE.plural, EDGE.plural}:
+            raise MissingGraph(f"there is no graph at {self.location}")
+        return snapshot
+
     def read(self, version: int | None = None) -> Graph:
         """Both tables of one version, by default the newest. Later changes do not affect them."""
-        snapshot = Snapshot.open(self.spark, self.location, version)
+        snapshot = self.snapshot(version)
         return Graph.build(lambda kind: snapshot.read(kind.plural, kind.stored_schema))
 
     def adopt(self, nodes_path: str, edges_path: str) -> GraphStore:
@@ -31,8 +43,8 @@ class GraphStore:
         empty.publish({name: [files.qualify(self.spark, path)] for name, path in paths.items()})
         return self
 
-    def edit(self) -> GraphEdit:
-        return GraphEdit(Snapshot.open(self.spark, self.location))
+    def edit(self, *, create: bool = False) -> GraphEdit:
+        return GraphEdit(Snapshot.open(self.spark, self.location) if create else self.snapshot())
 
 
 class GraphEdit:
@@ -41,22 +53,27 @@ class GraphEdit:
     def __init__(self, base: Snapshot):
         self.run = base.start_run()
         self.generation = base.version
-        self._base = base
+        self.base = base
         self._folders: dict[str, list[str]] = {}
 
     def stored(self, kind: Kind) -> DataFrame:
         """A table as it was when the edit began."""
-        return self._base.read(kind.plural, kind.stored_schema)
+        return self.base.read(kind.plural, kind.stored_schema)
+
+    def current(self, kind: Kind) -> DataFrame:
+        """A table with the changes made so far."""
+        folders = self._folders.get(kind.plural, self.base.folders(kind.plural))
+        return files.read_tables(self.run.spark, folders, kind.stored_schema)
 
     def replace(self, kind: Kind, folders: list[str]) -> None:
         self._folders[kind.plural] = folders
 
     def extend(self, kind: Kind, folders: list[str]) -> None:
         """Add records with new keys to a table without rewriting it."""
-        self.replace(kind, [*self._base.folders(kind.plural), *folders])
+        self.replace(kind, [*self.base.folders(kind.plural), *folders])
 
-    def publish(self, table: DataFrame) -> Result:
+    def publish(self, table: DataFrame, **notes: Any) -> Result:
         """Switch readers to the changed graph, and return ``table`` as the job's result."""
         result = self.run.finish(table)
-        self._base.publish(self._folders, run=self.run.folder)
+        self.base.publish(self._folders, run=self.run.folder, **notes)
         return result
