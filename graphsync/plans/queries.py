@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from graphsync.functions.properties import spell_properties, strip_reserved
 from graphsync.model import EDGE, NODE, SUCCESS, Graph, Kind
 from graphsync.operators import flatten
-from graphsync.plans import deletes, dry_runs, extracts, load, merging, writes
+from graphsync.plans import comparison, deletes, dry_runs, extracts, load, merging, writes
 from graphsync.sources.dataset import Dataset
 
 # Defaults that suit a marketplace graph. The jobs themselves take these as arguments.
@@ -32,6 +32,13 @@ def load_graph(spark: SparkSession, folder: str) -> DataFrame:
     return spell_properties(load.load_graph(data.trial_store(), data.export_path(NODE), data.export_path(EDGE)).table)
 
 
+def diff_graph_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that were added, changed or removed between the stored graph and the later one."""
+    data = Dataset(spark, folder)
+    found = comparison.diff_graphs(data.trial_store().read(), data.trial_store("later").read()).table
+    return spell_properties(found, "old_content", "new_content")
+
+
 def sync_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """The node table after upserting the exported nodes."""
     data = Dataset(spark, folder)

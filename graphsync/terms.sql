@@ -40,11 +40,13 @@ gathered AS (
     UNION ALL BY NAME
     SELECT 'node' AS kind, * RENAME (node_label AS label, node_name AS name, node_id AS record_id) FROM (
         SELECT 'store' AS origin, * EXCLUDE (properties), to_json(properties)::VARCHAR AS text FROM stored_nodes
+        UNION ALL BY NAME SELECT 'later' AS origin, * EXCLUDE (properties), to_json(properties)::VARCHAR AS text FROM later_nodes
         UNION ALL BY NAME SELECT 'lookup' AS origin, * FROM node_keys
         UNION ALL BY NAME SELECT 'deletion' AS origin, * FROM node_deletes)
     UNION ALL BY NAME
     SELECT 'edge' AS kind, * RENAME (src_label AS label, src_name AS name, edge_id AS record_id) FROM (
         SELECT 'store' AS origin, * EXCLUDE (properties), to_json(properties)::VARCHAR AS text FROM stored_edges
+        UNION ALL BY NAME SELECT 'later' AS origin, * EXCLUDE (properties), to_json(properties)::VARCHAR AS text FROM later_edges
         UNION ALL BY NAME SELECT 'lookup' AS origin, * FROM edge_keys
         UNION ALL BY NAME SELECT 'deletion' AS origin, * FROM edge_deletes)
     UNION ALL BY NAME
@@ -86,6 +88,7 @@ items AS MATERIALIZED (
     FROM gathered LEFT JOIN lists USING (text)
 ),
 stored AS (FROM items WHERE origin = 'store'),
+later AS (FROM items WHERE origin = 'later'),
 wanted AS (FROM items WHERE origin = 'lookup'),
 deletions AS (FROM items WHERE origin = 'deletion'),
 exported_keys AS (SELECT DISTINCT key FROM items WHERE origin = 'export' AND key IS NOT NULL),

@@ -34,7 +34,8 @@ BAD_BODIES = [None, "", "<html>", "[]", "null", '{"data":null}', '{"data":{"othe
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     maker = Maker(seed)
-    return {**maker.graph_tables(), **maker.key_lists(), **maker.call_log()}
+    tables = {**maker.graph_tables(), **maker.key_lists(), **maker.call_log()}
+    return tables | maker.later_graph(tables)
 
 
 class Maker(random.Random):
@@ -67,6 +68,19 @@ class Maker(random.Random):
             "stored_edges": [stored_edge(key) for key in self.keys[EDGE] if self.sometimes(0.7)],
         }
 
+    def later_graph(self, tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+        """Most stored records are still there, mostly under the same ids."""
+        later = {}
+        for kind, pool in self.keys.items():
+            n_ids = len(kind.ids)
+            ids = {row[n_ids:-2]: row[:n_ids] for row in tables[f"stored_{kind.plural}"] if self.sometimes(0.8)}
+            later[f"later_{kind.plural}"] = [
+                (*ids.get(key, [f"new{number}"] * n_ids), *key, *self.version(key))
+                for number, key in enumerate(pool)
+                if self.sometimes(0.65)
+            ]
+        return later
+
     def key_lists(self) -> dict[str, list[tuple]]:
         tables = {}
         for kind, pool in self.keys.items():

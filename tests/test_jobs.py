@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from graphsync import EDGE, NODE, Graph, GraphStore, load_export, load_graph, read_export, sync_records
 from graphsync.model import KINDS
 from graphsync.operators.validation import RejectedRows, latest_records
-from graphsync.plans import deletes, dry_runs, extracts, load, merging, writes
+from graphsync.plans import comparison, deletes, dry_runs, extracts, load, merging, writes
 from graphsync.profiling.integrity import audit_stored_edges
 from graphsync.sources.dataset import Dataset
+from graphsync.sources.store import MissingGraph
 from tests.helpers import ask, entries, frame, rows_of, text, write_dataset
 
 LIKES = ("user", "a", "item", "x", "LIKES")
@@ -62,10 +63,11 @@ def test_a_load_writes_the_graph_its_side_tables_and_a_report(shop):
     node_rows, edge_rows = result.outputs["node_rows"], result.outputs["edge_rows"]
     assert rows_of(node_rows.part("rejected"), "node_name", "outcome", "text") == [("broken", "BAD_PROPERTIES", "[{")]
     assert rows_of(edge_rows.part("rejected"), "edge_label", "outcome") == [("OWNS", "BAD_TIMESTAMP")]
-    assert rows_of(edge_rows.part("filtered"), "dst_name") == [("unknown",)]
-    assert rows_of(edge_rows.part("detached"), "dst_name") == [("empty",)]
+    changes = result.outputs["edge_changes"]
+    assert rows_of(changes.part("filtered"), "edge_id", "dst_name", "properties", "ts") == [(None, "unknown", "", 5)]
+    assert rows_of(changes.part("detached"), "edge_id", "dst_name", "properties", "ts") == [(None, "empty", "", 5)]
     assert result.counts["nodes"] == {"rows": 3, "C": 1, "U": 1, "S": 1, "K": 0}
-    assert (node_rows.rows, node_rows.counts["DROPPED"], edge_rows.rows, edge_rows.counts["filtered"]) == (5, 1, 5, 1)
+    assert (node_rows.rows, node_rows.counts["DROPPED"], edge_rows.rows, changes.counts["filtered"]) == (5, 1, 5, 1)
 
 
 def test_a_second_load_changes_nothing(spark, awkward, tmp_path):
@@ -74,6 +76,7 @@ def test_a_second_load_changes_nothing(spark, awkward, tmp_path):
     again = load_export(store, Graph(export.nodes.repartition(3), export.edges.repartition(5)))
     assert contents(store.read(version=1)) == contents(store.read(version=2))
     assert [again.counts[kind.plural][action] for kind in KINDS for action in "CUK"] == [0] * 6
+    assert store.snapshot(version=1).tables == store.snapshot(version=2).tables
     assert audit_stored_edges(store.read()).isEmpty()
 
 
@@ -95,20 +98,61 @@ def test_a_stopped_load_is_invisible_and_a_restart_gives_the_same_graph(shop, mo
     undisturbed, stopped = shop.trial_store(), shop.trial_store()
     load_export(undisturbed, shop.export())
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(load, "admit_edges", lambda *_: 1 / 0)
+        patch.setattr(load, "latest_with_endpoints", lambda *_: 1 / 0)
         load_export(stopped, shop.export())
     assert contents(stopped.read()) == contents(shop.graph())
     load_export(stopped, shop.export())
     assert contents(stopped.read()) == contents(undisturbed.read())
 
 
-def test_a_sync_writes_its_change_set(shop):
-    changes = sync_records(shop.trial_store(), shop.rows(NODE), NODE).outputs["changes"].table
-    assert rows_of(changes, "node_name", "action", "properties", "replaced.properties") == [
-        ("a", "U", "a=9,source=bulk", "a=1,b=2,source=bulk"),
-        ("b", "C", "", None),
-        ("x", "S", None, None),
+def test_a_sync_writes_its_change_set_and_publishes_only_stored_columns(spark, shop):
+    store = shop.trial_store()
+    changes = sync_records(store, shop.rows(NODE), NODE).outputs["node_changes"].table
+    assert rows_of(changes, "node_name", "action", "properties") == [
+        ("a", "U", "a=9,source=bulk"),
+        ("a", "replaced", "a=1,b=2,source=bulk"),
+        ("b", "C", ""),
+        ("x", "S", None),
     ]
+    published = {tuple(spark.read.parquet(folder).columns) for folder in store.snapshot().folders("nodes")}
+    assert published == {NODE.stored_columns}
+
+
+def node_rows(spark, *rows):
+    return frame(spark, f"{NODE.key_schema}, properties string, ts bigint", rows)
+
+
+def test_a_sync_that_only_creates_appends(spark, shop):
+    store = shop.trial_store()
+    sync_records(store, node_rows(spark, ("user", "new", "[]", 5), ("item", "x", "[]", 5)), NODE)
+    assert store.snapshot().folders("nodes")[:-1] == store.snapshot(version=1).folders("nodes")
+    assert rows_of(store.read().nodes, "node_name") == [("a",), ("new",), ("x",)]
+
+
+def test_a_number_that_is_spelled_like_the_stored_text_is_no_change(spark, tmp_path):
+    numbers = ["19.90", "0.0001", "12345678.5", "0.12345678901234567891", "1e400"]
+    stored = [(number, "item", number, entries(f"price={number}"), 1) for number in numbers]
+    store = Dataset(spark, write_dataset(tmp_path, stored_nodes=stored)).trial_store()
+    rows = node_rows(spark, *(("item", number, f'[{{"name":"price","value":{number}}}]', 5) for number in numbers))
+    assert sync_records(store, rows, NODE).counts["nodes"]["S"] == len(numbers)
+
+
+def test_only_a_load_may_start_from_nothing(spark, shop, tmp_path):
+    store = GraphStore(spark, str(tmp_path / "mistyped"))
+    for job in (store.read, lambda: deletes.delete_graph(store), lambda: sync_records(store, shop.rows(NODE), NODE)):
+        with pytest.raises(MissingGraph, match="mistyped"):
+            job()
+
+
+def test_two_versions_of_a_store_are_compared(shop):
+    store = shop.trial_store()
+    load_export(store, shop.export())
+    old, new = store.read(version=1), store.read()
+    for graphs, added in (((old, new), "ADDED"), ((new, old), "REMOVED")):
+        labels = (("edge", "LIKES"), ("node", "user"))
+        expected = sorted((*label, change, 1) for label in labels for change in (added, "CHANGED"))
+        assert rows_of(comparison.diff_graphs(*graphs).outputs["summary"].table) == expected
+    assert comparison.diff_graphs(new, store.read()).table.isEmpty()
 
 
 @pytest.mark.parametrize("kind", KINDS, ids=lambda kind: kind.name)
