@@ -16,16 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphsync.catalog import ready_made_queries
 from graphsync.functions.json_text import compact_json
-from graphsync.model import EDGE, KINDS, LOOKUP_FAILED, NODE, NOT_FOUND, SUCCESS, Kind
+from graphsync.model import EDGE, KINDS, LOOKUP_FAILED, NODE, NOT_FOUND, SUCCESS, WITHHELD, Graph, Kind
 from graphsync.operators import lookups
 from graphsync.operators.validation import RejectedRows, require_no_rejects, valid_records
-from graphsync.plans import deletes, extracts, load, writes
+from graphsync.plans import comparison, deletes, extracts, load, writes
 from graphsync.plans.admission import EXPORTED, FAIL, QUARANTINE, STORED
 from graphsync.profiling.load_reports import change_summary
-from graphsync.remote.delivery import Remote, write_with_retry
+from graphsync.remote.delivery import JournalMismatch, Remote, journal_calls, write_with_retry
 from graphsync.remote.http_client import graphql_client
-from graphsync.remote.load import load_graph_remote
+from graphsync.remote.load import load_graph_remote, preview_remote_load
+from graphsync.remote.lookups import look_up_remote
+from graphsync.remote.mirror import refresh_mirror
 from graphsync.remote.protocol import BATCH_SIZE, WRITES, task_named, task_names
+from graphsync.remote.replication import replicate_changes
 from graphsync.session import build_session
 from graphsync.sources.runs import Result, Run, tally
 from graphsync.sources.shards import MissingColumn, read_export, read_shards
@@ -36,9 +39,13 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], Result | None]
 
 EXIT_REFUSED, EXIT_INCOMPLETE = 1, 3
+REFUSALS = (AnalysisException, ConcurrentChange, FileNotFoundError, JournalMismatch, MissingColumn, RejectedRows)
 
 OPTIONS = {
     "--graph": {"required": True, "help": "location of the stored graph"},
+    "old": {"help": "location of the earlier graph"},
+    "new": {"help": "location of the later graph"},
+    "--old-version": {"type": int, "help": "version of the earlier graph; by default the newest"},
     "--nodes": {"required": True, "nargs": "+", "metavar": "PATH", "help": "node shards: files, folders or patterns"},
     "--edges": {"required": True, "nargs": "+", "metavar": "PATH", "help": "edge shards: files, folders or patterns"},
     "kind": {"choices": [kind.plural for kind in KINDS]},
@@ -49,7 +56,7 @@ OPTIONS = {
     "--on-error": {"choices": [QUARANTINE, FAIL], "default": QUARANTINE, "help": "what an invalid row leads to"},
     "--endpoints": {"choices": [EXPORTED, STORED], "default": EXPORTED, "help": "where an edge's nodes must be"},
     "--url": {"required": True, "help": "the store's GraphQL endpoint"},
-    "--journal": {"required": True, "help": "folder for this load's calls; name it again to go on after a stop"},
+    "--journal": {"required": True, "help": "folder for this job's calls; name it again to go on after a stop"},
     "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "records per request"},
     "--max-in-flight": {"type": int, "help": "most calls at one time"},
     "--mirror": {"help": "location of a copy of the remote graph; without it, every key is looked up"},
@@ -63,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         result = arguments.command(build_session(), arguments)
-    except (AnalysisException, ConcurrentChange, MissingColumn, RejectedRows) as error:
+    except REFUSALS as error:
         print(f"graphsync: {error}", file=sys.stderr)
         return EXIT_REFUSED
     if result is None:
@@ -74,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _is_incomplete(result: Result) -> bool:
     return any(
-        counts["rows"] if name.endswith("_failures") else counts.get(LOOKUP_FAILED)
+        counts["rows"] if name.endswith("_failures") else counts.get(LOOKUP_FAILED) or counts.get(WITHHELD)
         for name, counts in result.counts.items()
     )
 
@@ -94,7 +101,11 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, "--graph", *export, "--on-error", "--endpoints")
     add("load-remote", _load_remote, *remote, *export, "--mirror", "--on-error", "--endpoints")
     add("send", _send, "task", "shards", *remote)
+    add("replicate", _replicate, "old", "new", "--old-version", *remote)
+    add("refresh-mirror", _refresh_mirror, "--graph", "--journal")
     add("preview", _preview, "--graph", *export)
+    add("preview-remote", _preview_remote, *remote, *export)
+    add("diff", _diff, "old", "new", "--old-version", "--output")
     add("sync", _sync, "kind", "shards", "--graph", "--on-error")
     add("insert", _insert, "kind", "shards", "--graph", "--on-error")
     add("update", _update, "kind", "shards", "--graph", "--on-error")
@@ -103,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     add("clear", _clear, "--graph")
     add("get", _get, "key", "--graph")
     add("lookup", _lookup, "kind", "keys", "--graph", "--output")
+    add("lookup-remote", _lookup_remote, "kind", "keys", *remote)
     add("export", _export, "--graph", "--output")
     add("query", _query, "name", "dataset", "--output")
     return parser
@@ -130,6 +142,26 @@ def _send(spark: SparkSession, given: Arguments) -> Result:
     return write_with_retry(_remote(spark, given), valid_records(rows, kind), given.task)
 
 
+def _replicate(spark: SparkSession, given: Arguments) -> Result:
+    """Bring a remote store that holds the earlier graph to the later one."""
+    return replicate_changes(_remote(spark, given), *_two_graphs(spark, given))
+
+
+def _refresh_mirror(spark: SparkSession, given: Arguments) -> Result:
+    """Apply the acknowledged writes of a journal to a copy of the remote graph."""
+    return refresh_mirror(GraphStore(spark, given.graph), journal_calls(spark, given.journal))
+
+
+def _preview_remote(spark: SparkSession, given: Arguments) -> Result:
+    """Find out by lookups what a remote load would create, update and skip."""
+    return preview_remote_load(_remote(spark, given), given.nodes, given.edges)
+
+
+def _diff(spark: SparkSession, given: Arguments) -> Result:
+    """List the records added, changed and removed between two graphs."""
+    return comparison.diff_graphs(*_two_graphs(spark, given), given.output)
+
+
 def _preview(spark: SparkSession, given: Arguments) -> None:
     """Show what a load would create, update and skip, per label."""
     _print_rows(change_summary(read_export(spark, given.nodes, given.edges), GraphStore(spark, given.graph).read()))
@@ -182,6 +214,11 @@ def _lookup(spark: SparkSession, given: Arguments) -> Result:
     return run.finish(run.write("answers", answers, tally("status", SUCCESS, NOT_FOUND)).table)
 
 
+def _lookup_remote(spark: SparkSession, given: Arguments) -> Result:
+    """Look up a table of keys in a remote store."""
+    return look_up_remote(_remote(spark, given), spark.read.parquet(given.keys), _kind(given))
+
+
 def _export(spark: SparkSession, given: Arguments) -> Result:
     """Write the stored graph as shards that a load can read."""
     return extracts.export_graph(GraphStore(spark, given.graph).read(), given.output)
@@ -202,6 +239,10 @@ def _remote(spark: SparkSession, given: Arguments) -> Remote:
     return Remote(spark, graphql_client(given.url), given.journal, given.batch_size, max_in_flight=given.max_in_flight)
 
 
+def _two_graphs(spark: SparkSession, given: Arguments) -> tuple[Graph, Graph]:
+    return GraphStore(spark, given.old).read(given.old_version), GraphStore(spark, given.new).read()
+
+
 def _kind(given: Arguments) -> Kind:
     return NODE if given.kind == NODE.plural else EDGE
 

@@ -10,23 +10,23 @@ from graphsync.functions.properties import or_empty, same_content
 from graphsync.functions.quantiles import quantiles
 from graphsync.functions.timestamps import micros_between
 from graphsync.model import Kind
-from graphsync.remote.calls import identities, occur_in, only_tasks, sent_records, with_reply, with_sent
+from graphsync.remote.calls import identities, occur_in, only_tasks, sent_records, usable_replies, with_reply, with_sent
 from graphsync.remote.protocol import DELETE, WRITES, task_name
 
 
-def write_summary(calls: DataFrame) -> DataFrame:
+def write_summary(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Requests, sent records, successes and failures per write task, attempt and status.
 
-    A usable reply is taken at its word. Any other call is ``CALL_FAILED``, with all its records as failures.
+    A usable reply is taken at its word. Any other call is ``CALL_FAILED``, with all its records as
+    failures. A journal's calls serve as both ``requests`` and ``replies``.
     """
-    usable, n_sent = F.col("reply").isNotNull(), F.size("sent")
-    status = F.when(usable, F.col("reply.status")).otherwise("CALL_FAILED").alias("status")
-    decoded = with_reply(with_sent(only_tasks(calls, *WRITES)))
-    return decoded.groupBy("task", "attempt", status).agg(
+    status = F.when(F.col("successes").isNotNull(), F.col("status")).otherwise("CALL_FAILED").alias("status")
+    calls = _call_figures(only_tasks(requests, *WRITES), replies, "left")
+    return calls.groupBy("task", "attempt", status).agg(
         F.count("*").alias("n_requests"),
-        F.sum(n_sent).alias("n_sent"),
-        F.sum(F.coalesce("reply.successes", F.lit(0))).alias("success_count"),
-        F.sum(F.coalesce("reply.failures", n_sent)).alias("failure_count"),
+        F.sum("n_sent").alias("n_sent"),
+        F.sum(F.coalesce("successes", F.lit(0))).alias("success_count"),
+        F.sum(F.coalesce("failures", "n_sent")).alias("failure_count"),
     )
 
 
@@ -68,13 +68,21 @@ def lost_writes(calls: DataFrame, stored: DataFrame, kind: Kind) -> DataFrame:
     return found.where(F.col("finding").isNotNull())
 
 
-def call_latency(calls: DataFrame) -> DataFrame:
+def call_latency(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Estimated quantiles of the time to a usable reply, in microseconds, per task and request size."""
-    n_sent = F.size("sent")
+    n_sent = F.col("n_sent")
     size_class = F.when(n_sent < 10, "SMALL").when(n_sent < 100, "MEDIUM").otherwise("LARGE").alias("size_class")
-    answered = with_sent(with_reply(calls).where(F.col("reply").isNotNull()))
+    answered = _call_figures(requests, replies, "inner")
     return answered.groupBy("task", size_class).agg(
         F.count("*").alias("n_calls"),
         F.sum(n_sent).alias("n_sent"),
         *quantiles(micros_between(F.col("sent_at"), F.col("received_at")), suffix="_us"),
     )
+
+
+def _call_figures(requests: DataFrame, replies: DataFrame, how: str) -> DataFrame:
+    """Requests with their usable replies. Both are reduced to counts first, so no payload or body is shuffled."""
+    sent = with_sent(requests).select("request_id", "task", "attempt", "sent_at", F.size("sent").alias("n_sent"))
+    usable = usable_replies(replies).where(F.col("reply").isNotNull())
+    figures = usable.select("request_id", "task", "received_at", "reply.status", "reply.successes", "reply.failures")
+    return sent.join(figures.dropDuplicates(["request_id", "task"]), ["request_id", "task"], how)

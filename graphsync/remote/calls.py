@@ -45,10 +45,23 @@ def with_reply(calls: DataFrame, *, details: bool = False) -> DataFrame:
     return with_column_once(calls, "reply", _reply(details))
 
 
-def with_acknowledgements(calls: DataFrame, *, properties: bool = False) -> DataFrame:
-    """Add ``sent``, ``reply`` and ``acknowledged``, an array with one flag for each sent record."""
-    decoded = with_reply(with_sent(calls, properties=properties))
-    return with_column_once(decoded, "acknowledged", _acknowledged())
+def usable_replies(replies: DataFrame) -> DataFrame:
+    """Decode replies without their requests: one row for each ``task`` that a body can answer, with that ``reply``.
+
+    A reply that can answer none keeps one row with nulls. Joining on request and task then shuffles no body.
+    """
+    parsed = with_column_once(replies.drop("task"), "document", strict_json(F.col("body")))
+    fields = F.map_keys(F.try_variant_get("document", "$.data", "map<string,variant>"))
+    task_of = F.create_map(*(F.lit(text) for name, task in TASKS.items() for text in (task.field, name)))
+    tasks = F.array_compact(F.transform(fields, lambda field: task_of[field]))
+    per_task = parsed.withColumn("task", F.explode_outer(tasks))
+    return with_column_once(per_task, "reply", _reply_in(F.col("document"), False)).drop("document", "body")
+
+
+def with_acknowledgements(calls: DataFrame, *, properties: bool = False, ids: bool = False) -> DataFrame:
+    """Add ``sent``, ``reply`` and ``listings``: for each sent record, the place of the first that acknowledges it."""
+    decoded = with_reply(with_sent(calls, properties=properties), details=ids)
+    return with_column_once(decoded, "listings", _listings())
 
 
 def identities(records: Column, *, with_timestamp: bool = True) -> Column:
@@ -62,23 +75,48 @@ def identities(records: Column, *, with_timestamp: bool = True) -> Column:
     return F.transform(records, identity)
 
 
-def occur_in(wanted: Column, offered: Column) -> Column:
-    """For each text in ``wanted``, whether ``offered`` has it. A hashed difference leaves few texts to search."""
+def places_in(wanted: Column, offered: Column) -> Column:
+    """For each text in ``wanted``, its first place in ``offered`` from 0, or null. Texts are found by binary search."""
+
+    def search(ordered: Column) -> Column:
+        def place(text: Column) -> Column:
+            def step(at: Column, bit: Column) -> Column:
+                further = at + F.call_function("shiftleft", F.lit(1), bit)
+                return F.when(F.get(ordered, further - 1)["text"] < text, further).otherwise(at)
+
+            def found(at: Column) -> Column:
+                return F.when(F.get(ordered, at)["text"] == text, F.get(ordered, at)["place"])
+
+            return F.aggregate(F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0)), F.lit(0), step, found)
+
+        return F.transform(wanted, place)
+
+    numbered = F.transform(offered, lambda text, place: F.struct(text.alias("text"), place.alias("place")))
+    present = F.filter(numbered, lambda entry: entry["text"].isNotNull())
+    return let(F.sort_array(present), search)
 
-    def flags(texts: Column) -> Column:
-        return let(
-            F.array_except(texts, offered),
-            lambda absent: F.transform(texts, lambda text: F.array_position(absent, text).eqNullSafe(0)),
-        )
 
-    return let(wanted, flags)
+def occur_in(wanted: Column, offered: Column) -> Column:
+    """For each text in ``wanted``, whether ``offered`` has it."""
+    return F.transform(places_in(wanted, offered), lambda place: place.isNotNull())
+
 
+def sent_records(calls: DataFrame, *carried: Column | str, properties: bool = False, ids: bool = False) -> DataFrame:
+    """One row per sent record: ``carried``, ``pos`` from 1, the mixed key, ``ts`` and ``acknowledged``.
 
-def sent_records(calls: DataFrame, *carried: Column | str, properties: bool = False) -> DataFrame:
-    """One row per sent record: ``carried``, ``pos`` from 1, the mixed key, ``ts`` and ``acknowledged``."""
-    decoded = with_acknowledgements(calls, properties=properties)
-    pairs = decoded.select("*", F.posexplode(F.arrays_zip("sent", "acknowledged")).alias("pos", "pair"))
-    return pairs.select(*carried, *_record_columns("pair.sent", properties), "pair.acknowledged")
+    With ``ids``, also those of the first listing that acknowledges it. If the calls have an array
+    ``wire_record``, ``carried`` can refer to a record's own as ``pair.wire_record``.
+    """
+    decoded = with_acknowledgements(calls, properties=properties, ids=ids)
+    if ids:
+        decoded = decoded.withColumn("listings", F.transform("listings", lambda place: F.get("reply.listed", place)))
+    zipped = F.arrays_zip("sent", "listings", *({"wire_record"} & set(calls.columns)))
+    return decoded.select("*", F.posexplode(zipped).alias("pos", "pair")).select(
+        *carried,
+        *_record_columns("pair.sent", properties),
+        F.col("pair.listings").isNotNull().alias("acknowledged"),
+        *(_id_columns(F.col("pair.listings")) if ids else ()),
+    )
 
 
 def sent_keys(calls: DataFrame, *carried: Column | str, properties: bool = False) -> DataFrame:
@@ -93,16 +131,22 @@ def listed_records(calls: DataFrame, *carried: Column | str) -> DataFrame:
     ``calls`` may already have a ``reply`` with details. ``carried`` can refer to the wire ``record``.
     """
     decoded = calls if "reply" in calls.columns else with_reply(calls, details=True)
-    record, endpoint_ids = F.col("record"), zip(EDGE.wire_ids[1:], EDGE.endpoint_ids)
     return decoded.select("*", F.posexplode("reply.listed").alias("pos", "record")).select(
         *carried,
         *_record_columns("record"),
-        _by_kind(lambda kind: record[kind.wire_ids[0]]).alias("record_id"),
-        *(F.when(_is_task_of(EDGE), record[wire]).alias(ours) for wire, ours in endpoint_ids),
-        F.when(F.col("task").isin(task_names(GET)), record["properties"]).alias("properties"),
+        *_id_columns(F.col("record")),
+        F.when(F.col("task").isin(task_names(GET)), F.col("record.properties")).alias("properties"),
     )
 
 
+def _id_columns(listing: Column) -> list[Column]:
+    endpoint_ids = zip(EDGE.wire_ids[1:], EDGE.endpoint_ids)
+    return [
+        _by_kind(lambda kind: listing[kind.wire_ids[0]]).alias("record_id"),
+        *(F.when(_is_task_of(EDGE), listing[wire]).alias(ours) for wire, ours in endpoint_ids),
+    ]
+
+
 @built_once
 def _sent(properties: bool) -> Column:
     records = F.try_variant_get(strict_json(F.col("payload")), "$.var", _record_list(properties=properties))
@@ -111,6 +155,10 @@ def _sent(properties: bool) -> Column:
 
 @built_once
 def _reply(details: bool) -> Column:
+    return _reply_in(strict_json(F.col("body")), details)
+
+
+def _reply_in(document: Column, details: bool) -> Column:
     records = _record_list(properties=details, ids=details)
     shape = f"struct<status:string,successCount:bigint,failureCount:bigint,nodes:{records},edges:{records}>"
     own_field = F.expr(
@@ -130,14 +178,13 @@ def _reply(details: bool) -> Column:
         )
         return F.when(result.isNotNull(), reply)
 
-    reply = let(let(strict_json(F.col("body")), result_of), tidy)
+    reply = let(let(document, result_of), tidy)
     return F.when(F.col("http_status") == 200, reply)
 
 
 @built_once
-def _acknowledged() -> Column:
-    listed = F.coalesce(identities(F.col("reply.listed")), F.array())
-    return occur_in(identities(F.col("sent")), listed)
+def _listings() -> Column:
+    return places_in(identities(F.col("sent")), identities(F.col("reply.listed")))
 
 
 def _record_list(*, properties: bool, ids: bool = False) -> str:

@@ -1,27 +1,34 @@
 """Delivering records to the store in batches, with retries.
 
-Every call is appended to a **journal**: a Parquet table of calls, which the functions in ``audits``
-and ``recovery`` can read. Each Spark task's calls are saved as soon as that task ends. What to send
-next is always derived from the journal, so a delivery that is run again after a stop goes on where
-it ended, and never resends a record whose success was saved.
+A **journal** belongs to one job. It holds the requests that the job planned, and a Parquet table of
+the calls made, which the functions in ``audits`` and ``recovery`` can read. Each Spark task's calls
+are saved as soon as that task ends. A job that is run again after a stop sends only the planned
+requests without a saved call. Another job, or the same job with other records, is refused.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from graphsync.functions.keys import from_mixed
-from graphsync.model import FAILED, SUCCESS, Kind
-from graphsync.operators.joins import lookup
-from graphsync.remote.calls import sent_keys, sent_records, with_reply
-from graphsync.remote.encoding import batch_payloads, require_positive, wire_key, wire_record
+from graphsync.model import FAILED, PROPERTY_LIST, SUCCESS, Kind
+from graphsync.remote.calls import sent_records, with_reply
+from graphsync.remote.encoding import require_positive, wire_key, wire_record
 from graphsync.remote.protocol import BATCH_SIZE, CALL_SCHEMA, GET, MAX_ATTEMPTS, WRITES, Client, task_name, task_named
-from graphsync.remote.sending import ATTEMPT_BITS, send_payloads, send_records
+from graphsync.remote.sending import (
+    ATTEMPT_BITS,
+    REQUEST_SCHEMA,
+    pack_requests,
+    payload_of,
+    send_requests,
+    wire_records_of,
+)
 from graphsync.sources import files
 from graphsync.sources.runs import Result, Run, tally
 from graphsync.sources.shards import write_shards
@@ -31,11 +38,16 @@ from graphsync.sources.snapshots import Snapshot
 SAVE_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
+class JournalMismatch(ValueError):
+    """The journal was begun by another job, or with other records. None of the new ones was sent."""
+
+
 @dataclass(frozen=True)
 class Remote:
-    """A remote store, and the journal of one load into it. A new load needs a new journal.
+    """A remote store, and the journal of one job on it. A new job needs a new journal.
 
-    ``max_in_flight`` limits how many calls run at once; by default every Spark task makes its own.
+    ``max_in_flight`` limits how many calls run at once; by default every Spark task makes its own. With a
+    limit, that many tasks of about ``calls_per_task`` run at a time, so a stop loses no more than those.
     """
 
     spark: SparkSession
@@ -44,80 +56,112 @@ class Remote:
     batch_size: int = BATCH_SIZE
     max_attempts: int = MAX_ATTEMPTS
     max_in_flight: int | None = None
+    calls_per_task: int = 100
 
     def __post_init__(self) -> None:
-        require_positive(batch_size=self.batch_size, max_attempts=self.max_attempts)
+        require_positive(batch_size=self.batch_size, max_attempts=self.max_attempts, calls_per_task=self.calls_per_task)
         if self.max_attempts >= 1 << ATTEMPT_BITS:
             raise ValueError(f"max_attempts must be below {1 << ATTEMPT_BITS}")
 
-    def start_run(self) -> Run:
-        return Snapshot.open(self.spark, self.journal).start_run()
+    def start_run(self, job: str) -> Run:
+        """Begin the named job, or go on with it."""
+        journal = Snapshot.open(self.spark, self.journal)
+        if journal.version == 0:
+            journal = journal.publish({}, job=job)
+        if journal.notes.get("job") != job:
+            raise JournalMismatch(f"{self.journal} is the journal of {journal.notes.get('job')}, not of {job}")
+        return journal.start_run()
 
     def calls(self, prefix: str = "") -> DataFrame:
         """The saved calls, of the whole journal or of the sections whose name starts with ``prefix``."""
-        return files.read_tables(self.spark, self._folders(prefix), CALL_SCHEMA)
+        return journal_calls(self.spark, self.journal, prefix)
 
-    def write(self, run: Run, records: DataFrame, kind: Kind) -> DataFrame:
+    def write(self, run: Run, records: DataFrame, kind: Kind, step: str | None = None) -> DataFrame:
         """Send each record to the write operation in its ``task`` column, and resend the unacknowledged.
 
         Each attempt's outcomes are saved and counted, and the records that fail in the last one are
-        written as shards that a load can read. Returns each record's ``status`` per ``attempt``.
+        written as shards that a load can read. Returns each record's ``status`` per ``attempt``, with
+        the ids that the store gave it. A job that writes one kind twice must name each ``step``.
         """
-        status = F.when(F.col("acknowledged"), SUCCESS).otherwise(FAILED).alias("status")
-        pending, outcomes = records.select(*kind.record_columns, "task"), []
+        step = step or kind.name
+        encoded = records.select("task", F.lit("").alias("group"), wire_record(kind))
+        requests, outcomes = self._plan(run, f"{step}_writes", encoded), []
         for attempt in range(1, self.max_attempts + 1):
-            section = f"{kind.name}_writes/attempt-{attempt:02d}"
-            if attempt == 1:
-                calls = self._send_first(section, pending, kind, wire_record(kind))
-            else:
-                retries = batch_payloads(pending.select("batch_id", "task", wire_record(kind)))
-                calls = self._send_again(section, retries, attempt)
-            sent = from_mixed(sent_records(calls, "batch_id", "task", "attempt", properties=True), kind)
-            sent = sent.select(*kind.record_columns, "batch_id", "task", "attempt", status)
-            saved = run.write(f"{kind.name}_attempt_{attempt}", sent, tally("status", SUCCESS, FAILED))
+            calls = self._send(f"{step}_writes", requests, attempt)
+            saved = run.write(f"{step}_attempt_{attempt}", _outcomes(calls, kind), tally("status", SUCCESS, FAILED))
             outcomes.append(saved.table)
-            pending = saved.table.where(F.col("status") == FAILED)
+            failed = saved.table.where(F.col("status") == FAILED)
             if not saved.counts[FAILED]:
                 break
-        write_shards(run, pending, kind, f"{kind.name}_failures")
-        return reduce(DataFrame.unionByName, outcomes).drop("batch_id")
-
-    def look_up(self, keys: DataFrame, kind: Kind) -> DataFrame:
-        """Ask the store for each key, and repeat the requests that get no usable reply. Returns all calls."""
-        wanted = keys.select(*kind.key, F.lit(task_name(GET, kind)).alias("task"))
-        section = f"{kind.name}_lookups/attempt-"
-        calls = self._send_first(f"{section}01", wanted, kind, wire_key(kind))
-        for attempt in range(2, self.max_attempts + 1):
-            calls = self._send_again(f"{section}{attempt:02d}", with_reply(calls).where("reply IS NULL"), attempt)
-        return self.calls(section)
+            payload = payload_of(F.sort_array(F.collect_list("wire_record"))).alias("payload")
+            requests = failed.groupBy("batch_id", "task").agg(payload)
+        write_shards(run, failed.withColumn("properties", _sent_properties()), kind, f"{step}_failures")
+        sent = reduce(DataFrame.unionByName, outcomes)
+        return sent.select(*kind.key, _sent_properties(), "ts", "task", "attempt", "status", *kind.ids)
 
-    def _send_first(self, section: str, wanted: DataFrame, kind: Kind, encoded: Column) -> DataFrame:
-        if self._folders(section):
-            sent = from_mixed(sent_keys(self.calls(section), "task", properties=True), kind)
-            wanted = lookup(wanted, sent.select(*wanted.columns).distinct(), wanted.columns, "left_anti")
-        records = self._throttled(wanted.select("task", encoded.alias("wire_record")))
-        return self._save(section, lambda series: send_records(records, self.client, self.batch_size, series))
+    def final(self, outcomes: DataFrame) -> DataFrame:
+        """The last of each record's outcomes, with the number of ``attempts`` made."""
+        is_last = (F.col("status") == SUCCESS) | (F.col("attempt") == self.max_attempts)
+        return outcomes.where(is_last).withColumnRenamed("attempt", "attempts")
 
-    def _send_again(self, section: str, requests: DataFrame, attempt: int) -> DataFrame:
-        if self._folders(section):
-            requests = requests.join(self.calls(section), "batch_id", "left_anti")
-        return self._save(section, lambda _: send_payloads(self._throttled(requests), self.client, attempt))
+    def look_up(self, run: Run, keys: DataFrame, kind: Kind) -> DataFrame:
+        """Ask the store for each key, one label per request, and repeat requests without a usable reply.
 
-    def _throttled(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.max_in_flight) if self.max_in_flight else rows
+        Returns all calls.
+        """
+        section = f"{kind.name}_lookups"
+        wanted = keys.select(F.lit(task_name(GET, kind)), kind.label, wire_key(kind))
+        requests = self._plan(run, section, wanted.toDF("task", "group", "wire_record"))
+        for attempt in range(1, self.max_attempts + 1):
+            requests = with_reply(self._send(section, requests, attempt)).where("reply IS NULL")
+        return self.calls(section)
 
-    def _save(self, section: str, calls_of_series: Callable[[int], DataFrame]) -> DataFrame:
+    def _plan(self, run: Run, section: str, records: DataFrame) -> DataFrame:
+        """A section's first requests. They are packed once; later runs only check that the records are the same."""
+        journal, name = Snapshot.open(self.spark, self.journal), f"requests/{section}"
+        digest = F.expr("concat_ws(':', count(*), sum(CAST(xxhash64(task, wire_record) AS DECIMAL(38)))) AS digest")
+        if name not in journal.tables:
+            seen = Observation()
+            packed = pack_requests(records.observe(seen, digest), self.batch_size, series=journal.version)
+            saved = run.write(f"{section}_requests", packed, options=files.WIDE_ROWS)
+            journal = journal.publish({name: [saved.path]}, **{name: seen.get["digest"] if saved.rows else "0"})
+        elif records.agg(digest).first()["digest"] != journal.notes[name]:
+            raise JournalMismatch(f"{self.journal} was begun with other records for {section}")
+        return journal.read(name, REQUEST_SCHEMA)
+
+    def _send(self, section: str, requests: DataFrame, attempt: int) -> DataFrame:
         """The folder is listed in the journal before the first call, so no saved call is ever overlooked."""
-        journal = Snapshot.open(self.spark, self.journal)
+        journal, section = Snapshot.open(self.spark, self.journal), f"{section}/attempt-{attempt:02d}"
+        if earlier := journal.folders(f"calls/{section}"):
+            requests = requests.join(self.calls(section), "batch_id", "left_anti")
         folder = f"{journal.location}/calls/{section}/{journal.version:04d}"
-        journal.publish({section: [*journal.folders(section), folder]})
-        calls_of_series(journal.version).write.options(**SAVE_PER_TASK, **files.WIDE_ROWS).parquet(folder)
+        journal.publish({f"calls/{section}": [*earlier, folder]})
+        for portion in self._portions(requests):
+            calls = send_requests(portion, self.client, attempt)
+            calls.write.options(**SAVE_PER_TASK, **files.WIDE_ROWS).parquet(folder, mode="append")
         return self.calls(section)
 
-    def _folders(self, prefix: str) -> list[str]:
-        sections = Snapshot.open(self.spark, self.journal).tables
-        listed = (folder for name, folders in sections.items() if name.startswith(prefix) for folder in folders)
-        return [folder for folder in listed if files.exists(self.spark, folder)]
+    def _portions(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """The requests in portions that are sent one after the other, each by no more tasks than may call at once."""
+        if not self.max_in_flight:
+            yield requests
+            return
+        small_files = {**files.WIDE_ROWS, "maxRecordsPerFile": str(self.calls_per_task)}
+        queue = Run(self.spark).write("queue", requests.select("batch_id", "task", "payload"), options=small_files)
+        paths = sorted(files.escape_glob(unquote(uri)) for uri in queue.table.inputFiles())
+        for start in range(0, len(paths), self.max_in_flight):
+            portion = files.read_tables(self.spark, paths[start : start + self.max_in_flight], REQUEST_SCHEMA)
+            yield portion.repartition(self.max_in_flight)
+
+
+def journal_calls(spark: SparkSession, journal: str, prefix: str = "") -> DataFrame:
+    """The calls saved in a journal, or in those of its sections whose name starts with ``prefix``."""
+    snapshot = Snapshot.open(spark, journal)
+    if "job" not in snapshot.notes:
+        raise FileNotFoundError(f"there is no journal at {journal}")
+    sections = (folders for name, folders in snapshot.tables.items() if name.startswith(f"calls/{prefix}"))
+    saved = [folder for folders in sections for folder in folders if files.exists(spark, folder)]
+    return files.read_tables(spark, saved, CALL_SCHEMA)
 
 
 def write_with_retry(remote: Remote, records: DataFrame, task: str) -> Result:
@@ -125,5 +169,17 @@ def write_with_retry(remote: Remote, records: DataFrame, task: str) -> Result:
     operation = task_named(task)
     if operation.verb not in WRITES:
         raise ValueError(f"{task} is not a write operation")
-    run = remote.start_run()
+    run = remote.start_run(task)
     return run.finish(remote.write(run, records.withColumn("task", F.lit(task)), operation.kind).drop("task"))
+
+
+def _outcomes(calls: DataFrame, kind: Kind) -> DataFrame:
+    """Records keep their wire text, so a retry neither parses nor encodes their properties."""
+    with_texts = calls.withColumn("wire_record", wire_records_of(F.col("payload")))
+    sent = from_mixed(sent_records(with_texts, "batch_id", "task", "attempt", "pair.wire_record", ids=True), kind)
+    status = F.when(F.col("acknowledged"), SUCCESS).otherwise(FAILED).alias("status")
+    return sent.select(*kind.key, "ts", "wire_record", "batch_id", "task", "attempt", status, *kind.ids)
+
+
+def _sent_properties() -> Column:
+    return F.from_json("wire_record", f"properties {PROPERTY_LIST}")["properties"].alias("properties")

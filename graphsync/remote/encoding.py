@@ -27,7 +27,7 @@ def wire_record(kind: Kind) -> Column:
 
 
 def assign_batches(records: DataFrame, kind: Kind, n_records: int, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Give records with unique keys a repeatable ``batch_id``, shared by at most ``batch_size`` of them.
+    """Give records with unique keys a ``lane`` and a repeatable ``batch_id``, shared by at most ``batch_size``.
 
     Keys are hashed into lanes that hold a few batches each, and every lane is numbered by itself,
     so nothing is sorted globally. Only a lane's last batch is short. Node batches get even ids and
@@ -38,7 +38,7 @@ def assign_batches(records: DataFrame, kind: Kind, n_records: int, batch_size: i
     place = F.row_number().over(Window.partitionBy("lane").orderBy(*kind.join_key)) - 1
     batch = F.floor(place / batch_size) * lanes + F.col("lane")
     in_lanes = records.withColumn("lane", F.pmod(F.xxhash64(*kind.key), lanes))
-    return in_lanes.select(*records.columns, (batch * len(KINDS) + KINDS.index(kind)).alias("batch_id"))
+    return in_lanes.withColumn("batch_id", batch * len(KINDS) + KINDS.index(kind))
 
 
 def batch_payloads(batched: DataFrame) -> DataFrame:
@@ -60,9 +60,11 @@ def write_request_batches(export: Graph, output: str | None = None, *, batch_siz
     def batched(kind: Kind) -> DataFrame:
         records = run.write(kind.plural, latest_records(export[kind], kind))
         assigned = assign_batches(records.table, kind, records.rows, batch_size)
-        encoded = assigned.select(*kind.key, wire_record(kind), "batch_id")
-        run.write(f"{kind.name}_payloads", batch_payloads(encoded.drop(*kind.key)), options=WIDE_ROWS)
-        return encoded
+        encoded = assigned.select(*kind.key, wire_record(kind), "batch_id", "lane")
+        # Grouping by lane too reuses the shuffle that numbered the records.
+        payloads = batch_payloads(encoded.drop(*kind.key)).drop("lane")
+        run.write(f"{kind.name}_payloads", payloads, options=WIDE_ROWS)
+        return encoded.drop("lane")
 
     return run.finish(both_kinds(batched))
 

@@ -18,25 +18,26 @@ from graphsync.model import (
     SKIPPED,
     SUCCESS,
     UNKNOWN,
+    UPDATE,
     Graph,
     Kind,
 )
 from graphsync.operators.changes import ACTIONS, action_for
-from graphsync.operators.endpoints import mentions, node_keys
+from graphsync.operators.endpoints import filter_edges_by_endpoint, mentions, node_keys
 from graphsync.operators.joins import narrow
+from graphsync.operators.validation import latest
 from graphsync.plans.admission import (
-    DETACHED_PART,
     EXPORTED,
+    FILTERED_PART,
     QUARANTINE,
-    admit,
-    admit_edges,
+    admit_export,
     apply_error_policy,
-    latest_admitted,
+    latest_with_endpoints,
     required_endpoints,
 )
 from graphsync.remote import protocol
 from graphsync.remote.delivery import Remote
-from graphsync.remote.lookups import lookup_answers
+from graphsync.remote.lookups import classify_by_answers, fetch_records
 from graphsync.sources.runs import Result, Run, tally
 from graphsync.sources.shards import Paths, read_export
 
@@ -60,60 +61,79 @@ def load_graph_remote(
     ``on_error`` and ``endpoints`` are as for ``load_export``. To go on after a stop, call this again
     with the same journal.
 
-    Returns each record's ``action``, the number of ``attempts`` made and its final ``status``.
+    Returns each record's ``action``, the number of ``attempts`` made, its final ``status`` and, if it
+    was written, the store's ids. That table is saved as ``statuses``.
     """
     export = read_export(remote.spark, node_shards, edge_shards)
     exported_nodes = required_endpoints(export, endpoints)
     for kind in KINDS:
         apply_error_policy(export[kind], kind, on_error)
-    run = remote.start_run()
+    run = remote.start_run("a load")
+    records = admit_export(run, export)
 
     named_nodes = export.nodes.select(*NODE.key)
     if exported_nodes is None:
         named_nodes = named_nodes.unionByName(mentions(export.edges).select(*NODE.key))
     held_nodes = _held(remote, run, stored, node_keys(named_nodes), NODE)
-    node_records = latest_admitted(admit(run, export.nodes, NODE), NODE)
-    nodes = _send_changes(remote, run, node_records, held_nodes, NODE)
+    nodes = _send_changes(remote, run, latest(records.nodes, NODE), held_nodes, NODE)
 
     created = nodes.where((F.col("action") == CREATE) & (F.col("status") == SUCCESS))
     presence = F.when(F.col("unsure"), UNSURE).otherwise(PRESENT).alias("node_id")
     present = held_nodes.select(*NODE.key, presence).union(created.select(*NODE.key, F.lit(PRESENT)))
-    edge_records = latest_admitted(admit_edges(run, export.edges, present, exported_nodes), EDGE, DETACHED_PART)
-    edges = _send_changes(remote, run, edge_records, _held(remote, run, stored, edge_records, EDGE), EDGE)
+    edge_records = latest_with_endpoints(run, records.edges, present, exported_nodes)
+    held_edges = _held(remote, run, stored, edge_records.where("NOT filtered"), EDGE)
+    results = Graph(nodes, _send_changes(remote, run, edge_records, held_edges, EDGE))
 
-    results = Graph(nodes, edges)
-    return run.finish(both_kinds(lambda kind: results[kind]))
+    statuses = tally("status", SUCCESS, FAILED, SKIPPED, MISSING_ENDPOINT, LOOKUP_FAILED)
+    return run.finish(run.write("statuses", both_kinds(lambda kind: results[kind]), statuses).table)
+
+
+def preview_remote_load(remote: Remote, node_shards: Paths, edge_shards: Paths) -> Result:
+    """What ``load_graph_remote`` would do, found out by lookups alone. Nothing is written to the store.
+
+    Returns each latest record with its ``action`` and the id that the store listed, and saves them as
+    ``changes`` with one folder per action. A failed lookup gives the action F, never a create.
+    """
+    export = read_export(remote.spark, node_shards, edge_shards)
+    run = remote.start_run("a preview")
+    versions = admit_export(run, export)
+
+    def classified(kind: Kind) -> DataFrame:
+        keys = versions[kind].select(*kind.key)
+        wanted = keys if kind is NODE else filter_edges_by_endpoint(keys, export.nodes)
+        answers = fetch_records(remote, run, wanted.distinct(), kind).table
+        return classify_by_answers(latest(versions[kind], kind), answers, kind).drop("request_id")
+
+    changes = run.write("changes", both_kinds(classified), tally("action", *ACTIONS, UNKNOWN), split_by="action")
+    return run.finish(changes.table.select(*changes.schema.names))
 
 
 def _held(remote: Remote, run: Run, stored: Graph | None, keys: DataFrame, kind: Kind) -> DataFrame:
     """The keys that the store holds, with ``stored_properties``, and those about which it is ``unsure``."""
     if stored is not None:
         return stored[kind].selectExpr(*kind.key, "properties AS stored_properties", "false AS unsure")
-    answers = lookup_answers(remote.look_up(keys, kind), kind)
-    held = answers.selectExpr(*kind.key, "stored_properties", "request_id IS NULL AS unsure")
-    measures = {"found": F.count("stored_properties"), "failed": F.count_if("unsure")}
-    not_a_miss = F.expr("unsure OR stored_properties IS NOT NULL")
-    return run.write(f"{kind.name}_lookups", held, measures, only=not_a_miss).table
+    answers = fetch_records(remote, run, keys, kind).part(SUCCESS, LOOKUP_FAILED)
+    return answers.selectExpr(*kind.key, "stored_properties", "request_id IS NULL AS unsure")
 
 
 def _send_changes(remote: Remote, run: Run, records: DataFrame, held: DataFrame, kind: Kind) -> DataFrame:
+    """The change set keeps the records that are ``withheld``, filtered edges included, with the reason."""
     action = F.when(F.col("unsure"), UNKNOWN).otherwise(action_for(F.col("properties"), F.col("stored_properties")))
     classified = records.join(narrow(held, records, kind.join_key), kind.join_key, "left").withColumn("action", action)
-    planned = classified.select(*kind.record_columns, "action", _reason_to_withhold(kind).alias("withheld"))
+    planned = classified.withColumn("withheld", _reason_to_withhold(kind))
+    planned = planned.withColumn("action", F.when(~F.col("withheld").eqNullSafe(FILTERED_PART), F.col("action")))
     measures = {**tally("action", *ACTIONS, UNKNOWN), **tally("withheld", MISSING_ENDPOINT, LOOKUP_FAILED)}
-    changes = run.write(f"{kind.name}_changes", planned, measures).table
+    measures |= tally("withheld", FILTERED_PART, weight="n_rows") if kind is EDGE else {}
+    changes = run.write(f"{kind.name}_changes", planned, measures, columns=[*kind.record_columns, "action", "withheld"])
 
     insert, update = (protocol.task_name(verb, kind) for verb in (protocol.INSERT, protocol.UPDATE))
-    changes = changes.withColumn("task", F.when(F.col("action") == CREATE, insert).otherwise(update))
-    outcomes = remote.write(run, changes.where(F.col("withheld").isNull()), kind)
-
-    write = [*kind.join_key, "ts", "task"]
-    tries = outcomes.groupBy(*write).agg(
-        F.max("attempt").alias("attempts"), F.bool_or(F.col("status") == SUCCESS).alias("done")
-    )
-    status = F.coalesce("withheld", F.when(F.col("done"), SUCCESS).otherwise(FAILED)).alias("status")
-    attempts = F.coalesce("attempts", F.lit(0)).alias("attempts")
-    return changes.join(tries, write, "left").select(*kind.key, "ts", "action", attempts, status)
+    task = F.when(F.col("action") == CREATE, insert).otherwise(update)
+    outcomes = remote.final(remote.write(run, changes.table.where("withheld IS NULL").withColumn("task", task), kind))
+    action = F.when(F.col("task") == insert, CREATE).otherwise(UPDATE).alias("action")
+    sent = outcomes.select(*kind.key, "ts", action, "attempts", "status", *kind.ids)
+    withheld = changes.table.where(F.col("withheld") != FILTERED_PART)
+    unsent = withheld.selectExpr(*kind.key, "ts", "action", "0 AS attempts", "withheld AS status")
+    return sent.unionByName(unsent, allowMissingColumns=True)
 
 
 def _reason_to_withhold(kind: Kind) -> Column:
@@ -122,4 +142,5 @@ def _reason_to_withhold(kind: Kind) -> Column:
     if kind is EDGE:
         reason = reason.when((action == CREATE) & ~all_present(kind.endpoint_ids), MISSING_ENDPOINT)
         reason = reason.when((action == CREATE) & F.array_contains(F.array(*kind.endpoint_ids), UNSURE), LOOKUP_FAILED)
+        reason = F.when(F.col("filtered"), FILTERED_PART).otherwise(reason)
     return reason

@@ -5,30 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsync.functions.keys import from_mixed
+from graphsync.functions.keys import all_present, from_mixed
 from graphsync.functions.properties import or_empty
-from graphsync.model import UNKNOWN, Kind
+from graphsync.model import LOOKUP_FAILED, NOT_FOUND, SUCCESS, UNKNOWN, Kind
 from graphsync.operators.changes import action_for
 from graphsync.remote.calls import listed_records, only_tasks, sent_keys, with_reply
+from graphsync.remote.delivery import Remote
 from graphsync.remote.protocol import GET
+from graphsync.sources.runs import Result, Run, Saved, tally
+
+
+def look_up_remote(remote: Remote, keys: DataFrame, kind: Kind) -> Result:
+    """Look up each distinct, complete key in the store. See ``fetch_records``."""
+    run = remote.start_run(f"a lookup of {kind.plural}")
+    distinct = keys.where(all_present(kind.key)).select(*kind.key).distinct()
+    return run.finish(fetch_records(remote, run, distinct, kind).table)
+
+
+def fetch_records(remote: Remote, run: Run, keys: DataFrame, kind: Kind) -> Saved:
+    """Save the store's ``lookup_answers`` for distinct keys, split by ``status``: found, not found or failed."""
+    status = F.when(F.isnull("request_id"), LOOKUP_FAILED).when(F.isnull("stored_properties"), NOT_FOUND)
+    answers = lookup_answers(remote.look_up(run, keys, kind), kind).withColumn("status", status.otherwise(SUCCESS))
+    measures = tally("status", SUCCESS, NOT_FOUND, LOOKUP_FAILED)
+    return run.write(f"{kind.name}_lookups", answers, measures, split_by="status")
 
 
 def lookup_answers(calls: DataFrame, kind: Kind) -> DataFrame:
     """One row per key that was looked up, answered by the last request that got a usable reply.
 
-    ``request_id`` is null if there was no such request. The id and ``stored_properties`` come from
-    that reply's first listing of the key, and are null if it has none.
+    ``request_id`` is null if there was no such request. The ids, ``stored_properties`` and ``stored_ts``
+    come from that reply's first listing of the key, and are null if it has none.
     """
     lookups = only_tasks(calls, GET, kind=kind)
     answered = F.when(F.col("reply").isNotNull(), F.struct("sent_at", "request_id")).alias("answered")
     asked = from_mixed(sent_keys(with_reply(lookups), answered), kind)
     deciding = asked.groupBy(*kind.join_key).agg(F.max("answered")["request_id"].alias("request_id"))
 
-    listing = F.struct("pos", kind.id, or_empty("properties").alias("stored_properties"))
+    listing = F.struct("pos", *kind.ids, or_empty("properties").alias("stored_properties"), F.expr("ts AS stored_ts"))
     listed = from_mixed(listed_records(lookups, "request_id"), kind)
     first = listed.groupBy(*kind.join_key, "request_id").agg(F.min(listing).alias("first"))
     joined = deciding.join(first, [*kind.join_key, "request_id"], "left")
-    return joined.select(*kind.key, "request_id", f"first.{kind.id}", "first.stored_properties")
+    return joined.select(*kind.key, "request_id", "first.*").drop("pos")
 
 
 def classify_by_answers(records: DataFrame, answers: DataFrame, kind: Kind) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsync.functions.keys import both_kinds
-from graphsync.functions.properties import spell_properties
+from graphsync.functions.properties import sorted_json, spell_properties, strip_reserved
 from graphsync.model import EDGE, KINDS, MIXED_KEY
 from graphsync.operators.validation import latest_records
-from graphsync.remote import audits, encoding, lookups, recovery, waves
+from graphsync.remote import audits, encoding, lookups, mirror, recovery, waves
 from graphsync.remote.calls import pair_calls
 from graphsync.sources.dataset import Dataset
 
@@ -77,9 +77,18 @@ def classify_from_lookups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def refresh_mirror(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored graph after all the acknowledged writes of the log, with the ids that the store assigned."""
+    data = Dataset(spark, folder)
+    refreshed = mirror.refresh_mirror(data.trial_store(), logged_calls(data, "inner")).table
+    content = sorted_json(strip_reserved("properties")).alias("content")
+    return refreshed.select(*MIXED_KEY, "record_id", *EDGE.endpoint_ids, content, "ts", "request_id")
+
+
 def write_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Successes and failures per write task, attempt and status."""
-    return audits.write_summary(logged_calls(Dataset(spark, folder)))
+    data = Dataset(spark, folder)
+    return audits.write_summary(data.requests(), data.replies())
 
 
 def audit_replies(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +105,8 @@ def audit_lost_writes(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_call_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated reply times per task and request size."""
-    return audits.call_latency(logged_calls(Dataset(spark, folder), "inner"))
+    data = Dataset(spark, folder)
+    return audits.call_latency(data.requests(), data.replies())
 
 
 def logged_calls(data: Dataset, how: str = "left") -> DataFrame:

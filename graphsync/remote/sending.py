@@ -1,19 +1,20 @@
-"""The step in which executors call the store. Rows go in, and one logged call per request comes out.
+"""The steps that run Python on executors: packing records into requests, and calling the store.
 
-The functions that run on executors are closures, so they travel by value and the package need not
-be installed there.
+The functions that run there are closures, so they travel by value and the package need not be
+installed on the executors.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import datetime, timezone
 from itertools import count
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,52 +22,60 @@ from graphsync.remote.protocol import CALL_SCHEMA, Client
 
 # A batch id packs a series number, the partition and a running number. A request id adds the attempt.
 PARTITION_BITS, SEQUENCE_BITS, ATTEMPT_BITS = 24, 24, 4
+REQUEST_SCHEMA = "batch_id bigint, task string, payload string"
+# No record holds a line feed, so a payload that puts one between them can be taken apart without parsing.
+OPENING, BETWEEN, CLOSING = '{"var":[', ",\n", "]}"
 
 Batches = Iterator[pa.RecordBatch]
-Request = tuple[int, str, str]
 
 
-def send_records(records: DataFrame, client: Client, batch_size: int, series: int) -> DataFrame:
-    """Make first attempts from rows of ``task`` and ``wire_record``, without shuffling them.
+def pack_requests(records: DataFrame, batch_size: int, series: int) -> DataFrame:
+    """Pack ``wire_record`` texts into requests, without shuffling them. No request mixes ``task`` or ``group``.
 
-    A partition keeps one open batch per task, and sends the last, smaller ones when it ends.
+    A partition keeps one open batch for each, and closes the last, smaller ones when it ends.
     Batch ids are unique as long as no ``series`` number is used twice.
     """
+    schema = StructType.fromDDL(REQUEST_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
 
-    def pack(batches: Batches) -> Iterator[Request]:
+    def pack(batches: Batches) -> Batches:
         batch_ids = count((series << PARTITION_BITS | TaskContext.get().partitionId()) << SEQUENCE_BITS)
-        waiting: dict[str, list[str]] = defaultdict(list)
+        waiting: dict[tuple[str, str], pa.Array] = {}
 
-        def close(task: str) -> Request:
-            return next(batch_ids), task, '{"var":[' + ",".join(waiting.pop(task)) + "]}"
+        def request(task: str, texts: pa.Array) -> pa.RecordBatch:
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), BETWEEN)[0].as_py()
+            return pa.record_batch([[next(batch_ids)], [task], [OPENING + joined + CLOSING]], schema=arrow_schema)
 
         for batch in batches:
-            for task, record in zip(*batch.to_pydict().values()):
-                waiting[task].append(record)
-                if len(waiting[task]) == batch_size:
-                    yield close(task)
-        yield from map(close, list(waiting))
+            groups = pa.table(batch).group_by(["task", "group"], use_threads=False).aggregate([("wire_record", "list")])
+            for task, group, new in zip(groups["task"].to_pylist(), groups["group"].to_pylist(), groups[-1]):
+                texts = pa.concat_arrays([waiting.get((task, group), new.values[:0]), new.values])
+                full = len(texts) - len(texts) % batch_size
+                yield from (request(task, texts[start : start + batch_size]) for start in range(0, full, batch_size))
+                waiting[task, group] = texts[full:]
+        yield from (request(task, texts) for (task, _), texts in waiting.items() if len(texts))
 
-    return _call(records.select("task", "wire_record"), pack, client, attempt=1)
+    return records.select("task", "group", "wire_record").mapInArrow(pack, schema)
 
 
-def send_payloads(requests: DataFrame, client: Client, attempt: int) -> DataFrame:
-    """Make one call for each row of ``batch_id``, ``task`` and ``payload``."""
+def payload_of(wire_records: Column) -> Column:
+    """The payload that ``pack_requests`` would make of an array of records."""
+    return F.concat(F.lit(OPENING), F.array_join(wire_records, BETWEEN), F.lit(CLOSING))
 
-    def unpack(batches: Batches) -> Iterator[Request]:
-        for batch in batches:
-            yield from zip(*batch.to_pydict().values())
 
-    return _call(requests.select("batch_id", "task", "payload"), unpack, client, attempt)
+def wire_records_of(payload: Column) -> Column:
+    """The reverse of ``payload_of``."""
+    return F.split(F.substring(payload, len(OPENING) + 1, F.length(payload) - len(OPENING + CLOSING)), BETWEEN)
 
 
-def _call(rows: DataFrame, requests: Callable[[Batches], Iterator[Request]], client: Client, attempt: int) -> DataFrame:
-    """An error in the client fails that one call, never the job."""
+def send_requests(requests: DataFrame, client: Client, attempt: int) -> DataFrame:
+    """Make and log one call for each request. An error in the client fails that one call, never the job."""
     schema = StructType.fromDDL(CALL_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def call_all(batches: Batches) -> Batches:
-        for batch_id, task, payload in requests(batches):
+        for row in (row for batch in batches for row in zip(*batch.columns)):
+            batch_id, task, payload = (value.as_py() for value in row)
             sent_at = datetime.now(timezone.utc)
             try:
                 http_status, body = client(task, payload, attempt)
@@ -76,4 +85,4 @@ def _call(rows: DataFrame, requests: Callable[[Batches], Iterator[Request]], cli
             reply = (datetime.now(timezone.utc), http_status, body)
             yield pa.record_batch([[value] for value in (*request, *reply)], schema=arrow_schema)
 
-    return rows.mapInArrow(call_all, schema)
+    return requests.select("batch_id", "task", "payload").mapInArrow(call_all, schema)

@@ -1,12 +1,15 @@
 """Dividing edges among parallel writers so that no two of them lock the same node at once.
 
 Nodes are put into twice as many buckets as there are writers, so every edge connects two buckets.
-The buckets meet like teams in a tournament where each plays every other once: a wave is one match
-day, and each writer takes one match. A last wave holds the edges within a bucket.
+A wave gives each writer one pair of buckets, and no bucket to two writers. Spark counts the edges of
+each pair, and the waves are packed from that small table.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,36 +20,68 @@ from graphsync.remote.encoding import require_positive
 from graphsync.sources.runs import Run
 
 HUBS_PER_BUCKET = 64
+WAVES_PER_WRITER = 4
+
+Pair = tuple[int, int]
 
 
 def assign_waves(edge_rows: DataFrame, writers: int = 8) -> DataFrame:
-    """Each distinct key of the valid rows with its ``wave``, below ``2 * writers``, and its ``writer``."""
+    """Each distinct key of the valid rows with its ``wave``, below ``4 * writers``, and its ``writer``."""
     require_positive(writers=writers)
-    buckets = 2 * writers
-    keys = Run(edge_rows.sparkSession).write("keys", valid_keys(edge_rows, EDGE)).table
-    hubs = F.broadcast(_deal_hubs(keys, buckets))
+    buckets, run = 2 * writers, Run(edge_rows.sparkSession)
+    keys = run.write("keys", valid_keys(edge_rows, EDGE)).table
+    hubs = F.broadcast(run.write("hubs", _deal_hubs(keys, buckets)).table)
     for end, bucket in ((SOURCE, "a"), (TARGET, "b")):
         keys = keys.join(hubs.toDF(*end, bucket), list(end), "left")
         keys = keys.withColumn(bucket, F.coalesce(bucket, F.pmod(F.hash(*end), buckets)))
+    keys = keys.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+
+    sizes = Counter({(a, b): n for a, b, n in keys.groupBy("a", "b").count().collect()})
+    plans = _heaviest_first(sizes, writers), _tournament(writers)
+    allowed = (plan for plan in plans if len(plan) <= WAVES_PER_WRITER * writers)
+    plan = min(allowed, key=lambda waves: sum(max(sizes[pair] for pair in wave) for wave in waves))
+    slots = [0] * buckets**2
+    for wave, pairs in enumerate(plan):
+        for writer, (a, b) in enumerate(pairs):
+            slots[a * buckets + b] = wave * writers + writer
+    slot = F.lit(slots)[F.col("a") * buckets + F.col("b")]
+    return keys.select(*EDGE.key, F.floor(slot / writers).cast("int").alias("wave"), (slot % writers).alias("writer"))
+
 
-    # The last bucket sits out of a ring of the others. In wave w it meets bucket w, and the buckets
-    # that lie equally far to either side of w meet each other.
-    ring = buckets - 1
-    low, high = F.least("a", "b"), F.greatest("a", "b")
-    wave = F.when(low == high, ring).when(high == ring, low).otherwise((low + high) * writers % ring)
-    distance = F.least(F.pmod(low - F.col("wave"), ring), F.pmod(F.col("wave") - low, ring))
-    writer = F.when(low == high, F.least(low, ring - low)).otherwise(distance)
-    return keys.withColumn("wave", wave).select(*EDGE.key, "wave", writer.alias("writer"))
+def _heaviest_first(sizes: Counter[Pair], writers: int) -> list[list[Pair]]:
+    """Put each pair into the first wave with room for it, so that pairs of like size share a wave."""
+    waves: list[list[Pair]] = []
+    for pair in sorted(sizes, key=lambda pair: (-sizes[pair], pair)):
+        free = (wave for wave in waves if len(wave) < writers and set(pair).isdisjoint(chain(*wave)))
+        if (wave := next(free, None)) is None:
+            waves.append(wave := [])
+        wave.append(pair)
+    return waves
+
+
+def _tournament(writers: int) -> list[list[Pair]]:
+    """The fewest waves that hold every pair, which is best if all pairs weigh the same.
+
+    The last bucket sits out of a ring of the others. In wave w it meets bucket w, and the buckets that
+    lie equally far to either side of w meet each other. Two more waves hold the edges within a bucket.
+    """
+    ring = 2 * writers - 1
+    matches = [
+        [(wave, ring), *(tuple(sorted(((wave - far) % ring, (wave + far) % ring))) for far in range(1, writers))]
+        for wave in range(ring)
+    ]
+    return matches + [[(bucket, bucket) for bucket in range(first, first + writers)] for first in (0, writers)]
 
 
 def _deal_hubs(keys: DataFrame, buckets: int) -> DataFrame:
     """A bucket for each of a fixed number of busiest nodes, dealt back and forth so that buckets weigh the same.
 
-    Hashing could put two hubs together; it is good enough for all other nodes.
+    Hashing could put two hubs together; it is good enough for all other nodes. Equal nodes are dealt
+    in the order of their hashes, since names that sort together are often linked.
     """
-    busiest_first = [F.desc("count"), *NODE.key]
-    hubs = mentions(keys).groupBy(*NODE.key).count().orderBy(*busiest_first).limit(HUBS_PER_BUCKET * buckets)
-    ranked = hubs.agg(F.sort_array(F.collect_list(F.struct(-F.col("count"), *NODE.key))).alias("hubs"))
+    order = F.struct(-F.col("count"), F.xxhash64(*NODE.key), *NODE.key).alias("hub")
+    hubs = mentions(keys).groupBy(*NODE.key).count().select(order).orderBy("hub").limit(HUBS_PER_BUCKET * buckets)
+    ranked = hubs.agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
     turn = F.col("pos") % (2 * buckets)
-    bucket = F.least(turn, 2 * buckets - 1 - turn)
+    bucket = F.least(turn, 2 * buckets - 1 - turn).alias("bucket")
     return ranked.select(F.posexplode("hubs").alias("pos", "hub")).select("hub.node_label", "hub.node_name", bucket)

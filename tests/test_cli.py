@@ -48,12 +48,18 @@ def test_the_failures_of_a_remote_load_can_be_sent_again(run, tmp_path, monkeypa
     blind = run("load-remote", *export, "--journal", tmp_path / "blind", exit_code=3)
     assert (blind["counts"]["node_changes"]["LOOKUP_FAILED"], blind["counts"]["node_attempt_1"]["rows"]) == (1, 0)
 
-    load = run("load-remote", *export, "--journal", tmp_path / "load", "--mirror", tmp_path / "empty", exit_code=3)
+    mirror, no_nodes = tmp_path / "mirror", write_file(tmp_path / "none.parquet", NODE.export_schema, [])
+    assert cli.main(["load-remote", *export, "--journal", str(tmp_path / "load"), "--mirror", str(mirror)]) == 1
+    run("load", "--graph", mirror, "--nodes", no_nodes, "--edges", edges)
+    load = run("load-remote", *export, "--journal", tmp_path / "load", "--mirror", mirror, exit_code=3)
     assert load["counts"]["node_failures"] == {"rows": 1}
     failures = f"{load['folder']}/node_failures"
     replay = run("send", "InsertNodes", failures, "--url", "up", "--journal", tmp_path / "replay")
     assert replay["counts"]["node_attempt_1"] == {"rows": 1, "SUCCESS": 1, "FAILED": 0}
 
+    assert run("refresh-mirror", "--graph", mirror, "--journal", tmp_path / "replay")["counts"]["nodes"]["added"] == 1
+    assert run("diff", mirror, mirror, "--old-version", 1, "--output", tmp_path)["counts"]["differences"]["ADDED"] == 1
+
 
 def test_a_ready_made_query_is_written_out(run, awkward, tmp_path):
     assert run("query", "load_counts", awkward, "--output", tmp_path)["counts"] == {"load_counts": {"rows": 2}}

@@ -15,11 +15,25 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from graphsync import EDGE, NODE, Remote, graphql_client, load_graph_remote, read_shards, write_with_retry
+from graphsync import (
+    EDGE,
+    NODE,
+    Remote,
+    diff_graphs,
+    graphql_client,
+    load_graph_remote,
+    look_up_remote,
+    preview_remote_load,
+    read_shards,
+    refresh_mirror,
+    replicate_changes,
+    write_with_retry,
+)
 from graphsync.functions.keys import from_mixed
 from graphsync.model import KINDS
 from graphsync.operators.validation import valid_records
 from graphsync.remote import audits, encoding, queries, recovery, waves
+from graphsync.remote.delivery import JournalMismatch
 from graphsync.remote.protocol import TASKS, task_name
 from graphsync.sources.dataset import Dataset
 from tests.helpers import ask, entries, frame, rows_of, text, write_dataset
@@ -127,6 +141,34 @@ def test_a_restart_does_not_resend_what_finished_tasks_have_saved(spark, tmp_pat
         assert rows_of(result.table.where("status = 'SUCCESS'"), "ts") == [(0,), (1,), (2,), (3,)]
 
 
+def test_a_journal_refuses_another_job_and_other_records(spark, tmp_path):
+    remote = Remote(spark, recording_client(tmp_path / "seen"), str(tmp_path / "journal"))
+    records = numbered_records(spark, NODE, 3)
+    write_with_retry(remote, records, "InsertNodes")
+    for other, task in ((records, "DeleteNodes"), (records.union(records), "InsertNodes")):
+        with pytest.raises(JournalMismatch):
+            write_with_retry(remote, other, task)
+    assert stamps_in(tmp_path / "seen") == [(1, [0, 1, 2])]
+
+
+def test_a_throttled_delivery_keeps_its_progress_and_its_repeats_after_a_stop(spark, tmp_path):
+    before = tmp_path / "before"
+
+    def stops_at_the_third_call(task, record, attempt):
+        if len(list(before.iterdir())) == 3:
+            raise SystemExit("stopped")
+        return record
+
+    records = numbered_records(spark, NODE, 2).union(numbered_records(spark, NODE, 2))
+    throttle = {"journal": str(tmp_path / "journal"), "batch_size": 1, "max_in_flight": 1, "calls_per_task": 1}
+    with pytest.raises(Exception, match="stopped"):
+        stopping = Remote(spark, recording_client(before, stops_at_the_third_call), **throttle)
+        write_with_retry(stopping, records, "InsertNodes")
+    result = write_with_retry(Remote(spark, recording_client(tmp_path / "after"), **throttle), records, "InsertNodes")
+    assert len(calls_in(tmp_path / "after")) == 2
+    assert rows_of(result.table, "ts", "status") == [(0, "SUCCESS")] * 2 + [(1, "SUCCESS")] * 2
+
+
 @pytest.fixture
 def shop(spark, tmp_path) -> Dataset:
     nodes = ["same", "changed", "new", "refused", "unsure"]
@@ -192,6 +234,97 @@ def test_an_incremental_remote_load_looks_up_endpoints_that_are_not_exported(spa
     assert sent == [("changed",), ("not exported",), ("only stored",)]
 
 
+def test_a_preview_only_looks_up_and_never_takes_a_failure_for_a_miss(spark, shop, tmp_path):
+    remote = Remote(spark, shop_client(tmp_path / "seen"), str(tmp_path / "journal"), batch_size=1)
+    result = preview_remote_load(remote, shop.export_path(NODE), shop.export_path(EDGE))
+    assert rows_of(from_mixed(result.table, NODE), "node_name", "action", "node_id") == [
+        ("changed", "U", "changed"),
+        ("new", "C", None),
+        ("refused", "C", None),
+        ("same", "S", "same"),
+        ("unsure", "F", None),
+    ]
+    assert result.counts["edge_lookups"] == {"rows": 6, "SUCCESS": 1, "NOT_FOUND": 5, "LOOKUP_FAILED": 0}
+    assert {task for task, _, _ in calls_in(tmp_path / "seen")} == {"GetNodes", "GetEdges"}
+
+
+def test_a_lookup_asks_for_each_key_once_and_for_one_label_per_request(spark, tmp_path):
+    keys = frame(spark, NODE.key_schema, [("a", "same"), ("b", "same"), ("a", "new"), ("a", "new"), ("a", None)])
+    result = look_up_remote(Remote(spark, shop_client(tmp_path / "seen"), str(tmp_path / "journal")), keys, NODE)
+    assert rows_of(result.table, *NODE.key, "status", "stored_properties") == [
+        ("a", "new", "NOT_FOUND", None),
+        ("a", "same", "SUCCESS", "a=1"),
+        ("b", "same", "SUCCESS", "a=1"),
+    ]
+    labels = [[key["nodeLabel"] for key in sent] for _, _, sent in calls_in(tmp_path / "seen")]
+    assert sorted(labels) == [["a", "a"], ["b"]]
+
+
+def numbering_client(folder: Path, refused: dict[str, str] | None = None):
+    """Lists every record under the id "given", except those with one of the ``refused`` fields."""
+    ids = dict.fromkeys((*NODE.wire_ids, *EDGE.wire_ids), "given")
+
+    def echo(task, record, attempt):
+        return all(record.get(field) != value for field, value in (refused or {}).items()) and {**record, **ids}
+
+    return recording_client(folder, echo)
+
+
+def test_a_load_against_a_mirror_returns_ids_and_leaves_nothing_to_do_once_refreshed(spark, awkward, tmp_path):
+    data = Dataset(spark, awkward)
+    mirror, shards = data.trial_store(), [data.export_path(kind) for kind in KINDS]
+    first, second = (Remote(spark, numbering_client(tmp_path / name), str(tmp_path / f"{name} log")) for name in "ab")
+    written = load_graph_remote(first, *shards, mirror.read()).outputs["statuses"].table.where("status = 'SUCCESS'")
+    expected = "SELECT kind, name, dst_name, action, ts, 'given' FROM synced WHERE mode = 'exported' AND action != 'S'"
+    found = rows_of(written, "kind", "name", "dst_name", "action", "ts", "record_id")
+    assert Counter(found) == Counter(ask(awkward, expected))
+
+    once = rows_of(refresh_mirror(mirror, first.calls()).table)
+    assert rows_of(refresh_mirror(mirror, first.calls()).table) == once
+    load_graph_remote(second, *shards, mirror.read())
+    assert calls_in(tmp_path / "b") == []
+
+
+def test_replication_keeps_a_safe_order_and_withholds_what_would_dangle(spark, tmp_path):
+    def nodes(*listed):
+        return [(name, "n", name, entries(spelled), None) for name, spelled in listed]
+
+    def edges(*targets):
+        return [(target, "", "", "n", "hub", "n", target, "TO", [], 1) for target in targets]
+
+    folder = write_dataset(
+        tmp_path / "graphs",
+        stored_nodes=nodes(("hub", "a=1"), ("gone", ""), ("stuck", "")),
+        stored_edges=edges("gone", "stuck"),
+        later_nodes=nodes(("hub", "a=2"), ("new", ""), ("refused", "")),
+        later_edges=edges("new", "refused", "nowhere"),
+    )
+    held, goal = (Dataset(spark, folder).trial_store(copy) for copy in ("stored", "later"))
+    client = numbering_client(tmp_path / "seen", refused={"nodeName": "refused", "nodeNameTo": "stuck"})
+    remote = Remote(spark, client, str(tmp_path / "journal"))
+    result = replicate_changes(remote, held.read(), goal.read())
+
+    assert rows_of(result.table.selectExpr("task", "coalesce(dst_name, name)", "attempts", "status", "record_id")) == [
+        ("DeleteEdges", "gone", 1, "SUCCESS", "given"),
+        ("DeleteEdges", "stuck", 2, "FAILED", None),
+        ("DeleteNodes", "gone", 1, "SUCCESS", "given"),
+        ("DeleteNodes", "stuck", 0, "WITHHELD", None),
+        ("InsertEdges", "new", 1, "SUCCESS", "given"),
+        ("InsertEdges", "nowhere", 0, "WITHHELD", None),
+        ("InsertEdges", "refused", 0, "WITHHELD", None),
+        ("InsertNodes", "new", 1, "SUCCESS", "given"),
+        ("InsertNodes", "refused", 2, "FAILED", None),
+        ("UpdateNodes", "hub", 1, "SUCCESS", "given"),
+    ]
+    phases = [{"DeleteEdges": 0, "InsertEdges": 2}.get(task, 1) for task, _, _ in calls_in(tmp_path / "seen")]
+    assert phases == sorted(phases)
+    assert ("InsertNodes", 2, 0, 1) in rows_of(result.outputs["summary"].table)
+
+    refresh_mirror(held, remote.calls())
+    left = diff_graphs(held.read(), goal.read()).table.where("change != 'ID_CHANGED'")
+    assert rows_of(left, "name", "dst_name") == rows_of(result.outputs["unsent"].table, "name", "dst_name")
+
+
 def test_the_http_client_posts_the_operation_and_returns_any_status(monkeypatch):
     posted = []
 
@@ -254,7 +387,7 @@ def assert_sound_schedule(schedule, keys, writers):
     assert sorted(row[:5] for row in schedule) == sorted(keys)
     holders, loads, degrees = defaultdict(set), defaultdict(Counter), Counter()
     for row in schedule:
-        assert 0 <= row.wave < 2 * writers and 0 <= row.writer < writers
+        assert 0 <= row.wave < 4 * writers and 0 <= row.writer < writers
         loads[row.wave][row.writer] += 1
         for node in {row[:2], row[2:4]}:
             holders[row.wave, node].add(row.writer)
@@ -275,3 +408,19 @@ def test_equal_hubs_are_kept_apart(spark, writers, hubs):
     keys = [("leaf", str(n), "hub", str(n % hubs), "AT") for n in range(8_000)]
     rows = frame(spark, f"{EDGE.key_schema}, properties string, ts bigint", [(*key, "[]", 1) for key in keys])
     assert_sound_schedule(waves.assign_waves(rows, writers).collect(), keys, writers)
+
+
+SHAPES = {
+    "matching": lambda size: [(2 * n, 2 * n + 1, 0) for n in range(size)],
+    "chain": lambda size: [(n, n + 1, 0) for n in range(size)],
+    "grid": lambda size: [(n, n + step, 0) for n in range(size // 2) for step in (1, 32)],
+    "parallel": lambda size: [(n // 100, -1 - n // 100, n % 100) for n in range(size)],
+}
+
+
+@pytest.mark.parametrize("size", [100, 512, 10_000])
+@pytest.mark.parametrize("shape", SHAPES)
+def test_orderly_graphs_are_shared_evenly_too(spark, shape, size):
+    keys = [("n", f"a{a:05d}", "n", f"a{b:05d}", f"TO {label}") for a, b, label in SHAPES[shape](size)]
+    rows = frame(spark, f"{EDGE.key_schema}, properties string, ts bigint", [(*key, "[]", 1) for key in keys])
+    assert_sound_schedule(waves.assign_waves(rows).collect(), keys, writers=8)

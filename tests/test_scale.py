@@ -17,7 +17,17 @@ from graphsync.operators.lookups import get_records
 from graphsync.operators.validation import latest_records
 from graphsync.sources.dataset import Dataset
 from graphsync.traversal.links import joinable
-from tests.helpers import assert_matches_sql, frame, plan_of, rows_of, settings, text, write_dataset
+from tests.helpers import (
+    assert_matches_sql,
+    frame,
+    plan_of,
+    rows_of,
+    settings,
+    shuffled_columns,
+    text,
+    watch_writes,
+    write_dataset,
+)
 
 QUERIES = ready_made_queries()
 ROWS = 60_000
@@ -89,6 +99,39 @@ def test_links_are_shuffled_once_for_many_joins(spark):
         assert plan_of(joined).count("ENSURE_REQUIREMENTS") == 1
 
 
+def test_all_hot_keys_get_salts_in_proportion_to_their_size(spark):
+    rows = spark.range(0, 6_000_000, 1, 4).selectExpr("if(id % 3 = 0, -1, id % 1499) AS k")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        largest, *others = sorted(joins.hot_keys(rows, ["k"]).values(), reverse=True)
+    assert len(others) == 1499 and 1.8 < sum(others) / largest < 2.2
+
+
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize(("name", "table"), [("load_graph", "edge_changes"), ("insert_edges", "edges")])
+def test_incoming_edge_properties_are_shuffled_once(spark, marketplace, monkeypatch, name, table):
+    written = watch_writes(monkeypatch)
+    QUERIES[name](spark, marketplace)
+    [shuffles] = [shuffled_columns(plan) for written_name, plan, _ in written if written_name == table]
+    incoming = [columns for columns in shuffles if "edge_id" not in columns]
+    assert not any("properties" in columns for columns in incoming)
+    assert sum("max" in columns for columns in incoming) == 1
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_a_cutoff_reaches_the_scan_of_the_edges(spark, marketplace, monkeypatch):
+    written = watch_writes(monkeypatch)
+    QUERIES["graph_as_of"](spark, marketplace)
+    scans = [line for line in plan_of(written[-1][1]).splitlines() if "raw_edges" in line]
+    assert scans and all("LessThanOrEqual(timestamp" in line and "IsNotNull(properties)" in line for line in scans)
+
+
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize("name", ["write_summary", "approx_call_latency"])
+def test_call_reports_shuffle_no_payload_or_body(spark, marketplace, name):
+    shuffled = {column for columns in shuffled_columns(QUERIES[name](spark, marketplace)) for column in columns}
+    assert shuffled and not shuffled & {"payload", "body", "sent", "reply", "document"}
+
+
 def test_few_keys_are_looked_up_without_shuffling_the_table(spark, large_marketplace):
     stored = Dataset(spark, large_marketplace).stored(NODE)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
@@ -100,10 +143,10 @@ def test_a_few_changes_are_merged_without_shuffling_the_table(spark, marketplace
     stored = Dataset(spark, large_marketplace).stored(NODE)
     records = latest_records(Dataset(spark, marketplace).rows(NODE), NODE)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "400k"}):
-        merged = mutations.upsert(stored, records, NODE)
+        merged = mutations.update(stored, records, NODE)
         assert "FullOuter" not in plan_of(merged)
-        rows = rows_of(merged.drop("replaced"))
-    assert rows == rows_of(mutations.upsert(stored, records, NODE).drop("replaced"))
+        rows = rows_of(merged)
+    assert rows == rows_of(mutations.update(stored, records, NODE))
 
 
 def test_the_history_of_a_hot_key_is_stitched_from_slices(spark, tmp_path, monkeypatch):
