@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from graphsync.functions.keys import from_mixed, to_mixed
 from graphsync.functions.timestamps import epoch_hour
 from graphsync.model import EDGE, NODE, Kind
-from graphsync.operators.endpoints import join_endpoints, node_keys
+from graphsync.operators.endpoints import join_endpoints, mentions, node_keys
 from graphsync.operators.joins import narrow
 from graphsync.operators.validation import DROPPED, OUTCOMES
 from graphsync.plans.admission import REJECTED_PART, VALID_PART, admit, rejected_schema
@@ -68,7 +68,7 @@ class StreamValidation(StreamJob):
 class EdgeHold(StreamJob):
     """Releases each edge version once, when both its endpoints are in ``store`` or have arrived.
 
-    Waiting never expires.
+    Waiting never expires. Every micro-batch sees the store as it is then, so nodes that other jobs load count too.
     """
 
     def __init__(self, store: GraphStore, location: str):
@@ -76,9 +76,6 @@ class EdgeHold(StreamJob):
         self.store = store
 
     def start(self, node_rows: DataFrame, edge_rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        own = self.snapshot()
-        if own.version == 0:
-            own.publish({"known_nodes": Snapshot.open(self.spark, self.store.location).folders(NODE.plural)})
         return self._start(to_mixed(node_rows, NODE).unionByName(to_mixed(edge_rows, EDGE)), every)
 
     def released(self) -> DataFrame:
@@ -96,10 +93,12 @@ class EdgeHold(StreamJob):
         known = narrow(before.read("known_nodes", NODE.key_schema), arrived, NODE.join_key)
         new_nodes = run.write("known_nodes", node_keys(arrived).join(known, NODE.join_key, "left_anti"))
         folders = appended(before, known_nodes=[new_nodes.path])
-        known = files.read_tables(run.spark, folders["known_nodes"], NODE.key_schema).withColumn("known", F.lit(True))
+        all_nodes = [*self.store.snapshot().folders(NODE.plural), *folders["known_nodes"]]
 
         new_edges = _valid_by_hour(admit(run, from_mixed(batch, EDGE), EDGE), EDGE)
         held = before.read("waiting", _history_schema(EDGE)).unionByName(new_edges)
+        known = narrow(files.read_tables(run.spark, all_nodes, NODE.key_schema), mentions(held), NODE.join_key)
+        known = node_keys(known).withColumn("known", F.lit(True))
         no_source, no_target = F.col("src_known").isNull(), F.col("dst_known").isNull()
         waiting_for = F.when(no_source & no_target, "both").when(no_source, "source").when(no_target, "target")
         decided = join_endpoints(held, known).select(*held.columns, waiting_for.alias("waiting_for")).distinct()

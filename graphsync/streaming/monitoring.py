@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from graphsync.functions.timestamps import MICROS_PER_SECOND, SECONDS_PER_HOUR, epoch_seconds, floor_div, micros_between
-from graphsync.remote.calls import only_tasks, with_acknowledgements
-from graphsync.remote.protocol import REPLY_COLUMNS, WRITES
+from graphsync.remote.calls import identities, only_tasks, places_in, usable_replies, with_sent
+from graphsync.remote.protocol import WRITES, task_names
 from graphsync.sources.files import WIDE_ROWS
-from graphsync.sources.runs import Run, tally
+from graphsync.sources.runs import Run
 from graphsync.sources.snapshots import Snapshot
 from graphsync.streaming.micro_batches import Folders, StreamJob
 from graphsync.streaming.upserts import UpsertTable
@@ -20,8 +20,12 @@ CALL_TIMES = UpsertTable(
 )
 
 PERIOD_SECONDS, PERIOD_STEP_SECONDS = SECONDS_PER_HOUR, SECONDS_PER_HOUR // 4
-OPEN, CLOSED = "open", "closed"
-OPEN_CALL_SCHEMA = f"request_id bigint, task string, sent_at timestamp_ntz, payload string, {REPLY_COLUMNS}"
+# Of a call that lacks its other half, the identities of the ``sent`` or the ``listed`` records; of others, neither.
+CALL_STATES = UpsertTable(
+    "calls",
+    "request_id bigint, task string, sent_at timestamp_ntz, sent array<string>, listed array<string>",
+    ["request_id"],
+)
 FIGURES = ("n_requests", "n_sent", "n_acknowledged")
 FIGURE_SCHEMA = f"period_start bigint, task string, {', '.join(f'{name} bigint' for name in FIGURES)}"
 
@@ -41,13 +45,7 @@ class ReplyWatch(StreamJob):
         return requests.select("request_id", "task", wait.alias("wait_us"), status.otherwise("LATE").alias("status"))
 
     def apply(self, batch: DataFrame, before: Snapshot, run: Run) -> Folders:
-        halves = batch
-        if before.version:
-            # Ids mostly grow with time, so their range spares the scan nearly all older files.
-            ids = batch.select("request_id").distinct()
-            in_range = F.col("request_id").between(*ids.agg(F.min("request_id"), F.max("request_id")).first())
-            earlier = CALL_TIMES.read(before, ids).where(in_range).join(ids, "request_id", "left_semi")
-            halves = batch.unionByName(earlier)
+        halves = batch.unionByName(_earlier_halves(CALL_TIMES, before, batch))
         return CALL_TIMES.upsert(before, run, _whole_calls(halves))
 
 
@@ -55,7 +53,8 @@ class WriteHealth(StreamJob):
     """Counts sent and acknowledged records over hours that start every quarter hour.
 
     A stream-to-stream join could not forget anything, because no reply is too late to count. This
-    job keeps only the requests and replies that still lack their other half.
+    job decodes each text once, on arrival, and keeps record identities only until the call's other half
+    has come. A micro-batch reads and writes the state of its own calls only.
     """
 
     def start(self, requests: DataFrame, replies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -69,32 +68,52 @@ class WriteHealth(StreamJob):
         return self.snapshot().read("figures", FIGURE_SCHEMA).withColumn("failure_rate", rate)
 
     def apply(self, batch: DataFrame, before: Snapshot, run: Run) -> Folders:
-        arrived = batch.withColumn("is_new", F.when(F.col("task").isNotNull(), True))
-        halves = arrived.unionByName(before.read("open_calls", OPEN_CALL_SCHEMA), allowMissingColumns=True)
-        calls = with_acknowledgements(_whole_calls(halves))
+        arrived = run.write("arrived", _decoded_halves(batch), options=WIDE_ROWS).table
+        earlier = _earlier_halves(CALL_STATES, before, arrived)
+        calls = _whole_calls(arrived.unionByName(earlier, allowMissingColumns=True))
 
         # A request is counted when it arrives, and its acknowledgements when the call closes.
-        is_open = F.col("task").isNull() | F.col("received_at").isNull()
-        measured = calls.select(
+        acknowledged = F.array_compact(places_in(F.col("sent"), F.col("listed")))
+        measured = calls.withColumn("acknowledged", acknowledged).select(
             "request_id",
             "task",
             "sent_at",
-            "received_at",
-            "http_status",
-            *(F.when(is_open, F.col(text)).alias(text) for text in ("payload", "body")),
+            F.when(F.isnull("listed"), F.col("sent")).alias("sent"),
+            F.when(F.isnull("task"), F.col("listed")).alias("listed"),
             F.when(F.col("is_new"), 1).otherwise(0).alias("n_requests"),
-            F.when(F.col("is_new"), F.size("sent")).otherwise(0).alias("n_sent"),
-            F.size(F.array_remove("acknowledged", False)).alias("n_acknowledged"),
-            F.when(is_open, OPEN).otherwise(CLOSED).alias("state"),
+            F.when(F.col("is_new"), F.array_size("sent")).otherwise(0).alias("n_sent"),
+            F.zeroifnull(F.array_size("acknowledged")).alias("n_acknowledged"),
         )
-        saved = run.write("calls", measured, tally("state", OPEN, CLOSED), split_by="state", options=WIDE_ROWS)
+        saved = run.write("measured", measured, options=WIDE_ROWS)
 
         last_start = floor_div(epoch_seconds(F.col("sent_at")), PERIOD_STEP_SECONDS) * PERIOD_STEP_SECONDS
         starts = F.sequence(last_start - PERIOD_SECONDS + PERIOD_STEP_SECONDS, last_start, F.lit(PERIOD_STEP_SECONDS))
         added = only_tasks(saved.table, *WRITES).select(F.explode(starts), "task", *FIGURES)
         totals = before.read("figures", FIGURE_SCHEMA).union(added).groupBy("period_start", "task")
         figures = run.write("figures", totals.agg(*(F.sum(name).alias(name) for name in FIGURES)))
-        return {"open_calls": saved.folders(OPEN), "figures": [figures.path]}
+        return CALL_STATES.upsert(before, run, saved.table.drop(*FIGURES)) | {"figures": [figures.path]}
+
+
+def _decoded_halves(batch: DataFrame) -> DataFrame:
+    """Requests and replies as record identities. Each names its task, so a reply to another task matches none."""
+
+    def named(records: str) -> Column:
+        return F.transform(identities(F.col(records)), lambda identity: F.concat("task", identity))
+
+    sent = F.when(F.col("task").isin(task_names(*WRITES)), named("sent")).alias("sent")
+    requests = with_sent(batch.where("task IS NOT NULL")).select("request_id", "task", "sent_at", sent)
+    answers = usable_replies(batch.where("task IS NULL")).select("request_id", named("reply.listed").alias("listed"))
+    replies = answers.groupBy("request_id").agg(F.flatten(F.collect_set("listed")).alias("listed"))
+    return requests.withColumn("is_new", F.lit(True)).unionByName(replies, allowMissingColumns=True)
+
+
+def _earlier_halves(table: UpsertTable, before: Snapshot, batch: DataFrame) -> DataFrame:
+    """What is known of a batch's calls. Ids mostly grow with time, so their range spares the scan most older files."""
+    if not before.version:
+        return table.read(before)
+    ids = batch.select("request_id").distinct()
+    in_range = F.col("request_id").between(*ids.agg(F.min("request_id"), F.max("request_id")).first())
+    return table.read(before, ids).where(in_range).join(ids, "request_id", "left_semi")
 
 
 def _whole_calls(halves: DataFrame) -> DataFrame:

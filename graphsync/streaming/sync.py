@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from graphsync.functions.keys import all_present, new_id
 from graphsync.functions.properties import content, or_empty, reserved_entries, sort_properties
-from graphsync.model import NODE, Kind
-from graphsync.plans.admission import REJECTED_PART, VALID_PART, admit, admit_edges, rejected_schema
+from graphsync.model import EDGE, Kind
+from graphsync.operators.endpoints import with_endpoint_ids
+from graphsync.plans.admission import REJECTED_PART, VALID_PART, admit, rejected_schema
 from graphsync.sources.runs import Result, Run
-from graphsync.sources.snapshots import Snapshot
+from graphsync.sources.snapshots import ConcurrentChange, Snapshot
 from graphsync.sources.store import GraphStore
 from graphsync.streaming.micro_batches import Folders, StreamJob, appended
 from graphsync.streaming.upserts import UpsertTable
@@ -36,8 +37,9 @@ class StreamSync(StreamJob):
         """Apply a stream of rows and, optionally, a stream of keys with the ``ts`` of their deletion."""
         own = self.snapshot()
         if own.version == 0:
-            origin = Snapshot.open(self.spark, self.store.location)
-            own.publish({self.kind.plural: origin.folders(self.kind.plural)}, generation=origin.version)
+            origin = self.store.snapshot()
+            folders = origin.folders(self.kind.plural)
+            own.publish({self.kind.plural: folders}, generation=origin.version, origin=folders)
         events = rows.withColumn("deleted", F.lit(False))
         if deletions is not None:
             complete = deletions.select(*self.kind.key, "ts").where(all_present([*self.kind.key, "ts"]))
@@ -52,16 +54,26 @@ class StreamSync(StreamJob):
         return self.snapshot().read("quarantine", rejected_schema(self.kind))
 
     def publish(self) -> Result:
-        """Make the current records the store's table, in place of whatever it holds by now."""
-        edit = self.store.edit()
-        saved = edit.run.write(self.kind.plural, self.table())
+        """Make the current records the store's table.
+
+        Raises ``ConcurrentChange`` if another job has changed that table since the stream began or last
+        published, because its work would be lost. A stream at a new location starts from the store as it is.
+        """
+        edit, own, name = self.store.edit(), self.snapshot(), self.kind.plural
+        last_published = edit.base.notes.get(f"streamed_{name}", {}).get(own.location, own.notes.get("origin"))
+        if edit.base.folders(name) != last_published:
+            raise ConcurrentChange(f"the {name} at {self.store.location} are not those that this stream builds on")
+        saved = edit.run.write(name, self.table())
         edit.replace(self.kind, [saved.path])
-        return edit.publish(saved.table)
+        return edit.publish(saved.table, **{f"streamed_{name}": {own.location: [saved.path]}})
 
     def apply(self, batch: DataFrame, before: Snapshot, run: Run) -> Folders:
         kind, rows, deletions = self.kind, batch.where("NOT deleted"), batch.where("deleted").drop("properties")
-        admitted = admit(run, rows, NODE) if kind is NODE else admit_edges(run, rows, self.store.read().nodes)
-        versions = admitted.part(VALID_PART).unionByName(deletions, allowMissingColumns=True)
+        admitted = admit(run, rows, kind)
+        records = admitted.part(VALID_PART)
+        if kind is EDGE:
+            records = with_endpoint_ids(records, self.store.read().nodes, "inner")
+        versions = records.unionByName(deletions, allowMissingColumns=True)
         challengers = versions.groupBy(*kind.join_key).agg(
             F.max(_rank()).alias("best"), *(F.max(column).alias(f"new_{column}") for column in kind.endpoint_ids)
         )

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from graphsync import EDGE, NODE
+from graphsync import EDGE, NODE, sync_records
 from graphsync.expected import expected_sql
 from graphsync.functions.properties import sorted_json, spell_properties, strip_reserved
 from graphsync.remote.protocol import REPLY_LOG_SCHEMA, REQUEST_LOG_SCHEMA
 from graphsync.sources.dataset import Dataset
-from graphsync.sources.snapshots import Snapshot
+from graphsync.sources.snapshots import ConcurrentChange, Snapshot
 from graphsync.streaming import upserts
 from graphsync.streaming.intake import EdgeHold, StreamValidation
 from graphsync.streaming.micro_batches import read_stream, stream_rows
-from graphsync.streaming.monitoring import ReplyWatch, WriteHealth
+from graphsync.streaming.monitoring import CALL_STATES, ReplyWatch, WriteHealth
 from graphsync.streaming.sync import StreamSync
 from tests.helpers import ask, assert_matches_sql, frame, rows_of, write_file
 
@@ -120,6 +122,52 @@ def test_an_edge_is_released_only_when_its_last_endpoint_arrives(spark, empty, t
         assert (rows_of(job.statuses(), "waiting_for"), job.released().count()) == ([(waiting_for,)], n_released)
 
 
+def load_node(spark, store, name: str) -> None:
+    sync_records(store, frame(spark, f"{NODE.key_schema}, properties string, ts bigint", [("n", name, "[]", 1)]), NODE)
+
+
+def test_a_node_that_another_job_loads_releases_its_edges(spark, empty, tmp_path):
+    store = Dataset(spark, empty).trial_store()
+    job = EdgeHold(store, str(tmp_path / "job"))
+    nodes = write_file(tmp_path / "nodes.parquet", NODE.export_schema, [])
+    for name, released in (("a", []), ("b", [("a",)])):
+        write_file(tmp_path / "edges" / f"{name}.parquet", EDGE.export_schema, [("n", name, "n", name, "TO", "[]", 1)])
+        job.start(stream_rows(spark, nodes, NODE), stream_rows(spark, str(tmp_path / "edges"), EDGE)).awaitTermination()
+        assert rows_of(job.released(), "src_name") == released
+        load_node(spark, store, name)
+
+
+def test_publishing_never_erases_the_work_of_another_job(spark, empty, tmp_path):
+    store = Dataset(spark, empty).trial_store()
+    job = StreamSync(store, NODE, str(tmp_path / "job"))
+    rows = write_file(tmp_path / "nodes.parquet", NODE.export_schema, [("n", "streamed", "[]", 1)])
+    job.start(stream_rows(spark, rows, NODE)).awaitTermination()
+    job.publish()
+    job.publish()
+    load_node(spark, store, "loaded")
+    with pytest.raises(ConcurrentChange):
+        job.publish()
+    assert rows_of(store.read().nodes, "node_name") == [("loaded",), ("streamed",)]
+
+
+def test_write_health_touches_only_the_calls_of_a_batch_and_forgets_closed_ones(spark, tmp_path):
+    # The calls are made up for the test.
+    record, moment = {"nodeLabel": "n", "nodeName": "a", "timestamp": 1}, datetime(2024, 4, 1)
+    tasks = ["InsertNodes", "InsertNodes", "GetNodes"]
+    requests = [(n, n, 1, task, moment, json.dumps({"var": [record]})) for n, task in enumerate(tasks)]
+    reply = (0, moment, 200, json.dumps({"data": {"createNodeBulk": {"nodes": [record]}}}))
+    sent, job = write_file(tmp_path / "sent.parquet", REQUEST_LOG_SCHEMA, requests), WriteHealth(spark, str(tmp_path))
+    for copy in range(2):
+        write_file(tmp_path / "got" / f"{copy}.parquet", REPLY_LOG_SCHEMA, [reply])
+        replies = read_stream(spark, str(tmp_path / "got"), REPLY_LOG_SCHEMA)
+        job.start(read_stream(spark, sent, REQUEST_LOG_SCHEMA), replies).awaitTermination()
+
+    assert rows_of(spark.read.parquet(job.snapshot().folders("calls_patches")[-1]), "request_id") == [(0,)]
+    holding = CALL_STATES.read(job.snapshot()).where("sent IS NOT NULL OR listed IS NOT NULL")
+    assert rows_of(holding, "request_id") == [(1,)]
+    assert rows_of(job.figures(), "n_requests", "n_sent", "n_acknowledged") == [(2, 2, 1)] * 4
+
+
 def feed_call_log(spark, feed, job) -> None:
     feed(
         lambda sent, got: job.start(
