@@ -67,6 +67,22 @@ def test_many_files_of_one_layout_need_one_inference(spark, tmp_path, monkeypatc
     assert len(inferred) == 1
 
 
+def test_files_that_only_spark_can_reach_need_no_job_each(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shards.link./export", tmp_path.as_uri())
+    tracker, jobs = spark.sparkContext.statusTracker(), {}
+    for n_files in (40, 120):
+        for number in range(n_files):
+            write_file(tmp_path / f"{number}.parquet", NODE.export_schema, [])
+        before = max(tracker.getJobIdsForGroup(), default=-1)
+        read_shards(spark, "viewfs://shards/export", NODE)
+        jobs[n_files] = max(tracker.getJobIdsForGroup()) - before
+    assert max(jobs.values()) < 10
+
+    write_file(tmp_path / "short.parquet", TEXTS, [])
+    with pytest.raises(MissingColumn, match=r"short\.parquet has no column 'timestamp'"):
+        read_shards(spark, "viewfs://shards/export", NODE)
+
+
 def test_no_shards_are_an_empty_table(spark):
     table = read_shards(spark, [], NODE)
     assert (table.columns, table.count()) == (list(NODE.record_columns), 0)
@@ -97,7 +113,7 @@ def test_the_newest_of_many_versions_is_found(spark, tmp_path):
 
 def test_the_second_of_two_concurrent_edits_is_refused(spark, tmp_path):
     store = GraphStore(spark, str(tmp_path))
-    first, second = store.edit(), store.edit()
+    first, second = store.edit(create=True), store.edit(create=True)
     first.publish(spark.range(0))
     with pytest.raises(ConcurrentChange):
         second.publish(spark.range(0))
