@@ -49,6 +49,8 @@ DEFAULT_COEFFICIENTS = (-4.0, 2.0, 2.5)
 # A learnt term is this many times likelier in toxic texts, with this log-likelihood ratio against chance.
 MIN_ODDS_RATIO, MIN_SIGNIFICANCE = 12.0, 10.0
 MIN_STEM, MAX_STEM = 4, 12
+# A shorter stem must be this much more telling, per letter, to be taken in place of a longer one or of the word.
+NARROWNESS_BONUS = 1.02
 # A toxic example vouches for this many of its words, so that a much-copied one cannot pass off all its rare words.
 TERMS_PER_EXAMPLE = 3
 
@@ -170,11 +172,10 @@ def _learn_terms(run: Run, examples: DataFrame, vocabulary: Saved) -> dict[str,
     toxic, texts = F.col("toxic"), F.col("texts")
     clean = texts - toxic
     significance = toxic * F.log(toxic / texts / share) + F.zeroifnull(clean * F.log(clean / texts / (1 - share)))
+    narrowness = F.length("term") + F.when(F.col("term").endswith(STEM), -1).otherwise(1)
     enriched = toxic * (1 - share) >= MIN_ODDS_RATIO * clean * share
     telling = counts.where(enriched & (significance >= MIN_SIGNIFICANCE)).select(
-        "term",
-        # Of equally telling forms, the narrowest is taken.
-        F.struct(significance, ~F.col("term").endswith(STEM), F.length("term"), "term", toxic, texts).alias("form"),
+        "term", F.struct(significance * NARROWNESS_BONUS**narrowness, "term", toxic, texts).alias("form")
     )
     telling = run.write("telling", telling).table
     candidates = lookup(forms.where(toxic > 0).select("word", "term"), telling, ["term"], "inner")
