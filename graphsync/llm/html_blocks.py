@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that the start of any block ends.
@@ -36,10 +37,13 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. ``names`` holds its class, id and role, and the counts cover all that is inside it."""
+    """A block-level element. ``names`` are its class, id and roles, and the counts cover all that is inside it.
+
+    A headline is an h1, or another heading that the page's title repeats.
+    """
 
     tag: str
-    names: str
+    names: tuple[str, ...]
     parent: Element | None
     n_blocks: int = 0
     n_chars: int = 0
@@ -62,34 +66,45 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     reader.feed(html)
     reader.close()
     reader.end_block()
+    title = " ".join("".join(reader.title).split())
+    for block in reader.blocks:
+        block.element.has_headline |= block.element.tag == "h1" or block.element.tag in HEADINGS and block.text in title
     for element in reversed(reader.elements[1:]):
         parent = element.parent
         parent.n_blocks += element.n_blocks
         parent.n_chars += element.n_chars
-        parent.has_headline |= element.has_headline or element.tag == "h1"
+        parent.has_headline |= element.has_headline
         parent.has_main |= element.has_main or element.tag == "main"
     return reader.elements, reader.blocks
 
 
+class _OpenTag(NamedTuple):
+    """A tag that has not ended, the block-level element in force there, and whether its text is unread."""
+
+    name: str
+    element: Element
+    unread: bool
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.elements = [Element("html", "", None)]
+        self.elements = [Element("html", (), None)]
         self.blocks: list[Block] = []
-        # For each open tag: its name, the block-level element in force, and whether text is unread there.
-        self.stack = [("", self.elements[0], False)]
+        self.stack = [_OpenTag("", self.elements[0], False)]
         self.open: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.linked: list[str] = []
+        self.title: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
-            if tag in ("br", "hr") and not self.stack[-1][2]:
+            if tag in ("br", "hr") and not self.stack[-1].unread:
                 self.end_block()
             return
         is_block = tag in PROSE or tag in LAYOUT
         if is_block and not any(self.open[name] for name in ("noscript", "template", "button", "object")):
-            while (current := self.stack[-1][1].tag) in PARAGRAPHS or current in IMPLIED_ENDS.get(tag, ()):
+            while (current := self.stack[-1].element.tag) in PARAGRAPHS or current in IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(current)
         elif tag == "a":
             self.handle_endtag(tag)
@@ -98,15 +113,15 @@ class _Reader(HTMLParser):
         if is_block:
             if not unread:
                 self.end_block()
-            names = " ".join(given[name] for name in ("class", "id", "role", "itemprop") if name in given)
+            names = tuple(given[name] for name in ("class", "id", "role", "itemprop") if given.get(name))
             self.elements.append(element := Element(tag, names, element))
-        self.stack.append((tag, element, unread or tag in UNREAD or bool(given) and _is_hidden(tag, given)))
+        self.stack.append(_OpenTag(tag, element, unread or tag in UNREAD or bool(given) and _is_hidden(tag, given)))
         self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         while self.open[tag]:
             name, element, _ = self.stack[-1]
-            if element is not self.stack[-2][1] and not self.stack[-2][2]:
+            if element is not self.stack[-2].element and not self.stack[-2].unread:
                 self.end_block()
             self.stack.pop()
             self.open[name] -= 1
@@ -114,7 +129,9 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.stack[-1][2]:
+        if self.stack[-1].name == "title":
+            self.title.append(data)
+        if not self.stack[-1].unread:
             self.pieces.append(data)
             if self.open["a"]:
                 self.linked.append(data)
@@ -125,7 +142,7 @@ class _Reader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            element = self.stack[-1][1]
+            element = self.stack[-1].element
             element.n_blocks += 1
             element.n_chars += len(text)
             self.blocks.append(Block(text, min(len(" ".join(" ".join(self.linked).split())) / len(text), 1), element))

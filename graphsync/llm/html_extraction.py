@@ -20,6 +20,8 @@ from graphsync.llm.html_blocks import HEADINGS, LAYOUT, Block, Element, read_blo
 
 PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names that say nothing about their own element: generated ones, and those like "has-sidebar".
+IDLE_NAME = re.compile(r"(?<![^\W_])(?:[^\W_]*\d[a-z][^\W_]*|(?:has|with|no|tag|category)[-_]\S+)", re.IGNORECASE)
 # Tags, and words in class names, ids and roles, by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("nav aside footer form dialog menu".split())
 FURNITURE_WORDS = frozenset(
@@ -66,6 +68,10 @@ class Path:
     n_linked: float = 0
     n_marks: float = 0
 
+    @property
+    def is_headline(self) -> bool:
+        return self.has_headline and self.tag in HEADINGS
+
 
 def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0.8) -> DataFrame:
     """Add each page's main ``text``, and ``n_blocks`` and ``n_kept_blocks``, the blocks that it has and that stay.
@@ -95,20 +101,20 @@ def main_text(html: bytes, threshold: float = 0.8) -> tuple[str, int, int]:
 
 
 def _aggregate(elements: list[Element], blocks: list[Block]) -> dict[Element, Path]:
-    """Each element's path. A step is a tag and its names; nameless boxes of several blocks are steps of their own."""
+    """Each element's path. A step is a tag and its class; nameless boxes of several blocks are steps of their own."""
     page, announced = elements[0], _announced_boxes(blocks)
     path_of, known = {page: Path(page.tag, None, n_elements=1)}, {}
     for element in elements[1:]:
         parent = path_of[element.parent]
         is_box = element.n_blocks > 1 and (element.tag in LAYOUT or element.tag in ("ul", "ol"))
         own = element if is_box and not element.names or element in announced else None
-        step = parent, element.tag, element.names and re.sub(r"[-_]\d+", "", element.names), own
+        step = parent, element.tag, element.names[:1], own
         if step not in known:
             known[step] = _new_path(element, parent, page)
             known[step].is_furniture |= element in announced
         path = path_of[element] = known[step]
         path.n_elements += element.n_blocks > 0
-        path.n_records += element.n_blocks > 1 and element.tag in ("div", "li", "article")
+        path.n_records += element.n_blocks > 1 and (element.tag in LAYOUT or element.tag == "li")
         path.has_headline |= element.has_headline
     for block in blocks:
         path = path_of[block.element]
@@ -136,8 +142,8 @@ def _announced_boxes(blocks: list[Block]) -> set[Element]:
 
 def _new_path(element: Element, parent: Path, page: Element) -> Path:
     tag = element.tag
-    words = {tag, *(word.lower() for word in NAME_WORD.findall(element.names))}
-    # Names such as "with-sidebar" also sit on wrappers of the whole article, and some sites wrap a page in a form.
+    words = {tag, *(word.lower() for word in NAME_WORD.findall(IDLE_NAME.sub(" ", " ".join(element.names))))}
+    # Names such as "sidebar-right" also sit on wrappers of the whole article, and some sites wrap a page in a form.
     leads = element.has_headline and (tag == "article" or 2 * element.n_chars > page.n_chars and element.n_blocks > 2)
     is_wrapper = tag in ("html", "body", "main") or element.has_main or leads and tag in ("article", "div", "form")
     marked = tag in FURNITURE_TAGS or words & FURNITURE_WORDS or words & HEADER_WORDS and not parent.in_content
@@ -150,11 +156,17 @@ def _new_path(element: Element, parent: Path, page: Element) -> Path:
 
 
 def _scopes(paths: list[Path]) -> dict[Path, Path]:
-    """The box whose text each path is part of: its article, or else the nearest layout element that is not repeated."""
-    scopes = {}
-    for path in paths:
-        inherits = path.parent and (path.tag not in LAYOUT or path.n_elements > path.parent.n_elements)
-        scopes[path] = path.article or (scopes[path.parent] if inherits else path)
+    """The box whose text each path is part of: its article, or else the nearest layout element that is one.
+
+    A layout element is no box if it is repeated, or if it wraps a single block among paragraphs.
+    """
+    scopes = {paths[0]: paths[0]}
+    with_paragraphs = {path.parent for path in paths if path.tag == "p" and path.n_blocks}
+    for path in paths[1:]:
+        outer = scopes[path.parent]
+        wraps_one = not path.n_records and not with_paragraphs.isdisjoint((path.parent, outer))
+        is_box = path.tag in LAYOUT and path.n_elements <= path.parent.n_elements and not wraps_one
+        scopes[path] = path.article or (path if is_box else outer)
     return scopes
 
 
@@ -163,11 +175,12 @@ def _may_be_content(path: Path) -> bool:
 
 
 def _lead(blocks: list[Block], path_of: dict[Element, Path], scopes: dict[Path, Path]) -> Path | None:
-    """The scope of the paragraph that follows the page's headline."""
-    readable = ((block, path) for block in blocks if _may_be_content(path := path_of[block.element]))
-    headed = next((scopes[path] for _, path in readable if path.tag == "h1"), None)
-    for block, path in readable:
-        if len(block.text) >= MIN_LEAD_CHARS or path.tag == "p" and scopes[path] is headed:
+    """The scope of the paragraph that follows the page's longest headline."""
+    readable = [(len(block.text), path) for block in blocks if _may_be_content(path := path_of[block.element])]
+    headlines = [at for at, (_, path) in enumerate(readable) if path.is_headline]
+    start = max(headlines, key=lambda at: readable[at][0], default=len(readable))
+    for n_chars, path in readable[start + 1 :]:
+        if n_chars >= MIN_LEAD_CHARS or path.tag == "p" and scopes[path] is scopes[readable[start][1]]:
             return scopes[path]
     return None
 
@@ -196,4 +209,4 @@ def _smooth(ratios: dict[Path, float], scopes: dict[Path, Path]) -> dict[Path, f
             beside[path.parent] = max(beside[path.parent], smoothed[path])
             smoothed[path] = max(smoothed[path], smoothed[path.parent] * (NESTING_DECAY if scope is path else 1))
     # A headline often stands beside the box that holds the text.
-    return {path: max(smoothed[path], beside[scopes[path]] if path.tag == "h1" else 0) for path in ratios}
+    return {path: max(smoothed[path], beside[scopes[path]] if path.is_headline else 0) for path in ratios}

@@ -41,6 +41,10 @@ LAYOUTS = {
         <div class="x4">{comments('class="x5"', 40)}</div></div><div class="x6"><p>{NOTICE}</p></div>""",
     "headline outside": f"""<div class="x1">{MENU}</div><div class="x2">{HEADLINE}<div class="x3">{BODY}</div>
         <div class="x4">{comments('class="x5"', 40)}</div></div><div class="x6"><p>{NOTICE}</p></div>""",
+    "grid": f"""<div class="row has-sidebar"><div class="col-8 c-3ad9f">{HEADLINE}{BODY}</div>
+        <div class="col-4"><p>{TEASER}</p><p>{NOTICE}</p></div></div><footer>{LONG}</footer>""",
+    "site name on top": f"""<div id="x1"><h1>Site</h1></div><div id="x2"><p>{TEASER} {NOTICE}</p></div>
+        <div id="x3"><h2>{BLOCKS[0]}</h2>{BODY}</div>""",
     "announced comments": f"<div>{HEADLINE}{BODY}<div><h3>2 Comments</h3><p>{LONG}</p><p>{LONG}</p></div></div>",
     "table": f"<table><tr><td>{MENU}<td>{HEADLINE}{BODY}<td><p>{TEASER}<tr><td>{NOTICE}</table>",
     "inside a form": f"<form><div>{MENU}</div><div>{HEADLINE}{BODY}</div><label>{NOTICE}</label></form>",
@@ -54,7 +58,8 @@ def extract(page: str) -> str:
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
-    page = f"<html><head><title>{NOTICE}</title><script>x = '<p>';</script></head><body>{LAYOUTS[layout]}</body></html>"
+    head = f"<head><title>{BLOCKS[0]} | Site</title><script>x = '<p>';</script></head>"
+    page = f"<html>{head}<body>{LAYOUTS[layout]}</body></html>"
     assert extract(page).split("\n") == BLOCKS
 
 
