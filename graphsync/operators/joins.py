@@ -70,7 +70,9 @@ def salted(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
     The partition number scatters even identical rows. Unlike a random number it is the same when a
     lost task runs again, so no row is dropped or doubled. Spark pushes no filter below it, so filter first.
     """
-    scattered = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col(SALT)).cast("int")
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    columns = ("`" + name.replace("`", "``") + "`" for name in hashable)
+    scattered = F.pmod(F.xxhash64(F.spark_partition_id(), *columns), F.col(SALT)).cast("int")
     return _with_salt_counts(rows, on, hot).withColumn(SALT, F.when(F.col(SALT) > 1, scattered).otherwise(0))
 
 
