@@ -30,6 +30,8 @@ VALUE_FORMS = {
     "a decimal": r"[0-9]+\.[0-9]+",
     "a negative number": r"-[0-9]+(\.[0-9]+)?",
     "a date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "a placeholder": r"NaN|None|(?i:null|n/a)|\\N|#[A-Z/]+!?",
+    "quoted text": '".*"',
     "garbled text": r"(?s).*[\x00-\x08\ufffd].*",
 }
 # Every record has this trait, so counting it gives the size of the group.
@@ -48,8 +50,7 @@ def flag_unusual_updates(
     look like those of all nodes, or of all edges, so the smallest label is judged too.
     """
     run = Run(export.nodes.sparkSession, output)
-    pending = both_kinds(lambda kind: pending_updates(latest_records(export[kind], kind), stored[kind], kind))
-    updates = run.write("updates", pending).table
+    updates = run.write("updates", all_pending_updates(export, stored)).table
     traits = run.write("traits", _traits_of_updates(updates)).table
     frequencies = run.write("frequencies", _frequencies(stored, traits)).table
 
@@ -73,12 +74,21 @@ def flag_unusual_updates(
     return run.finish(verdicts.select(*MIXED_KEY, "record_id", "surprise", "reason", "held"))
 
 
+def all_pending_updates(export: Graph, stored: Graph) -> DataFrame:
+    """The export's latest nodes and edges that would overwrite stored content, under the mixed key."""
+    return both_kinds(lambda kind: pending_updates(latest_records(export[kind], kind), stored[kind], kind))
+
+
+def new_traits() -> Column:
+    """The traits that a pending update has and its stored record lacks."""
+    return F.array_except(_traits("properties", "ts"), _traits("stored_properties", "stored_ts"))
+
+
 def _traits_of_updates(updates: DataFrame) -> DataFrame:
     """The traits that each update brings in, to be measured against the store, and its extent."""
-    brought_in = F.array_except(_traits("properties", "ts"), _traits("stored_properties", "stored_ts"))
     update = ("record_id", "kind", F.coalesce("edge_label", "label").alias("label"))
     extents = updates.select(*update, F.lit(AMONG_UPDATES).alias("measure"), _extent().alias("trait"))
-    return extents.union(updates.select(*update, F.lit(IN_STORE), F.explode(brought_in)))
+    return extents.union(updates.select(*update, F.lit(IN_STORE), F.explode(new_traits())))
 
 
 def _frequencies(stored: Graph, update_traits: DataFrame) -> DataFrame:

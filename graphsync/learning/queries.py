@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsync.learning import anomalies, duplicates, imputation, refusals
+from graphsync.learning import anomalies, duplicates, imputation, refusals, reviews
 from graphsync.remote.calls import pair_calls
 from graphsync.sources.dataset import Dataset
 
@@ -36,5 +36,11 @@ def flag_unusual_updates(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.flag_unusual_updates(data.export(), data.graph()).table
 
 
+def screen_reviewed_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk that each update in the extra shards is corrupt, learned from three quarters of the staff's verdicts."""
+    data = Dataset(spark, folder)
+    return reviews.screen_updates(data.export("extra"), data.graph(), data.reviews(), F.col("review_id") % 4 == 0).table
+
+
 def _held_out(id_column: str) -> Column:
     return F.substring(id_column, -1, 1).isin("0", "1", "2")

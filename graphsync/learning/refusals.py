@@ -5,19 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphsync.functions.json_text import compact_json
 from graphsync.functions.properties import or_empty
-from graphsync.learning.tokens import fit_classifier, magnitude_tokens, token
+from graphsync.learning.tokens import fit_classifier, magnitude_tokens, risk, token
 from graphsync.remote.calls import only_tasks, sent_records
 from graphsync.remote.protocol import INSERT, UPDATE
 from graphsync.sources.runs import Result, Run
 
-RISK_DIGITS = 4
-
 
 @dataclass(frozen=True)
 class RefusalModel:
@@ -32,9 +29,8 @@ class RefusalModel:
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``risk``, from 0 to 1, to records that have a mixed key, ``properties`` and a ``task``."""
-        chance_of_success = vector_to_array(F.col("probability"))[0]
         scored = self.pipeline.transform(records.withColumn("tokens", _tokens()))
-        return scored.select(*records.columns, F.round(1 - chance_of_success, RISK_DIGITS).alias("risk"))
+        return scored.select(*records.columns, risk())
 
 
 def predict_refusals(calls: DataFrame, held_out: Column, output: str | None = None) -> Result:

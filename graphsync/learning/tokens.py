@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 N_WEIGHTS = 1 << 18
 PRIOR_STRENGTH = 5.0
 MAX_ITERATIONS = 30
+RISK_DIGITS = 4
 
 
 def fit_classifier(examples: DataFrame, n_examples: int, path: str) -> PipelineModel:
@@ -30,6 +32,11 @@ def fit_classifier(examples: DataFrame, n_examples: int, path: str) -> PipelineM
     return PipelineModel.load(path)
 
 
+def risk() -> Column:
+    """For rows that a fitted classifier has transformed, the chance that their target is not 0."""
+    return F.round(1 - vector_to_array(F.col("probability"))[0], RISK_DIGITS).alias("risk")
+
+
 def token(*parts: Column | str) -> Column:
     """One token from columns and literal text."""
     return F.concat_ws("|", *(F.lit(part).cast("string") for part in parts))

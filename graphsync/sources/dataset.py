@@ -24,8 +24,8 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
-    def export_path(self, kind: Kind) -> str:
-        return self.path(f"raw_{kind.plural}")
+    def export_path(self, kind: Kind, shards: str = "raw") -> str:
+        return self.path(f"{shards}_{kind.plural}")
 
     def stored_path(self, kind: Kind, copy: str = "stored") -> str:
         return self.path(f"{copy}_{kind.plural}")
@@ -41,8 +41,8 @@ class Dataset:
     def replies_path(self) -> str:
         return self.path("bulk_replies")
 
-    def rows(self, kind: Kind) -> DataFrame:
-        return from_export(self._read(self.export_path(kind), kind.export_schema), kind)
+    def rows(self, kind: Kind, shards: str = "raw") -> DataFrame:
+        return from_export(self._read(self.export_path(kind, shards), kind.export_schema), kind)
 
     def stored(self, kind: Kind) -> DataFrame:
         return self._read(self.stored_path(kind), kind.stored_schema)
@@ -59,8 +59,12 @@ class Dataset:
     def replies(self) -> DataFrame:
         return self._read(self.replies_path, REPLY_LOG_SCHEMA)
 
-    def export(self) -> Graph:
-        return Graph.build(self.rows)
+    def reviews(self) -> DataFrame:
+        return self._read(self.path("update_reviews"), "review_id bigint, record_id string, ts bigint, corrupt boolean")
+
+    def export(self, shards: str = "raw") -> Graph:
+        """The rows of the ``raw`` shards, or of the ``extra`` ones."""
+        return Graph.build(lambda kind: self.rows(kind, shards))
 
     def graph(self) -> Graph:
         return Graph.build(self.stored)

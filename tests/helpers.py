@@ -24,6 +24,9 @@ from graphsync.sources.runs import Run, Saved
 SCHEMAS = {
     "raw_nodes": f"{NODE.export_schema}, shard int",
     "raw_edges": f"{EDGE.export_schema}, shard int",
+    "extra_nodes": f"{NODE.export_schema}, shard int",
+    "extra_edges": f"{EDGE.export_schema}, shard int",
+    "update_reviews": "review_id bigint, record_id string, ts bigint, corrupt boolean",
     "stored_nodes": NODE.stored_schema,
     "stored_edges": EDGE.stored_schema,
     "later_nodes": NODE.stored_schema,

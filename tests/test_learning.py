@@ -221,3 +221,11 @@ def test_few_real_updates_are_held(spark, marketplace):
     updates = ask(marketplace, "SELECT stored_id FROM changes WHERE action = 'U' ORDER BY 1")
     assert sorted((row.record_id,) for row in verdicts) == updates
     assert 0 < sum(row.held for row in verdicts) < 0.05 * len(verdicts)
+
+
+def test_verdicts_teach_which_other_updates_are_corrupt(spark, large_marketplace, empty):
+    screened = queries.screen_reviewed_updates(spark, large_marketplace)
+    assert screened.where("known AND held != corrupt").isEmpty()
+    unseen = Counter(rows_of(screened.where("NOT known"), "corrupt", "held"))
+    assert unseen[True, True] > 2 * unseen[True, False] and unseen[True, True] > 4 * unseen[False, True]
+    assert queries.screen_reviewed_updates(spark, empty).isEmpty()
