@@ -52,14 +52,14 @@ class Backoff:
 
 def score_documents(
     documents: DataFrame,
-    reference: DataFrame | None = None,
+    training: DataFrame | None = None,
     model: Backoff = Backoff(),
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """One row per input row: ``key``, ``n_tokens``, ``n_backed_off``, ``log10_score`` and ``perplexity``.
 
-    N-grams are counted over all of ``reference``. Without one they are counted over all of
+    N-grams are counted over all of ``training``. Without it they are counted over all of
     ``documents``, and each occurrence is scored by the counts of all the others, since it would
     otherwise always find itself. Tokens are the plain words and one end mark, so a null or empty text
     has one token. An unknown word backs off once more, to one over the number of counted tokens.
@@ -68,8 +68,8 @@ def score_documents(
     """
     run = Run(documents.sparkSession)
     scored = _blocks(run, "blocks", documents, F.col(key), text, model)
-    counted = scored if reference is None else _blocks(run, "reference", reference, F.lit(0), text, model)
-    own = int(reference is None)
+    counted = scored if training is None else _blocks(run, "training", training, F.lit(0), text, model)
+    own = int(training is None)
     largest = max(scored.counts["tokens"], counted.counts["tokens"]) * model.order
     parts = max(shuffle_partitions(run.spark), math.ceil(largest / model.shards / model.partition_ngrams))
 

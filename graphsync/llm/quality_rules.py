@@ -7,7 +7,7 @@ probability decides. Texts are measured within their rows, so nothing but counts
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -132,7 +132,7 @@ def _repeated_words(words: Column) -> Column:
     def window(start: Column) -> list[Column]:
         return [words[start + offset] for offset in range(REPEAT_WINDOW)]
 
-    def with_twins(ordered: Column, identity) -> Column:
+    def with_twins(ordered: Column, identity: Callable[[Column], Column]) -> Column:
         def has_twin(item: Column, at: Column) -> Column:
             return identity(item).isin(identity(F.get(ordered, at - 1)), identity(F.get(ordered, at + 1)))
 

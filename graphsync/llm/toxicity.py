@@ -144,7 +144,7 @@ def _abuse(text: str, words: list[str], spans: list[tuple[int, int]], at: int) -
     return sigmoid(BARE + ADDRESSED * addressed + QUOTED * quoted + REPORTED * reported)
 
 
-def _signals(evidence, n_words) -> np.ndarray:
+def _signals(evidence: float | np.ndarray, n_words: int | np.ndarray) -> np.ndarray:
     """What the score is linear in, for one text or for arrays of them."""
     density = 100 * evidence / (n_words + DENSITY_PADDING)
     return np.array([np.ones_like(evidence), np.log1p(evidence), np.log1p(density)]).T

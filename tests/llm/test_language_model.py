@@ -12,12 +12,12 @@ from tests.llm.samples import ODD_ROWS, documents, prose
 ROWS = [*ODD_ROWS, *((n, prose(n, 80)) for n in range(30)), (50, "the " * 3_000)]
 
 
-def plain_scores(rows, reference, model):
+def plain_scores(rows, training, model):
     def tokens(text):
         return [None] * model.order + split_plain_words((text or "").encode()) + ["end"]
 
-    counts, own = Counter(), int(reference is None)
-    for words in (tokens(text) for _, text in (rows if own else reference)):
+    counts, own = Counter(), int(training is None)
+    for words in (tokens(text) for _, text in (rows if own else training)):
         counts[()] += len(words) - model.order
         for stop in range(model.order, len(words) + 1):
             counts.update(tuple(words[stop - n : stop]) for n in range(1, model.order + 1))
@@ -35,18 +35,18 @@ def plain_scores(rows, reference, model):
 
 
 @pytest.mark.parametrize(
-    ("reference", "model"),
+    ("training", "model"),
     [
         (None, Backoff(shards=2, block_bytes=2_000, partition_ngrams=5_000)),
         (ROWS[14:30], Backoff(order=4, shards=1)),
         ([], Backoff(order=1, shards=1)),
     ],
-    ids=["own counts", "reference", "empty reference"],
+    ids=["own counts", "training", "empty training"],
 )
-def test_scores_are_those_of_plain_backoff(spark, reference, model):
-    scored = score_documents(documents(spark, ROWS), None if reference is None else documents(spark, reference), model)
+def test_scores_are_those_of_plain_backoff(spark, training, model):
+    scored = score_documents(documents(spark, ROWS), None if training is None else documents(spark, training), model)
     found = sorted((str(key), *figures) for key, *figures in scored.collect())
-    expected = sorted(plain_scores(ROWS, reference, model))
+    expected = sorted(plain_scores(ROWS, training, model))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
     assert [row[4] for row in found] == pytest.approx([10 ** (-row[3] / row[1]) for row in expected])
