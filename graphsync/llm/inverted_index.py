@@ -72,7 +72,7 @@ class PositionalIndex:
     def _check(self, wanted: DataFrame, places: DataFrame, slop: int) -> DataFrame:
         """Compare each place with its phrase. A text is split once, however many places it has."""
         spans = places.groupBy("doc").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
-        texts = self.texts.join(spans, "doc").select("doc", "key", "spans", plain_words("text").alias("text"))
+        texts = lookup(self.texts, spans, ["doc"], "inner").withColumn("text", plain_words("text"))
         first = F.greatest(F.col("start") - slop, F.lit(0))
         passages = texts.select("doc", "key", "text", F.inline("spans")).withColumn(
             "text", F.slice("text", first + 1, F.col("length") + 2 * slop)
