@@ -19,7 +19,7 @@ from graphsync.session import releasing_shuffles
 from graphsync.sources.runs import Run
 
 # How many posting lists of a phrase are intersected.
-RAREST_TERMS = 3
+RAREST_TERMS = 2
 # Search terms are broadcast while they measure less than this; beyond it the postings are shuffled to them.
 MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 96
@@ -103,9 +103,15 @@ def build_index(
 
 
 def _intersect(lists: DataFrame, slop: int) -> DataFrame:
-    """The starts on which the rarest term's list agrees with the others, each within ``slop``."""
-    reach = F.when(F.col("rank") > 0, slop).otherwise(0)
+    """The starts on which the rarest term's list agrees with the others, each within ``slop``.
+
+    A list holds one term's positions in one text, so it is never longer than that text.
+    """
     start = F.col("position") - F.col("offset")
-    votes = lists.withColumn("start", F.explode(F.sequence(start - reach, start + reach)))
-    ranks = votes.groupBy("doc", "phrase", "length", "start").agg(F.expr("bit_or(shiftleft(1, rank)) AS ranks"))
-    return ranks.where(F.bit_count("ranks") == F.least("length", F.lit(RAREST_TERMS))).drop("ranks")
+    starts = (F.collect_set(F.when(F.col("rank") == rank, start)).alias(f"list_{rank}") for rank in range(RAREST_TERMS))
+    agreed = F.col("list_0")
+    for rank in range(1, RAREST_TERMS):
+        near = F.flatten(F.transform(f"list_{rank}", lambda at: F.sequence(at - slop, at + slop)))
+        agreed = F.when(F.col("length") > rank, F.array_intersect(agreed, near)).otherwise(agreed)
+    per_text = lists.groupBy("doc", "phrase", "length").agg(*starts)
+    return per_text.select("doc", "phrase", "length", F.explode(agreed).alias("start"))
