@@ -8,6 +8,7 @@ covers those bits. No bucket is ever capped, and none is large when its members
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -80,9 +81,11 @@ def close_pairs(run: Run, fingerprints: DataFrame, method: SimHash) -> DataFrame
     crowded, masks = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0]
     while masks:
         # The masks in play depend on the radius alone, not on the amount of data.
-        families = F.create_map(*(part for mask in masks for part in _family_entry(mask, method.radius)))
-        entries = crowded.select("fingerprint", F.explode(families[F.col("mask")]).alias("mask"))
-        entries = entries.withColumn("bits", F.expr("fingerprint & mask"))
+        families = {mask: [_signed(finer) for finer in covering_masks(method.radius, mask)] for mask in masks}
+        family = F.from_json(F.lit(json.dumps(families)), "map<string,array<bigint>>")[F.col("mask").cast("string")]
+        entries = crowded.select("fingerprint", F.explode(family).alias("mask"))
+        # Two buckets can be split into the same smaller one.
+        entries = (entries.distinct() if pairs else entries).withColumn("bits", F.expr("fingerprint & mask"))
         sizes = entries.groupBy("mask", "bits").count().where(F.col("count") > method.bucket_size).drop("count")
         large = run.write(f"crowded_{len(pairs)}", sizes, {"masks": F.collect_set("mask")})
         if masks := large.counts["masks"]:
@@ -117,11 +120,8 @@ def _fingerprint(text: bytes, shingle: int) -> int:
     return int.from_bytes(np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) / 2), "big", signed=True)
 
 
-def _family_entry(mask: int, radius: int) -> tuple[Column, Column]:
-    def bigint(bits: int) -> Column:
-        return F.lit((bits + 2**63) % 2**64 - 2**63).cast("long")
-
-    return bigint(mask), F.array(*map(bigint, covering_masks(radius, mask)))
+def _signed(bits: int) -> int:
+    return (bits + 2**63) % 2**64 - 2**63
 
 
 def _compare(entries: DataFrame, radius: int) -> DataFrame:
