@@ -86,9 +86,9 @@ def test_odd_rows_and_no_labels(spark):
     table = documents(spark, rows)
     model = train_toxicity_model(table, frame(spark, LABELS, [(None, 1), (1, None)]))
     found = bag(score_toxicity(table, model), "doc_id", "score", "hits.position", "term")
-    scores = [ToxicityModel().judge((text or "").encode())[0] for _, text in rows]
-    expected = ((key, score, (30_001,) if key == 1 else (), "extra") for (key, _), score in zip(rows, scores))
-    assert found == Counter(expected)
+    judged = [(key, *ToxicityModel().judge((text or "").encode())) for key, text in rows]
+    assert found == Counter((key, score, tuple(hit[0] for hit in hits), "extra") for key, score, _, _, hits in judged)
+    assert [positions[-1] for key, _, positions, _ in found if key == 1] == [30_001]
     assert score_toxicity(table.limit(0), model).isEmpty()
 
 
@@ -96,4 +96,7 @@ def test_held_out_documents_are_classified_right(spark, large_marketplace):
     scores = queries.toxicity_scores(spark, large_marketplace)
     assert all(held == (zlib.crc32(b"%d" % key) % 4 == 2) for key, held in bag(scores, "doc_id", "held_out"))
     outcomes = held_out_outcomes(spark, scores, large_marketplace, "toxic")
-    assert outcomes[1, 1] > 19 * outcomes[1, 0] and outcomes[0, 0] > 99 * outcomes[0, 1]
+    assert outcomes[1, 1] >= 19 * outcomes[1, 0] and outcomes[0, 0] > 99 * outcomes[0, 1]
+    # Junk can keep its label when its insults are lost, but no readable toxic text may be missed.
+    missed = scores.where("predicted = 0").join(spark.read.parquet(f"{large_marketplace}/labels.parquet"), "doc_id")
+    assert missed.where("held_out AND toxic = 1 AND quality = 1").isEmpty()
