@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -59,7 +59,7 @@ class Escaper:
 def format_conversations(
     turns: DataFrame, template: Template | None = None, escaper: Escaper | None = None, turns_per_part: int = 1024
 ) -> DataFrame:
-    """Render ``turns`` (conv_id, turn, role, text) as ``conv_id``, ``part``, ``text`` and ``loss_spans``.
+    """Render ``turns`` (conv_id, turn, role, text) as ``conv_id``, ``part``, ``n_parts``, ``text``, ``loss_spans``.
 
     A conversation is one row, unless its turn numbers cross a multiple of ``turns_per_part``: then its
     parts are rendered by different tasks, and their texts add up to the whole. Templates that are not
@@ -75,12 +75,14 @@ def format_conversations(
         F.struct("conv_id", section.alias("section")).alias("place"),
         F.struct(F.isnull("turn"), "turn", text_of("role").alias("role"), text_of("text").alias("text")).alias("turn"),
     )
-    ordered = Window.partitionBy("place.conv_id").orderBy(F.asc_nulls_last("place.section"))
+    conversation = Window.partitionBy("place.conv_id")
+    ordered = conversation.orderBy(F.asc_nulls_last("place.section"))
     places = rows.groupBy("place").count().select(
         "place",
         (F.row_number().over(ordered) - 1).alias("part"),
         (F.sum("count").over(ordered) - F.col("count")).alias("offset"),
-        F.sum("count").over(Window.partitionBy("place.conv_id")).alias("total"),
+        F.count("*").over(conversation).cast("int").alias("n_parts"),
+        F.sum("count").over(conversation).alias("total"),
     )
     parts = rows.groupBy("place").agg(F.sort_array(F.collect_list("turn")).alias("turns")).join(places, "place")
 
@@ -88,10 +90,10 @@ def format_conversations(
         for row in rows:
             messages = [{"role": escaper.escape(t["role"]), "content": escaper.escape(t["text"])} for t in row["turns"]]
             output = template.render(Excerpt(messages, row["offset"], row["total"]))
-            yield row["conv_id"], row["part"], output.text, output.spans
+            yield row["conv_id"], row["part"], row["n_parts"], output.text, output.spans
 
-    fields = "part int, text string, loss_spans array<struct<start: bigint, stop: bigint>>"
-    return _stream(parts.select("place.conv_id", "part", "offset", "total", "turns"), render, fields)
+    fields = "part int, n_parts int, text string, loss_spans array<struct<start: bigint, stop: bigint>>"
+    return _stream(parts.select("place.conv_id", "part", "n_parts", "offset", "total", "turns"), render, fields)
 
 
 def read_turns(text: str, escaper: Escaper) -> Iterator[tuple[str, str]]:
@@ -105,8 +107,9 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Read conversations in the default format back, to prove that formatting lost and forged nothing.
 
     Returns ``n_turns``, ``turns_sha256`` (of role, line feed, text, line feed for each turn), ``loss_chars``
-    and ``loss_sha256`` (of the unescaped text under the loss mask), and ``formatted_chars``. A digest needs
-    its parts in order, so they stream through one task, which holds one batch at a time.
+    and ``loss_sha256`` (of the unescaped text under the loss mask), and ``formatted_chars``. Most conversations
+    are read where they lie. A digest needs its parts in order, so those of a long one stream through one
+    task, which holds one batch at a time.
     """
     escaper = Escaper()
 
@@ -126,10 +129,11 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
     fields = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-    return _stream(formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part"), audit, fields)
+    long = formatted.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _stream(formatted.where("n_parts = 1").union(long), audit, fields)
 
 
-def _stream(table: DataFrame, transform, fields: str) -> DataFrame:
+def _stream(table: DataFrame, transform: Callable[[Iterable[dict]], Iterator[tuple]], fields: str) -> DataFrame:
     """Pass each partition's rows through ``transform``, which yields tuples of ``conv_id`` and ``fields``."""
     schema = StructType([table.schema["conv_id"], *StructType.fromDDL(fields)])
     row_type = pa.struct(to_arrow_schema(schema))
