@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -66,7 +66,7 @@ def format_conversations(
     divisible always get whole conversations. Spans count code points within their part.
 
     A null role or text is empty. Null turns come last, equal turns are ordered by role and text, and
-    repeated rows are rendered as often as they occur. Rows without a ``conv_id`` form one conversation.
+    repeated rows are rendered as often as they occur. A row without a ``conv_id`` is a conversation by itself.
     Other columns are ignored, and an empty table gives an empty result.
     """
     template, escaper = template or Template(INSTRUCT_TEMPLATE, INSTRUCT_TOKENS), escaper or Escaper()
@@ -75,6 +75,8 @@ def format_conversations(
         F.struct("conv_id", section.alias("section")).alias("place"),
         F.struct(F.isnull("turn"), "turn", text_of("role").alias("role"), text_of("text").alias("text")).alias("turn"),
     )
+    lone = rows.where("place.conv_id IS NULL").selectExpr("place.conv_id", "0", "1", "0L", "1L", "array(turn)")
+    rows = rows.where("place.conv_id IS NOT NULL")
     conversation = Window.partitionBy("place.conv_id")
     ordered = conversation.orderBy(F.asc_nulls_last("place.section"))
     places = rows.groupBy("place").count().select(
@@ -86,14 +88,15 @@ def format_conversations(
     )
     parts = rows.groupBy("place").agg(F.sort_array(F.collect_list("turn")).alias("turns")).join(places, "place")
 
-    def render(rows: Iterable[dict]) -> Iterator[tuple]:
+    def render(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
             messages = [{"role": escaper.escape(t["role"]), "content": escaper.escape(t["text"])} for t in row["turns"]]
             output = template.render(Excerpt(messages, row["offset"], row["total"]))
             yield row["conv_id"], row["part"], row["n_parts"], output.text, output.spans
 
     fields = "part int, n_parts int, text string, loss_spans array<struct<start: bigint, stop: bigint>>"
-    return _stream(parts.select("place.conv_id", "part", "n_parts", "offset", "total", "turns"), render, fields)
+    parts = parts.select("place.conv_id", "part", "n_parts", "offset", "total", "turns")
+    return _stream(parts.union(lone), render, fields)
 
 
 def read_turns(text: str, escaper: Escaper) -> Iterator[tuple[str, str]]:
@@ -113,11 +116,11 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     """
     escaper = Escaper()
 
-    def audit(rows: Iterable[dict]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, key=lambda row: row["conv_id"]):
+    def audit(rows: Iterator[dict]) -> Iterator[tuple]:
+        for first in rows:
             turns, loss = hashlib.sha256(), hashlib.sha256()
             n_turns = loss_chars = formatted_chars = 0
-            for part in parts:
+            for part in chain([first], islice(rows, first["n_parts"] - 1)):
                 formatted_chars += len(part["text"])
                 for role, text in read_turns(part["text"], escaper):
                     turns.update(f"{role}\n{text}\n".encode())
@@ -126,14 +129,14 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
                     text = escaper.unescape(part["text"][span["start"] : span["stop"]])
                     loss.update(text.encode())
                     loss_chars += len(text)
-            yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+            yield first["conv_id"], n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
     fields = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     long = formatted.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return _stream(formatted.where("n_parts = 1").union(long), audit, fields)
 
 
-def _stream(table: DataFrame, transform: Callable[[Iterable[dict]], Iterator[tuple]], fields: str) -> DataFrame:
+def _stream(table: DataFrame, transform: Callable[[Iterator[dict]], Iterator[tuple]], fields: str) -> DataFrame:
     """Pass each partition's rows through ``transform``, which yields tuples of ``conv_id`` and ``fields``."""
     schema = StructType([table.schema["conv_id"], *StructType.fromDDL(fields)])
     row_type = pa.struct(to_arrow_schema(schema))

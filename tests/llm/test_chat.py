@@ -97,5 +97,7 @@ def test_conversations_are_read_back_whole(spark, turns_per_part):
     assert set(bag(chat.audit_conversations(formatted).drop("formatted_chars"))) == {
         digests(*conversation) for conversation in conversations.items()
     }
+    nameless = chat.format_conversations(table.union(table).where("conv_id IS NULL"))
+    assert bag(chat.audit_conversations(nameless), "n_turns") == {(1,): 2}
     assert formatted.where("conv_id = 3").count() > 3_000 // turns_per_part
     assert chat.audit_conversations(chat.format_conversations(table.limit(0))).isEmpty()
