@@ -51,11 +51,8 @@ def usable_replies(replies: DataFrame) -> DataFrame:
     A reply that can answer none keeps one row with nulls. Joining on request and task then shuffles no body.
     """
     parsed = with_column_once(replies.drop("task"), "document", strict_json(F.col("body")))
-    fields = F.map_keys(F.try_variant_get("document", "$.data", "map<string,variant>"))
-    task_of = F.create_map(*(F.lit(text) for name, task in TASKS.items() for text in (task.field, name)))
-    tasks = F.array_compact(F.transform(fields, lambda field: task_of[field]))
-    per_task = parsed.withColumn("task", F.explode_outer(tasks))
-    return with_column_once(per_task, "reply", _reply_in(F.col("document"), False)).drop("document", "body")
+    tasks, reply = _answers_in("document")
+    return with_column_once(parsed.withColumn("task", F.explode_outer(tasks)), "reply", reply).drop("document", "body")
 
 
 def with_acknowledgements(calls: DataFrame, *, properties: bool = False, ids: bool = False) -> DataFrame:
@@ -158,6 +155,14 @@ def _reply(details: bool) -> Column:
     return _reply_in(strict_json(F.col("body")), details)
 
 
+@built_once
+def _answers_in(document: str) -> tuple[Column, Column]:
+    """The tasks whose field a parsed body has, and its reply to ``task``."""
+    fields = F.map_keys(F.try_variant_get(document, "$.data", "map<string,variant>"))
+    task_of = F.create_map(*(F.lit(text) for name, task in TASKS.items() for text in (task.field, name)))
+    return F.array_compact(F.transform(fields, lambda field: task_of[field])), _reply_in(F.col(document), False)
+
+
 def _reply_in(document: Column, details: bool) -> Column:
     records = _record_list(properties=details, ids=details)
     shape = f"struct<status:string,successCount:bigint,failureCount:bigint,nodes:{records},edges:{records}>"

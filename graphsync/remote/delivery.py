@@ -29,6 +29,7 @@ from graphsync.remote.sending import (
     send_requests,
     wire_records_of,
 )
+from graphsync.session import shuffle_partitions
 from graphsync.sources import files
 from graphsync.sources.runs import Result, Run, tally
 from graphsync.sources.shards import write_shards
@@ -94,7 +95,9 @@ class Remote:
             if not saved.counts[FAILED]:
                 break
             payload = payload_of(F.sort_array(F.collect_list("wire_record"))).alias("payload")
-            requests = failed.groupBy("batch_id", "task").agg(payload)
+            # Calls take time however small they are, so Spark must not merge them into one task.
+            spread = failed.repartition(shuffle_partitions(self.spark), "batch_id")
+            requests = spread.groupBy("batch_id", "task").agg(payload)
         write_shards(run, failed.withColumn("properties", _sent_properties()), kind, f"{step}_failures")
         sent = reduce(DataFrame.unionByName, outcomes)
         return sent.select(*kind.key, _sent_properties(), "ts", "task", "attempt", "status", *kind.ids)
