@@ -19,8 +19,8 @@ def read_tables(spark: SparkSession, paths: Sequence[str], schema: StructType |
     """Scan Parquet files or folders under a known schema. No paths give an empty table."""
     if paths:
         return spark.read.schema(schema).parquet(*paths)
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
+    # Null constants would be folded into the conditions of later joins, which then look like cross joins.
+    return spark.range(0).select(F.from_json(F.col("id").cast("string"), schema).alias("row")).select("row.*")
 
 
 def qualify(spark: SparkSession, path: str) -> str:
