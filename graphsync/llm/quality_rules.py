@@ -50,7 +50,7 @@ RULES = {
     "odd_words": Rule("n_odd_words", "n_words", good=(0, 0.1), tolerated=(0, 0.2)),
     "capitals": Rule("n_capitals", "word_chars", good=(0, 0.1), tolerated=(0, 0.4)),
     "sentences": Rule("n_sentence_ends", "n_words", good=(0.02, 0.2), tolerated=(0.002, 0.5)),
-    "stop_words": Rule("n_stop_words", "n_words", good=(0.1, 0.6), tolerated=(0.02, 0.8)),
+    "stop_words": Rule("n_stop_words", "n_words", good=(0.1, 0.6), tolerated=(0.01, 0.8)),
     "duplicate_lines": Rule("n_dup_lines", "n_lines", good=(0, 0.1), tolerated=(0, 0.4)),
     "repeated_words": Rule("n_repeat_words", "n_words", good=(0, 0.2), tolerated=(0, 0.5)),
 }
