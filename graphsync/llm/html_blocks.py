@@ -32,6 +32,9 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
     "tbody": {"td", "th", "tr", "thead"},
 }
+TAG_START = re.compile("<[a-zA-Z/!?]")
+# A character number that is beyond Unicode, and may be too long for Python to convert.
+HUGE_NUMBER = re.compile("&#[0-9]{20,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -62,8 +65,10 @@ class Block:
 
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """A page's elements and its non-empty blocks, both in page order."""
+    # Browsers drop a tag that the end of the page cuts off. The parser would search for its end again and again.
+    cut_off = TAG_START.search(html, html.rfind(">") + 1)
     reader = _Reader()
-    reader.feed(html)
+    reader.feed(HUGE_NUMBER.sub("\ufffd", html[: cut_off.start()] if cut_off else html))
     reader.close()
     reader.end_block()
     title = " ".join("".join(reader.title).split())

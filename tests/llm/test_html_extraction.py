@@ -82,8 +82,9 @@ def test_paragraphs_in_wrappers_of_their_own_stay_together():
         ("<nav>only a menu</nav><footer>and a footer.</footer>", ""),
         ("no markup at all", "no markup at all"),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<p>&#" + "1" * 5_000 + "; cut" + "<a " * 100_000, "\ufffd cut"),
     ],
-    ids=["references", "inline", "broken", "furniture", "plain", "deep"],
+    ids=["references", "inline", "broken", "furniture", "plain", "deep", "hostile"],
 )
 def test_markup_details(markup, expected):
     assert extract(markup) == expected
