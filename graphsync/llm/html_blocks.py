@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from graphsync.llm.html_marks import CONTENT_WORDS, marks_of, names_of
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that the start of any block ends.
 PARAGRAPHS = HEADINGS | {"p"}
@@ -40,16 +42,18 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. ``names`` are its class, id and roles, and the counts cover all that is inside it.
+    """A block-level element. ``marks`` come from its tag and ``names``, and the counts cover all that is inside it.
 
     A headline is an h1, or another heading that the page's title repeats.
     """
 
     tag: str
     names: tuple[str, ...]
+    marks: frozenset[str]
     parent: Element | None
     n_blocks: int = 0
     n_chars: int = 0
+    has_heading: bool = False
     has_headline: bool = False
     has_main: bool = False
 
@@ -78,6 +82,7 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
         parent = element.parent
         parent.n_blocks += element.n_blocks
         parent.n_chars += element.n_chars
+        parent.has_heading |= element.has_heading or element.tag in HEADINGS
         parent.has_headline |= element.has_headline
         parent.has_main |= element.has_main or element.tag == "main"
     return reader.elements, reader.blocks
@@ -94,7 +99,7 @@ class _OpenTag(NamedTuple):
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.elements = [Element("html", (), None)]
+        self.elements = [Element("html", (), frozenset(), None)]
         self.blocks: list[Block] = []
         self.stack = [_OpenTag("", self.elements[0], False)]
         self.open: Counter[str] = Counter()
@@ -115,11 +120,12 @@ class _Reader(HTMLParser):
             self.handle_endtag(tag)
         _, element, unread = self.stack[-1]
         given = {name: value or "" for name, value in attrs}
-        if is_block:
+        names = names_of(tag, given, tag in HEADINGS)
+        if is_block or names and self._is_between_blocks() and marks_of(tag, names) - CONTENT_WORDS:
             if not unread:
                 self.end_block()
-            names = tuple(given[name] for name in ("class", "id", "role", "itemprop") if given.get(name))
-            self.elements.append(element := Element(tag, names, element))
+            element = Element(tag if is_block else "div", names, marks_of(tag, names), element)
+            self.elements.append(element)
         self.stack.append(_OpenTag(tag, element, unread or tag in UNREAD or bool(given) and _is_hidden(tag, given)))
         self.open[tag] += 1
 
@@ -136,7 +142,7 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.stack[-1].name == "title":
             self.title.append(data)
-        if not self.stack[-1].unread:
+        if not self.stack[-1].unread and (self.pieces or not data.isspace()):
             self.pieces.append(data)
             if self.open["a"]:
                 self.linked.append(data)
@@ -153,6 +159,11 @@ class _Reader(HTMLParser):
             self.blocks.append(Block(text, min(len(" ".join(" ".join(self.linked).split())) / len(text), 1), element))
         self.pieces, self.linked = [], []
 
+    def _is_between_blocks(self) -> bool:
+        """Here an inline element that is marked as furniture is a box. In running text or code it is part of that."""
+        tag = self.stack[-1].element.tag
+        return not self.pieces and not self.open["code"] and (tag == "section" or tag in LAYOUT and tag != "td")
+
 
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     """A whole page that is hidden is only waiting for a script to show it."""

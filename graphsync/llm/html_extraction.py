@@ -17,28 +17,9 @@ from pyspark.sql import DataFrame
 
 from graphsync.llm.columns import per_text, with_fields
 from graphsync.llm.html_blocks import HEADINGS, LAYOUT, Block, Element, read_blocks
+from graphsync.llm.html_marks import CONTENT_WORDS, FURNITURE_HEADING, FURNITURE_WORDS, HEADER_WORDS
 
 PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
-NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names that say nothing about their own element: generated ones, and those like "has-sidebar".
-IDLE_NAME = re.compile(r"(?<![^\W_])(?:[^\W_]*\d[a-z][^\W_]*|(?:has|with|no|tag|category)[-_]\S+)", re.IGNORECASE)
-# Tags, and words in class names, ids and roles, by which pages mark what surrounds an article.
-FURNITURE_TAGS = frozenset("nav aside footer form dialog menu".split())
-FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead
-    footer foot contentinfo copyright legal sidebar side aside rail widget complementary related recommended
-    notice alert cookie cookies consent gdpr popup modal dialog disclaimer
-    ad ads advert adverts advertisement advertising adsbygoogle banner promo sponsor sponsored
-    form search login signup subscribe newsletter share sharing social byline meta tags
-    comment comments commentlist reply replies respond responses discussion disqus""".split()
-)
-HEADER_WORDS = frozenset("header head".split())
-CONTENT_WORDS = frozenset("article main content post entry story".split())
-# Headings that open a box of comments or of other articles.
-FURNITURE_HEADING = re.compile(
-    r"\W*\d*\s*((reader )?comments?|responses|replies|leave a (comment|reply)|related (articles|posts|stories))[\W\d]*",
-    re.IGNORECASE,
-)
 
 # Ratios are sums over this root of the number of blocks: many paragraphs count for more than one, many scraps do not.
 BLOCKS_ROOT = 4
@@ -101,14 +82,14 @@ def main_text(html: bytes, threshold: float = 0.8) -> tuple[str, int, int]:
 
 
 def _aggregate(elements: list[Element], blocks: list[Block]) -> dict[Element, Path]:
-    """Each element's path. A step is a tag and its class; nameless boxes of several blocks are steps of their own."""
-    page, announced = elements[0], _announced_boxes(blocks)
+    """Each element's path. A step is a tag, its class and its marks; nameless boxes of several blocks stand alone."""
+    page, announced = elements[0], _announced_boxes(blocks) | _announced_runs(elements, blocks)
     path_of, known = {page: Path(page.tag, None, n_elements=1)}, {}
     for element in elements[1:]:
         parent = path_of[element.parent]
         is_box = element.n_blocks > 1 and (element.tag in LAYOUT or element.tag in ("ul", "ol"))
-        own = element if is_box and not element.names or element in announced else None
-        step = parent, element.tag, element.names[:1], own
+        own = element if is_box and not element.names or element.tag == "header" or element in announced else None
+        step = parent, element.tag, element.names[:1], element.marks, own
         if step not in known:
             known[step] = _new_path(element, parent, page)
             known[step].is_furniture |= element in announced
@@ -140,13 +121,28 @@ def _announced_boxes(blocks: list[Block]) -> set[Element]:
     return boxes
 
 
+def _announced_runs(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """Such headings further down a box, each with its later siblings up to the next heading of its rank or above."""
+    headings = (block for block in blocks if block.element.tag in HEADINGS and not block.element.has_headline)
+    openers = {block.element for block in headings if FURNITURE_HEADING.fullmatch(block.text)}
+    runs, rank_in = set(), {}
+    for element in elements if openers else ():
+        if element in openers:
+            rank_in[element.parent] = element.tag
+        elif element.has_headline or element.tag in HEADINGS and element.tag <= rank_in.get(element.parent, ""):
+            rank_in.pop(element.parent, None)
+        if element.parent in rank_in:
+            runs.add(element)
+    return runs
+
+
 def _new_path(element: Element, parent: Path, page: Element) -> Path:
-    tag = element.tag
-    words = {tag, *(word.lower() for word in NAME_WORD.findall(IDLE_NAME.sub(" ", " ".join(element.names))))}
+    tag, words = element.tag, element.marks
     # Names such as "sidebar-right" also sit on wrappers of the whole article, and some sites wrap a page in a form.
     leads = element.has_headline and (tag == "article" or 2 * element.n_chars > page.n_chars and element.n_blocks > 2)
     is_wrapper = tag in ("html", "body", "main") or element.has_main or leads and tag in ("article", "div", "form")
-    marked = tag in FURNITURE_TAGS or words & FURNITURE_WORDS or words & HEADER_WORDS and not parent.in_content
+    heads_content = parent.in_content and (tag != "header" or element.has_heading or parent.article is not None)
+    marked = words & FURNITURE_WORDS or words & HEADER_WORDS and not heads_content
     # An article inside another is a comment on it.
     is_comment = tag == "article" and parent.article is not None
     path = Path(tag, parent, parent.is_furniture or bool(marked or is_comment) and not is_wrapper)

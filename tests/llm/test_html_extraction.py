@@ -49,6 +49,25 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{HEADLINE}{BODY}<td><p>{TEASER}<tr><td>{NOTICE}</table>",
     "inside a form": f"<form><div>{MENU}</div><div>{HEADLINE}{BODY}</div><label>{NOTICE}</label></form>",
     "bare": f"{MENU}{HEADLINE}{BODY}<form><p>{NOTICE}</p></form><div hidden>{LONG}</div>",
+    "one class, told apart by id": f"""<div class="box" id="header">{NOTICE}</div>
+        <div class="box" id="content">{HEADLINE}{BODY}</div><div class="box" id="comments"><p>{LONG}</p></div>""",
+    "one class, told apart by role": f"""<div class="col">{HEADLINE}{BODY}</div>
+        <div class="col" role="complementary"><p>{TEASER}</p><p>{NOTICE}</p></div>""",
+    "anchored headings": "<article>" + HEADLINE + BODY.replace("<h2>", '<h2 id="side-effects">') + "</article>",
+    "inline furniture": f"""<article>{HEADLINE}<span class="byline">By a writer, today.</span>{BODY}
+        <ins class="adsbygoogle">{TEASER}</ins><small class="copyright">{NOTICE}</small></article>""",
+    "custom elements": f"""<site-header>{NOTICE}</site-header><cookie-banner><p>{TEASER}</p></cookie-banner>
+        {HEADLINE}{BODY}<comment-list><p>{LONG}</p></comment-list><site-footer><p>{NOTICE}</p></site-footer>""",
+    "labelled boxes": f"""<article>{HEADLINE}{BODY}<div aria-label="Advertisement"><p>{TEASER}</p></div>
+        <section aria-label="Comments"><p>{LONG}</p></section></article>""",
+    "comments under a heading": f"""<article>{HEADLINE}{BODY}<h3>6 comments</h3>{comments("", 40)}
+        <p>{TEASER}</p></article>""",
+    "open for comments": f'<nav>{MENU}</nav><section class="post comments-open">{HEADLINE}{BODY}</section>',
+    "article in an article": f"<article><nav>{MENU}</nav><article>{HEADLINE}{BODY}</article></article>",
+    "site header inside main": f"""<div id="main"><header><p>{NOTICE}</p></header>{HEADLINE}{BODY}
+        <footer>{TEASER}</footer></div>""",
+    "run-together names": f"""<div class="topnav"><p>{NOTICE}</p></div><div>{HEADLINE}{BODY}
+        <div class="adbox">{TEASER}</div><div id="commentsection"><p>{LONG}</p></div></div>""",
 }
 
 
@@ -68,6 +87,17 @@ def test_punctuation_decides_between_boxes_of_equal_length():
     assert extract(f'<div class="a">{keywords}</div><div class="b">{LONG}</div>') == LONG
 
 
+def test_the_article_goes_on_after_a_run_of_related_posts():
+    page = f"<article>{HEADLINE}<p>{LONG}</p><h3>Related posts</h3><p>{TEASER}</p><h2>Next</h2><p>{NOTICE}</p>"
+    assert extract(page).split("\n") == [BLOCKS[0], LONG, "Next", NOTICE]
+
+
+def test_marks_within_running_text_and_code_drop_nothing():
+    page = f"""<article><p><span class="notice">Note:</span> {LONG}</p><div>An <b class="ad">ad</b> sells.</div>
+        <div><code><span class="comment"># why</span> x = 1</code></div></article>"""
+    assert extract(page).split("\n") == [f"Note: {LONG}", "An ad sells.", "# why x = 1"]
+
+
 def test_paragraphs_in_wrappers_of_their_own_stay_together():
     wrapped = "".join(f'<div class="w"><p>{block}</p></div>' for block in BLOCKS)
     assert extract(f"<div>{wrapped}</div><div>{NOTICE}</div>").split("\n") == BLOCKS
