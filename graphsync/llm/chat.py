@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from graphsync.llm.columns import text_of
 from graphsync.llm.templates import Excerpt, Template
+from graphsync.operators.joins import lookup
+from graphsync.sources.runs import Run
 
 # The default format: instructions in brackets, replies as they are, and any other role by name.
 INSTRUCT_TEMPLATE = """
@@ -32,6 +35,7 @@ INSTRUCT_TEMPLATE = """
 INSTRUCT_TOKENS = {"bos": "<s>", "eos": "</s>"}
 INSTRUCT_CONTROLS = ("<s>", "</s>", "<unk>", "[INST]", "[/INST]", "[ROLE]", "[TEXT]", "[/ROLE]")
 INSTRUCT_TURN = re.compile(r"\[INST](.*?)\[/INST]|\[ROLE](.*?)\[TEXT](.*?)\[/ROLE]|(.*?)</s>", re.DOTALL)
+FORMATTED = "part int, n_parts int, text string, loss_spans array<struct<start: bigint, stop: bigint>>"
 ROWS_PER_BATCH = 256
 
 
@@ -61,7 +65,7 @@ def format_conversations(
 ) -> DataFrame:
     """Render ``turns`` (conv_id, turn, role, text) as ``conv_id``, ``part``, ``n_parts``, ``text``, ``loss_spans``.
 
-    A conversation is one row, unless its turn numbers cross a multiple of ``turns_per_part``: then its
+    A conversation is one row, unless it has over ``turns_per_part`` turns, however they are numbered: then its
     parts are rendered by different tasks, and their texts add up to the whole. Templates that are not
     divisible always get whole conversations. Spans count code points within their part.
 
@@ -69,34 +73,26 @@ def format_conversations(
     repeated rows are rendered as often as they occur. A row without a ``conv_id`` is a conversation by itself.
     Other columns are ignored, and an empty table gives an empty result.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
     template, escaper = template or Template(INSTRUCT_TEMPLATE, INSTRUCT_TOKENS), escaper or Escaper()
-    section = F.expr(f"turn div {turns_per_part}") if template.divisible else F.lit(0)
-    rows = turns.select(
-        F.struct("conv_id", section.alias("section")).alias("place"),
-        F.struct(F.isnull("turn"), "turn", text_of("role").alias("role"), text_of("text").alias("text")).alias("turn"),
-    )
-    lone = rows.where("place.conv_id IS NULL").selectExpr("place.conv_id", "0", "1", "0L", "1L", "array(turn)")
-    rows = rows.where("place.conv_id IS NOT NULL")
-    conversation = Window.partitionBy("place.conv_id")
-    ordered = conversation.orderBy(F.asc_nulls_last("place.section"))
-    places = rows.groupBy("place").count().select(
-        "place",
-        (F.row_number().over(ordered) - 1).alias("part"),
-        (F.sum("count").over(ordered) - F.col("count")).alias("offset"),
-        F.count("*").over(conversation).cast("int").alias("n_parts"),
-        F.sum("count").over(conversation).alias("total"),
-    )
-    parts = rows.groupBy("place").agg(F.sort_array(F.collect_list("turn")).alias("turns")).join(places, "place")
 
     def render(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
             messages = [{"role": escaper.escape(t["role"]), "content": escaper.escape(t["text"])} for t in row["turns"]]
-            output = template.render(Excerpt(messages, row["offset"], row["total"]))
-            yield row["conv_id"], row["part"], row["n_parts"], output.text, output.spans
+            output = template.render(Excerpt(messages, row["part"] * turns_per_part, row["total"]))
+            yield row["conv_id"], row["part"], math.ceil(row["total"] / turns_per_part), output.text, output.spans
 
-    fields = "part int, n_parts int, text string, loss_spans array<struct<start: bigint, stop: bigint>>"
-    parts = parts.select("place.conv_id", "part", "n_parts", "offset", "total", "turns")
-    return _stream(parts.union(lone), render, fields)
+    turn = F.struct(F.isnull("turn").alias("last"), "turn", *(text_of(name).alias(name) for name in ("role", "text")))
+    rows = turns.select("conv_id", turn.alias("turn"))
+    lone = rows.where("conv_id IS NULL").select("conv_id", F.array("turn"))
+    short, parts = rows.where("conv_id IS NOT NULL"), None
+    if template.divisible:
+        short, parts = _cut_long_conversations(short, turns_per_part)
+    whole = short.groupBy("conv_id").agg(_in_order()).union(lone).selectExpr("*", "0 AS part", "size(turns) AS total")
+    # As a constant, the count lets Spark skip this branch for a reader that wants only the long conversations.
+    formatted = _stream(whole, render, FORMATTED).withColumn("n_parts", F.lit(1))
+    return formatted if parts is None else formatted.union(_stream(parts, render, FORMATTED))
 
 
 def read_turns(text: str, escaper: Escaper) -> Iterator[tuple[str, str]]:
@@ -136,6 +132,33 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     return _stream(formatted.where("n_parts = 1").union(long), audit, fields)
 
 
+def _cut_long_conversations(rows: DataFrame, size: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of conversations of up to ``size`` turns, and the parts of the longer ones if there are any.
+
+    Long conversations are sorted over many tasks. A turn's place is its number within its task's range,
+    plus the turns in earlier ranges, so only one count per range passes through a window.
+    """
+    run = Run(rows.sparkSession)
+    long = run.write("long", rows.groupBy("conv_id").agg(F.count("*").alias("total")).where(F.col("total") > size))
+    if not long.rows:
+        return rows, None
+    # Copies of one row differ in where they came from, so they too spread over the ranges.
+    located = lookup(rows.withColumn("origin", F.spark_partition_id()), long.table, ["conv_id"], "inner")
+    ordered = located.orderBy("conv_id", "turn", "origin")
+    numbers = {"range": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    numbered = run.write("numbered", ordered.withColumns(numbers)).table
+
+    ranges = numbered.groupBy("conv_id", "range").agg(F.min("number").alias("first"), F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("conv_id").orderBy("range")) - F.col("n")
+    placed = numbered.join(ranges.withColumn("earlier", earlier), ["conv_id", "range"])
+    part = F.expr(f"int((number - first + earlier) div {size}) AS part")
+    return lookup(rows, long.table, ["conv_id"], "left_anti"), placed.groupBy("conv_id", "total", part).agg(_in_order())
+
+
+def _in_order() -> Column:
+    return F.sort_array(F.collect_list("turn")).alias("turns")
+
+
 def _stream(table: DataFrame, transform: Callable[[Iterator[dict]], Iterator[tuple]], fields: str) -> DataFrame:
     """Pass each partition's rows through ``transform``, which yields tuples of ``conv_id`` and ``fields``."""
     schema = StructType([table.schema["conv_id"], *StructType.fromDDL(fields)])

@@ -13,6 +13,7 @@ from graphsync.llm import chat
 from graphsync.llm.template_syntax import Node, TemplateError, constant
 from graphsync.llm.templates import Excerpt, Template
 from tests.helpers import frame
+from tests.helpers import settings as session_settings
 from tests.llm.samples import bag
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -101,3 +102,22 @@ def test_conversations_are_read_back_whole(spark, turns_per_part):
     assert bag(chat.audit_conversations(nameless), "n_turns") == {(1,): 2}
     assert formatted.where("conv_id = 3").count() > 3_000 // turns_per_part
     assert chat.audit_conversations(chat.format_conversations(table.limit(0))).isEmpty()
+
+
+@pytest.mark.parametrize("turn", ["0L", "bigint(NULL)", "id * 1000003"], ids=["tied", "null", "sparse"])
+def test_parts_are_full_and_bounded_however_turns_are_numbered(spark, no_broadcast, turn):
+    columns = "if(id < 950, 1, id) AS conv_id", f"{turn} AS turn", "'user' AS role", "string(id div 400) AS text"
+    template = Template("<{% for m in messages %}{{ loop.index ~ ':' ~ m.content }} {% endfor %}>")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = chat.format_conversations(spark.range(0, 1_000, 1, 7).selectExpr(*columns), template, None, 100)
+        rows = formatted.orderBy("conv_id", "part").collect()
+    parts = [row for row in rows if row.conv_id == 1]
+    assert len(rows) - len(parts) == 50
+    assert [(row.n_parts, row.text.count(":")) for row in parts] == [*[(10, 100)] * 9, (10, 50)]
+    assert "".join(row.text for row in parts) == "<" + "".join(f"{n + 1}:{n // 400} " for n in range(950)) + ">"
+
+
+def test_a_template_that_needs_whole_conversations_gets_them(spark):
+    table = frame(spark, TURNS, [(1, n, "user", "") for n in range(5)])
+    formatted = chat.format_conversations(table, Template("{{ messages | length }}"), turns_per_part=2)
+    assert bag(formatted, "part", "n_parts", "text") == {(0, 1, "5"): 1}
