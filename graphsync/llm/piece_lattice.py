@@ -100,11 +100,11 @@ class Lattice:
         node_of_place = np.empty(len(places), np.int32)
         node_of_place[places] = np.arange(len(places))
         shift = ends[coded.indices.to_numpy()] - cuts[1:]
-        self.node_at = node_of_place[np.repeat(shift, np.diff(cuts)) + np.arange(len(data))]
+        self.node_at = node_of_place.take(np.repeat(shift, np.diff(cuts)) + np.arange(len(data)))
 
         self.first_edge, self.piece = _match_pieces(vocabulary, spelled, places, left[places])
-        self.length = vocabulary.lengths[self.piece]
-        self.log_chance = alpha * vocabulary.log_probs[self.piece]
+        self.length = vocabulary.lengths.take(self.piece)
+        self.log_chance = alpha * vocabulary.log_probs.take(self.piece)
         self._normalize(places, left[places])
         self.chance = np.exp(self.log_chance)
         # Whatever rounding leaves over goes to a node's last edge.
@@ -117,15 +117,16 @@ class Lattice:
         """
         taken = np.full(len(self.node_at), -1, np.int32)
         while starts.size:
-            edges, rest = self.first_edge[self.node_at[starts]], dice[starts]
-            undecided = np.flatnonzero(rest >= self.chance[edges])
+            edges = self.first_edge.take(self.node_at.take(starts))
+            rest = dice.take(starts) - self.chance.take(edges)
+            undecided, rest = _where(rest >= 0, np.arange(len(edges)), rest)
             while undecided.size:
-                rest[undecided] -= self.chance[edges[undecided]]
-                edges[undecided] += 1
-                undecided = undecided[rest[undecided] >= self.chance[edges[undecided]]]
+                edges[undecided] = tried = edges.take(undecided) + 1
+                rest -= self.chance.take(tried)
+                undecided, rest = _where(rest >= 0, undecided, rest)
             taken[starts] = edges
-            starts = starts + self.length[edges]
-            starts = starts[~self.is_cut[starts]]
+            starts = starts + self.length.take(edges)
+            [starts] = _where(~self.is_cut.take(starts), starts)
         return taken
 
     def _normalize(self, places: np.ndarray, left: np.ndarray) -> None:
@@ -142,6 +143,12 @@ class Lattice:
             self.log_chance[edges] = weights - np.repeat(total, degrees[low:high])
 
 
+def _where(mask: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    """Each array under the mask. This is several times faster than indexing by a mask without pattern."""
+    chosen = np.flatnonzero(mask)
+    return [array.take(chosen) for array in arrays]
+
+
 def _match_pieces(
     vocabulary: Vocabulary, spelled: np.ndarray, places: np.ndarray, left: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -149,13 +156,12 @@ def _match_pieces(
     nodes, states = np.arange(len(places)), np.zeros(len(places), np.int64)
     degrees, matches = np.zeros(len(places), np.int32), []
     while nodes.size:
-        states = vocabulary.steps.get_indexer(states * 256 + spelled[places[nodes] + len(matches)]) + 1
-        pieces = vocabulary.piece_of_state[states]
-        whole = pieces >= 0
-        matches.append((nodes[whole], pieces[whole]))
+        letters = spelled[len(matches) :].take(places.take(nodes))
+        states = vocabulary.steps.get_indexer(states * 256 + letters) + 1
+        pieces = vocabulary.piece_of_state.take(states)
+        matches.append(_where(pieces >= 0, nodes, pieces))
         degrees[matches[-1][0]] += 1
-        goes_on = (states > 0) & (left[nodes] > len(matches))
-        nodes, states = nodes[goes_on], states[goes_on]
+        nodes, states = _where((states > 0) & (left.take(nodes) > len(matches)), nodes, states)
 
     # A byte at which no piece starts is a piece of its own.
     degrees = np.maximum(degrees, 1)

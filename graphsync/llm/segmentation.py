@@ -51,7 +51,7 @@ class Search:
     def accept(self, completion: np.ndarray) -> None:
         """Take the best prefix with its sampled completion, and queue the edges that branch off on the way."""
         best = self.queue.pop(0)
-        log_prob = best.log_prob + self.lattice.log_chance[completion].sum()
+        log_prob = best.log_prob + self.lattice.log_chance.take(completion).sum()
         path = np.concatenate([best.edges, completion])
         self.samples.append(Prefix(best.score, log_prob, path, self.stop))
         # One more than the samples still wanted: its score is the threshold for inclusion.
@@ -167,6 +167,9 @@ def search_all(lattice: Lattice, seeds: list[int], k: int) -> list[Search]:
             starts[span] = lattice.is_cut[span]
             starts[span][:1] = True
         taken = lattice.walk(np.flatnonzero(starts), dice)
-        for search, span in spans.items():
-            search.accept(taken[span][taken[span] >= 0])
+        positions = np.flatnonzero(taken >= 0)
+        completions = np.split(taken.take(positions), positions.searchsorted(lattice.bounds[1:-1]))
+        for search, completion in zip(searches, completions):
+            if search in spans:
+                search.accept(completion)
     return searches
