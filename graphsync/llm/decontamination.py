@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphsync.llm.columns import plain_words, private_name, row_key, text_of
-from graphsync.llm.inverted_index import build_index
+from graphsync.llm.inverted_index import PositionalIndex, build_index
 from graphsync.operators.joins import lookup
 from graphsync.sources.runs import Run
 
@@ -30,7 +30,12 @@ class Overlap:
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), key: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    benchmark: DataFrame,
+    overlap: Overlap = Overlap(),
+    key: str = "doc_id",
+    text: str = "text",
+    index: PositionalIndex | None = None,
 ) -> DataFrame:
     """One row per input row, with what it shares with ``benchmark`` (item_id, text).
 
@@ -38,10 +43,10 @@ def find_contamination(
     matched, sorted as text), ``n_near`` (proximity matches) and ``contaminated``. A null text has no
     words, and an item with a null id hits words but is not listed. Keys may be null or repeat: each row
     is judged by its own text. Repeated items count once, other columns are ignored, and against an
-    empty benchmark every document is clean.
+    empty benchmark every document is clean. With a stored ``index`` of the documents, none is built.
     """
     windows = _windows(benchmark, overlap.window)
-    matches = build_index(documents, key, text).search(windows, overlap.slop)
+    matches = (index or build_index(documents, key, text)).search(windows, overlap.slop)
     holders = windows.groupBy("words").agg(F.collect_set("item").alias("items"))
     exact = lookup(matches.where("drift = 0").select("doc", "key", "words").distinct(), holders, ["words"], "inner")
     items = exact.select(_identity(), F.explode("items").alias("item")).groupBy("identity")

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from graphsync.llm.columns import plain_words, row_key
 from graphsync.operators.joins import lookup
 from graphsync.session import releasing_shuffles
+from graphsync.sources.files import read_tables
 from graphsync.sources.runs import Run
 
+POSTINGS = "doc bigint, position int, term string"
 # How many posting lists of a phrase are intersected.
 RAREST_TERMS = 2
 # Search terms are broadcast while they measure less than this; beyond it the postings are shuffled to them.
@@ -27,10 +29,11 @@ ROW_OVERHEAD_BYTES = 96
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """``postings`` (term, doc, position) of the plain words of ``texts`` (doc, key, text)."""
+    """``postings`` (term, doc, position) of the plain words of ``texts`` (doc, key, text), stored at ``path``."""
 
     postings: DataFrame
     texts: DataFrame
+    path: str
 
     def search(self, phrases: DataFrame, slop: int = 0, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """Every occurrence of the distinct, non-empty ``words`` arrays of ``phrases``.
@@ -96,10 +99,21 @@ def build_index(
 
     A null text has no words. Rows are told apart by key and text together, so keys may be null or repeat.
     """
-    texts = documents.select(row_key(key, text).alias("doc"), F.col(key).alias("key"), F.col(text).alias("text"))
-    postings = texts.select("doc", F.posexplode(plain_words("text")).alias("position", "term"))
+    postings = _texts(documents, key, text).select("doc", F.posexplode(plain_words("text")).alias("position", "term"))
     saved = Run(documents.sparkSession, location).write("postings", postings, options={"compression": "zstd"})
-    return PositionalIndex(saved.table, texts)
+    return open_index(documents, saved.path, key, text)
+
+
+def open_index(documents: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> PositionalIndex:
+    """The index that ``build_index`` stored at ``path``, for the rows that it was built from or any subset of them.
+
+    A row that was added or changed since then has no postings, and matches nothing.
+    """
+    return PositionalIndex(read_tables(documents.sparkSession, [path], POSTINGS), _texts(documents, key, text), path)
+
+
+def _texts(documents: DataFrame, key: str, text: str) -> DataFrame:
+    return documents.select(row_key(key, text).alias("doc"), F.col(key).alias("key"), F.col(text).alias("text"))
 
 
 def _intersect(lists: DataFrame, slop: int) -> DataFrame:
