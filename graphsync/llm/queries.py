@@ -1,10 +1,11 @@
-"""Ready-made queries over a dataset folder with ``documents``, ``pages``, ``benchmark`` and ``labels``."""
+"""Ready-made queries over a folder with ``documents``, ``pages``, ``benchmark``, ``labels`` and ``conversations``."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphsync.llm.chat import format_conversations
 from graphsync.llm.corpus import in_fold, read_table
 from graphsync.llm.decontamination import find_contamination
 from graphsync.llm.html_extraction import extract_main_text
@@ -62,6 +63,11 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation in the default chat format, with the spans of its loss mask."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learnt from four fifths of the labels."""
     documents = read_table(spark, folder, "documents")
