@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from graphsync.session import shuffle_partitions
 
-SALT = "_salt"
+# Working columns, named so that they clash with none of a caller's own.
+SALT, HOT_KEY = "_graphsync_salt", "_graphsync_hot_key"
 SAMPLE_SHARE = 0.01
 MIN_SAMPLED_ROWS = 5
 # A key is hot if it would fill this share of an evenly loaded partition by itself.
@@ -116,5 +117,5 @@ def _with_salt_counts(table: DataFrame, on: Sequence[str], hot: HotKeys) -> Data
     if not hot:
         return table.withColumn(SALT, F.lit(1))
     entries = F.explode(F.from_json(F.lit(json.dumps(hot)), "map<string,int>"))
-    counts = table.sparkSession.range(0, 1, 1, 1).select(entries).selectExpr("bigint(key) AS _hot", f"value AS {SALT}")
-    return table.join(F.broadcast(counts), F.xxhash64(*on) == F.col("_hot"), "left").drop("_hot").fillna({SALT: 1})
+    counts = table.sparkSession.range(0, 1, 1, 1).select(entries).selectExpr("bigint(key)", "value").toDF(HOT_KEY, SALT)
+    return table.join(F.broadcast(counts), F.xxhash64(*on) == F.col(HOT_KEY), "left").drop(HOT_KEY).fillna({SALT: 1})

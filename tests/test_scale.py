@@ -99,6 +99,13 @@ def test_links_are_shuffled_once_for_many_joins(spark):
         assert plan_of(joined).count("ENSURE_REQUIREMENTS") == 1
 
 
+def test_salting_keeps_columns_with_names_like_its_own(spark):
+    rows = spark.range(20).selectExpr("id % 2 AS key", "'a' AS _salt", "'b' AS _hot", "'c' AS `with.dot`")
+    hot = {rows.select(F.xxhash64("key")).first()[0]: 4}
+    joined = joins.lookup(rows, spark.range(3).selectExpr("id AS key"), ["key"], hot=hot)
+    assert sorted(joined.collect()) == sorted(rows.collect())
+
+
 def test_all_hot_keys_get_salts_in_proportion_to_their_size(spark):
     rows = spark.range(0, 6_000_000, 1, 4).selectExpr("if(id % 3 = 0, -1, id % 1499) AS k")
     with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
