@@ -10,6 +10,8 @@ part of the table; ``replaced``, what the updates overwrote; ``S``, the skipped
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,12 @@ from graphsync.plans.admission import (
     EXPORTED,
     FILTERED_PART,
     QUARANTINE,
-    admit_export,
     admitted,
     apply_error_policy,
     latest_with_endpoints,
     required_endpoints,
 )
-from graphsync.sources.runs import Result, tally
+from graphsync.sources.runs import Result, Saved, tally
 from graphsync.sources.shards import Paths, read_export
 from graphsync.sources.store import GraphEdit, GraphStore
 
@@ -56,8 +57,14 @@ def load_export(store: GraphStore, export: Graph, *, on_error: str = QUARANTINE,
         apply_error_policy(export[kind], kind, on_error)
 
     edit = store.edit(create=True)
-    records = admit_export(edit.run, export)
-    graph = Graph(_sync_nodes(edit, records.nodes), _sync_edges(edit, records.edges, exported_nodes))
+    with ThreadPoolExecutor(len(KINDS)) as pool:
+        edge_records = pool.submit(admitted, edit.run, export.edges, EDGE)
+        node_changes = _node_changes(edit, admitted(edit.run, export.nodes, NODE))
+        nodes = pool.submit(_apply, edit, node_changes, NODE)
+        # An update keeps its id, so the edges need not wait for the node table to be rewritten.
+        known_nodes = edit.stored(NODE).unionByName(node_changes.part(CREATE))
+        edges = _apply(edit, _edge_changes(edit, edge_records.result(), known_nodes, exported_nodes), EDGE)
+    graph = Graph(nodes.result(), edges)
     return edit.publish(both_kinds(lambda kind: graph[kind].select(*kind.key, "action", "properties", "ts", kind.id)))
 
 
@@ -71,9 +78,9 @@ def sync_records(
     apply_error_policy(rows, kind, on_error)
     edit = store.edit()
     records = admitted(edit.run, rows, kind)
-    table = _sync_nodes(edit, records) if kind is NODE else _sync_edges(edit, records, None)
+    changes = _node_changes(edit, records) if kind is NODE else _edge_changes(edit, records, edit.stored(NODE), None)
+    table = _apply(edit, changes, kind)
     if keep_undo_log:
-        changes = edit.run.outputs[f"{kind.name}_changes"]
         edit.run.write("undo_log", mutations.undo_log(changes.part(CREATE), changes.part(REPLACED_PART)))
     return edit.publish(table)
 
@@ -89,30 +96,33 @@ def roll_back(store: GraphStore, undo_log: DataFrame, kind: Kind) -> Result:
     return edit.publish(restored.table)
 
 
-def _sync_nodes(edit: GraphEdit, records: DataFrame) -> DataFrame:
-    return _upsert(edit, latest(records, NODE).withColumn("set_aside", F.lit(None).cast("string")), NODE, {})
+def _node_changes(edit: GraphEdit, records: DataFrame) -> Saved:
+    return _write_changes(edit, latest(records, NODE).withColumn("set_aside", F.lit(None).cast("string")), NODE, {})
 
 
-def _sync_edges(edit: GraphEdit, records: DataFrame, exported_nodes: DataFrame | None) -> DataFrame:
-    edges = latest_with_endpoints(edit.run, records, edit.current(NODE), exported_nodes)
+def _edge_changes(edit: GraphEdit, records: DataFrame, nodes: DataFrame, exported_nodes: DataFrame | None) -> Saved:
+    edges = latest_with_endpoints(edit.run, records, nodes, exported_nodes)
     detached = ~all_present(EDGE.endpoint_ids)
     # An edge between exported nodes may update its stored twin even if an endpoint is not stored.
     set_aside = F.when(F.col("filtered"), FILTERED_PART).when(detached & F.lit(exported_nodes is None), DETACHED_PART)
     n_rows = tally("action", FILTERED_PART, DETACHED_PART, weight="n_rows")
-    return _upsert(edit, edges.withColumn("set_aside", set_aside), EDGE, n_rows)
+    return _write_changes(edit, edges.withColumn("set_aside", set_aside), EDGE, n_rows)
 
 
-def _upsert(edit: GraphEdit, records: DataFrame, kind: Kind, measures: dict[str, Column]) -> DataFrame:
-    """Write the change set and make it part of the table. Stored rows are written again only if one is updated."""
-    stored, action = edit.stored(kind), F.col("action")
-    upserted = mutations.upsert(stored, records, kind, edit.generation)
-    changes = edit.run.write(
+def _write_changes(edit: GraphEdit, records: DataFrame, kind: Kind, measures: dict[str, Column]) -> Saved:
+    upserted = mutations.upsert(edit.stored(kind), records, kind, edit.generation)
+    return edit.run.write(
         f"{kind.name}_changes",
         _change_rows(upserted, kind),
         tally("action", *ACTIONS) | measures,
         columns=[*kind.stored_columns, "action"],
         split_by="action",
     )
+
+
+def _apply(edit: GraphEdit, changes: Saved, kind: Kind) -> DataFrame:
+    """Make a change set part of the table. Stored rows are written again only if one is updated."""
+    stored, action = edit.stored(kind), F.col("action")
     created, updated, skipped = (changes.counts[name] for name in ACTIONS)
     if updated:
         rest = stored.join(changes.part(UPDATE), kind.join_key, "left_anti").select(*kind.stored_columns)

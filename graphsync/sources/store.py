@@ -60,11 +60,6 @@ class GraphEdit:
         """A table as it was when the edit began."""
         return self.base.read(kind.plural, kind.stored_schema)
 
-    def current(self, kind: Kind) -> DataFrame:
-        """A table with the changes made so far."""
-        folders = self._folders.get(kind.plural, self.base.folders(kind.plural))
-        return files.read_tables(self.run.spark, folders, kind.stored_schema)
-
     def replace(self, kind: Kind, folders: list[str]) -> None:
         self._folders[kind.plural] = folders
 
