@@ -21,6 +21,9 @@ _ENTRY = _SPACE.join([r"\{", '"name"', ":", _STRING, ",", '"value"', ":", _VALUE
 _USUAL_LIST = _SPACE.join([r"\A", r"\[", rf"(?:{_ENTRY}(?:,{_SPACE}{_ENTRY})*+)?+\]", r"\z"])
 # All that lies before the next number outside a string, and that number.
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)([0-9-][0-9.eE+-]*+)'
+# A field named "value", and its number if that has a fraction or an exponent.
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_FRACTIONAL_VALUE = rf'("value"{_SPACE}:{_SPACE})({_FRACTION})'
 
 
 def is_well_formed(text: Column) -> Column:
@@ -40,11 +43,27 @@ def parse_properties(text: Column) -> Column:
     """
 
     def parse(mark: Column) -> Column:
-        wrapped = F.regexp_replace(text, _NEXT_NUMBER, F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"')))
+        wrapped = _wrap_numbers(text, _NEXT_NUMBER, mark)
         prepared = F.when(mark.isNull(), text).when(_is_list_of_named_objects(text), wrapped)
         return let(F.from_json(prepared, PROPERTY_LIST), lambda entries: _unwrap_numbers(entries, mark))
 
-    return let(F.when(~text.rlike(_USUAL_LIST), F.concat(F.lit("#"), F.hex(F.xxhash64(text)), F.lit("#"))), parse)
+    return let(F.when(~text.rlike(_USUAL_LIST), _mark(text)), parse)
+
+
+def shield_fractions(document: Column) -> Column:
+    """A JSON text with property lists somewhere inside, in which parsing cannot respell values such as ``19.90``."""
+    return _wrap_numbers(document, _FRACTIONAL_VALUE, _mark(document))
+
+
+def restore_fractions(records: Column, document: Column) -> Column:
+    """Undo ``shield_fractions(document)`` in the ``properties`` of an array of records that was parsed from it."""
+
+    def restore(parsed: Column, mark: Column) -> Column:
+        exact = F.transform(parsed, lambda one: one.withField("properties", _unwrap_numbers(one["properties"], mark)))
+        return F.when(mark.isNull(), parsed).otherwise(exact)
+
+    needed = F.when(document.rlike(_FRACTIONAL_VALUE), _mark(document))
+    return let(records, lambda parsed: let(needed, lambda mark: restore(parsed, mark)))
 
 
 def sort_properties(properties: Column | str) -> Column:
@@ -113,6 +132,15 @@ def _is_list_of_named_objects(text: Column) -> Column:
     return F.forall(entries, lambda entry: F.schema_of_variant(entry["name"]) == "STRING")
 
 
+def _mark(text: Column) -> Column:
+    return F.concat(F.lit("#"), F.hex(F.xxhash64(text)), F.lit("#"))
+
+
+def _wrap_numbers(text: Column, pattern: str, mark: Column) -> Column:
+    """Turn the pattern's second group into a string between two marks."""
+    return F.regexp_replace(text, pattern, F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"')))
+
+
 def _unwrap_numbers(entries: Column, mark: Column) -> Column:
     """Inside a nested value a wrapped number still has its quotes."""
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 
 from graphsync.functions.binding import built_once, let, with_column_once
 from graphsync.functions.json_text import strict_json
+from graphsync.functions.properties import restore_fractions, shield_fractions
 from graphsync.functions.timestamps import coerce_timestamp
 from graphsync.model import EDGE, MIXED_KEY, NODE, PROPERTY_LIST, Kind
 from graphsync.remote.protocol import GET, TASKS, task_names
@@ -146,13 +147,19 @@ def _id_columns(listing: Column) -> list[Column]:
 
 @built_once
 def _sent(properties: bool) -> Column:
-    records = F.try_variant_get(strict_json(F.col("payload")), "$.var", _record_list(properties=properties))
-    return F.coalesce(records, F.array())
+    payload = F.col("payload")
+    document = strict_json(shield_fractions(payload) if properties else payload)
+    records = F.coalesce(F.try_variant_get(document, "$.var", _record_list(properties=properties)), F.array())
+    return restore_fractions(records, payload) if properties else records
 
 
 @built_once
 def _reply(details: bool) -> Column:
-    return _reply_in(strict_json(F.col("body")), details)
+    body = F.col("body")
+    if not details:
+        return _reply_in(strict_json(body), details)
+    shielded = _reply_in(strict_json(shield_fractions(body)), details)
+    return let(shielded, lambda reply: reply.withField("listed", restore_fractions(reply["listed"], body)))
 
 
 @built_once

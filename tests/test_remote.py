@@ -33,6 +33,7 @@ from graphsync.functions.keys import from_mixed
 from graphsync.model import KINDS
 from graphsync.operators.validation import valid_records
 from graphsync.remote import audits, encoding, queries, recovery, waves
+from graphsync.remote.calls import listed_records, sent_keys
 from graphsync.remote.delivery import JournalMismatch
 from graphsync.remote.protocol import TASKS, task_name
 from graphsync.sources.dataset import Dataset
@@ -424,3 +425,18 @@ def test_orderly_graphs_are_shared_evenly_too(spark, shape, size):
     keys = [("n", f"a{a:05d}", "n", f"a{b:05d}", f"TO {label}") for a, b, label in SHAPES[shape](size)]
     rows = frame(spark, f"{EDGE.key_schema}, properties string, ts bigint", [(*key, "[]", 1) for key in keys])
     assert_sound_schedule(waves.assign_waves(rows).collect(), keys, writers=8)
+
+
+def test_numbers_in_payloads_and_replies_keep_their_spelling(spark):
+    numbers = ["19.90", "0.0001", "-1E+2", "1e400", "0.12345678901234567891", "7", '{"unit":"kg","value":1.50}']
+    quoted = '{"value":1.50}'
+    values = {**{number: number for number in numbers}, json.dumps(quoted): quoted, "null": None}
+    rows = []
+    for value in [*values, "01.5", "1.", "1.5e"]:
+        records = '[{"nodeLabel": "n", "timestamp": 1, "properties": [{"name": "p", "value" : ' + value + "}]}]"
+        body = '{"data": {"' + TASKS["GetNodes"].field + '": {"nodes": ' + records + "}}}"
+        rows.append((value, "GetNodes", '{"var": ' + records + "}", 200, body))
+    calls = frame(spark, "spelled string, task string, payload string, http_status int, body string", rows)
+
+    for decoded in sent_keys(calls, "spelled", properties=True), listed_records(calls, "spelled"):
+        assert dict(decoded.selectExpr("spelled", "properties[0].value").collect()) == values
