@@ -4,10 +4,11 @@ Known duplicate links teach which properties identify a node, and how much agree
 (Fellegi and Sunter, 1969). Two values agree **fully** if they have the same words, whatever their
 case and order, and **partly** if they share one half of their words.
 
-Candidates are drawn per property and value, and then scored on all their content. Nodes that share a
-value with few others are all compared. Where many share it, each is offered the group's first names,
-to which ties go, and the same for the ever smaller groups that also share its next rarest values. So
-the work is linear in nodes and in properties.
+The search gives what comparing all pairs would. Nodes that share a value with few others are all
+compared. Where many share it, each is offered the group's first names, and the group is split again by
+every commoner value of another property. So any two nodes either meet in a small group, or reach the
+group of all that they agree on, whose first names score at least as high and win the ties. A node stops
+asking only where a bound on the score shows that no one else in a group can be among its best.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ TEMPERATURE = 3
 class MatchModel:
     """The log odds that two nodes are duplicates: ``prior``, plus per property the weight of their agreement.
 
-    ``weights`` has a ``weight`` for each ``field`` and ``level``.
+    ``weights`` has a positive ``weight`` for each ``field`` and ``level``.
     """
 
     prior: float
@@ -82,39 +83,96 @@ def learn_match_model(nodes: DataFrame, known_links: DataFrame) -> MatchModel:
 
 
 def best_matches(nodes: DataFrame, model: MatchModel, top: int = 3, group_size: int = 50) -> DataFrame:
-    """Each node's ``top`` matches under the model. Groups of up to ``group_size`` are compared in full."""
+    """Each node's ``top`` matches under the model. Ties go to the smaller name.
+
+    Groups of over ``group_size`` are split instead of compared in full, which changes the work but not the result.
+    """
     run = Run(nodes.sparkSession)
-    keys = lookup(nodes.select("node_name", F.inline(_agreement_keys("entries"))), model.weights, ["field", "level"])
-    keys = keys.select("node_name", F.xxhash64("field", "level", "text").alias("group"), "field", "weight")
+    profiles = run.write("profiles", _profiles(run, nodes, model)).table
+    members = profiles.selectExpr("node_name", "explode(own) AS key")
+    members = members.selectExpr("node_name", "key.id AS group", "array(key) AS agreed", "true AS asking")
+    best = None
+    while True:
+        offers = run.advance("offers", _offers(members, top, group_size), {"crowded": F.count_if("crowded")})
+        offered = lookup(members.where("asking").select("node_name", "group"), offers.table, ["group"], "inner")
+        pairs = offered.selectExpr("node_name", "explode(names) AS match_name").where("match_name != node_name")
+        scored = _compare(run.advance("pairs", pairs.distinct()).table, profiles, model)
+        best = run.advance("best", _ranked(scored, best, top)).table
+        if not offers.counts["crowded"]:
+            return best
+
+        crowded = offers.table.where("crowded").select("group", F.array_max("names").alias("last_offered"))
+        to_beat = best.where(F.col("match_rank") == top).drop("match_rank")
+        narrower = _split(lookup(members, crowded, ["group"], "inner"), profiles, to_beat, model)
+        split = run.advance("split", narrower, {"asking": F.count_if("asking")})
+        if not split.counts["asking"]:
+            return best
+        wanted = split.table.where("asking").select("group").distinct()
+        members = run.advance("members", lookup(split.table, wanted, ["group"], "left_semi")).table
+
+
+def _profiles(run: Run, nodes: DataFrame, model: MatchModel) -> DataFrame:
+    """Each node's ``own`` keys that others hold too, sorted by field and weight, with their number of ``holders``."""
+    keys = nodes.select("node_name", F.inline(_agreement_keys("entries")))
+    keys = lookup(keys, model.weights, ["field", "level"], "inner")
+    keys = keys.select("node_name", F.xxhash64("field", "level", "text").alias("id"), "field", "weight")
     keys = run.write("keys", keys).table
-    candidates = run.write("candidates", _candidates(run, keys, top, group_size)).table
-
-    profiles = keys.groupBy("node_name").agg(F.expr("sort_array(collect_list((field, weight, group))) AS own"))
-    profiles = run.write("profiles", profiles).table
-    theirs = profiles.selectExpr("node_name AS match_name", "own.group AS theirs")
-    compared = lookup(candidates, theirs, ["match_name"], "inner").join(profiles, "node_name")
-    odds = model.prior + let(F.expr("filter(own, key -> array_contains(theirs, key.group))"), _heaviest_per_field)
-    scored = compared.select("node_name", "match_name", (1 / (1 + F.exp(-odds / TEMPERATURE))).alias("score"))
-    rank = F.row_number().over(Window.partitionBy("node_name").orderBy(F.desc("score"), "match_name"))
-    return scored.select("node_name", rank.alias("match_rank"), "match_name", "score").where(F.col("match_rank") <= top)
-
-
-def _candidates(run: Run, keys: DataFrame, top: int, group_size: int) -> DataFrame:
-    """The distinct (node_name, match_name) pairs that the groups offer."""
-    crowded = keys.groupBy("group").count().where(F.col("count") > group_size)
-    common = lookup(keys, run.write("crowded", crowded).table, ["group"], "inner")
-    by_rarity = common.groupBy("node_name").agg(F.expr("sort_array(collect_list((count, group))).group AS groups"))
-    narrower = "explode(transform(sequence(2, size(groups)), n -> xxhash64(slice(groups, 1, n))))"
-    combined = by_rarity.where("size(groups) > 1").selectExpr("node_name", narrower)
-    members = run.write("members", keys.select("node_name", "group").union(combined)).table
+    sizes = run.write("sizes", keys.groupBy("id").agg(F.count("*").alias("holders")).where("holders > 1")).table
+    own = F.expr("sort_array(collect_list((field, weight, holders, id))) AS own")
+    return lookup(keys, sizes, ["id"], "inner").groupBy("node_name").agg(own)
+
 
+def _offers(members: DataFrame, top: int, group_size: int) -> DataFrame:
+    """The ``names`` that each group offers to its members: all of them, or the first if it is ``crowded``."""
+    most = max(group_size, top + 1)
     # Spark applies a limit on the rank within each task, so no large group is shuffled whole.
     place = F.row_number().over(Window.partitionBy("group").orderBy("node_name"))
-    first = members.withColumn("place", place).where(F.col("place") <= max(group_size, top) + 1)
-    names = F.sort_array(F.collect_list("node_name"))
-    offered = F.when(F.count("*") > group_size, F.slice(names, 1, top + 1)).otherwise(names).alias("names")
-    offers = lookup(members, first.groupBy("group").agg(offered).where(F.size("names") > 1), ["group"], "inner")
-    return offers.selectExpr("node_name", "explode(names) AS match_name").where("match_name != node_name").distinct()
+    first = members.select("node_name", "group", place.alias("place")).where(F.col("place") <= most + 1)
+    names, crowded = F.sort_array(F.collect_list("node_name")), F.count("*") > most
+    offered = F.when(crowded, F.slice(names, 1, top + 1)).otherwise(names)
+    return first.groupBy("group").agg(offered.alias("names"), crowded.alias("crowded")).where(F.size("names") > 1)
+
+
+def _compare(pairs: DataFrame, profiles: DataFrame, model: MatchModel) -> DataFrame:
+    theirs = profiles.selectExpr("node_name AS match_name", "own.id AS theirs")
+    compared = lookup(pairs, theirs, ["match_name"], "inner").join(profiles, "node_name")
+    shared = F.expr("filter(own, key -> array_contains(theirs, key.id))")
+    return compared.select("node_name", "match_name", _score(shared, model).alias("score"))
+
+
+def _ranked(scored: DataFrame, earlier: DataFrame | None, top: int) -> DataFrame:
+    """Each node's ``top`` among the pairs just scored and its ``earlier`` best."""
+    if earlier is not None:
+        scored = scored.unionByName(earlier.drop("match_rank"))
+    # A pair that was found twice has the same dense rank both times.
+    rank = F.dense_rank().over(Window.partitionBy("node_name").orderBy(F.desc("score"), "match_name"))
+    ranked = scored.select("node_name", rank.alias("match_rank"), "match_name", "score")
+    return ranked.where(F.col("match_rank") <= top).distinct()
+
+
+def _split(members: DataFrame, profiles: DataFrame, to_beat: DataFrame, model: MatchModel) -> DataFrame:
+    """Put each member of a crowded group into one narrower group per further key that it holds.
+
+    Keys are added from rare to common and one per field, so each combination arises once. The pairs that
+    depend on a group can score only on its ``agreed`` keys and on further ones, and their names come after
+    the ``last_offered``. A member for which that is not enough stops ``asking``, but stays as a match for others.
+    """
+    further = F.expr(
+        """filter(own, key -> NOT array_contains(agreed.field, key.field)
+           AND (key.holders > agreed[0].holders OR key.holders = agreed[0].holders AND key.id > agreed[0].id))"""
+    )
+    known = members.join(profiles, "node_name").join(to_beat, "node_name", "left")
+    narrower = known.withColumn("added", F.explode(further))
+    narrower = narrower.withColumn("agreed", F.concat(F.array("added"), "agreed"))
+    bound = _score(F.sort_array(F.concat("agreed", further)), model)
+    wins_ties = F.col("last_offered") < F.col("match_name")
+    hopeful = F.isnull("score") | F.when(wins_ties, bound >= F.col("score")).otherwise(bound > F.col("score"))
+    asking = F.col("asking") & hopeful
+    return narrower.select("node_name", F.xxhash64("agreed.id").alias("group"), "agreed", asking.alias("asking"))
+
+
+def _score(shared: Column, model: MatchModel) -> Column:
+    return 1 / (1 + F.exp(-(model.prior + let(shared, _heaviest_per_field)) / TEMPERATURE))
 
 
 def _heaviest_per_field(shared: Column) -> Column:

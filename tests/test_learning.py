@@ -160,6 +160,33 @@ def test_the_best_matches_are_those_of_comparing_all_pairs(spark):
     assert matches_of(duplicates.best_matches(table, model)) == expected
 
 
+@pytest.mark.parametrize("group_size", [50, 2])
+def test_crowded_groups_hide_no_better_match(spark, group_size):
+    dice = random.Random(3)
+    choices = {"w": ["a x", "a y", "b x"], "x": "ab", "y": "abc", "z": "abcdefg"}
+    nodes = {
+        f"n{n}": {field: set(dice.choices(values, k=dice.choice([0, 1, 1, 1, 2]))) for field, values in choices.items()}
+        for n in range(600)
+    }
+    weights = {("w", 1): 1.0, ("w", 2): 2.5, ("x", 2): 2.0, ("y", 2): 1.5, ("z", 2): 0.5}
+    listed = [(*agreement, weight) for agreement, weight in weights.items()]
+    model = duplicates.MatchModel(prior=-3, weights=frame(spark, "field string, level int, weight double", listed))
+
+    def weight(field, one, other):
+        if one[field] & other[field]:
+            return weights[field, 2]
+        return weights[field, 1] if set(" ".join(one[field]).split()) & set(" ".join(other[field]).split()) else 0
+
+    expected = {}
+    for name, node in nodes.items():
+        ranked = sorted((-sum(weight(field, node, nodes[other]) for field in node), other) for other in nodes)
+        if best := [other for total, other in ranked if total and other != name][:3]:
+            expected[name] = best
+    rows = [(name, [{"name": f, "value": value} for f in node for value in node[f]]) for name, node in nodes.items()]
+    table = frame(spark, f"node_name string, entries {PROPERTY_LIST}", rows)
+    assert matches_of(duplicates.best_matches(table, model, group_size=group_size)) == expected
+
+
 def test_every_one_of_many_identical_accounts_gets_matches(spark, tmp_path):
     stored = [(f"n{n}", "account", f"{n % 3} {n}", entries(f"name=holder {n % 3 and n}"), 1) for n in range(3_000)]
     matches = matches_of(queries.suggest_duplicate_nodes(spark, write_dataset(tmp_path, stored_nodes=stored)))
