@@ -2,8 +2,8 @@
 
 A node is described by **clues**, each the ``value`` of some ``feature``: one of its properties, or the
 answer known for its neighbours over one edge label. The model is naive Bayes, kept as a table of the
-(clue, answer) counts that occur, so there may be any number of clues and of answers. Each clue
-proposes its commonest answer, and a node's proposals are then scored on all its clues by a join.
+(clue, answer) counts that occur, so there may be any number of clues and of answers. A join
+scores every answer that was seen with any of a node's clues, and the commonest answer of all.
 """
 
 from __future__ import annotations
@@ -41,9 +41,10 @@ def infer_property(graph: Graph, label: str, name: str, held_out: Column, output
 
     sizes = nodes.where("answer IS NOT NULL").groupBy("answer").agg(F.count("*").alias("size"))
     figures = {"nodes": "sum(size)", "squares": "sum(double(size) * size)", "commonest": "min((-size, answer)).answer"}
+    figures["top_share"] = "max(size) / sum(size)"
     answers = run.write("answers", sizes, {figure: F.expr(rule) for figure, rule in figures.items()})
     model = run.write("model", _fit(run, clues.where("answer IS NOT NULL"), answers)).table
-    best = _best_answers(run, clues.where("answer IS NULL").drop("answer"), model)
+    best = _best_answers(clues.where("answer IS NULL").drop("answer"), model, answers)
 
     guess = F.coalesce("best", F.lit(answers.counts["commonest"])).alias("predicted")
     asked = nodes.where("answer IS NULL").join(best, "node_name", "left")
@@ -71,7 +72,7 @@ def _clues(edges: DataFrame, nodes: DataFrame, label: str) -> DataFrame:
 
 
 def _fit(run: Run, examples: DataFrame, answers: Saved) -> DataFrame:
-    """Each clue and answer that occur together: their count ``n``, the answer's ``share`` and the clue's ``weight``.
+    """Each clue and answer that occur together: the answer's ``share`` and the clue's ``weight``.
 
     A feature is smoothed by how much more often than by chance two nodes with the same value have the
     same answer: not at all if always, and without end if no more often.
@@ -85,15 +86,17 @@ def _fit(run: Run, examples: DataFrame, answers: Saved) -> DataFrame:
     features = run.write("features", per_clue.groupBy("feature").agg(trust.alias("trust"))).table
     shares = answers.table.select("answer", (F.col("size") / n_nodes).alias("share"))
     joined = lookup(lookup(counts, features, ["feature"], "inner"), shares, ["answer"], "inner")
-    return joined.selectExpr(*CLUE, "answer", "n", "share", "log1p(n * trust / share) AS weight")
+    return joined.selectExpr(*CLUE, "answer", "share", "log1p(n * trust / share) AS weight")
 
 
-def _best_answers(run: Run, asked: DataFrame, model: DataFrame) -> DataFrame:
-    """The ``best`` of the answers that each node's clues propose. Ties go to the smaller answer."""
-    favourites = model.groupBy(*CLUE).agg(F.expr("min((-n, answer, share)) AS top"))
-    proposed = lookup(asked, favourites, CLUE, "inner").select("node_name", "top.answer", "top.share").distinct()
-    trials = run.write("trials", asked.join(proposed, "node_name")).table
-    weighed = lookup(trials, model.select(*CLUE, "answer", "weight"), [*CLUE, "answer"], "inner")
-    score = F.expr("round(ln(share) + sum(strength * weight), 9) AS score")
-    scored = weighed.groupBy("node_name", "answer", "share").agg(score)
+def _best_answers(asked: DataFrame, model: DataFrame, answers: Saved) -> DataFrame:
+    """Each node's ``best`` of all answers. Ties go to the smaller answer.
+
+    An answer that was seen with none of a node's clues scores by its share alone. No weight is negative,
+    so of all those only the commonest can win.
+    """
+    seen = lookup(asked, model, CLUE, "inner").selectExpr("node_name", "answer", "share", "strength * weight AS gain")
+    commonest = F.lit(answers.counts["commonest"]), F.lit(answers.counts["top_share"]), F.lit(0.0)
+    score = F.expr("round(ln(max(share)) + sum(gain), 9) AS score")
+    scored = seen.union(asked.select("node_name", *commonest)).groupBy("node_name", "answer").agg(score)
     return scored.groupBy("node_name").agg(F.expr("min((-score, answer)).answer AS best"))

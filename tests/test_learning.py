@@ -115,6 +115,24 @@ def test_any_number_of_values_can_be_predicted(spark, tmp_path):
     assert sum(actual == predicted for _, actual, predicted in inferred) >= 0.99 * len(inferred) > 1_000
 
 
+def test_an_answer_wins_although_no_single_clue_favours_it(spark, tmp_path):
+    pairs = [(x, y) for x in range(8) for y in range(7)]
+    lists = {f"k{x}{y}{n}": f"x={x},y={y},segment=s{x}{y}" for x, y in pairs for n in range(60)}
+    lists |= {f"k{x}{y}{n}": f"x={x},y={y},segment=hot" for x, y in pairs for n in range(60, 90)}
+    lists |= {f"h{x}{y}": f"x={x},y={y},segment=s{x}{y}" for x, y in pairs}
+    stored = [(name, "account", name, entries(listed), 1) for name, listed in lists.items()]
+    graph = Dataset(spark, write_dataset(tmp_path, stored_nodes=stored)).graph()
+    result = imputation.infer_property(graph, "account", "segment", F.col("node_id").startswith("h"))
+    assert rows_of(result.table, "node_name", "predicted") == [(f"h{x}{y}", f"s{x}{y}") for x, y in pairs]
+
+
+def test_the_commonest_answer_beats_a_worthless_clue_that_never_saw_it(spark, tmp_path):
+    lists = [*(f"x={n},segment={answer}" for n in range(20) for answer in ("hot", n)), "x=odd,segment=rare", "x=odd"]
+    stored = [(f"n{n}-9", "account", str(n), entries(listed), 1) for n, listed in enumerate(lists)]
+    inferred = queries.infer_missing_property(spark, write_dataset(tmp_path, stored_nodes=stored))
+    assert rows_of(inferred) == [("41", None, "hot")]
+
+
 def matches_of(suggestions) -> dict[str, list[str]]:
     ranked = defaultdict(list)
     for name, rank, match, score in rows_of(suggestions):
