@@ -12,17 +12,21 @@ from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-# Ends a term that is a stem: it matches every word that begins with exactly these letters.
+# Ends a term that is a stem: it matches every word that begins with these letters.
 STEM = "*"
+# Hides any one letter of a word, at no edit.
+MASK = "*"
 # Signs that are typed in place of letters. They cost no edit.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
+# The fewest letters of a term that allows edits.
+MIN_LOOSE = 5
 # States are forgotten, and built again on demand, once they have this many moves between them.
 MAX_MOVES = 200_000
 
 
 def allowed_edits(term: str) -> int:
     """Short terms have too many harmless neighbours to be matched loosely."""
-    return 0 if term.endswith(STEM) or len(term) < 5 else 1 if len(term) < 9 else 2
+    return 0 if len(term.removesuffix(STEM)) < MIN_LOOSE else 1 if term.endswith(STEM) or len(term) < 9 else 2
 
 
 class Match(NamedTuple):
@@ -32,11 +36,12 @@ class Match(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class TrieNode:
-    """``budget`` is the most edits that any term at or below the node allows."""
+    """``budget`` is the most edits that any term at or below the node allows. ``repeats`` may be read again."""
 
     children: dict[str, int] = field(default_factory=dict)
     terms: list[str] = field(default_factory=list)
     budget: int = 0
+    repeats: str = ""
 
 
 @dataclass(eq=False, slots=True)
@@ -51,10 +56,11 @@ class State:
 class Lexicon:
     """Lower-case ``terms``, and ``innocent`` words that never match.
 
-    An edit inserts, deletes or replaces a letter or swaps two neighbours. The first letter must be right.
+    An edit inserts, deletes or replaces a letter or swaps two neighbours. The first letter must be right,
+    and a stem's last must be there. With ``stretched``, terms too short for edits match with repeated letters too.
     """
 
-    def __init__(self, terms: Iterable[str], innocent: Collection[str] = ()):
+    def __init__(self, terms: Iterable[str], innocent: Collection[str] = (), stretched: bool = False):
         self.innocent = frozenset(innocent)
         self.trie = [TrieNode()]
         for term in terms:
@@ -65,6 +71,8 @@ class Lexicon:
                     self.trie.append(TrieNode())
                 node = self.trie[node.children[letter]]
                 node.budget = max(node.budget, allowed_edits(term))
+                if stretched and not allowed_edits(term):
+                    node.repeats = letter
             node.terms.append(term)
         self._forget()
 
@@ -79,7 +87,8 @@ class Lexicon:
                 state.moves[letter] = self._state(self._read(state, letter.translate(LOOKALIKES)))
             if (state := state.moves[letter]) is None:
                 return None
-        return None if word in self.innocent else state.match
+        is_product = MASK in word and not any(map(str.isalpha, word))
+        return None if is_product or word in self.innocent else state.match
 
     def _forget(self) -> None:
         self._states: dict[frozenset, State] = {}
@@ -89,14 +98,19 @@ class Lexicon:
     def _read(self, state: State, letter: str) -> Iterator[tuple[int, int, str]]:
         for at, edits, owed in state.positions:
             node = self.trie[at]
-            if owed == STEM or not edits and any(term.endswith(STEM) for term in node.terms):
-                yield at, 0, STEM
-            elif owed == letter:
-                yield at, edits, ""
+            if owed == STEM:
+                yield at, edits, STEM
+            elif owed and letter in (owed, MASK):
+                yield from self._arrive(at, edits)
             if owed:
                 continue
-            if letter in node.children:
-                yield node.children[letter], edits, ""
+            if letter == MASK:
+                for child in node.children.values():
+                    yield from self._arrive(child, edits)
+            elif letter in node.children:
+                yield from self._arrive(node.children[letter], edits)
+            if letter == node.repeats:
+                yield at, edits, ""
             if edits < node.budget:
                 yield at, edits + 1, ""
                 for expected, child in node.children.items():
@@ -104,6 +118,12 @@ class Lexicon:
                     if letter in self.trie[child].children:
                         yield self.trie[child].children[letter], edits + 1, expected
 
+    def _arrive(self, at: int, edits: int) -> Iterator[tuple[int, int, str]]:
+        """The positions after reading a node's own letter. Where that completes a stem, any letters may follow."""
+        yield at, edits, ""
+        if any(term.endswith(STEM) and edits <= allowed_edits(term) for term in self.trie[at].terms):
+            yield at, edits, STEM
+
     def _state(self, reached: Iterable[tuple[int, int, str]]) -> State | None:
         """The state of these positions and of all that deleting letters leads to. None if no term is in reach."""
         positions, pending = set(), list(reached)
@@ -120,7 +140,7 @@ class Lexicon:
                 Match(edits, term)
                 for at, edits, owed in positions
                 for term in self.trie[at].terms
-                if edits <= allowed_edits(term) and (not owed or owed == STEM and term.endswith(STEM))
+                if edits <= allowed_edits(term) and owed == (STEM if term.endswith(STEM) else "")
             ]
             self._states[key] = State(key, min(matches, default=None))
         return self._states[key]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from graphsync.llm.columns import per_text, with_fields
 from graphsync.llm.corpus import labelled_examples
-from graphsync.llm.fuzzy_lexicon import STEM, Lexicon
+from graphsync.llm.fuzzy_lexicon import MIN_LOOSE, STEM, Lexicon
 from graphsync.llm.quality_classifier import sigmoid
 from graphsync.operators.joins import lookup
 from graphsync.session import releasing_shuffles
@@ -70,7 +70,7 @@ class ToxicityModel:
         coefficients: tuple[float, float, float] = DEFAULT_COEFFICIENTS,
     ):
         self.terms = dict.fromkeys(INSULTS, 1.0) if terms is None else dict(terms)
-        self.lexicon, self.coefficients = Lexicon(self.terms, innocent), coefficients
+        self.lexicon, self.coefficients = Lexicon(self.terms, innocent, stretched=True), coefficients
 
     def judge(self, text: bytes) -> tuple[float, float, int, list[tuple]]:
         """The fields of FINDINGS."""
@@ -121,7 +121,7 @@ def train_toxicity_model(
         vocabulary = run.write("vocabulary", counts, {"share": F.try_divide(F.sum("toxic"), F.sum("texts"))})
         known = _weights(vocabulary.table.where(F.col("word").isin(list(seeds))).withColumnRenamed("word", "term"))
         terms = {**dict.fromkeys(seeds, 1.0), **known, **_learn_terms(run, examples, vocabulary)}
-        innocent = _innocent_words(vocabulary, Lexicon(terms))
+        innocent = _innocent_words(vocabulary, Lexicon(terms, stretched=True))
         judged = examples.select("label", ToxicityModel(terms, innocent).findings("text").alias("found"))
         figures = judged.select("found.evidence", "found.n_words", "label").toArrow()
     return ToxicityModel(terms, innocent, _calibrate(*(column.to_numpy() for column in figures.columns)))
@@ -161,7 +161,10 @@ def _weights(terms: DataFrame) -> dict[str, float]:
 
 
 def _learn_terms(run: Run, examples: DataFrame, vocabulary: Saved) -> dict[str, float]:
-    """The words and stems that mark toxic texts beyond chance, and are among the most telling of some toxic example."""
+    """The words and stems that mark toxic texts beyond chance, and are among the most telling of some toxic example.
+
+    A stem too short for edits brings along the words that it was found in, so that their misspellings match.
+    """
     share = vocabulary.counts["share"]
     if share is None or not 0 < share < 1:
         return {}
@@ -181,9 +184,11 @@ def _learn_terms(run: Run, examples: DataFrame, vocabulary: Saved) -> dict[str,
     candidates = lookup(forms.where(toxic > 0).select("word", "term"), telling, ["term"], "inner")
     best = run.write("best_forms", candidates.groupBy("word").agg(F.max("form").alias("form"))).table
     found = run.write("toxic_words", _words(examples.where("label >= 0.5"))).table
-    strongest = F.slice(F.sort_array(F.collect_list("form"), asc=False), 1, TERMS_PER_EXAMPLE)
+    in_word = F.col("form").withField("word", F.col("word"))
+    strongest = F.slice(F.sort_array(F.collect_list(in_word), asc=False), 1, TERMS_PER_EXAMPLE)
     vouched = lookup(found, best, ["word"], "inner").groupBy("draw").agg(strongest.alias("forms"))
-    return _weights(vouched.select(F.inline("forms")).distinct())
+    terms = f"explode(if(length(term) <= {MIN_LOOSE}, array(term, word), array(term))) AS term"
+    return _weights(vouched.select(F.inline("forms")).selectExpr(terms, "toxic", "texts").distinct())
 
 
 def _innocent_words(vocabulary: Saved, lexicon: Lexicon) -> list[str]:

@@ -50,6 +50,17 @@ def test_stems_lookalikes_and_innocent_words(monkeypatch):
     ]
 
 
+def test_a_long_stem_allows_one_edit():
+    lexicon = Lexicon(["grumb*", "zorc*"], innocent=["gramble"])
+    assert {lexicon.match(word) for word in ("grambak", "grmbak", "gruimbak", "gurmbak", "grubm")} == {(1, "grumb*")}
+    assert {lexicon.match(word) for word in ("gramble", "glambak", "grum", "zarch")} == {None}
+
+
+def test_short_terms_match_when_masked_or_stretched():
+    hits = ToxicityModel().judge(b"f*ck sh*t f**k scumm fuuuck scam shot s*t 5*17")[3]
+    assert [hit[2] for hit in hits] == ["fuck", "shit", "fuck", "scum", "fuck"]
+
+
 @pytest.mark.parametrize(
     ("text", "toxic"),
     [
@@ -81,6 +92,14 @@ def test_labels_teach_new_terms_and_clear_harmless_words(spark):
     assert model.judge(b"my lover, a rareword")[3] == []
 
 
+def test_a_typo_inside_a_short_learnt_stem_is_found(spark):
+    texts = [*(insulting(n, ["zorcbak", "zorcmel", "zorctix"]) for n in range(30)), *(prose(n, 80) for n in range(300))]
+    labels = frame(spark, LABELS, [(n, int(n < 30)) for n in range(330)])
+    model = train_toxicity_model(documents(spark, enumerate(texts)), labels)
+    hits = model.judge(b"zarcbak zrocmel zortix zorcnew")[3]
+    assert [hit[2] for hit in hits] == ["zorcbak", "zorcmel", "zorctix", "zorc*"]
+
+
 def test_odd_rows_and_no_labels(spark):
     rows = [*ODD_ROWS, (1, prose(1, 30_000) + " you idiot")]
     table = documents(spark, rows)
