@@ -77,10 +77,14 @@ def format_conversations(
         raise ValueError("turns_per_part must be at least 1")
     template, escaper = template or Template(INSTRUCT_TEMPLATE, INSTRUCT_TOKENS), escaper or Escaper()
 
+    def message(turn: dict) -> dict[str, str]:
+        return {"role": escaper.escape(turn["role"]), "content": escaper.escape(turn["text"])}
+
     def render(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
-            messages = [{"role": escaper.escape(t["role"]), "content": escaper.escape(t["text"])} for t in row["turns"]]
-            output = template.render(Excerpt(messages, row["part"] * turns_per_part, row["total"]))
+            messages = [message(turn) for turn in row["turns"]]
+            pinned = {pin["place"]: message(pin["turn"]) for pin in row.get("pinned") or ()}
+            output = template.render(Excerpt(messages, row["part"] * turns_per_part, row["total"], pinned))
             yield row["conv_id"], row["part"], math.ceil(row["total"] / turns_per_part), output.text, output.spans
 
     turn = F.struct(F.isnull("turn").alias("last"), "turn", *(text_of(name).alias(name) for name in ("role", "text")))
@@ -88,7 +92,7 @@ def format_conversations(
     lone = rows.where("conv_id IS NULL").select("conv_id", F.array("turn"))
     short, parts = rows.where("conv_id IS NOT NULL"), None
     if template.divisible:
-        short, parts = _cut_long_conversations(short, turns_per_part)
+        short, parts = _cut_long_conversations(short, turns_per_part, template.pinned)
     whole = short.groupBy("conv_id").agg(_in_order()).union(lone).selectExpr("*", "0 AS part", "size(turns) AS total")
     # As a constant, the count lets Spark skip this branch for a reader that wants only the long conversations.
     formatted = _stream(whole, render, FORMATTED).withColumn("n_parts", F.lit(1))
@@ -132,11 +136,12 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     return _stream(formatted.where("n_parts = 1").union(long), audit, fields)
 
 
-def _cut_long_conversations(rows: DataFrame, size: int) -> tuple[DataFrame, DataFrame | None]:
+def _cut_long_conversations(rows: DataFrame, size: int, pinned: Sequence[int]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of conversations of up to ``size`` turns, and the parts of the longer ones if there are any.
 
     Long conversations are sorted over many tasks. A turn's place is its number within its task's range,
-    plus the turns in earlier ranges, so only one count per range passes through a window.
+    plus the turns in earlier ranges, so only one count per range passes through a window. Every part also
+    gets the turns at the ``pinned`` indexes, where negative ones count from the end.
     """
     run = Run(rows.sparkSession)
     long = run.write("long", rows.groupBy("conv_id").agg(F.count("*").alias("total")).where(F.col("total") > size))
@@ -151,8 +156,15 @@ def _cut_long_conversations(rows: DataFrame, size: int) -> tuple[DataFrame, Data
     ranges = numbered.groupBy("conv_id", "range").agg(F.min("number").alias("first"), F.count("*").alias("n"))
     earlier = F.sum("n").over(Window.partitionBy("conv_id").orderBy("range")) - F.col("n")
     placed = numbered.join(ranges.withColumn("earlier", earlier), ["conv_id", "range"])
-    part = F.expr(f"int((number - first + earlier) div {size}) AS part")
-    return lookup(rows, long.table, ["conv_id"], "left_anti"), placed.groupBy("conv_id", "total", part).agg(_in_order())
+    placed = placed.withColumn("place", F.expr("number - first + earlier"))
+    parts = placed.groupBy("conv_id", "total", F.expr(f"int(place div {size}) AS part")).agg(_in_order())
+    if pinned:
+        wanted = placed.where(F.col("place").isin(*pinned) | F.expr("place - total").isin(*pinned))
+        pins = wanted.groupBy("conv_id", "total").agg(F.expr("collect_list((place, turn)) AS pinned"))
+        # Joining on the conversation alone would bring all its parts back to one task.
+        every_part = f"explode(sequence(0, int((total - 1) div {size}))) AS part"
+        parts = parts.join(pins.selectExpr("*", every_part), ["conv_id", "total", "part"], "left")
+    return lookup(rows, long.table, ["conv_id"], "left_anti"), parts
 
 
 def _in_order() -> Column:

@@ -30,6 +30,8 @@ def _text(value: Any) -> str:
 def _item(holder: Any, key: Any) -> Any:
     if isinstance(holder, dict):
         return holder.get(key)
+    if isinstance(holder, Excerpt) and isinstance(key, int):
+        return holder.at(key)
     is_index = isinstance(holder, (list, str)) and isinstance(key, int) and -len(holder) <= key < len(holder)
     return holder[key] if is_index else None
 
@@ -50,7 +52,7 @@ OPERATIONS: dict[str, Callable[..., Any]] = {
     ">": operator.gt,
     ">=": operator.ge,
     "in": lambda item, holder: item in holder,
-    "|length": len,
+    "|length": lambda value: _place(value)[1],
     "|trim": lambda value: _text(value).strip(),
     "|lower": lambda value: _text(value).lower(),
     "|upper": lambda value: _text(value).upper(),
@@ -73,11 +75,22 @@ class Output:
 
 
 class Excerpt(list):
-    """Consecutive items of a longer list. A loop over them counts as it would in the whole."""
+    """Consecutive items of a longer list, and ``pinned`` ones by their place. All counts are those of the whole."""
 
-    def __init__(self, items: list, offset: int, total: int):
+    def __init__(self, items: list, offset: int, total: int, pinned: Mapping[int, Any] | None = None):
         super().__init__(items)
-        self.offset, self.total = offset, total
+        self.offset, self.total, self.pinned = offset, total, pinned or {}
+
+    def at(self, index: int) -> Any:
+        """The item at an index of the whole list, or None beyond its ends."""
+        if not -self.total <= index < self.total:
+            return None
+        place = index % self.total
+        if 0 <= place - self.offset < len(self):
+            return self[place - self.offset]
+        if place not in self.pinned:
+            raise TemplateError(f"the excerpt lacks item {index}")
+        return self.pinned[place]
 
 
 Closure = Callable[[dict[str, Any], Output], Any]
@@ -86,8 +99,9 @@ Closure = Callable[[dict[str, Any], Output], Any]
 class Template:
     """A compiled template. ``constants`` are the names whose values are known now, such as special tokens.
 
-    If it reads ``messages`` in one outermost loop and nowhere else, it is ``divisible``: excerpts of a
-    conversation can then be rendered apart, and their outputs add up to that of the whole.
+    If it reads ``messages`` in one outermost loop, and otherwise only by its length or at the constant indexes
+    that are ``pinned``, it is ``divisible``: excerpts of a conversation that carry those messages can then be
+    rendered apart, and their outputs add up to that of the whole.
     """
 
     def __init__(self, source: str, constants: Mapping[str, Any] | None = None):
@@ -98,7 +112,13 @@ class Template:
 
         messages, steps = Node("name", "messages"), self.tree.children
         loops = [at for at, node in enumerate(steps) if node.kind == "for" and node.children[0] == messages]
-        self.divisible = len(loops) == 1 and sum(node == messages for node in _walk(self.tree)) == 1
+        nodes = list(_walk(self.tree))
+        reads = [node for node in nodes if node.kind == "apply" and node.children[:1] == (messages,)]
+        keys = [key.value for node in reads if node.value == "item" and (key := node.children[1]).kind == "constant"]
+        n_fixed = len(keys) + sum(node.value == "|length" for node in reads)
+        rebound = any(node.kind in ("set", "for") and node.value == "messages" for node in nodes)
+        self.divisible = len(loops) == 1 and nodes.count(messages) == 1 + n_fixed and not rebound
+        self.pinned = sorted({int(key) for key in keys if isinstance(key, int)})
         self._loop = loops[0] if self.divisible else 0
         self._steps = [generate(node) for node in steps]
 

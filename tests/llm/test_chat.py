@@ -59,7 +59,10 @@ def test_excerpts_add_up_to_the_whole():
     template = Template("<{% set s = '/' %}{% for m in messages %}{{ loop.index ~ s ~ loop.length }} {% endfor %}>")
     parts = [template.render(Excerpt([message], at, 3)).text for at, message in enumerate(MESSAGES)]
     assert "".join(parts) == template.render(MESSAGES).text == "<1/3 2/3 3/3 >"
-    assert not Template("{{ messages[0].role }}{% for m in messages %}{% endfor %}").divisible
+    with pytest.raises(TemplateError):
+        Template("{{ messages[0].role }}{% for m in messages %}{% endfor %}").render(Excerpt(MESSAGES[1:], 1, 3))
+    for start in ("{{ messages }}", "{{ messages[n] }}", "{% set messages = messages[0].role %}"):
+        assert not Template(start + "{% for m in messages %}{% endfor %}").divisible
 
 
 FRAGMENTS = [*chat.INSTRUCT_CONTROLS, *"<[\\/\n\U0001f642", "s>", "INST]"]
@@ -117,6 +120,21 @@ def test_parts_are_full_and_bounded_however_turns_are_numbered(spark, no_broadca
     assert "".join(row.text for row in parts) == "<" + "".join(f"{n + 1}:{n // 400} " for n in range(950)) + ">"
 
 
+def test_templates_that_read_fixed_turns_and_the_count_are_rendered_in_parts(spark, no_broadcast):
+    template = Template(
+        "{% if messages[0].role == 'system' %}{% set mark = messages[0].content %}{% endif %}{{ messages[-1].content }}"
+        "{% for m in messages %}({{ mark ~ m.content ~ messages[-2].content ~ messages | length }}){% endfor %}"
+        "{{ messages[4].content }}{{ messages[99].content }}{{ messages[-99].content }}"
+    )
+    sizes, escape = {1: 10, 2: 4, 3: 1}, chat.Escaper().escape
+    rows = [(key, n, "user" if n else "system", f"</s>{key}.{n}") for key, size in sizes.items() for n in range(size)]
+    formatted = chat.format_conversations(frame(spark, TURNS, rows), template, None, 3).orderBy("part").collect()
+    for key, n_parts in {1: 4, 2: 2, 3: 1}.items():
+        messages = [{"role": role, "content": escape(text)} for conv_id, _, role, text in rows if conv_id == key]
+        parts = [row.text for row in formatted if row.conv_id == key]
+        assert (len(parts), "".join(parts)) == (n_parts, template.render(messages).text)
+
+
 def test_a_template_that_needs_whole_conversations_gets_them(spark):
     table = frame(spark, TURNS, [(1, n, "user", "") for n in range(5)])
     formatted = chat.format_conversations(table, Template("{{ messages | length }}"), turns_per_part=2)
