@@ -9,27 +9,34 @@ compared. Where many share it, each is offered the group's first names, and the
 every commoner value of another property. So any two nodes either meet in a small group, or reach the
 group of all that they agree on, whose first names score at least as high and win the ties. A node stops
 asking only where a bound on the score shows that no one else in a group can be among its best.
+
+Pairs are scored inside their group, and only a member's best few leave it, so the data that is shuffled
+and written follows the number of memberships, not the number of pairs.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphsync.functions.binding import let
+from graphsync.functions.binding import let, with_column_once
 from graphsync.functions.properties import strip_reserved
 from graphsync.model import EDGE, NODE, SOURCE, TARGET, Graph
 from graphsync.operators.endpoints import join_endpoints
 from graphsync.operators.joins import lookup, use_all_cores
-from graphsync.sources.runs import Run
+from graphsync.sources.runs import Run, tally
 
 PARTLY, FULLY = 1, 2
 MIN_WEIGHT = 0.01
 # Properties are not independent, so the log odds are divided by this.
 TEMPERATURE = 3
+SMALL, CROWDED = "small", "crowded"
+# The cost is the negative score, so that the best match sorts first.
+MATCH_LIST = "array<struct<cost:double,match_name:string>>"
 
 
 @dataclass(frozen=True)
@@ -87,28 +94,16 @@ def best_matches(nodes: DataFrame, model: MatchModel, top: int = 3, group_size:
 
     Groups of over ``group_size`` are split instead of compared in full, which changes the work but not the result.
     """
-    run = Run(nodes.sparkSession)
-    profiles = run.write("profiles", _profiles(run, nodes, model)).table
-    members = profiles.selectExpr("node_name", "explode(own) AS key")
-    members = members.selectExpr("node_name", "key.id AS group", "array(key) AS agreed", "true AS asking")
-    best = None
-    while True:
-        offers = run.advance("offers", _offers(members, top, group_size), {"crowded": F.count_if("crowded")})
-        offered = lookup(members.where("asking").select("node_name", "group"), offers.table, ["group"], "inner")
-        pairs = offered.selectExpr("node_name", "explode(names) AS match_name").where("match_name != node_name")
-        scored = _compare(run.advance("pairs", pairs.distinct()).table, profiles, model)
-        best = run.advance("best", _ranked(scored, best, top)).table
-        if not offers.counts["crowded"]:
-            return best
-
-        crowded = offers.table.where("crowded").select("group", F.array_max("names").alias("last_offered"))
-        to_beat = best.where(F.col("match_rank") == top).drop("match_rank")
-        narrower = _split(lookup(members, crowded, ["group"], "inner"), profiles, to_beat, model)
-        split = run.advance("split", narrower, {"asking": F.count_if("asking")})
-        if not split.counts["asking"]:
-            return best
-        wanted = split.table.where("asking").select("group").distinct()
-        members = run.advance("members", lookup(split.table, wanted, ["group"], "left_semi")).table
+    run, finished = Run(nodes.sparkSession), []
+    # One row per node: its best matches so far, and its groups, each given by the places of its keys in ``own``.
+    single_keys = F.expr("transform(own, (key, at) -> named_struct('agreed', array(at), 'asking', true))")
+    search = _profiles(run, nodes, model).withColumns({"best": F.array().cast(MATCH_LIST), "groups": single_keys})
+    measures = {"asking": F.count_if(F.array_contains("groups.asking", True))}
+    while (saved := run.write(f"search_{len(finished)}", search, measures)).counts["asking"]:
+        finished.append(saved.table.where("size(groups) = 0"))
+        search = _search_groups(run, saved.table.where("size(groups) > 0"), model, top, max(group_size, top + 1))
+    matches = reduce(DataFrame.unionByName, finished, saved.table).select("node_name", F.posexplode("best"))
+    return matches.selectExpr("node_name", "pos + 1 AS match_rank", "col.match_name", "-col.cost AS score")
 
 
 def _profiles(run: Run, nodes: DataFrame, model: MatchModel) -> DataFrame:
@@ -122,53 +117,99 @@ def _profiles(run: Run, nodes: DataFrame, model: MatchModel) -> DataFrame:
     return lookup(keys, sizes, ["id"], "inner").groupBy("node_name").agg(own)
 
 
-def _offers(members: DataFrame, top: int, group_size: int) -> DataFrame:
-    """The ``names`` that each group offers to its members: all of them, or the first if it is ``crowded``."""
-    most = max(group_size, top + 1)
+def _search_groups(run: Run, search: DataFrame, model: MatchModel, top: int, group_size: int) -> DataFrame:
+    """Update each node's ``best`` from its ``groups``, and replace those by the narrower groups of the crowded ones."""
+    members = search.selectExpr("node_name", "own", f"get(best, {top - 1}).cost AS to_beat", "inline(groups)")
+    members = members.withColumn("group", F.expr("xxhash64(transform(agreed, at -> own[at].id))"))
+    sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.bool_or("asking").alias("asked"))
+    size = F.when(F.col("n") > group_size, CROWDED).otherwise(SMALL).alias("size")
+    wanted = sizes.where("asked AND n > 1").select("group", size)
+    groups = run.advance("groups", wanted, tally("size", CROWDED), split_by="size")
+
+    in_small = lookup(members, groups.part(SMALL), ["group"], "left_semi")
+    found = _compare_all(in_small, model, top)
+    best = _first_matches(F.concat("best", F.coalesce("found", F.array())), top)
+    all_found = _first_matches(F.flatten(F.collect_list("found")), top).alias("found")
+    if not groups.counts[CROWDED]:
+        known = search.join(found.groupBy("node_name").agg(all_found), "node_name", "left")
+        return known.select("node_name", best.alias("best"), *(F.slice(x, 1, 0).alias(x) for x in ("own", "groups")))
+
+    offers = run.advance("offers", _offers(lookup(members, groups.part(CROWDED), ["group"], "left_semi"), top)).table
+    in_crowds = lookup(members, offers, ["group"], "inner").select(
+        "node_name",
+        F.when(F.col("asking"), _best_offered(model, top)).alias("found"),
+        F.struct("agreed", F.when(F.col("asking"), F.array_max("offered.name")).alias("last_offered")).alias("crowd"),
+    )
+    outcomes = in_crowds.unionByName(found, allowMissingColumns=True).groupBy("node_name")
+    known = search.join(outcomes.agg(all_found, F.collect_list("crowd").alias("crowds")), "node_name", "left")
+    narrower = F.flatten(F.transform("crowds", lambda crowd: _split(crowd, model, top)))
+    split = known.withColumn("best", best).withColumn("groups", F.coalesce(narrower, F.array()))
+    return split.select("node_name", F.when(F.size("groups") > 0, F.col("own")).alias("own"), "best", "groups")
+
+
+def _compare_all(members: DataFrame, model: MatchModel, top: int) -> DataFrame:
+    """What each asking member of a small group has ``found`` among all the others."""
+    asker = F.expr("if(asking, struct(to_beat, own.field AS field, own.weight AS weight), NULL) AS asker")
+    listed = members.select("group", F.col("node_name").alias("name"), F.col("own.id").alias("ids"), asker)
+    # Collecting shrinks nothing, so doing it after the shuffle saves a sort.
+    groups = listed.repartition("group").groupBy("group").agg(F.expr("collect_list((name, ids, asker)) AS offered"))
+    askers = groups.selectExpr("offered", "inline(filter(offered, member -> member.asker IS NOT NULL))")
+    own = "transform(ids, (id, at) -> named_struct('field', asker.field[at], 'weight', asker.weight[at], 'id', id))"
+    askers = with_column_once(askers.selectExpr("*", "name AS node_name", "asker.to_beat"), "own", F.expr(own))
+    found = with_column_once(askers, "found", _best_offered(model, top))
+    return found.select("node_name", "found").where("size(found) > 0")
+
+
+def _offers(members: DataFrame, top: int) -> DataFrame:
+    """The first names of each crowded group, which are ``offered`` to its members, with the ids of their keys."""
     # Spark applies a limit on the rank within each task, so no large group is shuffled whole.
-    place = F.row_number().over(Window.partitionBy("group").orderBy("node_name"))
-    first = members.select("node_name", "group", place.alias("place")).where(F.col("place") <= most + 1)
-    names, crowded = F.sort_array(F.collect_list("node_name")), F.count("*") > most
-    offered = F.when(crowded, F.slice(names, 1, top + 1)).otherwise(names)
-    return first.groupBy("group").agg(offered.alias("names"), crowded.alias("crowded")).where(F.size("names") > 1)
+    place = F.row_number().over(Window.partitionBy("group").orderBy("name"))
+    listed = members.selectExpr("group", "node_name AS name", "own.id AS ids").withColumn("place", place)
+    return listed.where(F.col("place") <= top + 1).groupBy("group").agg(F.expr("collect_list((name, ids)) AS offered"))
+
 
+def _best_offered(model: MatchModel, top: int) -> Column:
+    """A member's ``top`` among the nodes ``offered`` to it, without those that cost more than it has ``to_beat``."""
 
-def _compare(pairs: DataFrame, profiles: DataFrame, model: MatchModel) -> DataFrame:
-    theirs = profiles.selectExpr("node_name AS match_name", "own.id AS theirs")
-    compared = lookup(pairs, theirs, ["match_name"], "inner").join(profiles, "node_name")
-    shared = F.expr("filter(own, key -> array_contains(theirs, key.id))")
-    return compared.select("node_name", "match_name", _score(shared, model).alias("score"))
+    def match(other: Column) -> Column:
+        shared = F.filter("own", lambda key: F.array_contains(other["ids"], key["id"]))
+        return F.struct((-_score(shared, model)).alias("cost"), other["name"].alias("match_name"))
 
+    def counts(one: Column) -> Column:
+        return (one["match_name"] != F.col("node_name")) & (F.isnull("to_beat") | (one["cost"] <= F.col("to_beat")))
 
-def _ranked(scored: DataFrame, earlier: DataFrame | None, top: int) -> DataFrame:
-    """Each node's ``top`` among the pairs just scored and its ``earlier`` best."""
-    if earlier is not None:
-        scored = scored.unionByName(earlier.drop("match_rank"))
-    # A pair that was found twice has the same dense rank both times.
-    rank = F.dense_rank().over(Window.partitionBy("node_name").orderBy(F.desc("score"), "match_name"))
-    ranked = scored.select("node_name", rank.alias("match_rank"), "match_name", "score")
-    return ranked.where(F.col("match_rank") <= top).distinct()
+    return _first_matches(F.filter(F.transform("offered", match), counts), top)
 
 
-def _split(members: DataFrame, profiles: DataFrame, to_beat: DataFrame, model: MatchModel) -> DataFrame:
-    """Put each member of a crowded group into one narrower group per further key that it holds.
+def _first_matches(matches: Column, top: int) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(matches)), 1, top)
+
+
+def _split(crowd: Column, model: MatchModel, top: int) -> Column:
+    """The narrower groups for a member of a crowded group: one per further key that it holds.
 
     Keys are added from rare to common and one per field, so each combination arises once. The pairs that
     depend on a group can score only on its ``agreed`` keys and on further ones, and their names come after
     the ``last_offered``. A member for which that is not enough stops ``asking``, but stays as a match for others.
     """
-    further = F.expr(
-        """filter(own, key -> NOT array_contains(agreed.field, key.field)
-           AND (key.holders > agreed[0].holders OR key.holders = agreed[0].holders AND key.id > agreed[0].id))"""
-    )
-    known = members.join(profiles, "node_name").join(to_beat, "node_name", "left")
-    narrower = known.withColumn("added", F.explode(further))
-    narrower = narrower.withColumn("agreed", F.concat(F.array("added"), "agreed"))
-    bound = _score(F.sort_array(F.concat("agreed", further)), model)
-    wins_ties = F.col("last_offered") < F.col("match_name")
-    hopeful = F.isnull("score") | F.when(wins_ties, bound >= F.col("score")).otherwise(bound > F.col("score"))
-    asking = F.col("asking") & hopeful
-    return narrower.select("node_name", F.xxhash64("agreed.id").alias("group"), "agreed", asking.alias("asking"))
+    own, to_beat = F.col("own"), F.get("best", top - 1)
+    places = F.sequence(F.lit(0), F.size(own) - 1)
+
+    def is_further(at: Column, agreed: Column) -> Column:
+        key, last = own[at], own[agreed[0]]
+        later = F.when(key["holders"] == last["holders"], key["id"] > last["id"])
+        new_field = F.forall(agreed, lambda held: own[held]["field"] != key["field"])
+        return later.otherwise(key["holders"] > last["holders"]) & new_field
+
+    def group(agreed: Column) -> Column:
+        reachable = F.filter(own, lambda _, at: F.array_contains(agreed, at) | is_further(at, agreed))
+        bound, cost = -_score(reachable, model), to_beat["cost"]
+        wins_ties = crowd["last_offered"] < to_beat["match_name"]
+        hopeful = to_beat.isNull() | F.when(wins_ties, bound <= cost).otherwise(bound < cost)
+        return F.struct(agreed.alias("agreed"), (crowd["last_offered"].isNotNull() & hopeful).alias("asking"))
+
+    further = F.filter(places, lambda at: is_further(at, crowd["agreed"]))
+    return F.transform(F.transform(further, lambda at: F.concat(F.array(at), crowd["agreed"])), group)
 
 
 def _score(shared: Column, model: MatchModel) -> Column:

@@ -108,10 +108,12 @@ class Run:
         self.outputs[name] = Saved(self.spark, path, table.schema, observation.get, split_by)
         return self.outputs[name]
 
-    def advance(self, name: str, table: DataFrame, measures: dict[str, Column] | None = None) -> Saved:
+    def advance(
+        self, name: str, table: DataFrame, measures: dict[str, Column] | None = None, *, split_by: str | None = None
+    ) -> Saved:
         """Write the next state of an iteration, and remove the state that this run wrote before it."""
         self._steps[name] += 1
-        saved = self.write(f"{name}_{self._steps[name]}", table, measures)
+        saved = self.write(f"{name}_{self._steps[name]}", table, measures, split_by=split_by)
         if superseded := self.outputs.pop(f"{name}_{self._steps[name] - 1}", None):
             files.remove(self.spark, superseded.path)
         return saved

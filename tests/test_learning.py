@@ -19,7 +19,7 @@ from graphsync.operators.validation import latest_records
 from graphsync.remote.calls import sent_records
 from graphsync.remote.queries import logged_calls
 from graphsync.sources.dataset import Dataset
-from tests.helpers import ask, entries, frame, rows_of, settings, text, write_dataset
+from tests.helpers import ask, entries, frame, rows_of, settings, text, watch_writes, write_dataset
 
 HELD_OUT_EXAMPLES = """SELECT request_id, pos, NOT acknowledged FROM sent
     WHERE attempt = 1 AND usable AND request_id % 4 = 0 AND task SIMILAR TO '(Insert|Update).*' ORDER BY ALL"""
@@ -205,6 +205,16 @@ def test_crowded_groups_hide_no_better_match(spark, group_size):
     assert matches_of(duplicates.best_matches(table, model, group_size=group_size)) == expected
 
 
+def test_comparing_whole_groups_writes_no_table_of_pairs(spark, monkeypatch):
+    rows = [(f"n{n:03}", entries(f"street={n // 40}")) for n in range(200)]
+    model = duplicates.MatchModel(-3, frame(spark, "field string, level int, weight double", [("street", 2, 1.0)]))
+    written = watch_writes(monkeypatch)
+    found = duplicates.best_matches(frame(spark, f"node_name string, entries {PROPERTY_LIST}", rows), model)
+    neighbours = {name: [other for other, theirs in rows if theirs == own and other != name] for name, own in rows}
+    assert matches_of(found) == {name: others[:3] for name, others in neighbours.items()}
+    assert max(saved.rows for *_, saved in written) <= len(rows)
+
+
 def test_every_one_of_many_identical_accounts_gets_matches(spark, tmp_path):
     stored = [(f"n{n}", "account", f"{n % 3} {n}", entries(f"name=holder {n % 3 and n}"), 1) for n in range(3_000)]
     matches = matches_of(queries.suggest_duplicate_nodes(spark, write_dataset(tmp_path, stored_nodes=stored)))
