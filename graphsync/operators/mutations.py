@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from graphsync.functions.keys import all_present, new_id
 from graphsync.functions.properties import replace_properties
-from graphsync.model import ALREADY_EXISTS, MISSING_ENDPOINT, NODE, NOT_FOUND, SKIP, SUCCESS, UPDATE, Kind
+from graphsync.model import ALREADY_EXISTS, KEEP, MISSING_ENDPOINT, NODE, NOT_FOUND, SKIP, SUCCESS, UPDATE, Kind
 from graphsync.operators.changes import action_for
 from graphsync.operators.endpoints import join_endpoints
 from graphsync.operators.joins import full_join, narrow
@@ -22,20 +22,29 @@ KEPT, REMOVED = "kept", "removed"
 DELETE, RESTORE = "DELETE", "RESTORE"
 
 
-def upsert(stored: DataFrame, records: DataFrame, kind: Kind, generation: int = 0) -> DataFrame:
+def upsert(stored: DataFrame, records: DataFrame, kind: Kind, generation: int = 0, *, whole: bool = False) -> DataFrame:
     """Each incoming record as it is stored after a sync, with its ``action``. Its further columns pass through.
 
     An update keeps the record's ids and leaves what it overwrote in ``replaced``. A skip leaves the
     row as it was, timestamp included. A record whose ``set_aside`` is not null stays as it came, and
     that value is its action.
+
+    With ``whole``, the same join gives the rest of the table: stored records that none came for have
+    the action ``KEEP``, and a record that is set aside has its stored twin, if any, in ``kept``.
     """
-    held = narrow(stored.select(*kind.stored_columns), records, kind.join_key)
-    carried = (f"new_{name} AS {name}" for name in records.columns if name not in (*kind.stored_columns, "set_aside"))
+    held = stored.select(*kind.stored_columns)
+    carried = [f"new_{name} AS {name}" for name in records.columns if name not in (*kind.stored_columns, "set_aside")]
     action = F.coalesce("new_set_aside", action_for(F.col("new_properties"), F.col("properties")))
-    decided = _as_incoming(records, kind).join(held, kind.join_key, "left").withColumn("action", action)
+    if whole:
+        twin = F.when(all_present(["new_set_aside", "properties"]), F.struct(*kind.ids, "properties", "ts"))
+        paired = _as_incoming(records, kind).join(held, kind.join_key, "full").withColumn("kept", twin)
+        action, carried = F.when(F.isnull("new_properties"), KEEP).otherwise(action), [*carried, "kept"]
+    else:
+        paired = _as_incoming(records, kind).join(narrow(held, records, kind.join_key), kind.join_key, "left")
+    decided = paired.withColumn("action", action)
     is_update = F.col("action") == UPDATE
     updated = _overwrite(decided.withColumn("replaced", F.when(is_update, F.struct("properties", "ts"))), is_update)
-    changed = _create(updated, ~F.col("action").isin(UPDATE, SKIP), kind, generation)
+    changed = _create(updated, ~F.col("action").isin(UPDATE, SKIP, KEEP), kind, generation)
     return changed.selectExpr(*kind.stored_columns, "action", "replaced", *carried)
 
 

@@ -6,6 +6,9 @@ in place, and running the job again gives the same result. A second load changes
 The change set ``<kind>_changes`` has the stored columns and these parts: ``C`` and ``U``, which become
 part of the table; ``replaced``, what the updates overwrote; ``S``, the skipped keys; and for edges
 ``filtered``, with an endpoint that is not in the export, and ``detached``, with one that is not stored.
+
+Records that are too many to broadcast meet the stored table in a single shuffle, which writes the whole
+new table as well. Part ``S`` then holds complete records, and a further part ``K`` all the other stored ones.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from graphsync.functions.keys import all_present, both_kinds
 from graphsync.model import CREATE, EDGE, KEEP, KINDS, NODE, SKIP, UPDATE, Graph, Kind
 from graphsync.operators import mutations
 from graphsync.operators.changes import ACTIONS
+from graphsync.operators.joins import is_small
 from graphsync.operators.validation import latest
 from graphsync.plans.admission import (
     DETACHED_PART,
@@ -97,7 +101,8 @@ def roll_back(store: GraphStore, undo_log: DataFrame, kind: Kind) -> Result:
 
 
 def _node_changes(edit: GraphEdit, records: DataFrame) -> Saved:
-    return _write_changes(edit, latest(records, NODE).withColumn("set_aside", F.lit(None).cast("string")), NODE, {})
+    nodes = latest(records, NODE).withColumn("set_aside", F.lit(None).cast("string"))
+    return _write_changes(edit, nodes, NODE, {}, whole=not is_small(records))
 
 
 def _edge_changes(edit: GraphEdit, records: DataFrame, nodes: DataFrame, exported_nodes: DataFrame | None) -> Saved:
@@ -106,46 +111,59 @@ def _edge_changes(edit: GraphEdit, records: DataFrame, nodes: DataFrame, exporte
     # An edge between exported nodes may update its stored twin even if an endpoint is not stored.
     set_aside = F.when(F.col("filtered"), FILTERED_PART).when(detached & F.lit(exported_nodes is None), DETACHED_PART)
     n_rows = tally("action", FILTERED_PART, DETACHED_PART, weight="n_rows")
-    return _write_changes(edit, edges.withColumn("set_aside", set_aside), EDGE, n_rows)
+    return _write_changes(edit, edges.withColumn("set_aside", set_aside), EDGE, n_rows, whole=not is_small(records))
 
 
-def _write_changes(edit: GraphEdit, records: DataFrame, kind: Kind, measures: dict[str, Column]) -> Saved:
-    upserted = mutations.upsert(edit.stored(kind), records, kind, edit.generation)
+def _write_changes(edit: GraphEdit, records: DataFrame, kind: Kind, measures: dict[str, Column], whole: bool) -> Saved:
+    upserted = mutations.upsert(edit.stored(kind), records, kind, edit.generation, whole=whole)
     return edit.run.write(
         f"{kind.name}_changes",
-        _change_rows(upserted, kind),
-        tally("action", *ACTIONS) | measures,
+        _change_rows(upserted, kind, whole),
+        tally("action", *ACTIONS, *([KEEP] if whole else [])) | measures,
         columns=[*kind.stored_columns, "action"],
         split_by="action",
     )
 
 
 def _apply(edit: GraphEdit, changes: Saved, kind: Kind) -> DataFrame:
-    """Make a change set part of the table. Stored rows are written again only if one is updated."""
-    stored, action = edit.stored(kind), F.col("action")
+    """Make a change set part of the table. The stored files are replaced only if a record is updated."""
+    stored, action, whole = edit.stored(kind), F.col("action"), KEEP in changes.counts
     created, updated, skipped = (changes.counts[name] for name in ACTIONS)
-    if updated:
+    if not updated:
+        edit.extend(kind, changes.folders(CREATE))
+        kept = changes.counts[KEEP] if whole else stored.count() - skipped
+    elif whole:
+        edit.replace(kind, changes.folders(KEEP, *ACTIONS))
+        kept = changes.counts[KEEP]
+    else:
         rest = stored.join(changes.part(UPDATE), kind.join_key, "left_anti").select(*kind.stored_columns)
         unchanged = edit.run.write(f"unchanged_{kind.plural}", rest)
         edit.replace(kind, [unchanged.path, *changes.folders(CREATE, UPDATE)])
-        stored, n_unchanged = unchanged.table, unchanged.rows
-    else:
-        edit.extend(kind, changes.folders(CREATE))
-        n_unchanged = stored.count()
-    totals = {CREATE: created, UPDATE: updated, SKIP: skipped, KEEP: n_unchanged - skipped}
+        stored, kept = unchanged.table, unchanged.rows - skipped
+    totals = {CREATE: created, UPDATE: updated, SKIP: skipped, KEEP: kept}
     edit.run.totals[kind.plural] = {"rows": sum(totals.values()), **totals}
 
+    if whole:
+        return changes.table.where(action.isin(KEEP, *ACTIONS))
     skips = changes.part(SKIP).select(*kind.key, F.lit(SKIP).alias("action"))
     untouched = stored.join(skips, kind.join_key, "left").fillna({"action": KEEP})
     return changes.table.where(action.isin(CREATE, UPDATE)).unionByName(untouched)
 
 
-def _change_rows(upserted: DataFrame, kind: Kind) -> DataFrame:
-    """An update gives a second row with what it replaced, and a skip keeps only its key and ids."""
+def _change_rows(upserted: DataFrame, kind: Kind, whole: bool) -> DataFrame:
+    """An update gives a second row with what it replaced.
+
+    For the ``whole`` table so does a record that is set aside, with its stored twin. Otherwise a skip
+    keeps only its key and ids.
+    """
     action = F.col("action")
     own = F.when((action == CREATE) & ~all_present(kind.ids), DETACHED_PART).otherwise(action).alias("action")
-    state = (F.when(action != SKIP, F.col(column)).alias(column) for column in ("properties", "ts"))
-    both = F.array(F.struct(*state, own), F.col("replaced").withField("action", F.lit(REPLACED_PART)))
-    others = upserted.drop("properties", "ts", "action", "replaced").columns
+    state = (F.when(F.lit(whole) | (action != SKIP), F.col(column)).alias(column) for column in ("properties", "ts"))
+    replaced = F.struct(*kind.ids, "replaced.properties", "replaced.ts", F.lit(REPLACED_PART).alias("action"))
+    second = F.when(action == UPDATE, replaced)
+    if whole:
+        second = second.otherwise(F.col("kept").withField("action", F.lit(KEEP)))
+    others = upserted.drop(*kind.ids, "properties", "ts", "action", "replaced", "kept").columns
+    both = F.array(F.struct(*kind.ids, *state, own), second)
     rows = upserted.select(*others, F.inline(both)).where(action.isNotNull())
     return rows.withColumn(kind.id, F.when(~action.isin(FILTERED_PART, DETACHED_PART), F.col(kind.id)))

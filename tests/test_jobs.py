@@ -118,6 +118,36 @@ def test_a_sync_writes_its_change_set_and_publishes_only_stored_columns(spark, s
     assert published == {NODE.stored_columns}
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_large_sync_publishes_skipped_and_untouched_edges_and_those_it_sets_aside(spark, tmp_path):
+    def key(target):
+        return "user", "a", "user", target, "KNOWS"
+
+    folder = write_dataset(
+        tmp_path,
+        stored_nodes=[(name, "user", name, [], 1) for name in "acksu"],
+        stored_edges=[(f"e{name}", "a", name, *key(name), entries("v=1"), 1) for name in "dksu"],
+        raw_edges=[(*key(name), text("v=1" if name == "s" else "v=2"), 5) for name in "cdsu"],
+    )
+    data = Dataset(spark, folder)
+    store = data.trial_store()
+    result = sync_records(store, data.rows(EDGE), EDGE)
+    assert rows_of(store.read().edges, "dst_id", "properties", "ts") == [
+        ("c", "v=2", 5),
+        ("d", "v=1", 1),
+        ("k", "v=1", 1),
+        ("s", "v=1", 1),
+        ("u", "v=2", 5),
+    ]
+    changes = result.outputs["edge_changes"]
+    assert rows_of(changes.part("detached"), "edge_id", "dst_id", "properties") == [(None, None, "v=2")]
+    assert rows_of(changes.part("replaced"), "edge_id", "dst_id", "properties") == [("eu", "u", "v=1")]
+    assert result.counts["edges"] == {"rows": 5, "C": 1, "U": 1, "S": 1, "K": 2}
+    tables = store.snapshot().tables
+    sync_records(store, data.rows(EDGE), EDGE)
+    assert store.snapshot().tables == tables
+
+
 def node_rows(spark, *rows):
     return frame(spark, f"{NODE.key_schema}, properties string, ts bigint", rows)
 

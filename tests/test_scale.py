@@ -124,6 +124,15 @@ def test_incoming_edge_properties_are_shuffled_once(spark, marketplace, monkeypa
     assert sum("max" in columns for columns in incoming) == 1
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_a_large_load_shuffles_each_stored_table_once(spark, awkward, monkeypatch):
+    written = watch_writes(monkeypatch)
+    result = QUERIES["sync_records"](spark, awkward)
+    shuffles = [columns for plan in (result, *(plan for _, plan, _ in written)) for columns in shuffled_columns(plan)]
+    assert sum("properties" in columns for columns in shuffles) == 2
+    assert_matches_sql(result, awkward, expected_sql()["sync_records"])
+
+
 @pytest.mark.usefixtures("cluster_like")
 def test_a_cutoff_reaches_the_scan_of_the_edges(spark, marketplace, monkeypatch):
     written = watch_writes(monkeypatch)
