@@ -17,6 +17,7 @@ from graphsync.model import EDGE, KINDS, NODE, Graph, Kind
 from graphsync.operators.endpoints import join_endpoints, node_keys
 from graphsync.operators.joins import is_small, narrow
 from graphsync.operators.validation import DROPPED, OUTCOMES, VALID, check_rows, latest, require_no_rejects
+from graphsync.sources.files import COMPACT
 from graphsync.sources.runs import Run, Saved, tally
 
 VALID_PART, REJECTED_PART, FILTERED_PART, DETACHED_PART = "valid", "rejected", "filtered", "detached"
@@ -47,8 +48,10 @@ def admit(run: Run, rows: DataFrame, kind: Kind) -> Saved:
             "text": F.expr(f"if(outcome = '{VALID}', NULL, text)"),
         }
     )
-    measures = tally("outcome", *OUTCOMES)
-    return run.write(f"{kind.name}_rows", parted, measures, only=F.col("outcome") != DROPPED, split_by="part")
+    # Neighbours that share their labels and target compress well, here and in every shuffle that reads them.
+    ordered = parted.sortWithinPartitions("part", *reversed(kind.join_key))
+    measures, kept = tally("outcome", *OUTCOMES), F.col("outcome") != DROPPED
+    return run.write(f"{kind.name}_rows", ordered, measures, only=kept, split_by="part", options=COMPACT)
 
 
 def admit_export(run: Run, export: Graph) -> Graph:
@@ -76,7 +79,7 @@ def latest_with_endpoints(
         # One directory answers both questions, so the edges are joined twice instead of four times.
         exported = node_keys(exported_nodes)
         directory = exported.join(narrow(directory, exported, NODE.join_key), NODE.join_key, "left")
-        directory = run.write("exported_node_ids", directory).table
+        directory = run.write("exported_node_ids", directory, options=COMPACT).table
     directory = directory.withColumn("listed", F.lit(True))
     edges = latest(records, EDGE, F.count("*").alias("n_rows"))
     if is_small(directory):

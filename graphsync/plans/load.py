@@ -34,6 +34,7 @@ from graphsync.plans.admission import (
     latest_with_endpoints,
     required_endpoints,
 )
+from graphsync.sources.files import COMPACT
 from graphsync.sources.runs import Result, Saved, tally
 from graphsync.sources.shards import Paths, read_export
 from graphsync.sources.store import GraphEdit, GraphStore
@@ -122,6 +123,7 @@ def _write_changes(edit: GraphEdit, records: DataFrame, kind: Kind, measures: di
         tally("action", *ACTIONS, *([KEEP] if whole else [])) | measures,
         columns=[*kind.stored_columns, "action"],
         split_by="action",
+        options=COMPACT,
     )
 
 

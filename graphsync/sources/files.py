@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 # Write options for tables with a whole request in each row. Spark reads up to 4,096 rows of a row
 # group at once, so ordinary row groups of such rows would not fit in a task's memory.
 WIDE_ROWS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "10"}
+# Write options for tables that are mostly names and hexadecimal ids, which the default codec hardly shrinks.
+COMPACT = {"compression": "zstd"}
 
 
 def read_tables(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,6 +134,18 @@ def test_a_large_load_shuffles_each_stored_table_once(spark, awkward, monkeypatc
     assert_matches_sql(result, awkward, expected_sql()["sync_records"])
 
 
+def test_a_load_writes_compact_tables_with_like_edges_side_by_side(spark, awkward, monkeypatch):
+    written = watch_writes(monkeypatch)
+    QUERIES["load_graph"](spark, awkward)
+    tables = {name: saved for name, _, saved in written}
+    names = ("node_rows", "edge_rows", "exported_node_ids", "node_changes", "edge_changes")
+    footers = [pq.read_metadata(file) for name in names for file in tables[name].table.inputFiles()]
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+    for file in tables["edge_rows"].part("valid").inputFiles():
+        targets = pq.read_table(file, columns=["edge_label", "dst_label", "src_label", "dst_name"])
+        assert targets == targets.sort_by([(column, "ascending") for column in targets.column_names])
+
+
 @pytest.mark.usefixtures("cluster_like")
 def test_a_cutoff_reaches_the_scan_of_the_edges(spark, marketplace, monkeypatch):
     written = watch_writes(monkeypatch)
