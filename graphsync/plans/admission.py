@@ -85,8 +85,10 @@ def latest_with_endpoints(
     if is_small(directory):
         joined = join_endpoints(edges, directory)
     else:
-        keys = run.write("edge_keys", records.select(*EDGE.key).distinct()).table
-        joined = edges.join(join_endpoints(keys, directory), EDGE.join_key)
+        ends = join_endpoints(records.select(*EDGE.key), directory)
+        # All versions of a key get the same answer, so the shuffle that brings it back also drops the repeats.
+        answers = (F.first(column).alias(column) for column in ends.columns if column not in EDGE.key)
+        joined = edges.join(ends.groupBy(*EDGE.join_key).agg(*answers), EDGE.join_key)
     filtered = F.lit(exported_nodes is not None) & ~all_present(["src_listed", "dst_listed"])
     return joined.select(*edges.columns, *EDGE.endpoint_ids, filtered.alias("filtered"))
 

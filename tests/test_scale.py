@@ -146,6 +146,16 @@ def test_a_load_writes_compact_tables_with_like_edges_side_by_side(spark, awkwar
         assert targets == targets.sort_by([(column, "ascending") for column in targets.column_names])
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_edge_keys_are_shuffled_once_per_endpoint_and_once_back(spark, awkward, monkeypatch):
+    written = watch_writes(monkeypatch)
+    result = QUERIES["sync_edges"](spark, awkward)
+    shuffles = [set(columns) for _, plan, _ in written for columns in shuffled_columns(plan)]
+    assert sum("edge_label" in columns and not columns & {"properties", "max"} for columns in shuffles) == 3
+    assert [name for name, _, _ in written] == ["edge_rows", "edge_changes"]
+    assert_matches_sql(result, awkward, expected_sql()["sync_edges"])
+
+
 @pytest.mark.usefixtures("cluster_like")
 def test_a_cutoff_reaches_the_scan_of_the_edges(spark, marketplace, monkeypatch):
     written = watch_writes(monkeypatch)
