@@ -19,6 +19,9 @@ from pyspark.sql.types import DataType
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # A run of digits, small ASCII letters and characters beyond ASCII.
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A plain word, whether or not A to Z have been lowered. The separators are listed one by one: the JVM then looks each
+# character up in one table, whereas it tries ranges in turn, at several times the cost.
+CASED_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _PLAIN_BYTES = re.sub(rb"[^0-9a-z\x80-\xFF]", b" ", bytes(range(256)).lower())
 
 
@@ -35,7 +38,7 @@ def spaced_words(text: Column | str) -> Column:
 def plain_words(text: Column | str) -> Column:
     """The words between white space and ASCII punctuation, with A to Z in lower case."""
     lowered = F.translate(text_of(text), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(PLAIN_WORD), 0)
+    return F.regexp_extract_all(lowered, F.lit(CASED_WORD), 0)
 
 
 def split_plain_words(text: bytes) -> list[bytes]:

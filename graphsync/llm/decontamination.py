@@ -7,14 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphsync.llm.columns import plain_words, private_name, row_key, text_of
+from graphsync.llm.columns import CASED_WORD, plain_words, private_name, row_key, text_of
 from graphsync.llm.inverted_index import PositionalIndex, build_index
 from graphsync.operators.joins import lookup
 from graphsync.sources.runs import Run
 
-# A plain word before A to Z are lowered.
-CASED_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
 
 @dataclass(frozen=True)
 class Overlap:

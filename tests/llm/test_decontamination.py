@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from graphsync.llm import queries
-from graphsync.llm.columns import split_plain_words
+from graphsync.llm.columns import PLAIN_WORD, plain_words, split_plain_words
 from graphsync.llm.decontamination import drop_contaminated, find_contamination
 from graphsync.llm.expected import BENCHMARK_OVERLAP_SQL
 from graphsync.llm.inverted_index import build_index
@@ -60,6 +60,26 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert bag(kept, "doc_id", "text") == Counter(row for row in ROWS if not plain_overlap(row[1])[-1])
 
 
+def test_every_character_splits_and_counts_as_the_word_pattern_says(spark):
+    characters = [*map(chr, range(0x180)), *"\u2028\u212a\u3000\uffff\U0001f642\U0010ffff"]
+    rows = [(ord(character), character.join(["", "Ab", "", "9Z", ""])) for character in characters]
+    words = {key: tuple(re.findall(PLAIN_WORD, text.encode().lower().decode())) for key, text in rows}
+    table = documents(spark, rows)
+    assert bag(table.select("doc_id", plain_words("text"))) == Counter(words.items())
+    found = find_contamination(table, frame(spark, BENCHMARK, ITEMS))
+    assert bag(found, "doc_id", "n_words") == Counter((key, len(split)) for key, split in words.items())
+
+
+@pytest.mark.parametrize("operator", [find_contamination, drop_contaminated])
+def test_texts_are_scanned_without_costly_character_ranges(spark, monkeypatch, tmp_path, operator):
+    documents(spark, ROWS[-3:]).write.parquet(path := str(tmp_path / "documents"))
+    written = watch_writes(monkeypatch)
+    result = operator(spark.read.parquet(path), frame(spark, BENCHMARK, ITEMS))
+    plans = [plan_of(result), *(plan_of(table) for _, table, _ in written)]
+    classes = set(re.findall(r"\[\^(.+?)\]", "".join(plans)))
+    assert classes and not [listed for listed in classes if "-" in listed]
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], ITEMS), (ROWS[-2:], [])], ids=["no documents", "no items"])
 def test_empty_tables(spark, rows, items):
     found = find_contamination(documents(spark, rows), frame(spark, BENCHMARK, items))
